@@ -1,0 +1,35 @@
+"""Finding lost and redelivered messages in a consumed topic."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.operators.running import before, with_running
+
+
+def offset_runs(messages: DataFrame) -> DataFrame:
+    """The unbroken runs of offsets in each partition, with their repeats and the gap before them.
+
+    Within a run, an offset minus the number of offsets before it stays the same.
+    """
+    offsets = messages.groupBy("partition_id", "msg_offset").agg(
+        (F.count("*") - 1).alias("redeliveries"), F.max("received_at").alias("received_at")
+    )
+    ordered = with_running(
+        offsets,
+        ["partition_id"],
+        ["msg_offset"],
+        earlier=before(F.sum, F.lit(1)),
+        previous=before(F.max, "msg_offset"),
+    )
+    offset = F.col("msg_offset")
+    return (
+        ordered.groupBy("partition_id", (offset - F.zeroifnull("earlier")).alias("run"))
+        .agg(
+            F.min(offset).alias("first_offset"),
+            F.max(offset).alias("last_offset"),
+            F.sum("redeliveries").alias("redeliveries"),
+            F.min_by(offset - F.col("previous") - 1, offset).alias("missing_before"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .drop("run")
+    )
