@@ -47,8 +47,15 @@ def as_decimal(value: Column, decimal_type: str = _DECIMAL) -> Column:
 
 def scaled(value: Column, ratio: Fraction) -> Column:
     """The double nearest to the decimal ``value * ratio``, for exact threshold comparisons."""
-    exact = as_decimal(value) * ratio.numerator / ratio.denominator
-    return F.coalesce(exact.cast("double"), value * float(ratio))
+    # Whole numbers below 2**53 are exact as doubles, and one division rounds correctly. That
+    # covers ordinary prices without the cost of decimals.
+    millionths = F.rint(value * 1e6)
+    is_short = (millionths / 1e6 == value) & (F.abs(millionths) < 2**53 / max(ratio.numerator, 1))
+    return F.coalesce(
+        F.when(is_short, millionths * ratio.numerator / (1e6 * ratio.denominator)),
+        (as_decimal(value) * ratio.numerator / ratio.denominator).cast("double"),
+        value * float(ratio),
+    )
 
 
 def mean_terms(value: Column) -> dict[str, Column]:

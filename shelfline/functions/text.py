@@ -23,8 +23,11 @@ def department(category: Column | str = "category") -> Column:
 
 def category_ancestors(category: Column | str = "category") -> Column:
     """Every leading portion of a category path, from the department to the whole path."""
-    levels = F.split(category, r"\|")
-    return F.transform(levels, lambda _, index: F.array_join(F.slice(levels, 1, index + 1), "|"))
+    path = F.col(category) if isinstance(category, str) else category
+    return F.transform(
+        F.split(path, r"\|"),
+        lambda _, index: F.call_function("substring_index", path, F.lit("|"), index + 1),
+    )
 
 
 def brand(product_name: Column | str = "product_name") -> Column:
@@ -37,11 +40,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def without_accents(text: Column | str) -> Column:
+def without_accents(text: Column) -> Column:
     """The text without accents on Latin letters, whether these are composed or decomposed."""
-    accented = "".join(map(chr, range(0xC0, 0x250)))
+    accented, marks = ("".join(map(chr, range(*span))) for span in ((0xC0, 0x250), (0x300, 0x370)))
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in accented)
-    return F.translate(F.regexp_replace(text, r"[\u0300-\u036F]", ""), accented, plain)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, text).otherwise(F.translate(text, accented + marks, plain))
 
 
 def list_items(joined: Column | str) -> Column:

@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfline.functions.cells import field_text
-from shelfline.ingest.records import by_header, by_position, data_records, file_headers
+from shelfline.ingest.records import by_header, by_position, cell_of, data_records, file_headers
 from shelfline.operators.cleaning import all_of, has_category, is_complete, is_positive
 from shelfline.schema import NUMBER_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA
 from shelfline.sources.csv import read_typed
@@ -32,8 +31,7 @@ def land_files(
 def _status() -> Column:
     """The first reason to reject a record of :func:`by_position`, if there is one."""
     numbers_parse = all_of(
-        F.col(name).isNotNull() | field_text(F.get("fields", PRODUCT_COLUMNS.index(name))).isNull()
-        for name in NUMBER_COLUMNS
+        F.col(name).isNotNull() | cell_of(name).isNull() for name in NUMBER_COLUMNS
     )
     return (
         F.when(F.col("csv_text") == "", "blank")

@@ -3,12 +3,16 @@
 A file's record with the lowest number is its header.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from shelfline.functions.cells import field_text, parse_cell, parse_displayed, record_fields
-from shelfline.operators.joins import attach
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.schema import PRODUCT_COLUMNS, PRODUCT_SCHEMA, as_struct
+from shelfline.workspace import checkpointed
 
 
 def file_headers(records: DataFrame) -> DataFrame:
@@ -24,17 +28,35 @@ def file_headers(records: DataFrame) -> DataFrame:
 
 def data_records(records: DataFrame, headers: DataFrame) -> DataFrame:
     """The records that are no header, each with the other columns of its file in ``headers``."""
-    joined = attach(records, headers, ["file_id"])
+    joined = attach(records, broadcast_if_small(checkpointed(headers)), ["file_id"])
     return joined.where(F.col("record_no") != F.col("header_no")).drop("header_no")
 
 
-def by_position(records: DataFrame) -> DataFrame:
-    """Add each record's raw ``fields``, and the first eight as the plainly typed product columns."""
-    columns = {
-        field.name: parse_cell(field_text(F.get("fields", position)), field.dataType)
-        for position, field in enumerate(as_struct(PRODUCT_SCHEMA))
+def cell_of(name: str) -> Column:
+    """The text from which :func:`by_position` read a product column; null if absent or empty."""
+    return F.col(f"{name}_cell")
+
+
+def _with_products(
+    records: DataFrame,
+    positions: Sequence[Column | int],
+    parse: Callable[[Column, DataType], Column],
+) -> DataFrame:
+    # One projection per stage, or the type checks would repeat the unquoting.
+    cells = {
+        f"{name}_cell": field_text(F.get("fields", position))
+        for name, position in zip(PRODUCT_COLUMNS, positions)
+    }
+    values = {
+        field.name: parse(cell_of(field.name), field.dataType) for field in as_struct(PRODUCT_SCHEMA)
     }
-    return records.withColumn("fields", record_fields("csv_text")).withColumns(columns)
+    split = records.withColumn("fields", record_fields("csv_text"))
+    return split.withColumns(cells).withColumns(values)
+
+
+def by_position(records: DataFrame) -> DataFrame:
+    """Add each record's raw ``fields``, and the first eight as plainly typed product columns."""
+    return _with_products(records, range(len(PRODUCT_COLUMNS)), parse_cell)
 
 
 def by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
@@ -42,17 +64,9 @@ def by_header(records: DataFrame, headers: DataFrame) -> DataFrame:
 
     Numbers may be formatted for display. A column that the header lacks is null.
     """
-    positions = F.array(*(F.array_position("header_names", name) - 1 for name in PRODUCT_COLUMNS))
-    layouts = headers.select("file_id", "header_no", positions.cast("array<int>").alias("layout"))
-    columns = (
-        parse_displayed(field_text(F.get("fields", F.col("layout")[index])), field.dataType).alias(
-            field.name
-        )
-        for index, field in enumerate(as_struct(PRODUCT_SCHEMA))
-    )
-    return (
-        data_records(records, layouts)
-        .where(F.col("csv_text") != "")
-        .withColumn("fields", record_fields("csv_text"))
-        .select("file_id", "record_no", *columns)
-    )
+    layout = F.array(*(F.array_position("header_names", name) - 1 for name in PRODUCT_COLUMNS))
+    layouts = headers.select("file_id", "header_no", layout.cast("array<int>").alias("layout"))
+    filled = data_records(records, layouts).where(F.col("csv_text") != "")
+    positions = [F.col("layout")[index] for index in range(len(PRODUCT_COLUMNS))]
+    typed = _with_products(filled, positions, parse_displayed)
+    return typed.select("file_id", "record_no", *PRODUCT_COLUMNS)

@@ -27,7 +27,8 @@ def train_classifier(examples: DataFrame, model_path: str) -> None:
     log.info("training on %d names", training_size(examples))
     labels = StringIndexer(inputCol="known_department", outputCol="label")
     pipeline = Pipeline(stages=[labels, term_vectors(), NaiveBayes(smoothing=0.3)])
-    pipeline.fit(_with_terms(examples)).write().overwrite().save(model_path)
+    training = checkpointed(_with_terms(examples).select("terms", "known_department"))
+    pipeline.fit(training).write().overwrite().save(model_path)
 
 
 def predict_departments(rows: DataFrame, model_path: str) -> DataFrame:

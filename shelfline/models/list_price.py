@@ -39,7 +39,8 @@ def train_price_model(products: DataFrame, model_path: str) -> None:
         solver="l-bfgs",
         maxIter=30,
     )
-    training = _with_terms(products).withColumn("label", F.log("actual_price"))
+    label = F.log("actual_price").alias("label")
+    training = checkpointed(_with_terms(products).select("terms", label))
     Pipeline(stages=[term_vectors(), regression]).fit(training).write().overwrite().save(model_path)
 
 

@@ -24,13 +24,11 @@ def attach(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(other.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def key_set(rows: DataFrame, key: str, broadcast_bytes: int = _BROADCAST_BYTES) -> DataFrame:
-    """The distinct values of ``key``, for a semi join that picks their rows from a large table.
+def broadcast_if_small(rows: DataFrame, limit_bytes: int = _BROADCAST_BYTES) -> DataFrame:
+    """Measure ``rows``, and mark them for broadcast only if they fit ``limit_bytes``.
 
-    The values are measured first and marked for broadcast only if they fit ``broadcast_bytes``,
-    which spares the large table its shuffle. Otherwise the join shuffles as usual.
+    Adaptive execution would find out too, but only after shuffling the large side of the join.
     """
-    keys = rows.select(key).distinct()
-    row_bytes = F.octet_length(F.col(key).cast("string")) + _ROW_OVERHEAD_BYTES
-    size = keys.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(keys) if size <= broadcast_bytes else keys
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
+    size = rows.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return F.broadcast(rows) if size <= limit_bytes else rows

@@ -1,18 +1,26 @@
 """Running aggregates over ordered groups that may be too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned on group and
-order together, which cuts a large group into evenly sized slices whatever its distribution. Each
-slice runs its own window and is then corrected by the totals of the slices before or after it.
+A plain window sends a whole group to one task. Here a sparse, repeatable sample of the rows
+serves as cut points, so a large group falls into slices of similar size whatever its distribution,
+while a small one stays whole. Each slice runs its own window and is then corrected by the totals
+of the group's slices before or after it. The rows are shuffled once.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.workspace import checkpointed
 
+SLICE_ROWS_SETTING = "spark.shelfline.sliceRows"
+
+_DEFAULT_SLICE_ROWS = 25_000
+# With fewer cuts, the whole input would fit into one task. More would strain the broadcast, so
+# beyond that the slices grow instead.
+_MIN_CUTS, _MAX_CUTS = 8, 200_000
+
 
 @dataclass(frozen=True, eq=False)
 class Running:
@@ -22,11 +30,11 @@ class Running:
     value: Column
     backwards: bool
 
-    def frame(self, partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
-        """The window of those rows. Spark is only linear on frames that grow, hence the reversal."""
+    def over(self, value: Column, partition: Sequence[str], order: Sequence[Column]) -> Column:
+        """As a window function. Spark is only linear on frames that grow, hence the reversal."""
         ordering = [F.desc(item) for item in order] if self.backwards else order
         window = Window.partitionBy(*partition).orderBy(*ordering)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, left: Column, right: Column) -> Column:
         """Merge two partial results, of which either may be null."""
@@ -55,55 +63,66 @@ def with_running(
     """Add running aggregates per group of ``keys``, or over all rows if there are no keys.
 
     ``order`` is ascending. It should tell the rows of a group apart, because rows that tie
-    cannot be spread over slices. The input is computed at once and checkpointed, since the
-    slice boundaries come from a sample and must not change between the two passes.
+    cannot be spread over slices. The input is read several times, so it is checkpointed at once.
     """
     ordering = [_column(item) for item in order]
-    sliced = checkpointed(
-        rows.repartitionByRange(*keys, *ordering).withColumn("_slice", F.spark_partition_id())
-    )
-    local = sliced.withColumns(
-        {
-            name: running.aggregate(running.value).over(running.frame(["_slice", *keys], ordering))
-            for name, running in columns.items()
-        }
-    )
-    if sliced.rdd.getNumPartitions() <= 1:
-        return local.drop("_slice")
 
-    group = F.struct(*keys) if keys else F.lit(0)
-    # At most two rows per slice, however many rows and groups there are.
-    carried = F.broadcast(_carried_into_slices(sliced.withColumn("_group", group), columns))
+    def within(partition: Sequence[str]) -> dict[str, Column]:
+        return {name: item.over(item.value, partition, ordering) for name, item in columns.items()}
+
+    grouped = checkpointed(rows).withColumn("_group", F.struct(F.lit(0), *keys))
+    position = F.struct(*(item.alias(f"_{at}") for at, item in enumerate(ordering)))
+    cuts = _sample_cuts(grouped, position)
+    cut_count = cuts.count()
+    if cut_count < _MIN_CUTS:
+        return grouped.withColumns(within(keys)).drop("_group")
+
+    sliced = _with_slices(grouped, position, cuts, cut_count)
     corrected = (
-        running.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-        for name, running in columns.items()
+        item.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
+        for name, item in columns.items()
     )
     return (
-        local.withColumn("_group", group)
-        .join(carried, ["_slice", "_group"], "left")
+        sliced.withColumns(within([*keys, "_slice"]))
+        .withColumn("_group", F.struct(F.lit(0), *keys))
+        .join(F.broadcast(_carried_into_slices(sliced, columns)), ["_group", "_slice"], "left")
         .select(*rows.columns, *corrected)
     )
 
 
-def _carried_into_slices(sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
-    """What other slices add to the first and last group of a slice, the only ones they share."""
-    edges = (
-        sliced.groupBy("_slice")
-        .agg(F.array(F.min("_group"), F.max("_group")).alias("_edges"))
-        .select("_slice", F.explode("_edges").alias("_group"))
+def _sample_cuts(grouped: DataFrame, position: Column) -> DataFrame:
+    spacing = int(grouped.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
+    draw = F.xxhash64("_group", "_cut")
+    sample = grouped.select("_group", position.alias("_cut")).where(draw % spacing == 0)
+    return checkpointed(sample.orderBy(draw).limit(_MAX_CUTS))
+
+
+def _with_slices(grouped: DataFrame, position: Column, cuts: DataFrame, cut_count: int) -> DataFrame:
+    """Add ``_slice``, the number of its group's cuts that a row has reached, and ``_is_cut``."""
+    per_group = cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+    reached = F.col("_slice")
+    sliced = grouped.join(F.broadcast(per_group), "_group", "left").withColumns(
+        {"_position": position, "_slice": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()}
     )
+    # A binary search, one bit of the answer at a time.
+    for bit in reversed(range(cut_count.bit_length())):
+        passed = F.get("_cuts", reached + (2**bit - 1)) <= F.col("_position")
+        sliced = sliced.withColumn("_slice", reached + F.when(passed, 2**bit).otherwise(0))
+    return sliced.drop("_cuts", "_position")
+
+
+def _carried_into_slices(sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    """What the group's other slices add to each slice: at most two rows per cut."""
     totals = (
-        sliced.join(F.broadcast(edges), ["_slice", "_group"], "left_semi")
-        .groupBy("_slice", "_group")
-        .agg(*(running.aggregate(running.value).alias(name) for name, running in columns.items()))
+        sliced.where("_is_cut")
+        .groupBy("_group", "_slice")
+        .agg(*(item.aggregate(item.value).alias(name) for name, item in columns.items()))
     )
     carried = (
-        running.aggregate(F.col(name))
-        .over(running.frame(["_group"], [F.col("_slice")]))
-        .alias(f"_carried_{name}")
-        for name, running in columns.items()
+        item.over(F.col(name), ["_group"], [F.col("_slice")]).alias(f"_carried_{name}")
+        for name, item in columns.items()
     )
-    return totals.select("_slice", "_group", *carried)
+    return totals.select("_group", "_slice", *carried)
 
 
 def with_position(

@@ -5,3 +5,29 @@ a job gives it a new folder in the shared workspace and returns what the job sto
 SQL can state a result, the ``*_SQL`` constant beside the query does so in DuckDB's dialect, and
 the tests hold the query to it.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = ("ingest", "reports", "quality", "history", "streaming", "reviews", "models", "steps")
+
+
+def named_queries() -> dict[str, Query]:
+    """All queries of this package by name."""
+    modules = (importlib.import_module(f"{__name__}.{name}") for name in _MODULES)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def statement_of(query: Query) -> str | None:
+    """The SQL that states a query's result, if there is any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

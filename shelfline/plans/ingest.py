@@ -18,7 +18,7 @@ from shelfline.schema import (
 )
 from shelfline.sources.csv import describe_columns, read_cells, write_csv
 from shelfline.sources.parquet import store
-from shelfline.sources.replay import arrival_steps, delivery_lines, write_deliveries
+from shelfline.sources.replay import replay_deliveries, restore_deliveries
 from shelfline.sources.tables import read_table
 from shelfline.sources.topic import FolderTopic
 from shelfline.streaming.deliveries import DeliveryLoader, delivery_stream
@@ -28,9 +28,7 @@ from shelfline.workspace import new_folder
 
 def _delivered_files(spark: SparkSession, data_dir: str) -> str:
     """A new folder with the archived deliveries restored as CSV files."""
-    inbox = new_folder(spark, "deliveries")
-    write_deliveries(delivery_lines(read_table(spark, data_dir, "product_csv")), inbox)
-    return inbox
+    return restore_deliveries(read_table(spark, data_dir, "product_csv"))
 
 
 def _exported_files(spark: SparkSession, data_dir: str, table: str) -> str:
@@ -154,13 +152,9 @@ SELECT * REPLACE ({_REPAIRED_NUMBERS}) FROM named"""
 
 def delivery_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files as they were delivered into a table of current products."""
-    records, folder = read_table(spark, data_dir, "product_csv"), new_folder(spark, "current")
-    lines, loader = delivery_lines(records), DeliveryLoader(spark, f"{folder}/job")
-    delivered = records.select(F.unix_micros("delivered_at").alias("delivered_micros"))
-    for step in arrival_steps(delivered, F.col("delivered_micros")):
-        write_deliveries(lines.where(step), f"{folder}/inbox")
-        loader.start(delivery_stream(spark, f"{folder}/inbox")).awaitTermination()
-    return loader.read()
+    inboxes = replay_deliveries(read_table(spark, data_dir, "product_csv"))
+    loader = DeliveryLoader(spark, new_folder(spark, "current-products"))
+    return loader.catch_up(delivery_stream(spark, inbox) for inbox in inboxes)
 
 
 DELIVERY_INCREMENTAL_LOAD_SQL = f"""

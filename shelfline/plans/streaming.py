@@ -21,8 +21,7 @@ _FORGET_AFTER = "1 hour"
 
 
 def _replay(job: StreamJob, data_dir: str, table: str = "product_events") -> DataFrame:
-    feed = read_table(job.spark, data_dir, table)
-    return job.catch_up(replay_feed(feed, new_folder(job.spark, "inbox")))
+    return job.catch_up(replay_feed(read_table(job.spark, data_dir, table)))
 
 
 def _json_field(name: str, json_types: str, sql_type: str) -> str:

@@ -16,6 +16,7 @@ from shelfline.functions.text import empty_as_null, without_accents, words
 from shelfline.ingest.products import best_rows
 from shelfline.operators.cleaning import all_of, is_clean
 from shelfline.operators.components import linked_groups
+from shelfline.operators.evaluation import evaluated_once
 from shelfline.operators.joins import attach
 from shelfline.schema import PRODUCT_COLUMNS
 from shelfline.workspace import checkpointed
@@ -46,45 +47,59 @@ def match_listings(products: DataFrame) -> DataFrame:
     )
 
 
-def _key(rule: str, *parts: Column) -> Column:
-    """A 128-bit key that is equal where all parts are; null if a part is unknown."""
+def _toggle(name: Column, word: Column) -> Column:
+    """Add a word to the hash of a set of words, or take it out again."""
+    return name.bitwiseXOR(F.xxhash64(word))
+
+
+def _context(rule: str, *parts: Column) -> Column:
+    """A hash of what must be equal besides the name; null if any of it is unknown."""
     known = all_of(part.isNotNull() for part in parts)
-    return F.when(known, F.array(*(F.xxhash64(F.lit(f"{rule} {half}"), *parts) for half in (1, 2))))
+    return F.when(known, F.xxhash64(F.lit(rule), *parts)).alias(rule)
+
+
+def _key(name: Column | str, context: str) -> Column:
+    return F.array(name, context).alias("key")
 
 
 def _match_keys(listings: DataFrame) -> DataFrame:
     """Rows of ``product_id`` and ``key`` such that listings match if they have a key in common."""
-    list_price = F.col("actual_price")
-    named = (
-        listings.select(
+    list_price, shelf = F.col("actual_price"), F.col("shelf")
+    price = F.when((list_price > 0) & is_finite(list_price), list_price)
+    worded = listings.select(
+        "product_id",
+        list_price,
+        empty_as_null(F.lower(F.trim(without_accents(F.col("category"))))).alias("shelf"),
+        F.array_distinct(words(without_accents(F.col("product_name")))).alias("words"),
+    )
+    named = checkpointed(
+        evaluated_once(worded)
+        .where(F.size("words") >= _MIN_WORDS)
+        .select(
             "product_id",
-            empty_as_null(F.lower(F.trim(without_accents("category")))).alias("shelf"),
-            F.when((list_price > 0) & is_finite(list_price), list_price).alias("price"),
-            F.array_distinct(words(without_accents("product_name"))).alias("words"),
+            F.aggregate("words", F.lit(0).cast("bigint"), _toggle).alias("name"),
+            # Numbers name models and sizes, so they are never optional.
+            F.filter("words", lambda word: ~word.rlike(r"\d")).alias("optional_words"),
+            _context("same_shelf", shelf),
+            _context("same_price", price),
+            _context("same_offer", F.get("words", 0), shelf, price),
         )
-        .where(F.size("words") >= _MIN_WORDS)
-        # Exclusive or ignores order, and takes a word out again in one step.
-        .withColumn("name", F.aggregate("words", F.lit(0).cast("bigint"), _toggle))
     )
-    name, shelf, price = F.col("name"), F.col("shelf"), F.col("price")
-    brand = F.get("words", 0)
-    own_keys = F.array(
-        _key("shelf", name, shelf), _key("price", name, price), _key("all", name, brand, shelf, price)
+    own = (
+        named.withColumn("context", F.explode(F.array("same_shelf", "same_price", "same_offer")))
+        .where(F.col("context").isNotNull())
+        .select("product_id", _key("name", "context"))
     )
-    own = named.select("product_id", F.explode(own_keys).alias("key")).dropna()
-
-    # Numbers name models and sizes, so they are never optional. And where several names shorten
-    # to the same one they are variants, which the short name must not tie together.
-    shortened = (
-        named.select("*", brand.alias("brand"), F.explode("words").alias("word"))
-        .where(~F.col("word").rlike(r"\p{N}"))
-        .withColumn("key", _key("all", _toggle(name, F.col("word")), F.col("brand"), shelf, price))
-        .groupBy("key")
-        .agg(F.min("product_id").alias("product_id"), (F.min(name) == F.max(name)).alias("is_sole"))
-        .where(F.col("is_sole") & F.col("key").isNotNull())
+    offers = named.where(F.col("same_offer").isNotNull())
+    shortened = offers.withColumn("word", F.explode("optional_words")).select(
+        "product_id", "name", "same_offer", _toggle(F.col("name"), F.col("word")).alias("short_name")
     )
-    return own.union(attach(shortened, own.select("key").distinct(), ["key"]).select(*own.columns))
-
-
-def _toggle(name: Column, word: Column) -> Column:
-    return name.bitwiseXOR(F.xxhash64(word))
+    listed = offers.select("same_offer", F.col("name").alias("short_name")).distinct()
+    # Several names that shorten to the same one are variants, which it must not tie together.
+    extended = (
+        attach(shortened, listed, listed.columns, "left_semi")
+        .groupBy(*listed.columns)
+        .agg(F.min("product_id").alias("product_id"), (F.min("name") == F.max("name")).alias("sole"))
+        .where("sole")
+    )
+    return own.union(extended.select("product_id", _key("short_name", "same_offer")))

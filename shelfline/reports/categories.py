@@ -1,19 +1,33 @@
 """The category report, and its breakdowns along the category tree and the dashboard's bands."""
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import descending, rounded_mean
+from shelfline.functions.numbers import (
+    MEAN_TERM_TYPES,
+    descending,
+    mean_terms,
+    rounded_mean,
+    rounded_mean_of,
+)
 from shelfline.functions.text import category_ancestors, department
 from shelfline.operators.cleaning import clean, measurable
+from shelfline.operators.rollup import distinct_per_node
 from shelfline.operators.running import with_position
 
 REPORT_SCHEMA = (
     "category string, total_products bigint, avg_discounted_price double, avg_rating double, "
     "total_rating_count bigint"
 )
+_FIGURES = ("total_products", "avg_discounted_price", "avg_rating", "total_rating_count")
+_AVERAGED = ("discounted_price", "rating")
+
+SUM_TYPES = {"total_products": "bigint", "total_rating_count": "bigint"} | {
+    f"{column}_{name}": kind for column in _AVERAGED for name, kind in MEAN_TERM_TYPES.items()
+}
 
 
 def report_figures() -> list[Column]:
@@ -46,19 +60,41 @@ def with_places(report: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return with_position(report, within, _largest_first()).select(*within, "place", *figures)
 
 
-def _figures_with_distinct() -> list[Column]:
-    return [*report_figures(), F.count_distinct("product_id").alias("distinct_products")]
+def report_terms(clean_rows: DataFrame, keys: Sequence[str], sign: int = 1) -> DataFrame:
+    """What each row adds to the sums behind the figures or, with sign -1, takes from them."""
+    terms = {"total_products": F.lit(1), "total_rating_count": F.col("rating_count")}
+    for column in _AVERAGED:
+        terms |= {f"{column}_{name}": term for name, term in mean_terms(F.col(column)).items()}
+    signed = ((term if sign > 0 else -term).alias(name) for name, term in terms.items())
+    return clean_rows.select(*keys, *signed)
+
+
+def add_up(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum :func:`report_terms`, or earlier results of this function, and derive the means."""
+    sums = terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUM_TYPES))
+    means = {
+        f"avg_{column}": rounded_mean_of({name: sums[f"{column}_{name}"] for name in MEAN_TERM_TYPES})
+        for column in _AVERAGED
+    }
+    return sums.withColumns(means)
+
+
+def _drill_down(clean_rows: DataFrame, cell: list[str], nodes: Column) -> DataFrame:
+    """The figures of each node that a cell belongs to. Sums are copied to nodes, not rows."""
+    cells = add_up(report_terms(clean_rows, cell), cell)
+    figures = add_up(cells.withColumn("node", F.explode(nodes)), ["node"])
+    return figures.join(distinct_per_node(clean_rows, "product_id", cell, nodes), "node").select(
+        "node.*", *_FIGURES, F.col("distinct_count").alias("distinct_products")
+    )
 
 
 def tree_report(products: DataFrame) -> DataFrame:
     """The figures of every node of the category tree; the root has depth 0 and a null path."""
-    nodes = F.array_prepend(category_ancestors(), F.lit(None).cast("string"))
-    return (
-        clean(products)
-        .select("*", F.posexplode(nodes).alias("depth", "category_path"))
-        .groupBy("depth", "category_path")
-        .agg(*_figures_with_distinct())
+    nodes = F.transform(
+        F.array_prepend(category_ancestors(), F.lit(None).cast("string")),
+        lambda path, depth: F.struct(depth.alias("depth"), path.alias("category_path")),
     )
+    return _drill_down(clean(products), ["category"], nodes)
 
 
 def dashboard_figures(products: DataFrame) -> DataFrame:
@@ -73,4 +109,8 @@ def dashboard_figures(products: DataFrame) -> DataFrame:
         "discount_band": (discount - discount % 10).cast("int"),
         "rating_band": F.floor(F.least("rating", F.lit(5.0))).cast("int"),
     }
-    return measurable(products).withColumns(bands).cube(*bands).agg(*_figures_with_distinct())
+    subsets = (
+        F.struct(*(F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(bands, choice)))
+        for choice in itertools.product([True, False], repeat=len(bands))
+    )
+    return _drill_down(measurable(products).withColumns(bands), list(bands), F.array(*subsets))

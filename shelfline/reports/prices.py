@@ -43,17 +43,25 @@ def price_quartiles(offers: DataFrame) -> DataFrame:
 def outliers(products: DataFrame, spreads: int = 3) -> DataFrame:
     """Products priced more than ``spreads`` interquartile ranges outside their category's."""
 
-    def side(price: Column, lower: Column, upper: Column) -> Column:
-        margin = (upper - lower) * spreads
-        low, high = price < lower - margin, price > upper + margin
-        return F.when(low, "low").when(high, "high").when(~low & ~high, "usual")
+    def fence(near: str, far: str) -> Column:
+        quartiles = F.col(near), F.col(far)
+        exact, rough = (a + (a - b) * spreads for a, b in (map(as_decimal, quartiles), quartiles))
+        return F.coalesce(exact.cast("double"), rough)
 
     offers = checkpointed(catalogue(products).select("product_id", "category", "discounted_price"))
-    prices = [F.col(name) for name in ("discounted_price", "lower_quartile", "upper_quartile")]
+    limits = price_quartiles(offers).withColumns(
+        {
+            "low_fence": fence("lower_quartile", "upper_quartile"),
+            "high_fence": fence("upper_quartile", "lower_quartile"),
+        }
+    )
+    price = F.col("discounted_price")
+    side = F.when(price < F.col("low_fence"), "low").when(price > F.col("high_fence"), "high")
     return (
-        attach(offers, price_quartiles(offers), ["category"])
-        .withColumn("side", F.coalesce(side(*map(as_decimal, prices)), side(*prices)))
-        .where(F.col("side") != "usual")
+        attach(offers, limits, ["category"])
+        .withColumn("side", side)
+        .where(F.col("side").isNotNull())
+        .drop("low_fence", "high_fence")
     )
 
 

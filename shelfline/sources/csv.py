@@ -15,8 +15,10 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 from shelfline.functions.cells import is_decimal, is_integer, parse_cell
 from shelfline.functions.text import column_named
 from shelfline.schema import PRODUCT_SCHEMA, as_struct
+from shelfline.settings import listing_settings, preferring
 
-_DIALECT = {"header": True, "escape": '"'}
+# Quotes are escaped by doubling. Left at its default, the last option would swallow NUL characters.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _ROWS_PER_FILE = 500_000
 
 # Inferred types, from the narrowest to the widest.
@@ -51,7 +53,8 @@ def read_typed(
     """
     schema = as_struct(schema)
     reader = spark.read.schema(_as_text(schema)).options(**_DIALECT, multiLine=multi_line)
-    return _typed(reader.csv(path), schema)
+    with preferring(spark, listing_settings(spark)):
+        return _typed(reader.csv(path), schema)
 
 
 def stream_typed(

@@ -22,8 +22,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, which makes its content appear at ``target`` all at once."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if not file_system.rename(origin, destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is, holds or lies inside the source, as replacing it would lose input."""
+    """Refuse a target that overlaps the source, since replacing it would destroy input."""
 
     def qualified(path: str) -> str:
         file_system, location = _locate(spark, path)

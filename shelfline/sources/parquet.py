@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.functions.text import column_named
 from shelfline.schema import as_struct
+from shelfline.settings import listing_settings, preferring
 from shelfline.sources.folders import exists
 from shelfline.sources.tables import empty_table
 
@@ -26,7 +27,7 @@ def _as_list(columns: str | Sequence[str] | None) -> list[str]:
 
 def _folder_name(value: Column) -> Column:
     text = F.to_json(F.array(value), {"timeZone": "UTC"})
-    hint = F.btrim(F.regexp_replace(text, "[^A-Za-z0-9]+", "-"), F.lit("-"))
+    hint = F.array_join(F.regexp_extract_all(text, F.lit(r"[^\W_]+"), 0), "-")
     return F.concat(F.substring(hint, 1, 48), F.lit("."), F.substring(F.sha2(text, 256), 1, 32))
 
 
@@ -36,21 +37,17 @@ def write_parquet(
     """Replace the whole data set at ``path``, including folders that the new rows lack."""
     folders = {f"{name}_key": _folder_name(column_named(name)) for name in _as_list(partition_by)}
     if folders:
-        # Ranges keep a small folder in one file and spread a large one over several writers.
-        writers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread = F.xxhash64(*(column_named(name) for name in rows.columns))
-        rows = rows.withColumns(folders).repartitionByRange(
-            writers, *(column_named(name) for name in folders), spread
-        )
+        # Keeps a small folder in one file and spreads a large one over several writers.
+        columns = map(column_named, _as_list(partition_by))
+        rows = rows.hint("rebalance", *columns).withColumns(folders)
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.partitionBy(*folders).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what :func:`write_parquet` stored, with exactly the columns of ``schema``."""
-    schema = as_struct(schema)
-    rows = spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
-    return rows.select(*(column_named(name) for name in schema.names))
+    with preferring(spark, listing_settings(spark)):
+        return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def read_partition(

@@ -7,52 +7,82 @@ Rows are neither added nor altered.
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import floor_div
 from shelfline.operators.joins import attach
+from shelfline.settings import shuffle_partitions
+from shelfline.sources.folders import child_names, move
+from shelfline.workspace import new_folder
 
-_ROWS_PER_STEP = 1_000_000_000
+_ROWS_PER_STEP = 2_000_000_000
 _RECORDS_PER_PART = 500_000
 _DELIVERY_FOLDERS = ("file_id", "delivered_micros", "part")
 
 
-def arrival_steps(rows: DataFrame, arrival: Column, min_steps: int = 2) -> list[Column]:
-    """Conditions that cut ``rows`` into batches of similar size, in order of ``arrival``."""
+def _arrival_cuts(rows: DataFrame, arrival: str, min_steps: int) -> list[int]:
+    """Ascending times, in microseconds, that cut ``rows`` into steps of similar size."""
     steps = max(min_steps, math.ceil(rows.count() / _ROWS_PER_STEP))
     shares = [step / steps for step in range(1, steps + 1)]
-    *cuts, _ = rows.agg(F.percentile_approx(arrival, shares)).first()[0] or [None]
-    conditions, remaining = [], F.lit(True)
-    for cut in sorted(set(cuts)):
-        conditions.append(remaining & (arrival <= cut))
-        remaining = arrival > cut
-    return [*conditions, remaining]
+    *cuts, _ = rows.agg(F.percentile_approx(F.unix_micros(arrival), shares)).first()[0] or [None]
+    return sorted(set(cuts))
 
 
-def received_batches(feed: DataFrame, min_steps: int = 2) -> list[DataFrame]:
-    """An archived feed as consecutive batches in order of ``received_at``."""
-    steps = arrival_steps(feed, F.unix_micros("received_at"), min_steps)
-    return [feed.where(condition) for condition in steps]
+def _step_no(arrival_micros: Column, cuts: list[int]) -> Column:
+    return F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < arrival_micros))
 
 
-def replay_feed(feed: DataFrame, inbox: str, min_steps: int = 2) -> Iterator[DataFrame]:
-    """Land one more batch of ``feed`` in ``inbox`` at a time, and yield the stream of that folder.
+def _land_steps(spark: SparkSession, waiting: str) -> Iterator[str]:
+    """Move the ``step=…`` folders into a new inbox one by one, yielding the inbox after each.
 
-    Running a job between the landings keeps the order of arrival on any storage, whereas a
-    stream over files that are all there orders them by modification time.
+    Running a job between the moves keeps the order of arrival on any storage, whereas a stream
+    over files that are all there takes them by modification time.
     """
-    for batch in received_batches(feed, min_steps):
-        batch.write.mode("append").parquet(inbox)
-        yield feed.sparkSession.readStream.schema(feed.schema).parquet(inbox)
+    inbox = new_folder(spark, "inbox")
+    steps = [name for name in child_names(spark, waiting) if name.startswith("step=")]
+    for name in sorted(steps, key=lambda step: int(step.removeprefix("step="))):
+        move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        yield inbox
+
+
+def received_batches(feed: DataFrame, min_steps: int = 2) -> Iterator[DataFrame]:
+    """An archived feed as consecutive batches in order of ``received_at``."""
+    remaining = feed
+    for cut in _arrival_cuts(feed, "received_at", min_steps):
+        is_due = F.col("received_at") <= F.timestamp_micros(F.lit(cut))
+        yield remaining.where(is_due)
+        remaining = feed.where(~is_due)
+    yield remaining
+
 
+def replay_feed(feed: DataFrame, min_steps: int = 2) -> Iterator[DataFrame]:
+    """Yield a file stream of ``feed`` several times, each time with the next batch of arrivals."""
+    spark = feed.sparkSession
+    waiting = new_folder(spark, "replay")
+    step = _step_no(F.unix_micros("received_at"), _arrival_cuts(feed, "received_at", min_steps))
+    feed.withColumn("step", step).write.partitionBy("step").parquet(waiting)
+    for inbox in _land_steps(spark, waiting):
+        yield spark.readStream.schema(feed.schema).parquet(inbox, recursiveFileLookup=True)
 
-def delivery_lines(records: DataFrame, records_per_part: int = _RECORDS_PER_PART) -> DataFrame:
-    """The lines of the archived CSV deliveries, ready for :func:`write_deliveries`.
 
-    A long delivery is cut into parts that each start with its header, so that no single task
-    has to write or read all of it.
+def restore_deliveries(records: DataFrame, records_per_part: int = _RECORDS_PER_PART) -> str:
+    """Write archived CSV records as files in a new folder, and return that folder.
+
+    The files lie under ``file_id=…/delivered_micros=…/part=…``. A long delivery is cut into parts
+    that each start with its header, so that no single task has to write or read all of it.
     """
+    return _write_lines(_delivery_lines(records, records_per_part), _DELIVERY_FOLDERS)
+
+
+def replay_deliveries(records: DataFrame, min_steps: int = 2) -> Iterator[str]:
+    """Yield a folder of restored deliveries several times, each time with the next ones added."""
+    step = _step_no(F.col("delivered_micros"), _arrival_cuts(records, "delivered_at", min_steps))
+    lines = _delivery_lines(records, _RECORDS_PER_PART).withColumn("step", step)
+    return _land_steps(records.sparkSession, _write_lines(lines, ("step", *_DELIVERY_FOLDERS)))
+
+
+def _delivery_lines(records: DataFrame, records_per_part: int) -> DataFrame:
     lines = records.select(
         "file_id",
         F.unix_micros("delivered_at").alias("delivered_micros"),
@@ -77,15 +107,14 @@ def delivery_lines(records: DataFrame, records_per_part: int = _RECORDS_PER_PART
     return lines.unionByName(repeated_headers)
 
 
-def write_deliveries(lines: DataFrame, inbox: str) -> None:
-    """Add the lines to ``inbox`` as files under ``file_id=…/delivered_micros=…/part=…``."""
-    writers = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _write_lines(lines: DataFrame, folders: tuple[str, ...]) -> str:
+    path = new_folder(lines.sparkSession, "deliveries")
     (
-        lines.repartition(writers, *_DELIVERY_FOLDERS)
-        .sortWithinPartitions(*_DELIVERY_FOLDERS, "record_no")
+        lines.repartition(shuffle_partitions(lines.sparkSession), *folders)
+        .sortWithinPartitions(*folders, "record_no")
         .drop("record_no")
-        .write.mode("append")
-        .option("maxRecordsPerFile", 0)
-        .partitionBy(*_DELIVERY_FOLDERS)
-        .text(inbox)
+        .write.option("maxRecordsPerFile", 0)
+        .partitionBy(*folders)
+        .text(path)
     )
+    return path

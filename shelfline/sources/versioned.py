@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import descending
-from shelfline.operators.joins import key_set
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.operators.unique import first_per_key
 from shelfline.schema import as_struct
 from shelfline.sources.folders import child_names, exists
@@ -91,13 +91,14 @@ class VersionedTable:
     def _merge(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
-        wanted = None if matching is None else key_set(matching, self.key[0])
+        if matching is not None:
+            matching = broadcast_if_small(matching.select(self.key[0]).distinct())
 
         def scan(schema: str, names: list[str]) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{n}" for n in names))
-            if wanted is None:
+            if matching is None:
                 return rows
-            return rows.join(wanted, self.key[0], "left_semi").select(*rows.columns)
+            return rows.join(matching, self.key[0], "left_semi").select(*rows.columns)
 
         full = scan(self.schema, folders[:1])
         if len(folders) == 1:

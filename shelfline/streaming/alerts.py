@@ -11,9 +11,9 @@ from shelfline.functions.numbers import descending, scaled
 from shelfline.operators.cleaning import priced
 from shelfline.operators.running import before, with_running
 from shelfline.operators.unique import catalogue
+from shelfline.settings import shuffle_partitions
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob
-from shelfline.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -51,8 +51,8 @@ class CataloguePriceCheck(StreamJob):
     def _check(self, batch: DataFrame, batch_id: int) -> None:
         # Adaptive execution is off in a stateful stream, so a busy product is salted by hand. Only
         # the salts that occur are looked up, which leaves the catalogue unreplicated.
-        salts = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        events = batch.withColumn("salt", F.pmod(F.xxhash64("event_id"), salts)).persist()
+        salt = F.pmod(F.xxhash64("event_id"), shuffle_partitions(self.spark))
+        events = batch.withColumn("salt", salt).persist()
         try:
             wanted = events.select("product_id", "salt").distinct()
             prices = self._catalogue.read(matching=events).join(wanted, "product_id")
@@ -105,7 +105,7 @@ class PriceDropAlerts(StreamJob):
     def _compare(self, batch: DataFrame, batch_id: int) -> None:
         # Stored rows have no arrival time, which puts them ahead of the batch.
         stored = self._last_prices.read(before=batch_id, matching=batch)
-        events = checkpointed(batch.unionByName(stored, allowMissingColumns=True))
+        events = batch.unionByName(stored, allowMissingColumns=True)
         # The event in force is the one sent last and, among those, the first to arrive.
         claim = F.struct(
             "sent_at",

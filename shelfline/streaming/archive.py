@@ -11,6 +11,8 @@ from shelfline.functions.times import micros, micros_between, utc_date
 from shelfline.operators.cleaning import clean
 from shelfline.operators.running import before, with_running
 from shelfline.schema import DOUBLE_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA, TABLE_SCHEMAS
+from shelfline.sources.folders import exists
+from shelfline.sources.tables import empty_table
 from shelfline.streaming.job import StreamJob
 
 
@@ -24,7 +26,10 @@ class CleanArchive(StreamJob):
     def read(self) -> DataFrame:
         """The product columns, ``sent_at`` and ``sent_date``."""
         schema = f"{PRODUCT_SCHEMA}, sent_at timestamp, sent_date date"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/archive")
+        path = f"{self.folder}/archive"
+        if not exists(self.spark, path):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         # Adding zero turns -0.0 into 0.0, which it equals.

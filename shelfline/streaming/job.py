@@ -8,18 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shelfline.settings import listing_settings, preferring
 from shelfline.sources.folders import exists
 from shelfline.sources.parquet import read_parquet, write_parquet
 from shelfline.sources.tables import empty_table
 from shelfline.sources.versioned import VersionedTable
 
-# Used unless the session says otherwise: state on the executors' disks rather than in their
-# heap, and checkpoints that upload only what a batch changed.
-_STATE_DEFAULTS = {
+_STREAM_SETTINGS = {
+    # State on the executors' disks rather than in their heap, of which only changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result waits for a watermark, so a batch without data would have nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -28,15 +30,8 @@ def start_stream(
 ) -> StreamingQuery:
     """Start a batch ``every`` interval or, without one, process what is there and then end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+    with preferring(spark, _STREAM_SETTINGS | listing_settings(spark)):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        # The query has its own copy of the settings by now.
-        for key in unset:
-            spark.conf.unset(key)
 
 
 @dataclass(frozen=True)

@@ -6,26 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from shelfline.functions.numbers import MEAN_TERM_TYPES, mean_terms, rounded_mean_of
 from shelfline.history.current import CurrentCatalogue
 from shelfline.operators.unique import latest_events
-from shelfline.reports.categories import REPORT_SCHEMA
+from shelfline.reports.categories import REPORT_SCHEMA, SUM_TYPES, add_up, report_terms
 from shelfline.reports.leaders import TOP_RATED, TopRatedRule, most_rated
 from shelfline.schema import PRODUCT_SCHEMA, as_struct
 from shelfline.sources.versioned import DELETED, VersionedTable
 from shelfline.streaming.job import StreamJob
 
-_AVERAGED = ("discounted_price", "rating")
-
-
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    """What each row adds to its category's sums or, with a negative sign, takes from them."""
-    terms = {"total_products": F.lit(1), "total_rating_count": F.col("rating_count")}
-    for column in _AVERAGED:
-        terms |= {f"{column}_{name}": term for name, term in mean_terms(F.col(column)).items()}
-    signed = ((term if sign > 0 else -term).alias(name) for name, term in terms.items())
-    return rows.select("category", *signed)
-
 
 class LiveCategoryReport(StreamJob):
     """The category report of the products' current rows.
@@ -36,13 +24,10 @@ class LiveCategoryReport(StreamJob):
 
     @property
     def _report(self) -> VersionedTable:
-        """The report's columns, followed by the exact sums behind its means."""
-        sums = (
-            f"{column}_{name} {kind}"
-            for column in _AVERAGED
-            for name, kind in MEAN_TERM_TYPES.items()
-        )
-        return self._table("report", ", ".join([REPORT_SCHEMA, *sums]))
+        """The report together with the exact sums behind its means."""
+        sums = ", ".join(f"{name} {kind}" for name, kind in SUM_TYPES.items())
+        schema = f"category string, avg_discounted_price double, avg_rating double, {sums}"
+        return self._table("report", schema)
 
     def read(self) -> DataFrame:
         """One row per category that has a product now."""
@@ -54,20 +39,11 @@ class LiveCategoryReport(StreamJob):
     def _refresh(self, batch: DataFrame, batch_id: int) -> None:
         applied = CurrentCatalogue(self.spark, f"{self.folder}/products").merge(batch, batch_id)
         replaced = applied.where(F.col("replaced").isNotNull()).select("replaced.*")
-        changes = _contributions(applied, +1).union(_contributions(replaced, -1))
-        sums = (
-            changes.union(self._report.read(before=batch_id).select(*changes.columns))
-            .groupBy("category")
-            .agg(*(F.sum(name).alias(name) for name in changes.columns[1:]))
-            .where(F.col("total_products") > 0)
-        )
-        means = {
-            f"avg_{column}": rounded_mean_of(
-                {name: F.col(f"{column}_{name}") for name in MEAN_TERM_TYPES}
-            )
-            for column in _AVERAGED
-        }
-        self._report.replace(sums.withColumns(means), batch_id)
+        added = report_terms(applied, ["category"])
+        withdrawn = report_terms(replaced, ["category"], sign=-1)
+        stored = self._report.read(before=batch_id).select(*added.columns)
+        report = add_up(stored.union(added).union(withdrawn), ["category"])
+        self._report.replace(report.where(F.col("total_products") > 0), batch_id)
 
 
 @dataclass(frozen=True)
