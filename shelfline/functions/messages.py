@@ -13,6 +13,9 @@ TIME_FIELD = "timestamp"
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?\z"
 
+# Spellings of infinity, outside any string, that Spark would accept but the feed does not.
+_OTHER_INFINITY = r'\A(?>"(?:[^"\\]++|\\.)*+"|(?!INF|\+I)[^"])*+(?:INF|\+I)'
+
 
 def _json_value(field: StructField) -> Column:
     value = column_named(field.name)
@@ -45,11 +48,14 @@ def parse_object(payload: Column, names: tuple[str, ...]) -> Column:
     """
     text = F.try_validate_utf8(payload.cast("string"))
     # from_json stops after the first value. Inside an array, whatever trails the object breaks
-    # the syntax or displaces the closing marker.
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":true}]'))
+    # the syntax or displaces the closing marker, which a payload cannot imitate.
+    marker = F.xxhash64(payload)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
     fields = ", ".join(f"`{name}` variant" for name in (*names, "_end"))
     items = F.from_json(wrapped, f"array<struct<{fields}>>", {"allowSingleQuotes": "false"})
-    return F.get(items, F.when((F.size(items) == 2) & F.get(items, 1)["_end"].isNotNull(), 0))
+    is_whole = F.get(items, 1)["_end"].try_cast("bigint") == marker
+    is_misspelt = (text.contains("INF") | text.contains("+I")) & text.rlike(_OTHER_INFINITY)
+    return F.get(items, F.when(is_whole & ~is_misspelt, 0))
 
 
 def _is_number(value: Column) -> Column:
@@ -72,7 +78,8 @@ def json_whole(value: Column) -> Column:
     """A whole JSON number that fits 64 bits, such as ``12`` or ``12.0``; otherwise null."""
     number = value.try_cast("decimal(38,19)")
     whole = number.try_cast("bigint")
-    return F.when(_is_number(value) & (number == whole.cast("decimal(19,0)")), whole)
+    is_whole = (number == whole.cast("decimal(19,0)")) & (value.try_cast("double") % 1 == 0)
+    return F.when(_is_number(value) & is_whole, whole)
 
 
 def parse_send_time(text: Column) -> Column:

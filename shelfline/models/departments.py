@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import brand, department, empty_as_null, words
-from shelfline.models.training import Evaluated, is_held_out, term_vectors, training_size
+from shelfline.models.training import (
+    Evaluated,
+    is_held_out,
+    nothing_to_predict,
+    term_vectors,
+    training_size,
+)
 from shelfline.workspace import checkpointed
 
 log = logging.getLogger(__name__)
@@ -49,6 +55,8 @@ def recover_departments(products: DataFrame, model_path: str) -> Evaluated:
         .groupBy("product_id", "product_name")
         .agg(F.min(empty_as_null(department())).alias("known_department"))
     )
+    if examples.isEmpty():
+        return nothing_to_predict(examples, predicted_department="string", confidence="double")
     for_training = F.col("known_department").isNotNull() & ~is_held_out()
     train_classifier(examples.where(for_training), model_path)
     predictions = predict_departments(examples.where(~for_training), model_path)

@@ -40,7 +40,7 @@ def forecast_counts(snapshots: DataFrame, target: date, min_sightings: int = 3)
 
 def backtest_forecast(snapshots: DataFrame) -> Evaluated:
     """Forecast the latest download from the earlier ones, beside what it actually holds."""
-    target = snapshots.agg(F.max("snapshot_date")).first()[0] or date.min
+    target = snapshots.agg(F.max("snapshot_date")).first()[0] or date.today()
     actual = dated_catalogue(snapshots.where(F.col("snapshot_date") == target)).select(
         "product_id", F.col("rating_count").alias("actual_count")
     )

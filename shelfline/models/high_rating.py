@@ -16,6 +16,7 @@ from shelfline.models.training import (
     Evaluated,
     category_terms,
     is_held_out,
+    nothing_to_predict,
     term_vectors,
     training_size,
 )
@@ -81,6 +82,8 @@ def high_rating_chances(products: DataFrame, model_path: str) -> Evaluated:
             usable, ["product_id"], inputs, is_high=best_rating > TOP_RATED.rating_above
         ).select("product_id", *inputs, is_held_out().alias("held_out"), "is_high")
     )
+    if offers.isEmpty():
+        return nothing_to_predict(offers.drop(*inputs), high_chance="double")
     is_rated = F.col("is_high").isNotNull()
     train_rating_model(offers.where(is_rated & ~F.col("held_out")), model_path)
     predictions = predict_high_chance(offers, model_path).drop(*inputs)

@@ -12,6 +12,7 @@ from shelfline.models.training import (
     Evaluated,
     category_terms,
     is_held_out,
+    nothing_to_predict,
     term_vectors,
     training_size,
 )
@@ -53,13 +54,16 @@ def predict_prices(rows: DataFrame, model_path: str) -> DataFrame:
 
 def typical_prices(products: DataFrame, model_path: str) -> Evaluated:
     """Train without the held-out products, then predict for all that have a list price."""
+    inputs = ["product_name", "category"]
     kept = checkpointed(
         catalogue(products.where(F.col("actual_price") > 0)).select(
-            "product_id", "product_name", "category", is_held_out().alias("held_out"), "actual_price"
+            "product_id", *inputs, is_held_out().alias("held_out"), "actual_price"
         )
     )
+    if kept.isEmpty():
+        return nothing_to_predict(kept.drop(*inputs), predicted_price="double")
     train_price_model(kept.where(~F.col("held_out")), model_path)
-    predictions = predict_prices(kept, model_path).drop("product_name", "category")
+    predictions = predict_prices(kept, model_path).drop(*inputs)
     error = F.abs(F.log("predicted_price") - F.log("actual_price"))
     metrics = predictions.where("held_out").agg(F.avg(error).alias("mean_log_error")).first()
     log.info("price model on held-out products: %s", metrics.asDict())

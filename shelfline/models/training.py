@@ -17,6 +17,12 @@ class Evaluated:
     metrics: dict[str, float | None]
 
 
+def nothing_to_predict(rows: DataFrame, **predicted_types: str) -> Evaluated:
+    """The outcome for an empty input, which leaves any saved model as it is."""
+    columns = {name: F.lit(None).cast(kind) for name, kind in predicted_types.items()}
+    return Evaluated(rows.withColumns(columns), {})
+
+
 def is_held_out() -> Column:
     """Whether a product is in the fifth kept from training, which depends on its id alone."""
     return F.crc32(F.col("product_id").cast("binary")) % 5 == 0

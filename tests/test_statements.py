@@ -1,9 +1,12 @@
 """Every query that SQL can state gives DuckDB's answer: on sample, awkward and empty tables."""
 
+import re
+
 import pytest
 
 from shelfline.plans import named_queries, statement_of
 from tests.comparison import assert_matches_sql
+from tests.frames import plan_of
 
 STATED = {name: query for name, query in named_queries().items() if statement_of(query)}
 
@@ -11,7 +14,9 @@ pytestmark = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 
 
 def test_on_sample_tables(spark, sample_tables, query):
-    assert_matches_sql(query(spark, sample_tables), statement_of(query), sample_tables)
+    result = query(spark, sample_tables)
+    assert_matches_sql(result, statement_of(query), sample_tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
 
 
 @pytest.mark.usefixtures("tiny_slices")
