@@ -47,7 +47,7 @@ _STREAM_JOBS = {
 def _session() -> SparkSession:
     # Without this, a long-running stream would pile up the checkpoints of all its batches.
     builder = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-    return builder.appName("shelfline").getOrCreate()
+    return SparkSession.getActiveSession() or builder.appName("shelfline").getOrCreate()
 
 
 def _topic(args: argparse.Namespace) -> Topic:

@@ -8,6 +8,7 @@ win on that set. Products that share more meet again when the crowd is narrowed
 reviewer, and narrowing goes on until a crowd is small enough to be paired.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,65 +21,87 @@ from shelfline.workspace import checkpointed, written
 _PAIR = ["product_id", "other_id"]
 
 
-def closest_products(links: DataFrame, size: int = 5, pair_limit: int = 100) -> DataFrame:
+def closest_products(
+    links: DataFrame, size: int = 5, pair_limit: int = 100, list_limit: int = 1000
+) -> DataFrame:
     """The ``size`` products that share most reviewers with each product, ties by id.
 
     ``links`` are distinct pairs of ``product_id`` and ``reviewer_id``. ``overlap`` is the Jaccard
-    index of the two sets of reviewers. ``pair_limit`` changes only the cost, never the result.
+    index of the two sets of reviewers. The two limits change only the cost, never the result.
     """
     links = checkpointed(_with_size(links, "reviewer_id"))
-    casual = links.where(F.col("size").between(2, pair_limit))
-    busy = links.where(F.col("size") > pair_limit)
-
-    pairs = _meet(casual, casual, "reviewer_id").withColumn("shared_reviewers", F.lit(1))
-    if not busy.isEmpty():
-        profiles = checkpointed(
-            busy.groupBy("product_id").agg(
-                F.count("*").alias("busy_reviewers"), F.sum("size").alias("pairing_cost")
-            )
-        )
-        found = _search_crowds(busy, profiles, size, pair_limit)
-        pairs = checkpointed(_add_up(pairs, found.withColumn("shared_reviewers", F.lit(0))))
-        pairs = pairs.unionByName(_busy_in_common(pairs, busy, profiles))
-
-    order = [F.desc("shared_reviewers"), "other_id"]
-    closest = top_per_group(_add_up(pairs), ["product_id"], order, size)
+    shared = F.sum("counted") + F.max("listed")
+    pairs = (
+        _meetings(links, size, pair_limit, list_limit)
+        .groupBy(*_PAIR)
+        .agg(shared.alias("shared_reviewers"))
+    )
+    closest = top_per_group(pairs, ["product_id"], [F.desc("shared_reviewers"), "other_id"], size)
     reviewers = links.groupBy("product_id").count()
     for product, name in zip(_PAIR, ("own_reviewers", "other_reviewers")):
         closest = attach(closest, reviewers.toDF(product, name), [product])
-    shared = F.col("shared_reviewers")
-    overlap = shared / (F.col("own_reviewers") + F.col("other_reviewers") - shared)
-    return closest.select("product_id", "place", "other_id", shared, overlap.alias("overlap"))
+    both = F.col("shared_reviewers")
+    overlap = both / (F.col("own_reviewers") + F.col("other_reviewers") - both)
+    return closest.select("product_id", "place", "other_id", both, overlap.alias("overlap"))
 
 
 def _with_size(rows: DataFrame, key: str) -> DataFrame:
     return attach(rows, rows.groupBy(key).agg(F.count("*").alias("size")), [key])
 
 
-def _meet(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Each product on the left with each other product on the right that has the same key."""
-    others = right.select(key, F.col("product_id").alias("other_id"))
-    met = attach(left.select(key, "product_id"), others, [key])
-    return met.where(F.col("product_id") != F.col("other_id")).select(*_PAIR)
+def _meet(left: DataFrame, right: DataFrame, key: str, counted: bool) -> DataFrame:
+    """Each product on the left with each other product on the right that has the same key.
 
+    A pair shares one reviewer for each of its ``counted`` meetings, plus those that both products
+    have ``listed`` as busy.
+    """
+    others = right.select(key, "product_id", "busy_list").toDF(key, "other_id", "other_list")
+    listed = F.zeroifnull(F.array_size(F.array_intersect("busy_list", "other_list")))
+    return (
+        attach(left.select(key, "product_id", "busy_list"), others, [key])
+        .where(F.col("product_id") != F.col("other_id"))
+        .select(*_PAIR, F.lit(int(counted)).alias("counted"), listed.alias("listed"))
+    )
 
-def _add_up(*pairs: DataFrame) -> DataFrame:
-    shared = F.sum("shared_reviewers").alias("shared_reviewers")
-    return reduce(DataFrame.unionByName, pairs).groupBy(*_PAIR).agg(shared)
 
+def _meetings(links: DataFrame, size: int, pair_limit: int, list_limit: int) -> DataFrame:
+    """Meetings that cover every pair which can win, with all the reviewers that it shares.
 
-def _search_crowds(busy: DataFrame, profiles: DataFrame, size: int, pair_limit: int) -> DataFrame:
-    """Candidate pairs, among them every pair that wins on busy reviewers alone."""
-    busy_links = busy.select("product_id", "reviewer_id")
-    members = attach(busy, profiles, ["product_id"]).select(
-        *profiles.columns, F.array("reviewer_id").alias("crowd"), "size"
+    A product carries its busy reviewers along as a list. One with more than ``list_limit`` of them
+    has no list, and meets all their products instead.
+    """
+    is_casual, is_busy = F.col("size").between(2, pair_limit), F.col("size") > pair_limit
+    if links.where(is_busy).isEmpty():
+        casual = links.where(is_casual).withColumn("busy_list", F.lit(None).cast("array<string>"))
+        return _meet(casual, casual, "reviewer_id", counted=True)
+
+    lists = _busy_lists(links.where(is_busy), list_limit)
+    links = checkpointed(attach(links.where(F.col("size") > 1), lists, ["product_id"], "left"))
+    casual, busy = links.where(is_casual), links.where(is_busy)
+    listed, unlisted = busy.where(F.isnotnull("busy_list")), busy.where(F.isnull("busy_list"))
+    direct = [(casual, casual), (unlisted, busy), (listed, unlisted)]
+    meetings = [_meet(left, right, "reviewer_id", counted=True) for left, right in direct]
+    return reduce(DataFrame.union, [*meetings, *_search_crowds(listed, size, pair_limit)])
+
+
+def _busy_lists(busy: DataFrame, list_limit: int) -> DataFrame:
+    """Each product's busy reviewers, and what it would cost to meet all their products."""
+    too_many = busy.groupBy("product_id").count().where(F.col("count") > list_limit)
+    return (
+        attach(busy, too_many, ["product_id"], "left_anti")
+        .groupBy("product_id")
+        .agg(F.collect_list("reviewer_id").alias("busy_list"), F.sum("size").alias("pairing_cost"))
     )
+
+
+def _search_crowds(busy: DataFrame, size: int, pair_limit: int) -> Iterator[DataFrame]:
+    """Meetings among which is every pair that wins on busy reviewers alone."""
+    members = busy.withColumn("crowd", F.array("reviewer_id")).drop("reviewer_id")
     is_small = F.col("size") <= pair_limit
-    found = []
-    while not found or not members.isEmpty():
+    while not members.isEmpty():
         # A product can be in exponentially many crowds. Once its next step would cost more than
         # meeting all the products of its reviewers, it does that instead and leaves the search.
-        step_cost = F.sum(F.when(is_small, F.col("size")).otherwise(F.col("busy_reviewers")))
+        step_cost = F.sum(F.when(is_small, F.col("size")).otherwise(F.size("busy_list")))
         leaving = checkpointed(
             members.groupBy("product_id", "pairing_cost")
             .agg(step_cost.alias("step_cost"))
@@ -86,39 +109,28 @@ def _search_crowds(busy: DataFrame, profiles: DataFrame, size: int, pair_limit:
             .select("product_id")
         )
         if not leaving.isEmpty():
-            met = _meet(attach(busy, leaving, ["product_id"], "left_semi"), busy, "reviewer_id")
-            found += [met, met.toDF(*reversed(_PAIR))]
+            leavers = attach(busy, leaving, ["product_id"], "left_semi")
+            yield _meet(leavers, busy, "reviewer_id", counted=False)
+            yield _meet(busy, leavers, "reviewer_id", counted=False)
             members = attach(members, leaving, ["product_id"], "left_anti")
 
         small, large = members.where(is_small), members.where(~is_small)
-        first_ids = top_per_group(large, ["crowd"], ["product_id"], size + 1)
-        found.append(_meet(members, small.unionByName(first_ids.drop("place")), "crowd"))
+        first_ids = top_per_group(large, ["crowd"], ["product_id"], size + 1).drop("place")
+        yield _meet(members, small.unionByName(first_ids), "crowd", counted=False)
 
         narrowed = (
-            attach(large.withColumnRenamed("size", "former_size"), busy_links, ["product_id"])
-            .where(F.col("reviewer_id") > F.element_at("crowd", -1))
-            .withColumn("crowd", F.array_append("crowd", F.col("reviewer_id")))
+            large.withColumnRenamed("size", "former_size")
+            .withColumn("next_reviewer", F.explode("busy_list"))
+            .where(F.col("next_reviewer") > F.element_at("crowd", -1))
+            .withColumn("crowd", F.array_append("crowd", F.col("next_reviewer")))
         )
         # A reviewer whom the whole crowd has tells none of its members apart.
-        smaller = _with_size(narrowed, "crowd").where(
-            F.col("size").between(2, F.col("former_size") - 1)
+        smaller = (
+            narrowed.groupBy("crowd", "former_size")
+            .agg(F.count("*").alias("size"))
+            .where(F.col("size").between(2, F.col("former_size") - 1))
         )
-        members = written(smaller.select(*members.columns), "crowds")
-    return reduce(DataFrame.unionByName, found)
-
-
-def _busy_in_common(pairs: DataFrame, busy: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per pair and busy reviewer of both, found from the product that has fewer."""
-    counts = profiles.select("product_id", "busy_reviewers")
-    for product in _PAIR:
-        pairs = attach(pairs, counts.toDF(product, f"{product}_busy"), [product])
-    ends = [F.struct(F.col(f"{end}_busy").alias("busy"), F.col(end).alias("id")) for end in _PAIR]
-    probes = pairs.select(
-        *_PAIR, F.least(*ends)["id"].alias("fewer"), F.greatest(*ends)["id"].alias("more")
-    )
-    busy_links = busy.select("product_id", "reviewer_id")
-    offered = attach(probes, busy_links.toDF("fewer", "reviewer_id"), ["fewer"])
-    common = attach(
-        offered, busy_links.toDF("more", "reviewer_id"), ["more", "reviewer_id"], "left_semi"
-    )
-    return common.select(*_PAIR, F.lit(1).alias("shared_reviewers"))
+        remaining = attach(narrowed.drop("busy_list"), smaller, ["crowd", "former_size"])
+        lists = busy.where(F.col("reviewer_id") == F.get("busy_list", 0))
+        remaining = attach(remaining, lists.select("product_id", "busy_list"), ["product_id"])
+        members = written(remaining.select(*members.columns), "crowds")

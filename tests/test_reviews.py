@@ -41,10 +41,10 @@ def skewed_links(seed):
     return sorted(links | {(f"copy{n}", f"v{m}") for n in range(30) for m in range(6)})
 
 
-@pytest.mark.parametrize("pair_limit", [1, 8, 1000])
-def test_closest_products_are_exact_for_any_pair_limit(spark, pair_limit):
+@pytest.mark.parametrize("pair_limit, list_limit", [(1, 1000), (8, 1000), (1000, 1000), (5, 3)])
+def test_closest_products_are_exact_for_any_limits(spark, pair_limit, list_limit):
     links = skewed_links(pair_limit)
-    closest = closest_products(frame(spark, LINKS, links), size=3, pair_limit=pair_limit)
+    closest = closest_products(frame(spark, LINKS, links), 3, pair_limit, list_limit)
     assert bag(closest) == bag(closest_by_brute_force(links, 3))
 
 
