@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.history.backfill import backfill_reports
 from shelfline.history.change_feed import publish_changes
+from shelfline.ingest.deliveries import load_with_quarantine
 from shelfline.ingest.listings import rewrite_export
 from shelfline.plans import named_queries
+from shelfline.quality.deliveries import audit_deliveries
 from shelfline.reports.batch_job import write_reports
 from shelfline.reports.leaders import TOP_RATED, TopRatedRule
 from shelfline.schema import TABLE_SCHEMAS
 from shelfline.sources.parquet import write_parquet
+from shelfline.sources.records import read_records
 from shelfline.sources.topic import FolderTopic, KafkaTopic, Topic
 from shelfline.streaming.activity import SilentProducts, UpdateSessions
 from shelfline.streaming.alerts import CataloguePriceCheck, PriceDropAlerts
@@ -67,6 +70,14 @@ def _rewrite(args: argparse.Namespace) -> None:
     rewrite_export(_session(), args.source, args.target)
 
 
+def _validate(args: argparse.Namespace) -> None:
+    """Audit CSV files, load their valid records and quarantine the others with a reason."""
+    records = read_records(_session(), args.source)
+    paths = records.select("file_id", "file_path").distinct()
+    write_parquet(paths.join(audit_deliveries(records), "file_id"), f"{args.target}/audit")
+    load_with_quarantine(records, args.target)
+
+
 def _publish(args: argparse.Namespace) -> None:
     """Publish every row of a folder of CSV files as a time-stamped JSON message."""
     publish_files(
@@ -146,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--partition-by", choices=["category"], help="one folder per value")
 
     add(_rewrite, "source", "target")
+    add(_validate, "source", "target")
 
     every_help = "keep running, with a step at this interval, such as '10 seconds'"
     publish = add(_publish, "source", "topic")

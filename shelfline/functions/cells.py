@@ -14,8 +14,8 @@ _NON_FINITE = r"NaN|[+-]?Inf(?:inity)?"
 # What a shop page adds to a number: currency sign, percent sign, thousands commas and spaces.
 _DISPLAY_CHARACTERS = "$%, "
 
-# One RFC 4180 field, quoted or bare, and the comma that ends it.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
+# An RFC 4180 field in quotes, within which a quote is doubled.
+_QUOTED = r'"(?:[^"]++|"")*+"'
 
 
 def _matches(cell: Column, pattern: str) -> Column:
@@ -58,12 +58,17 @@ def parse_displayed(cell: Column, data_type: DataType) -> Column:
     return F.regexp_extract(undecorated(cell), pattern, 1).try_cast(data_type)
 
 
+def is_well_quoted(record: Column) -> Column:
+    """Whether every quote in a CSV record belongs to a quoted field."""
+    return _matches(F.concat(record, F.lit(",")), f'(?:(?:{_QUOTED}|[^",]*+),)*+')
+
+
 def record_fields(record: Column | str) -> Column:
     """The fields of one CSV record, still quoted.
 
     Unlike ``from_csv`` this needs no schema and tells a short record from one with empty fields.
     """
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
 
 
 def field_text(field: Column) -> Column:

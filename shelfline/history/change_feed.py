@@ -23,7 +23,7 @@ CHANGE_SCHEMA = (
 
 
 def changes(snapshots: DataFrame, steps: list[tuple[date, date]]) -> DataFrame:
-    """The products ``added``, ``removed`` or ``changed`` in each step from a date to a later one."""
+    """The products ``added``, ``removed`` or ``changed`` between the two dates of each step."""
     day = F.col("snapshot_date")
     involved = snapshots.where(day.isin(sorted({end for step in steps for end in step})))
     now, then = F.col("now"), F.col("then")

@@ -45,10 +45,8 @@ class CurrentCatalogue:
         is_newer = F.struct("sent_at", "event_id") > F.struct(
             "replaced.sent_at", "replaced.event_id"
         )
-        applied = latest.join(
-            stored.select("product_id", F.struct("*").alias("replaced")), "product_id", "left"
-        ).where(is_newer)
-        applied = checkpointed(applied)
+        replaced = stored.select("product_id", F.struct("*").alias("replaced"))
+        applied = checkpointed(latest.join(replaced, "product_id", "left").where(is_newer))
         self._table.upsert(applied, version)
         return applied
 
@@ -68,8 +66,6 @@ class CurrentCatalogue:
             .when(values == F.col("old_values"), "confirmed")
             .otherwise("updated")
         )
-        return (
-            self.read()
-            .join(earlier, "product_id", "left")
-            .select(*PRODUCT_COLUMNS, F.col("sent_at").alias("updated_at"), outcome.alias("outcome"))
-        )
+        updated_at = F.col("sent_at").alias("updated_at")
+        compared = self.read().join(earlier, "product_id", "left")
+        return compared.select(*PRODUCT_COLUMNS, updated_at, outcome.alias("outcome"))

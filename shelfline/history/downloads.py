@@ -27,7 +27,9 @@ def date_array(dates: list[date]) -> Column:
     return F.lit(dates).cast("array<date>")
 
 
-def beside_previous(rows: DataFrame, steps: list[tuple[date, date]], how: str = "full") -> DataFrame:
+def beside_previous(
+    rows: DataFrame, steps: list[tuple[date, date]], how: str = "full"
+) -> DataFrame:
     """Put each product's row of a date, ``now``, beside its row of the date before, ``then``.
 
     ``rows`` has one row per ``snapshot_date`` and ``product_id``, and ``steps`` pairs each earlier

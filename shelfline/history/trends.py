@@ -5,6 +5,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.text import department
 from shelfline.history.downloads import (
     beside_previous,
     date_array,
@@ -82,3 +83,33 @@ def price_index(snapshots: DataFrame) -> DataFrame:
         F.exp(log_link).alias("price_link"),
         (100 * F.exp(log_level)).alias("price_index"),
     )
+
+
+def price_sensitivity(snapshots: DataFrame) -> DataFrame:
+    """Per department, the percent change in new ratings per day that goes with 1% more in price.
+
+    Each span between two sightings in which ratings grew is an observation, at the price that it
+    began with. Products are compared only with themselves, so that a cheap bestseller does not
+    pass for the effect of its price. Products whose price never moved add nothing.
+    """
+    product = Window.partitionBy("product_id").orderBy("snapshot_date")
+    rise = F.lead("rating_count").over(product) - F.col("rating_count")
+    days = F.datediff(F.lead("snapshot_date").over(product), "snapshot_date")
+    spans = dated_catalogue(snapshots).withColumn("pace", rise / days).where(F.col("pace") > 0)
+    pace, price = F.log("pace"), F.log("discounted_price")
+    return (
+        spans.groupBy(department().alias("department"), "product_id")
+        .agg(
+            (F.min(price) < F.max(price)).alias("repriced"),
+            F.count("*").alias("spans"),
+            F.regr_sxy(pace, price).alias("covariation"),
+            F.regr_sxx(pace, price).alias("variation"),
+        )
+        .where("repriced")
+        .groupBy("department")
+        .agg(
+            F.count("*").alias("repriced_products"),
+            F.sum("spans").alias("observations"),
+            (F.sum("covariation") / F.sum("variation")).alias("elasticity"),
+        )
+    )

@@ -11,7 +11,13 @@ from shelfline.operators.cleaning import all_of, is_clean
 from shelfline.operators.counting import RowCounts
 from shelfline.operators.evaluation import evaluated_once
 from shelfline.reports.categories import report_figures
-from shelfline.schema import NUMBER_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA, TEXT_COLUMNS, as_struct
+from shelfline.schema import (
+    NUMBER_COLUMNS,
+    PRODUCT_COLUMNS,
+    PRODUCT_SCHEMA,
+    TEXT_COLUMNS,
+    as_struct,
+)
 from shelfline.sources.csv import read_cells, write_csv
 from shelfline.sources.folders import require_apart
 from shelfline.sources.parquet import store, write_parquet

@@ -25,7 +25,7 @@ def store_clean(products: DataFrame, target: str) -> tuple[DataFrame, RowCounts]
 
 
 def best_rows(products: DataFrame) -> DataFrame:
-    """Each id's most complete, then most rated row, with its numbers of ``copies`` and ``versions``.
+    """Each id's most complete, then most rated row, with its ``copies`` and ``versions``.
 
     The input need not be clean. The row is kept whole, never mixed from several.
     """

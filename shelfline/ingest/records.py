@@ -47,9 +47,8 @@ def _with_products(
         f"{name}_cell": field_text(F.get("fields", position))
         for name, position in zip(PRODUCT_COLUMNS, positions)
     }
-    values = {
-        field.name: parse(cell_of(field.name), field.dataType) for field in as_struct(PRODUCT_SCHEMA)
-    }
+    schema = as_struct(PRODUCT_SCHEMA)
+    values = {field.name: parse(cell_of(field.name), field.dataType) for field in schema}
     split = records.withColumn("fields", record_fields("csv_text"))
     return split.withColumns(cells).withColumns(values)
 

@@ -16,6 +16,7 @@ Point = list[float]
 
 _AXES = ("log_price", "discount_percentage", "rating", "log_rating_count")
 _POINTS_PER_TASK = 2_000_000
+_MIN_TASKS = 8
 
 
 def segment_products(
@@ -28,36 +29,43 @@ def segment_products(
     """
     raw = checkpointed(
         rated_catalogue(products)
-        .withColumns({"log_price": F.log("discounted_price"), "log_rating_count": F.log("rating_count")})
+        .withColumn("log_price", F.log("discounted_price"))
+        .withColumn("log_rating_count", F.log("rating_count"))
         .select("product_id", *_AXES)
     )
-    scaling = store(raw.agg(F.count("*").alias("products"), *map(_scale, _AXES)), f"{model_path}/scaling").first()
-    if scaling.products == 0:
+    size = raw.count()
+    if size == 0:
         schema = "product_id string, segment_no int, centre_distance double"
         return empty_table(products.sparkSession, schema)
 
-    standardised = {
-        axis: F.zeroifnull(F.try_divide(F.col(axis) - scaling[axis].mean, F.lit(scaling[axis].spread)))
-        for axis in _AXES
-    }
-    points = raw.withColumns(standardised)
-    centres = _fit_centres(points, scaling.products, segments, seed)
-    assigned = _assign_using_all(points, centres, segments)
-    means = store(
-        assigned.groupBy("segment_no").agg(
-            F.count("*").alias("products"), F.array(*map(F.avg, _AXES)).alias("centre")
-        ),
-        f"{model_path}/centres",
+    points = _standardise(raw, f"{model_path}/scaling")
+    assigned = _assign_using_all(points, _fit_centres(points, size, segments, seed), segments)
+    means = assigned.groupBy("segment_no").agg(
+        F.count("*").alias("products"),
+        F.struct(*(F.avg(axis).alias(axis) for axis in _AXES)).alias("centre"),
     )
-    distance = F.sqrt(_squared_distance([F.col("centre")[at] for at in range(len(_AXES))]))
-    return assigned.join(F.broadcast(means), "segment_no").select(
+    # One row per segment.
+    centres = F.broadcast(store(means, f"{model_path}/centres"))
+    distance = F.sqrt(_squared_distance([F.col("centre")[axis] for axis in _AXES]))
+    return assigned.join(centres, "segment_no").select(
         "product_id", "segment_no", distance.alias("centre_distance")
     )
 
 
-def _scale(axis: str) -> Column:
-    spread = F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(0.0)
-    return F.struct(F.avg(axis).alias("mean"), spread.alias("spread")).alias(axis)
+def _standardise(raw: DataFrame, scaling_path: str) -> DataFrame:
+    """Store each axis's mean and spread and apply them. A constant axis becomes 0."""
+
+    def scale(axis: str) -> Column:
+        spread = F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(0.0)
+        return F.struct(F.avg(axis).alias("mean"), spread.alias("spread")).alias(axis)
+
+    scaling = store(raw.agg(*map(scale, _AXES)), scaling_path).first()
+    return raw.withColumns(
+        {
+            axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0)
+            for axis, (mean, spread) in zip(_AXES, scaling)
+        }
+    )
 
 
 def _squared_distance(centre: Point | list[Column]) -> Column:
@@ -67,7 +75,7 @@ def _squared_distance(centre: Point | list[Column]) -> Column:
 def _fit_centres(points: DataFrame, size: int, segments: int, seed: int) -> list[Point]:
     # The seeding draws by position, so the rows get a layout that depends only on their ids.
     vectors = (
-        points.repartition(math.ceil(size / _POINTS_PER_TASK) + 7, "product_id")
+        points.repartition(max(_MIN_TASKS, math.ceil(size / _POINTS_PER_TASK)), "product_id")
         .sortWithinPartitions("product_id")
         .select(array_to_vector(F.array(*_AXES)).alias("features"))
     )
@@ -77,13 +85,14 @@ def _fit_centres(points: DataFrame, size: int, segments: int, seed: int) -> list
 
 def _assign_using_all(points: DataFrame, centres: list[Point], segments: int) -> DataFrame:
     """Give each point its nearest centre. An unused centre moves to the worst served point."""
+    point = F.array(*_AXES)
     while True:
         options = (
             F.struct(_squared_distance(centre).alias("gap"), F.lit(number).alias("segment_no"))
             for number, centre in enumerate(centres, start=1)
         )
-        assigned = points.select("*", F.inline(F.array(F.array_min(F.array(*options)))))
-        point = F.array(*_AXES)
+        nearest = points.withColumn("nearest", F.array_min(F.array(*options)))
+        assigned = nearest.select(*points.columns, "nearest.*")
         used = (
             assigned.groupBy("segment_no")
             .agg(

@@ -97,7 +97,9 @@ def _sample_cuts(grouped: DataFrame, position: Column) -> DataFrame:
     return checkpointed(sample.orderBy(draw).limit(_MAX_CUTS))
 
 
-def _with_slices(grouped: DataFrame, position: Column, cuts: DataFrame, cut_count: int) -> DataFrame:
+def _with_slices(
+    grouped: DataFrame, position: Column, cuts: DataFrame, cut_count: int
+) -> DataFrame:
     """Add ``_slice``, the number of its group's cuts that a row has reached, and ``_is_cut``."""
     per_group = cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     reached = F.col("_slice")

@@ -116,6 +116,26 @@ SELECT category, snapshot_date, coalesce(matched, 0) AS matched_products,
 FROM grid LEFT JOIN links USING (category, snapshot_date)"""
 
 
+def department_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per department, whether a product gains ratings faster in the weeks when it is cheaper."""
+    return trends.price_sensitivity(read_table(spark, data_dir, "catalog_snapshots"))
+
+
+DEPARTMENT_PRICE_SENSITIVITY_SQL = f"""
+WITH spans AS (
+    SELECT {sql.DEPARTMENT} AS department, product_id, discounted_price AS price,
+        (lead(rating_count) OVER product - rating_count)
+            / (lead(snapshot_date) OVER product - snapshot_date) AS pace
+    FROM {sql.DATED_CATALOGUE} WINDOW product AS (PARTITION BY product_id ORDER BY snapshot_date)),
+centred AS (
+    SELECT *, ln(price) - avg(ln(price)) OVER own AS x, ln(pace) - avg(ln(pace)) OVER own AS y
+    FROM spans WHERE pace > 0 WINDOW own AS (PARTITION BY department, product_id)
+    QUALIFY min(price) OVER own < max(price) OVER own)
+SELECT department, count(DISTINCT product_id) AS repriced_products, count(*) AS observations,
+    regr_slope(y, x) AS elasticity
+FROM centred GROUP BY department"""
+
+
 def snapshot_feed_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each downloaded price against the one that the feed had last reported at that moment."""
     snapshots = read_table(spark, data_dir, "catalog_snapshots")

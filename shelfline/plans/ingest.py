@@ -18,6 +18,7 @@ from shelfline.schema import (
 )
 from shelfline.sources.csv import describe_columns, read_cells, write_csv
 from shelfline.sources.parquet import store
+from shelfline.sources.records import split_records
 from shelfline.sources.replay import replay_deliveries, restore_deliveries
 from shelfline.sources.tables import read_table
 from shelfline.sources.topic import FolderTopic
@@ -114,6 +115,18 @@ FROM (SELECT nullif({name}, '') AS cell FROM source_listings)"""
 )
 
 
+def csv_record_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the delivered files into their data records, with many tasks for one large file."""
+    records = split_records(spark, _delivered_files(spark, data_dir))
+    data = records.where((F.col("record_no") > 1) & (F.col("csv_text") != ""))
+    file_id = F.regexp_extract("file_path", r".*/file_id=(-?\d+)/", 1).cast("bigint")
+    return data.select(file_id.alias("file_id"), "csv_text")
+
+
+CSV_RECORD_SPLIT_SQL = f"""
+SELECT file_id, csv_text FROM {sql.CSV_RECORDS} WHERE NOT is_header AND csv_text <> ''"""
+
+
 def csv_ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the valid CSV records and quarantine the others; return every record's status."""
     records = read_table(spark, data_dir, "product_csv")

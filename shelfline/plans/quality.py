@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans import sql
 from shelfline.quality.deliveries import audit_deliveries
-from shelfline.quality.offsets import offset_runs
+from shelfline.quality.feed import offset_runs, outages
+from shelfline.quality.labels import label_variants
 from shelfline.quality.products import cleaning_losses, implausible_products, profile_columns
-from shelfline.quality.relisted import match_listings
+from shelfline.quality.relisted import article_report, match_listings
 from shelfline.schema import PRODUCT_COLUMNS, TEXT_COLUMNS
 from shelfline.sources.tables import read_table
 
@@ -109,6 +110,42 @@ SELECT partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_of
 FROM numbered GROUP BY partition_id, run"""
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of over an hour in which nothing arrived, and the events held up by them."""
+    return outages(read_table(spark, data_dir, "product_events"))
+
+
+FEED_OUTAGES_SQL = """
+WITH spans AS (
+    SELECT lag(received_at) OVER (ORDER BY received_at) AS quiet_from, received_at AS resumed_at,
+        (epoch_us(resumed_at) - epoch_us(quiet_from)) / 1e6 AS quiet_seconds
+    FROM product_events QUALIFY quiet_seconds > 3600)
+SELECT spans.*, count(DISTINCT event_id) AS held_up_events
+FROM spans LEFT JOIN product_events ON quiet_from < sent_at AND sent_at < resumed_at GROUP BY ALL"""
+
+
+def category_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of a category, each with the usual one."""
+    return label_variants(read_table(spark, data_dir, "products"))
+
+
+CATEGORY_LABEL_VARIANTS_SQL = """
+WITH labels AS (
+    SELECT category, count(*) AS row_count,
+        [trim(part, ' ') FOR part IN string_split(lower(strip_accents(category)), '|')
+            IF trim(part, ' ') <> ''] AS levels
+    FROM products WHERE category IS NOT NULL GROUP BY category)
+SELECT category, row_count, first(category) OVER spellings AS usual_category,
+    first(row_count) OVER spellings AS usual_row_count
+FROM labels WINDOW spellings AS (PARTITION BY levels ORDER BY row_count DESC, category)
+QUALIFY category <> usual_category"""
+
+
 def match_relisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match articles listed again under a new id and a reworded name."""
     return match_listings(read_table(spark, data_dir, "products"))
+
+
+def article_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category report with repeated ids and relisted articles counted once."""
+    return article_report(match_relisted_products(spark, data_dir))

@@ -18,6 +18,8 @@ from shelfline.operators.cleaning import all_of, is_clean
 from shelfline.operators.components import linked_groups
 from shelfline.operators.evaluation import evaluated_once
 from shelfline.operators.joins import attach
+from shelfline.quality.labels import plain_label
+from shelfline.reports.categories import report_figures
 from shelfline.schema import PRODUCT_COLUMNS
 from shelfline.workspace import checkpointed
 
@@ -47,6 +49,18 @@ def match_listings(products: DataFrame) -> DataFrame:
     )
 
 
+def article_report(matched: DataFrame) -> DataFrame:
+    """The category report of :func:`match_listings`, counting each article by its main listing.
+
+    ``relistings`` is the number of further ids that those articles go by.
+    """
+    return (
+        matched.where(F.col("is_main") & is_clean())
+        .groupBy("category")
+        .agg(*report_figures(), F.sum(F.col("listings") - 1).alias("relistings"))
+    )
+
+
 def _toggle(name: Column, word: Column) -> Column:
     """Add a word to the hash of a set of words, or take it out again."""
     return name.bitwiseXOR(F.xxhash64(word))
@@ -69,7 +83,7 @@ def _match_keys(listings: DataFrame) -> DataFrame:
     worded = listings.select(
         "product_id",
         list_price,
-        empty_as_null(F.lower(F.trim(without_accents(F.col("category"))))).alias("shelf"),
+        empty_as_null(plain_label(F.col("category"))).alias("shelf"),
         F.array_distinct(words(without_accents(F.col("product_name")))).alias("words"),
     )
     named = checkpointed(
@@ -91,15 +105,15 @@ def _match_keys(listings: DataFrame) -> DataFrame:
         .select("product_id", _key("name", "context"))
     )
     offers = named.where(F.col("same_offer").isNotNull())
-    shortened = offers.withColumn("word", F.explode("optional_words")).select(
-        "product_id", "name", "same_offer", _toggle(F.col("name"), F.col("word")).alias("short_name")
+    shortened = offers.withColumn("word", F.explode("optional_words")).withColumn(
+        "short_name", _toggle(F.col("name"), F.col("word"))
     )
     listed = offers.select("same_offer", F.col("name").alias("short_name")).distinct()
     # Several names that shorten to the same one are variants, which it must not tie together.
     extended = (
         attach(shortened, listed, listed.columns, "left_semi")
         .groupBy(*listed.columns)
-        .agg(F.min("product_id").alias("product_id"), (F.min("name") == F.max("name")).alias("sole"))
-        .where("sole")
+        .agg(F.when(F.min("name") == F.max("name"), F.min("product_id")).alias("product_id"))
+        .where(F.isnotnull("product_id"))
     )
     return own.union(extended.select("product_id", _key("short_name", "same_offer")))

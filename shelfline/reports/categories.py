@@ -72,11 +72,10 @@ def report_terms(clean_rows: DataFrame, keys: Sequence[str], sign: int = 1) -> D
 def add_up(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum :func:`report_terms`, or earlier results of this function, and derive the means."""
     sums = terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUM_TYPES))
-    means = {
-        f"avg_{column}": rounded_mean_of({name: sums[f"{column}_{name}"] for name in MEAN_TERM_TYPES})
-        for column in _AVERAGED
-    }
-    return sums.withColumns(means)
+    for column in _AVERAGED:
+        totals = {name: F.col(f"{column}_{name}") for name in MEAN_TERM_TYPES}
+        sums = sums.withColumn(f"avg_{column}", rounded_mean_of(totals))
+    return sums
 
 
 def _drill_down(clean_rows: DataFrame, cell: list[str], nodes: Column) -> DataFrame:
@@ -110,7 +109,7 @@ def dashboard_figures(products: DataFrame) -> DataFrame:
         "rating_band": F.floor(F.least("rating", F.lit(5.0))).cast("int"),
     }
     subsets = (
-        F.struct(*(F.when(F.lit(kept), F.col(name)).alias(name) for name, kept in zip(bands, choice)))
+        F.struct(*(F.when(F.lit(on), F.col(name)).alias(name) for name, on in zip(bands, choice)))
         for choice in itertools.product([True, False], repeat=len(bands))
     )
     return _drill_down(measurable(products).withColumns(bands), list(bands), F.array(*subsets))

@@ -1,6 +1,5 @@
 """PageRank of products in the network of shared reviewers."""
 
-import itertools
 import logging
 from collections.abc import Iterator
 
@@ -37,13 +36,13 @@ def influence_scores(links: DataFrame, jump: float = 0.15, tolerance: float = 0.
         )
         .withColumns({"influence": F.lit(1.0), "step": F.lit(0.0)})
     )
-    for passes, (momentum, gain) in zip(itertools.count(1), _chebyshev_weights(jump)):
+    for passes, (momentum, gain) in enumerate(_chebyshev_weights(jump), start=1):
         moved = scores.withColumn("influence", F.col("influence") + F.col("step"))
         residual = jump + (1 - jump) * F.col("inflow") - F.col("influence")
         scores = checkpointed(
-            _with_inflow(moved, bridges).withColumns(
-                {"step": momentum * F.col("step") + gain * residual, "error": F.abs(residual) / jump}
-            )
+            _with_inflow(moved, bridges)
+            .withColumn("step", momentum * F.col("step") + gain * residual)
+            .withColumn("error", F.abs(residual) / jump)
         )
         if scores.where(F.col("error") > tolerance).isEmpty():
             log.info("influence settled after %d passes", passes)
@@ -72,7 +71,7 @@ def _chebyshev_weights(jump: float) -> Iterator[tuple[float, float]]:
     """How much of the last step and of the residual make up each step of Chebyshev iteration.
 
     The walk is reversible and never alternates, so the eigenvalues of the system lie between
-    ``jump`` and 1. Knowing that takes about a fifth of the passes of plain power iteration.
+    ``jump`` and 1. With a jump of 0.15 a pass then shrinks the error by 0.44 instead of 0.85.
     """
     centre, radius = (1 + jump) / 2, (1 - jump) / 2
     ratio = radius / centre

@@ -1,8 +1,11 @@
 """CSV files with a header and RFC 4180 quoting.
 
 Cells are read as text and typed by :func:`shelfline.functions.cells.parse_cell`, so that files,
-streams and archived records agree on what a number is. A file that may hold quoted line breaks
-cannot be split between tasks; pass ``multi_line=False`` for large files known to have none.
+streams and archived records agree on what a number is.
+
+A file that may hold quoted line breaks goes to a single task. If one is too large for that, the
+batch readers switch to :func:`shelfline.sources.records.split_records`. For files known to have no
+such breaks, ``multi_line=False`` splits them at no cost.
 """
 
 from collections.abc import Collection
@@ -14,12 +17,19 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from shelfline.functions.cells import is_decimal, is_integer, parse_cell
 from shelfline.functions.text import column_named
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.schema import PRODUCT_SCHEMA, as_struct
 from shelfline.settings import listing_settings, preferring
+from shelfline.sources.records import RECORD_COLUMNS, split_records
+
+LARGE_FILE_SETTING = "spark.shelfline.largeCsvBytes"
 
-# Quotes are escaped by doubling. Left at its default, the last option would swallow NUL characters.
-_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-_ROWS_PER_FILE = 500_000
+_DEFAULT_LARGE_FILE_BYTES = 2**30
+_ROWS_PER_FILE = 200_000
+
+# Quotes are escaped by doubling. At its default, the second option would swallow NUL characters.
+_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {"header": True, **_QUOTING}
 
 # Inferred types, from the narrowest to the widest.
 _TYPE_LADDER = ["bigint", "double", "string"]
@@ -35,9 +45,44 @@ def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def _has_large_file(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE_BYTES)))
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return not files.select("length").where(F.col("length") > limit).isEmpty()
+
+
+def _cells_in_parallel(whole_files: DataFrame, path: str, check_header: bool) -> DataFrame:
+    """The same cells as the reader ``whole_files`` would give, without a task per file."""
+    records = split_records(whole_files.sparkSession, path).where(F.col("csv_text") != "")
+    in_folders = records.drop(*RECORD_COLUMNS).columns
+    in_files = _as_text(whole_files.drop(*in_folders).schema)
+    parsed = F.from_csv("csv_text", in_files.toDDL(), _QUOTING)
+    headers = records.groupBy("file_path").agg(
+        F.min("record_no").alias("record_no"), F.min_by("csv_text", "record_no").alias("csv_text")
+    )
+    if check_header and headers.select(parsed).distinct().count() > 1:
+        raise ValueError(f"the files in {path} have different headers")
+    places = broadcast_if_small(headers.drop("csv_text"))
+    data = records.join(places, places.columns, "left_anti")
+    return data.select(F.inline(F.array(parsed)), *in_folders)
+
+
+def _scan(
+    spark: SparkSession, path: str, schema: StructType | None, multi_line: bool
+) -> DataFrame:
+    """All cells as text, bound to ``schema`` by position or else named by the header."""
+    by_header = schema is None
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=not by_header)
+    with preferring(spark, listing_settings(spark)):
+        cells = reader.csv(path, schema=None if by_header else _as_text(schema))
+        if multi_line and _has_large_file(spark, path):
+            return _cells_in_parallel(cells, path, check_header=by_header)
+    return cells
+
+
 def read_cells(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """All columns as text, named by the header. Files whose headers disagree raise an error."""
-    return spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path)
+    return _scan(spark, path, None, multi_line)
 
 
 def read_typed(
@@ -52,9 +97,7 @@ def read_typed(
     path holds as a ``name=value`` folder is taken from there.
     """
     schema = as_struct(schema)
-    reader = spark.read.schema(_as_text(schema)).options(**_DIALECT, multiLine=multi_line)
-    with preferring(spark, listing_settings(spark)):
-        return _typed(reader.csv(path), schema)
+    return _typed(_scan(spark, path, schema, multi_line), schema)
 
 
 def stream_typed(
@@ -66,7 +109,8 @@ def stream_typed(
 ) -> DataFrame:
     """:func:`read_typed` as a stream of the files that appear in a folder.
 
-    With ``check_header``, a file whose header differs from the schema stops the stream.
+    With ``check_header``, a file whose header differs from the schema stops the stream. Each
+    file goes to one task, so cut a very large one with :func:`write_csv` first.
     """
     schema = as_struct(schema)
     reader = spark.readStream.schema(_as_text(schema)).options(

@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import floor_div
-from shelfline.operators.joins import attach
+from shelfline.functions.text import empty_as_null
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.settings import shuffle_partitions
 from shelfline.sources.folders import child_names, move
-from shelfline.workspace import new_folder
+from shelfline.workspace import checkpointed, new_folder
 
 _ROWS_PER_STEP = 2_000_000_000
-_RECORDS_PER_PART = 500_000
+_RECORDS_PER_PART = 100_000
 _DELIVERY_FOLDERS = ("file_id", "delivered_micros", "part")
 
 
@@ -90,21 +91,17 @@ def _delivery_lines(records: DataFrame, records_per_part: int) -> DataFrame:
         "record_no",
         "csv_text",
     )
-    first_line = F.min(F.struct("record_no", "csv_text")).alias("first_line")
-    parts = lines.groupBy(*_DELIVERY_FOLDERS).agg(first_line)
-    headers = parts.groupBy("file_id").agg(F.min("first_line").alias("header"))
-    # Readers pass over blank lines, so a blank header needs a stand-in that they can skip.
-    blank = F.col("header.csv_text") == ""
-    repeated_headers = (
-        attach(parts, headers, ["file_id"])
-        .where((F.col("first_line") != F.col("header")) | blank)
-        .select(
-            *_DELIVERY_FOLDERS,
-            "header.record_no",
-            F.when(blank, '""').otherwise(F.col("header.csv_text")).alias("csv_text"),
+    # Readers pass over blank lines, so a blank header is spelt as one empty quoted field.
+    header_text = F.coalesce(empty_as_null(F.min_by("csv_text", "record_no")), F.lit('""'))
+    headers = checkpointed(
+        records.groupBy("file_id").agg(
+            F.min("record_no").alias("record_no"), header_text.alias("csv_text")
         )
     )
-    return lines.unionByName(repeated_headers)
+    header_places = broadcast_if_small(headers.drop("csv_text"))
+    data = lines.join(header_places, header_places.columns, "left_anti")
+    parts = lines.select(*_DELIVERY_FOLDERS).distinct()
+    return data.unionByName(parts.join(headers, "file_id"))
 
 
 def _write_lines(lines: DataFrame, folders: tuple[str, ...]) -> str:

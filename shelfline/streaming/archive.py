@@ -61,7 +61,7 @@ class LateEventRouter(StreamJob):
         return self._appended("on_time", TABLE_SCHEMAS["product_events"])
 
     def read(self) -> DataFrame:
-        """The late events, with the ``newest_sent_at`` ahead of them and how far they were behind."""
+        """The late events, with the ``newest_sent_at`` ahead of each and the gap to it."""
         extra = "newest_sent_at timestamp, behind_micros bigint"
         return self._appended("late", f"{TABLE_SCHEMAS['product_events']}, {extra}")
 

@@ -17,7 +17,9 @@ from shelfline.workspace import checkpointed
 _RECORD_SCHEMA = f"{PRODUCT_SCHEMA}, file_id bigint, delivered_micros bigint"
 
 
-def delivery_stream(spark: SparkSession, inbox: str, files_per_step: int | None = None) -> DataFrame:
+def delivery_stream(
+    spark: SparkSession, inbox: str, files_per_step: int | None = None
+) -> DataFrame:
     """The typed records of the files that appear under ``inbox/file_id=…/delivered_micros=…``."""
     return stream_typed(spark, inbox, _RECORD_SCHEMA, files_per_step)
 

@@ -77,8 +77,12 @@ class StreamJob(ABC):
             return stream.dropDuplicates(list(message_id))
         # A watermark starts at the epoch and would drop any row that claims to be as old.
         arrival = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
-        watched = stream.withColumn("_arrival", arrival).withWatermark("_arrival", self.forget_after)
-        return watched.dropDuplicates([*message_id, "_arrival"]).drop("_arrival")
+        return (
+            stream.withColumn("_arrival", arrival)
+            .withWatermark("_arrival", self.forget_after)
+            .dropDuplicates([*message_id, "_arrival"])
+            .drop("_arrival")
+        )
 
     def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)

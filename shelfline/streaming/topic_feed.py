@@ -47,14 +47,14 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
 
 class FeedDecoder(StreamJob):
-    """Stores each message once: typed in ``decoded``, or with bytes and reason in ``dead_letters``."""
+    """Stores each message once: typed in ``decoded``, or as it came in ``dead_letters``."""
 
     def decoded(self) -> DataFrame:
         """The readable messages as uncleaned product rows."""
         return self._appended("decoded", f"{_ENVELOPE}, {PRODUCT_SCHEMA}, sent_at timestamp")
 
     def dead_letters(self) -> DataFrame:
-        """The other messages, as they came."""
+        """The other messages, with their original bytes and the reason."""
         return self._appended("dead_letters", f"{_ENVELOPE}, payload binary, reason string")
 
     def read(self) -> DataFrame:

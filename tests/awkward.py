@@ -47,7 +47,8 @@ def _product(random: Random) -> tuple:
 
 def _cells(random: Random) -> list:
     def cell(value, *more_odd: str) -> str | None:
-        return random.choice([*_ODD_CELLS, *more_odd, None]) if random.random() < 0.05 else str(value)
+        is_odd = random.random() < 0.05
+        return random.choice([*_ODD_CELLS, *more_odd, None]) if is_odd else str(value)
 
     row = _product(random)
     return [*row[:3], *map(cell, row[3:7]), cell(row[7], "9" * 20)]

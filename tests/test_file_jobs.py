@@ -157,12 +157,22 @@ def test_the_quarantine_keeps_text_and_reason(spark, target):
     assert sorted(rows_of(load.accepted, "product_id")) == [(row[:3],) for row in RECORDS[:7]]
     reasons = ["no_category", "not_positive", "not_positive", "incomplete", "incomplete"]
     reasons += ["bad_number", "incomplete", "bad_number", "short", "blank"]
-    assert bag(load.quarantine.select("csv_text", "reason")) == bag(zip([*RECORDS[7:], ""], reasons))
+    quarantined = load.quarantine.select("csv_text", "reason")
+    assert bag(quarantined) == bag(zip([*RECORDS[7:], ""], reasons))
+
+
+def test_files_are_validated_from_the_command_line(spark, inbox, target):
+    main(["validate", inbox, target])
+    audit = spark.read.parquet(f"{target}/audit").where("header_status = 'ok'")
+    assert rows_of(audit, F.sum("data_records"), F.sum("kept_records")) == [(16, 7)]
+    short = spark.read.parquet(f"{target}/quarantine").where("reason = 'short'")
+    [(path, line)] = rows_of(short.join(audit, "file_id"), "file_path", "record_no")
+    assert path.endswith("/3.csv") and line == 5
 
 
 def test_loading_by_header_reports_drifted_files(spark, target):
-    records = archived(spark, [HEADER, RECORDS[2]], [" Rating,note,product_id,rating", "4.5%,x,P9,1"])
-    load = load_by_header(records, target)
+    drifted = [" Rating,note,product_id,rating", "4.5%,x,P9,1"]
+    load = load_by_header(archived(spark, [HEADER, RECORDS[2]], drifted), target)
     assert sorted(rows_of(load.products, "product_id", "rating")) == [("P03", 4.5), ("P9", 4.5)]
     absent = [name for name in PRODUCT_COLUMNS if name not in ("product_id", "rating")]
     assert rows_of(load.drifted_files) == [(1, absent, ["note"])]

@@ -1,4 +1,4 @@
-"""Column expressions against plain Python. Corrupted cells and messages are made up for the test."""
+"""Column expressions against plain Python. Corrupted input is made up for the test."""
 
 import csv
 import io
@@ -68,12 +68,14 @@ def test_floor_div_rounds_down_exactly(spark):
 def test_days_are_utc_days(spark):
     midnight = datetime(1970, 1, 1, tzinfo=timezone.utc)
     moments = [midnight - timedelta(microseconds=1), midnight]
-    assert apply(spark, "timestamp", moments, times.utc_date) == [date(1969, 12, 31), date(1970, 1, 1)]
-    assert apply(spark, "date", [date(1970, 1, 1)], times.utc_midnight) == [midnight]
+    days = [date(1969, 12, 31), date(1970, 1, 1)]
+    assert apply(spark, "timestamp", moments, times.utc_date) == days
+    assert apply(spark, "date", days[1:], times.utc_midnight) == [midnight]
 
 
 def test_text_parts(spark):
-    assert apply(spark, "string", ["a||c", ""], text.category_ancestors) == [["a", "a|", "a||c"], [""]]
+    ancestors = apply(spark, "string", ["a||c", ""], text.category_ancestors)
+    assert ancestors == [["a", "a|", "a||c"], [""]]
     assert apply(spark, "string", ["  ÉLA x", "a\tb c"], text.brand) == ["éla", "a\tb"]
     assert apply(spark, "string", ["Crème", "Cre\u0300me"], text.without_accents) == ["Creme"] * 2
 
@@ -103,8 +105,10 @@ def test_a_very_long_quoted_field_splits(spark):
     [
         (cells.parse_cell, DoubleType(), {"+1e2": 100, "Inf": math.inf}, ["5d", "$5", "5\n", "٣"]),
         (cells.parse_cell, LongType(), {"-7": -7}, ["12.0", "1,099", "9" * 19, ""]),
-        (cells.parse_displayed, DoubleType(), {" $1,099.50": 1099.5, "-$5": -5}, ["$5 - $9", "NaN"]),
-        (cells.parse_displayed, LongType(), {f"{2**63 - 1}.0": 2**63 - 1}, ["12.5", "1.2k", "9" * 19]),
+        (cells.parse_displayed, DoubleType(), {" $1,099.50": 1099.5}, ["$5 - $9"]),
+        (cells.parse_displayed, DoubleType(), {"-$5": -5}, ["NaN"]),
+        (cells.parse_displayed, LongType(), {f"{2**63 - 1}.0": 2**63 - 1}, ["9" * 19]),
+        (cells.parse_displayed, LongType(), {"24,310": 24310}, ["12.5", "1.2k"]),
     ],
 )
 def test_number_formats(spark, parse, data_type, parsed, rejected):
@@ -114,10 +118,11 @@ def test_number_formats(spark, parse, data_type, parsed, rejected):
 
 def test_a_message_is_strict_json_with_explicit_nulls_and_a_utc_time(spark):
     rows = frame(spark, "products", [product("", rating=math.nan, actual_price=math.inf)])
-    stamped = stamp(rows.select(F.lit("old").alias("timestamp"), "*"), F.timestamp_seconds(F.lit(0)))
+    clock, sent = F.timestamp_seconds(F.lit(0)), "1970-01-01T00:00:00.000000"
+    stamped = stamp(rows.select(F.lit("old").alias("timestamp"), "*"), clock)
     [(payload,)] = rows_of(encode(stamped))
     expected = zip(rows.columns, product(None, rating=None, actual_price=None))
-    assert [*json.loads(payload).items()] == [*expected, ("timestamp", "1970-01-01T00:00:00.000000")]
+    assert [*json.loads(payload).items()] == [*expected, ("timestamp", sent)]
 
 
 def test_counts_in_messages_keep_all_64_bits(spark):
@@ -133,6 +138,6 @@ def test_only_one_complete_object_is_a_payload(spark):
     bad += [b'{},{"_end":true}]', b'{"a":+INF}']
     good = [b" {} \n", b'{"a":-Infinity,"a":NaN}', b'{"rating":{"a":1,"a":2}}', b'{"_end":1}']
     good += [b'{"a":"\\" +INF","b":1e+3}']
-    decoded = decode_messages(frame(spark, "payload binary", [(payload,) for payload in bad + good]))
+    decoded = decode_messages(frame(spark, "payload binary", zip(bad + good)))
     expected = dict.fromkeys(bad, "bad_payload") | dict.fromkeys(good, "bad_time")
     assert dict(rows_of(decoded, "payload", "status")) == expected

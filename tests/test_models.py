@@ -6,7 +6,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from shelfline.models.departments import predict_departments, recover_departments
 from shelfline.models.forecast import forecast_counts
@@ -64,7 +63,8 @@ def test_case_and_outer_spaces_do_not_change_a_department(spark, tmp_path):
 def test_prices_beat_the_median(spark, sample_tables):
     predicted = as_pandas(models.price_model(spark, sample_tables))
     assert (predicted.held_out == predicted.product_id.map(is_held_out)).all()
-    tested, median = predicted[predicted.held_out], predicted[~predicted.held_out].actual_price.median()
+    tested = predicted[predicted.held_out]
+    median = predicted[~predicted.held_out].actual_price.median()
     error, baseline = (
         np.abs(np.log(answer / tested.actual_price)).mean()
         for answer in (tested.predicted_price, median)
@@ -89,8 +89,8 @@ def test_high_ratings_are_ranked_above_others(spark, sample_tables):
     predicted = as_pandas(models.high_rating_model(spark, sample_tables))
     assert predicted.high_chance.between(0, 1).all() and predicted.is_high.isna().any()
     tested = predicted[predicted.held_out].dropna().astype({"is_high": bool})
-    high, others = (tested.high_chance[flag].to_numpy() for flag in (tested.is_high, ~tested.is_high))
-    assert (high[:, None] > others).mean() >= 0.68
+    chances = tested.high_chance.to_numpy()
+    assert (chances[tested.is_high][:, None] > chances[~tested.is_high]).mean() >= 0.68
 
 
 def test_models_train_on_products_that_are_all_alike(spark, tmp_path):
@@ -166,7 +166,8 @@ def test_recommendations_beat_popularity(spark, sample_tables):
     hidden = regulars.sort_values(["draw", "product_id"]).groupby("reviewer_id").tail(1)
     training = links.drop(hidden.index)
     own = training.groupby("reviewer_id").product_id.agg(set)
-    popular = training.groupby("product_id").size().sort_values(ascending=False, kind="stable").index
+    link_counts = training.groupby("product_id").size()
+    popular = link_counts.sort_values(ascending=False, kind="stable").index
 
     result = as_pandas(models.reviewer_recommendations(spark, sample_tables)).sort_values("place")
     lists = dict(iter(result.groupby("reviewer_id")))
@@ -198,8 +199,8 @@ def test_distinct_estimates_are_within_five_percent(spark, request, tables):
         FROM product_events WHERE product_id IS NOT NULL AND category IS NOT NULL
         GROUP BY CUBE (department, week)"""
     exact = {(r["department"], r["week"]): r["n"] for r in run_sql(statement, folder).to_pylist()}
-    estimates = {row[:2]: row[2] for row in rows_of(reports.approx_distinct_products(spark, folder))}
-    assert estimates == pytest.approx(exact, rel=0.05, abs=2)
+    estimates = rows_of(reports.approx_distinct_products(spark, folder))
+    assert {row[:2]: row[2] for row in estimates} == pytest.approx(exact, rel=0.05, abs=2)
 
 
 @pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables"])

@@ -10,7 +10,13 @@ from shelfline.functions.numbers import floor_div
 from shelfline.operators.cleaning import clean
 from shelfline.operators.components import connected_components, linked_groups
 from shelfline.operators.joins import attach, broadcast_if_small
-from shelfline.operators.running import SLICE_ROWS_SETTING, after, before, with_position, with_running
+from shelfline.operators.running import (
+    SLICE_ROWS_SETTING,
+    after,
+    before,
+    with_position,
+    with_running,
+)
 from shelfline.operators.skyline import unbeaten
 from shelfline.operators.trailing import with_trailing_minimum
 from shelfline.operators.unique import one_per_product
@@ -29,7 +35,8 @@ def largest_task_share(rows):
 
 def test_cleaning_checks_gaps_and_two_bounds_and_nothing_else(spark):
     kept = [product(""), product(rating=7.0), product(discounted_price=math.inf, rating_count=-1)]
-    lost = [product(None), product(rating=0.0), product(rating=math.nan), product(product_name=None)]
+    lost = [product(None), product(product_name=None)]
+    lost += [product(rating=0.0), product(rating=math.nan)]
     cleaned = clean(frame(spark, "products", kept * 2 + lost))
     assert bag(cleaned) == bag(clean(cleaned)) == bag(kept * 2)
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.plans import quality, reviews
-from shelfline.quality.relisted import match_listings
+from shelfline.quality.relisted import article_report, match_listings
 from shelfline.reviews.influence import influence_scores
 from shelfline.reviews.links import reviewer_links
 from shelfline.reviews.neighbours import closest_products
@@ -89,8 +89,9 @@ def test_themes_learn_the_tone_of_unlisted_words(spark):
     # These reviews are made up for the test.
     happy, unhappy = "The blade glides. The lid clicks!", "The blade glides, but the lid leaks"
     rows = [(f"g{n}", "Cook|Knives", "4.5", happy) for n in range(30)]
-    rows += [(f"b{n}", "Cook|Pots", "3.0", unhappy if n < 3 else "The lid leaks.") for n in range(10)]
-    rows += [rows[0], (None, "Cook", "1", happy), ("x", None, "1", happy), ("y", "Cook", "?", happy)]
+    rows += [(f"m{n}", "Cook|Pots", "3.0", unhappy) for n in range(3)] * 2
+    rows += [(f"b{n}", "Cook|Pots", "3.0", "The lid leaks.") for n in range(7)]
+    rows += [(None, "Cook", "1", happy), ("x", None, "1", happy), ("y", "Cook", "?", happy)]
     schema = "product_id string, category string, rating string, review_text string"
     themes = {row.theme: row for row in department_themes(frame(spark, schema, rows)).collect()}
 
@@ -134,7 +135,10 @@ def test_relistings_are_matched_and_variants_are_not(spark):
     matched = match_listings(frame(spark, "products", rows))
     expected = {key: key for key in [*names, "elsewhere"]} | {f"a{n}": "a2" for n in (1, 2, 3, 4)}
     assert bag(matched.select("product_id", "article_id")) == bag(expected.items())
-    assert rows_of(matched.where("is_main AND listings > 1"), "product_id", "listings") == [("a2", 4)]
+    relisted = matched.where("is_main AND listings > 1")
+    assert rows_of(relisted, "product_id", "listings") == [("a2", 4)]
+    report = article_report(matched).select("category", "total_products", "relistings")
+    assert bag(report) == bag([("Home|Kitchen", 6, 3), ("Toys", 1, 0)])
 
 
 def test_few_sample_products_are_relistings(spark, sample_tables):

@@ -9,8 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.schema import PRODUCT_SCHEMA
-from shelfline.sources.csv import read_cells, read_inferred, read_typed, write_csv
+from shelfline.sources.csv import (
+    LARGE_FILE_SETTING,
+    read_cells,
+    read_inferred,
+    read_typed,
+    write_csv,
+)
 from shelfline.sources.parquet import read_partition, store, write_parquet
+from shelfline.sources.records import split_records
 from shelfline.sources.replay import received_batches, restore_deliveries
 from shelfline.sources.tables import read_table
 from shelfline.sources.topic import FolderTopic, KafkaTopic
@@ -22,6 +29,20 @@ from tests.frames import bag, frame, product, rows_of
 CATEGORIES = [None, "", " ", "null", "007", "7", "a", "A", "a/%:=*", "é", "e\u0301", "x" * 300]
 
 
+@pytest.fixture
+def split_files(configure, tiny_slices):
+    """Treat every file as too large for one task."""
+    configure(LARGE_FILE_SETTING, 0)
+    configure("spark.sql.files.maxPartitionBytes", 400)
+
+
+@pytest.fixture(params=["whole", "split"])
+def either_reader(request):
+    if request.param == "split":
+        request.getfixturevalue("split_files")
+
+
+@pytest.mark.usefixtures("either_reader")
 @pytest.mark.parametrize("schema", ["a string, `b.c` string", "a string"])
 def test_csv_keeps_every_cell(spark, tmp_path, schema):
     random = Random(0)
@@ -40,10 +61,20 @@ def test_csv_keeps_every_cell(spark, tmp_path, schema):
     assert bag(read_elsewhere) == bag(rows)
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_a_typed_scan_binds_the_callers_schema_by_position(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'x,y\r\n1,"a\nb",extra\r\n\r\n2.0\r\nx,y\r\n')
-    rows = read_typed(spark, str(tmp_path), "n int, text string")
-    assert rows_of(rows) == [(1, "a\nb"), (None, None), (None, "y")]
+    (tmp_path / "shop=007").mkdir()
+    (tmp_path / "shop=007" / "a.csv").write_bytes(b'x,y\r\n1,"a\nb",extra\r\n\r\n2.0\r\nx,y\r\n')
+    rows = read_typed(spark, str(tmp_path), "shop string, n int, text string")
+    assert bag(rows) == bag([("007", 1, "a\nb"), ("007", None, None), ("007", None, "y")])
+
+
+def test_a_stray_quote_stops_the_split_reader(spark, tmp_path):
+    # Corrupted on purpose, and made up for the test.
+    (tmp_path / "a.csv").write_text('name\nfine\n6" pan\nlid\n9" pot\n')
+    for max_record_lines in (2, 100):
+        with pytest.raises(Exception, match="unmatched quote on line 3"):
+            split_records(spark, str(tmp_path), max_record_lines).collect()
 
 
 def test_one_stray_cell_changes_an_inferred_type(spark, tmp_path):
@@ -53,18 +84,19 @@ def test_one_stray_cell_changes_an_inferred_type(spark, tmp_path):
     assert types == ["bigint", "double", "string", "string", "double"]
 
 
+@pytest.mark.usefixtures("either_reader")
 def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n")
     (tmp_path / "b.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|different headers"):
         read_cells(spark, str(tmp_path)).collect()
 
 
 @pytest.mark.parametrize("partition_by", [None, [], "category", ["category", "rating_count"]])
-def test_parquet_keeps_every_value_and_replaces_old_folders(spark, tmp_path, configure, partition_by):
+def test_parquet_keeps_every_value_and_no_old_folder(spark, tmp_path, configure, partition_by):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
     write_parquet(frame(spark, "products", [product(category="gone")]), str(tmp_path), "category")
-    rows = [product(category=name, rating_count=count) for name in CATEGORIES for count in (1, None)]
+    rows = [product(category=name, rating_count=n) for name in CATEGORIES for n in (1, None)]
     assert bag(store(frame(spark, "products", rows), str(tmp_path), partition_by)) == bag(rows)
     assert sum(path.is_dir() for path in tmp_path.iterdir()) == len(CATEGORIES) * bool(partition_by)
 
