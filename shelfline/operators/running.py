@@ -70,44 +70,45 @@ def with_running(
     def within(partition: Sequence[str]) -> dict[str, Column]:
         return {name: item.over(item.value, partition, ordering) for name, item in columns.items()}
 
-    grouped = checkpointed(rows).withColumn("_group", F.struct(F.lit(0), *keys))
+    stored = checkpointed(rows)
+    group = F.struct(F.lit(0), *keys)
     position = F.struct(*(item.alias(f"_{at}") for at, item in enumerate(ordering)))
-    cuts = _sample_cuts(grouped, position)
-    cut_count = cuts.count()
-    if cut_count < _MIN_CUTS:
-        return grouped.withColumns(within(keys)).drop("_group")
+    placed = stored.withColumns({"_group": group, "_position": position})
+    sample = placed.select("_group", "_position").where(_draw() % _slice_rows(rows) == 0)
+    if len(sample.select(F.lit(1)).take(_MIN_CUTS)) < _MIN_CUTS:
+        return stored.withColumns(within(keys))
 
-    sliced = _with_slices(grouped, position, cuts, cut_count)
+    sliced = _with_slices(placed, checkpointed(sample.orderBy(_draw()).limit(_MAX_CUTS)))
     corrected = (
         item.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
         for name, item in columns.items()
     )
     return (
         sliced.withColumns(within([*keys, "_slice"]))
-        .withColumn("_group", F.struct(F.lit(0), *keys))
+        # Built again rather than carried through the shuffle.
+        .withColumn("_group", group)
         .join(F.broadcast(_carried_into_slices(sliced, columns)), ["_group", "_slice"], "left")
         .select(*rows.columns, *corrected)
     )
 
 
-def _sample_cuts(grouped: DataFrame, position: Column) -> DataFrame:
-    spacing = int(grouped.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    draw = F.xxhash64("_group", "_cut")
-    sample = grouped.select("_group", position.alias("_cut")).where(draw % spacing == 0)
-    return checkpointed(sample.orderBy(draw).limit(_MAX_CUTS))
+def _slice_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
-def _with_slices(
-    grouped: DataFrame, position: Column, cuts: DataFrame, cut_count: int
-) -> DataFrame:
+def _draw() -> Column:
+    return F.xxhash64("_group", "_position")
+
+
+def _with_slices(placed: DataFrame, cuts: DataFrame) -> DataFrame:
     """Add ``_slice``, the number of its group's cuts that a row has reached, and ``_is_cut``."""
-    per_group = cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    reached = F.col("_slice")
-    sliced = grouped.join(F.broadcast(per_group), "_group", "left").withColumns(
-        {"_position": position, "_slice": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()}
+    per_group = cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_position")).alias("_cuts"))
+    sliced = placed.join(F.broadcast(per_group), "_group", "left").withColumns(
+        {"_slice": F.lit(0), "_is_cut": F.col("_cuts").isNotNull()}
     )
     # A binary search, one bit of the answer at a time.
-    for bit in reversed(range(cut_count.bit_length())):
+    reached = F.col("_slice")
+    for bit in reversed(range(cuts.count().bit_length())):
         passed = F.get("_cuts", reached + (2**bit - 1)) <= F.col("_position")
         sliced = sliced.withColumn("_slice", reached + F.when(passed, 2**bit).otherwise(0))
     return sliced.drop("_cuts", "_position")

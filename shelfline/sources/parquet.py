@@ -35,13 +35,16 @@ def write_parquet(
     rows: DataFrame, path: str, partition_by: str | Sequence[str] | None = None
 ) -> None:
     """Replace the whole data set at ``path``, including folders that the new rows lack."""
-    folders = {f"{name}_key": _folder_name(column_named(name)) for name in _as_list(partition_by)}
-    if folders:
-        # Keeps a small folder in one file and spreads a large one over several writers.
-        columns = map(column_named, _as_list(partition_by))
-        rows = rows.hint("rebalance", *columns).withColumns(folders)
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*folders).parquet(path)
+    columns = {name: column_named(name) for name in _as_list(partition_by)}
+    if not columns:
+        rows.write.mode("overwrite").parquet(path)
+        return
+    # Rebalancing keeps a small folder in one file and spreads a large one over several writers.
+    # Merging small tasks would save no file, and only open the files one after another.
+    folders = {f"{name}_key": _folder_name(value) for name, value in columns.items()}
+    writer = rows.hint("rebalance", *columns.values()).withColumns(folders).write.mode("overwrite")
+    with preferring(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        writer.option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import descending
-from shelfline.operators.joins import broadcast_if_small
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.unique import first_per_key
 from shelfline.schema import as_struct
 from shelfline.sources.folders import child_names, exists
@@ -96,9 +96,7 @@ class VersionedTable:
 
         def scan(schema: str, names: list[str]) -> DataFrame:
             rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{n}" for n in names))
-            if matching is None:
-                return rows
-            return rows.join(matching, self.key[0], "left_semi").select(*rows.columns)
+            return rows if matching is None else attach(rows, matching, self.key[:1], "left_semi")
 
         full = scan(self.schema, folders[:1])
         if len(folders) == 1:

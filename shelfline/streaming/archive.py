@@ -13,6 +13,7 @@ from shelfline.operators.running import before, with_running
 from shelfline.schema import DOUBLE_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA, TABLE_SCHEMAS
 from shelfline.sources.folders import exists
 from shelfline.sources.tables import empty_table
+from shelfline.streaming.duplicates import thinned
 from shelfline.streaming.job import StreamJob
 
 
@@ -38,6 +39,7 @@ class CleanArchive(StreamJob):
         rows = (
             clean(stream)
             .select(*PRODUCT_COLUMNS, "sent_at", F.unhex(F.sha2(content, 256)).alias("digest"))
+            .transform(thinned, ["digest"])
             .dropDuplicates(["digest"])
             .select(*PRODUCT_COLUMNS, "sent_at", utc_date("sent_at").alias("sent_date"))
         )

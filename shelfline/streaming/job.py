@@ -13,6 +13,7 @@ from shelfline.sources.folders import exists
 from shelfline.sources.parquet import read_parquet, write_parquet
 from shelfline.sources.tables import empty_table
 from shelfline.sources.versioned import VersionedTable
+from shelfline.streaming.duplicates import thinned
 
 _STREAM_SETTINGS = {
     # State on the executors' disks rather than in their heap, of which only changes are uploaded.
@@ -73,6 +74,7 @@ class StreamJob(ABC):
 
     def _once(self, stream: DataFrame, *message_id: str) -> DataFrame:
         """The stream without redeliveries, which equal the first delivery in every column."""
+        stream = thinned(stream, message_id)
         if self.forget_after is None:
             return stream.dropDuplicates(list(message_id))
         # A watermark starts at the epoch and would drop any row that claims to be as old.

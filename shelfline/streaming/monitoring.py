@@ -13,10 +13,9 @@ from shelfline.functions.times import micros, micros_between, period_start
 from shelfline.operators.cleaning import is_clean, measurable
 from shelfline.operators.ranking import top_rows
 from shelfline.sources.versioned import VersionedTable
+from shelfline.streaming.duplicates import thinned
 from shelfline.streaming.job import StreamJob
 
-_SALTS = 256
-
 
 class FeedHealth(StreamJob):
     """Volume, redeliveries, unclean events and delay, per UTC hour of arrival."""
@@ -93,11 +92,9 @@ class WindowMetrics(StreamJob):
             F.col("discounted_price").alias("price"),
         )
         events = self._in_windows(self._once(rows.drop("product_id"), "event_id"))
-        # Streams have no exact distinct count, so first sightings are counted instead. Dropping
-        # duplicates has no map-side step; the salted pass thins out a busy product beforehand.
-        salt = F.pmod(F.xxhash64("event_id"), _SALTS).alias("salt")
-        thinned = rows.select("slide_start", "department", "product_id", salt).dropDuplicates()
-        first_sightings = self._in_windows(thinned.drop("salt")).dropDuplicates()
+        # Streams have no exact distinct count, so first sightings are counted instead.
+        sightings = rows.select("slide_start", "department", "product_id")
+        first_sightings = self._in_windows(thinned(sightings, sightings.columns)).dropDuplicates()
         windows = (
             events.unionByName(first_sightings, allowMissingColumns=True)
             .groupBy("window_start", "department")

@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfline-")
-    if context.getCheckpointDir() is None:
+    folder = folder.rstrip("/")
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

@@ -1,6 +1,5 @@
 """The streaming jobs give the same result however their input is cut, ordered and interrupted."""
 
-import dataclasses
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
@@ -20,6 +19,7 @@ from shelfline.streaming.activity import SilentProducts, UpdateSessions
 from shelfline.streaming.alerts import CataloguePriceCheck, PriceDropAlerts
 from shelfline.streaming.archive import CleanArchive, LateEventRouter
 from shelfline.streaming.deliveries import DeliveryLoader, delivery_stream
+from shelfline.streaming.duplicates import thinned
 from shelfline.streaming.live_reports import LiveCategoryReport, LiveTopRated
 from shelfline.streaming.monitoring import BusiestProducts, FeedHealth, WindowMetrics
 from shelfline.streaming.topic_feed import FeedCategoryReport, FeedDecoder
@@ -176,6 +176,12 @@ def test_forgetting_ids_bounds_the_state_and_still_counts_late_events(spark, fol
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
+def test_copies_are_thinned_before_the_shuffle(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 2 = 0, NULL, id) AS key", "id")
+    kept = rows_of(thinned(rows, ["key"]))
+    assert bag(kept) == bag([(None, 0), (None, 3000), (None, 6000), *rows_of(rows.dropna())])
+
+
 def assert_finds_the_busiest(reported, ids, min_share):
     counts = Counter(product_id for product_id in ids if product_id is not None)
     total, found = counts.total(), {row.product_id: row for row in reported.collect()}
@@ -190,7 +196,7 @@ def test_busiest_products_need_few_counters(spark, folder, deliver, run_with_a_c
     random = Random(9)
     ids = [str(int(random.paretovariate(0.25))) for _ in range(3000)] + [None] * 300
     events = [event(0, 0, product_id=product_id) for product_id in ids]
-    job = dataclasses.replace(BusiestProducts(spark, folder), min_share=0.04)
+    job = BusiestProducts(spark, folder, min_share=0.04)
     reported = run_with_a_crash(job, (deliver(events[start::3]) for start in range(3)))
     assert_finds_the_busiest(reported, ids, job.min_share)
     assert spark.read.parquet(f"{folder}/summary/*2-full").count() <= 2 / job.min_share + 1
