@@ -15,9 +15,9 @@ from shelfline.plans import named_queries
 from shelfline.quality.deliveries import audit_deliveries
 from shelfline.reports.batch_job import write_reports
 from shelfline.reports.leaders import TOP_RATED, TopRatedRule
-from shelfline.schema import TABLE_SCHEMAS
 from shelfline.sources.parquet import write_parquet
 from shelfline.sources.records import read_records
+from shelfline.sources.tables import stream_table
 from shelfline.sources.topic import FolderTopic, KafkaTopic, Topic
 from shelfline.streaming.activity import SilentProducts, UpdateSessions
 from shelfline.streaming.alerts import CataloguePriceCheck, PriceDropAlerts
@@ -79,7 +79,7 @@ def _validate(args: argparse.Namespace) -> None:
 
 
 def _publish(args: argparse.Namespace) -> None:
-    """Publish every row of a folder of CSV files as a time-stamped JSON message."""
+    """Publish every row of some CSV files as a time-stamped JSON message."""
     publish_files(
         _session(), args.source, _topic(args), args.checkpoint, args.files_per_step, args.every
     )
@@ -103,7 +103,7 @@ def _input_stream(spark: SparkSession, table: str, args: argparse.Namespace) ->
         return KafkaTopic(args.servers, args.source).consume(spark)
     if table == "product_csv":
         return delivery_stream(spark, args.source)
-    return spark.readStream.schema(TABLE_SCHEMAS[table]).parquet(args.source)
+    return stream_table(spark, args.source, table)
 
 
 def _stream(args: argparse.Namespace) -> None:

@@ -28,8 +28,8 @@ def is_integer(cell: Column) -> Column:
 
 
 def is_decimal(cell: Column, non_finite: bool = False) -> Column:
-    """Whether the cell is a decimal number or, with ``non_finite``, NaN or infinity."""
-    return _matches(cell, f"{_DECIMAL}|{_NON_FINITE}" if non_finite else _DECIMAL)
+    """Whether the cell is a decimal number or, with ``non_finite``, NaN or infinity in any case."""
+    return _matches(cell, f"{_DECIMAL}|(?i:{_NON_FINITE})" if non_finite else _DECIMAL)
 
 
 def parse_cell(cell: Column, data_type: DataType) -> Column:
@@ -38,7 +38,7 @@ def parse_cell(cell: Column, data_type: DataType) -> Column:
     if isinstance(data_type, IntegralType):
         return F.when(_matches(cell, _INTEGER), value)
     if isinstance(data_type, (DoubleType, FloatType)):
-        return F.when(is_decimal(cell, non_finite=True), value)
+        return F.when(_matches(cell, f"{_DECIMAL}|{_NON_FINITE}"), value)
     return value
 
 

@@ -32,11 +32,11 @@ def _delivered_files(spark: SparkSession, data_dir: str) -> str:
     return restore_deliveries(read_table(spark, data_dir, "product_csv"))
 
 
-def _exported_files(spark: SparkSession, data_dir: str, table: str) -> str:
-    """A new folder with a table's rows as CSV files, at least one per core."""
-    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    folder = new_folder(spark, "export")
-    write_csv(rows.repartition(cores) if len(rows.inputFiles()) < cores else rows, folder)
+def _exported_files(spark: SparkSession, data_dir: str, table: str, per_core: int = 1) -> str:
+    """A new folder with a table's rows as CSV files, enough of them to keep every core busy."""
+    rows, folder = read_table(spark, data_dir, table), new_folder(spark, "export")
+    files = per_core * spark.sparkContext.defaultParallelism
+    write_csv(rows.repartition(files) if len(rows.inputFiles()) < files else rows, folder)
     return folder
 
 
@@ -72,7 +72,7 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every raw product row from CSV files as a JSON message, and read the topic back."""
     folder = new_folder(spark, "feed")
     topic = FolderTopic(folder, "products")
-    source = _exported_files(spark, data_dir, "products")
+    source = _exported_files(spark, data_dir, "products", per_core=2)
     publish_files(spark, source, topic, f"{folder}/checkpoint")
     messages = decode(topic.read(spark), f"{PRODUCT_SCHEMA}, {TIME_FIELD} string")
     return messages.withColumnRenamed(TIME_FIELD, "sent_text")

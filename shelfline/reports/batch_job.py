@@ -16,6 +16,7 @@ from shelfline.sources.parquet import read_parquet, write_parquet
 
 log = logging.getLogger(__name__)
 
+# The folder names under which consumers expect the two reports.
 CATEGORY_REPORT = "sales_by_category"
 TOP_RATED_REPORT = "top_rated_products"
 

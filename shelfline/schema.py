@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import DataType, StructType
 
+# The eight product columns, in the order in which CSV files hold them.
 TEXT_COLUMNS = ("product_id", "product_name", "category")
 DOUBLE_COLUMNS = ("discounted_price", "actual_price", "discount_percentage", "rating")
 NUMBER_COLUMNS = (*DOUBLE_COLUMNS, "rating_count")

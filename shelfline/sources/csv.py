@@ -11,7 +11,7 @@ such breaks, ``multi_line=False`` splits them at no cost.
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -21,6 +21,7 @@ from shelfline.operators.joins import broadcast_if_small
 from shelfline.schema import PRODUCT_SCHEMA, as_struct
 from shelfline.settings import listing_settings, preferring
 from shelfline.sources.records import RECORD_COLUMNS, split_records
+from shelfline.sources.tables import stream_files
 
 LARGE_FILE_SETTING = "spark.shelfline.largeCsvBytes"
 
@@ -100,29 +101,27 @@ def read_typed(
     return _typed(_scan(spark, path, schema, multi_line), schema)
 
 
+def _stream_cells(
+    spark: SparkSession, path: str, schema: StructType, files_per_step: int | None, by_header: bool
+) -> DataFrame:
+    reader = spark.readStream.schema(_as_text(schema)).options(
+        **_DIALECT, multiLine=True, enforceSchema=not by_header
+    )
+    return stream_files(spark, reader.format("csv"), path, files_per_step)
+
+
 def stream_typed(
     spark: SparkSession,
     path: str,
     schema: StructType | str = PRODUCT_SCHEMA,
     files_per_step: int | None = None,
-    check_header: bool = False,
 ) -> DataFrame:
     """:func:`read_typed` as a stream of the files that appear in a folder.
 
-    With ``check_header``, a file whose header differs from the schema stops the stream. Each
-    file goes to one task, so cut a very large one with :func:`write_csv` first.
+    Each file goes to one task, so cut a very large one with :func:`write_csv` first.
     """
     schema = as_struct(schema)
-    reader = spark.readStream.schema(_as_text(schema)).options(
-        **_DIALECT,
-        multiLine=True,
-        enforceSchema=not check_header,
-        # By default Spark ignores a late file whose modification time is over a week behind.
-        maxFileAge="36500d",
-    )
-    if files_per_step is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_step)
-    return _typed(reader.csv(path), schema)
+    return _typed(_stream_cells(spark, path, schema, files_per_step, by_header=False), schema)
 
 
 def describe_columns(cells: DataFrame, non_finite: bool = False) -> DataFrame:
@@ -165,10 +164,31 @@ def infer_layout(cells: DataFrame, text_columns: Collection[str] = ()) -> Layout
     return Layout(schema, columns[0].row_count)
 
 
+def _as_inferred(cells: DataFrame, layout: Layout) -> DataFrame:
+    def typed(field: StructField) -> Column:
+        cell = column_named(field.name)
+        misfit = F.raise_error(f"column {field.name} no longer fits its inferred type")
+        return F.coalesce(cell.try_cast(field.dataType), F.when(cell.isNotNull(), misfit))
+
+    return cells.select(*(typed(field).alias(field.name) for field in layout.schema))
+
+
 def read_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Files of unknown layout, with names from the header and types from all the data."""
     cells = read_cells(spark, path, multi_line)
-    return _typed(cells, infer_layout(cells).schema)
+    return _as_inferred(cells, infer_layout(cells))
+
+
+def stream_inferred(
+    spark: SparkSession, path: str, layout: Layout, files_per_step: int | None = None
+) -> DataFrame:
+    """A stream of files under an inferred layout.
+
+    A later file with another header, or with a cell that does not fit, stops the stream rather
+    than losing a value.
+    """
+    cells = _stream_cells(spark, path, layout.schema, files_per_step, by_header=True)
+    return _as_inferred(cells, layout)
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = _ROWS_PER_FILE) -> None:

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path names one existing file."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

@@ -1,9 +1,11 @@
 """The stored input tables: one Parquet file or folder each, named after the table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shelfline.schema import TABLE_SCHEMAS
+from shelfline.sources.folders import is_file
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,6 +13,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def stream_files(
+    spark: SparkSession, reader: DataStreamReader, path: str, files_per_step: int | None = None
+) -> DataFrame:
+    """A stream of a single file, or of all files that ever appear in a folder."""
+    if is_file(spark, path):
+        # A file stream takes only a folder or a pattern, so the name becomes a pattern.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{name[:-1]}[{name[-1]}]"
+    if files_per_step is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_step)
+    # By default Spark ignores a late file whose modification time is over a week behind.
+    return reader.option("maxFileAge", "36500d").load(path)
+
+
+def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A stream of the Parquet files at ``path``, which have the layout of the named table."""
+    return stream_files(spark, spark.readStream.format("parquet").schema(TABLE_SCHEMAS[name]), path)
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows. The limit tells the optimizer so, which then drops joins against the table."""
     return spark.createDataFrame([], schema).limit(0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shelfline.settings import listing_settings, preferring
+from shelfline.settings import is_local, listing_settings, preferring
 from shelfline.sources.folders import exists
 from shelfline.sources.parquet import read_parquet, write_parquet
 from shelfline.sources.tables import empty_table
@@ -31,7 +31,11 @@ def start_stream(
 ) -> StreamingQuery:
     """Start a batch ``every`` interval or, without one, process what is there and then end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with preferring(spark, _STREAM_SETTINGS | listing_settings(spark)):
+    settings = _STREAM_SETTINGS | listing_settings(spark)
+    if is_local(spark):
+        # State partitions are never merged, and each one commits files in every batch.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    with preferring(spark, settings):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.operators.events import encode, stamp
 from shelfline.schema import TEXT_COLUMNS
-from shelfline.sources.csv import infer_layout, read_cells, stream_typed
+from shelfline.sources.csv import infer_layout, read_cells, stream_inferred
 from shelfline.sources.topic import Topic
 from shelfline.streaming.job import start_stream
 
@@ -32,7 +32,7 @@ def publish_files(
     every: str | None = None,
     clock: Column | None = None,
 ) -> PublishCounts:
-    """Publish the uncleaned rows of the CSV files in the folder ``source``, in no fixed order.
+    """Publish the uncleaned rows of the CSV file or folder ``source``, in no fixed order.
 
     Field names come from the header and types from the data, except that the product's text
     columns always stay text. A step sends at most ``files_per_step`` files, by default one per
@@ -44,7 +44,7 @@ def publish_files(
     layout = infer_layout(read_cells(spark, source), TEXT_COLUMNS)
     log.info("loaded %d rows from %s", layout.row_count, source)
     step = files_per_step or spark.sparkContext.defaultParallelism
-    rows = stream_typed(spark, source, layout.schema, step, check_header=True)
+    rows = stream_inferred(spark, source, layout, step)
     query = start_stream(spark, topic.stream_writer(encode(stamp(rows, clock))), checkpoint, every)
     try:
         return PublishCounts(layout.row_count, _follow(query))

@@ -1,12 +1,13 @@
 """The shared folder for intermediate results, which must outlive any executor."""
 
-import re
 import tempfile
 import uuid
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.settings import is_local
+
 _SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfline-")
     folder = folder.rstrip("/")

@@ -135,6 +135,16 @@ def test_publishing_fails_loudly_and_resumes_without_loss_or_repeats(spark, inbo
     assert sorted(message["product_id"] for message in messages) == [row[:3] for row in RECORDS]
 
 
+def test_a_single_file_of_any_layout_is_published(spark, tmp_path):
+    source, topic = tmp_path / "export.csv", FolderTopic(str(tmp_path), "t")
+    source.write_text("product_id,timestamp,net.kg,stock\n007,old,1.5,\n008,old,inf,12\n")
+    publish_files(spark, str(source), topic, str(tmp_path / "checkpoint"), clock=F.lit("now"))
+    assert [json.loads(value) for (value,) in rows_of(topic.read(spark))] == [
+        {"product_id": "007", "net.kg": 1.5, "stock": None, "timestamp": "now"},
+        {"product_id": "008", "net.kg": None, "stock": 12, "timestamp": "now"},
+    ]
+
+
 def test_published_messages_carry_the_raw_rows_and_the_utc_time(spark, awkward_tables):
     published = ingest.publish_events(spark, awkward_tables)
     assert_matches_sql(published.drop("sent_text"), steps.TOPIC_SINK_SQL, awkward_tables)
