@@ -1,6 +1,6 @@
 """UTC calendar arithmetic, done on microseconds since the epoch."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def date_literal(day: date) -> Column:
+    """Like ``F.lit``, which fails on the placeholder dates before the year 1000."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``; negative if ``end`` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)

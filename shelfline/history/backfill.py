@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.history.downloads import download_dates
+from shelfline.history.downloads import download_dates, is_dated
 from shelfline.history.progress import DateLedger
 from shelfline.operators.cleaning import clean
 from shelfline.reports.categories import REPORT_SCHEMA, category_report, with_places
@@ -47,7 +47,7 @@ def backfill_reports(
 
 
 def _write_dates(snapshots: DataFrame, target: str, dates: list[date]) -> None:
-    rows = clean(snapshots.where(F.col("snapshot_date").isin(dates)))
+    rows = clean(snapshots.where(is_dated(dates)))
     report = with_places(category_report(rows, ["snapshot_date"]), ["snapshot_date"])
     writer = report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("snapshot_date").parquet(target)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.messages import encode_row
-from shelfline.history.downloads import beside_previous, dated_catalogue, download_dates
+from shelfline.history.downloads import beside_previous, dated_catalogue, download_dates, is_dated
 from shelfline.history.progress import DateLedger
 from shelfline.operators.events import stamp
 from shelfline.schema import PRODUCT_COLUMNS
@@ -25,13 +25,13 @@ CHANGE_SCHEMA = (
 def changes(snapshots: DataFrame, steps: list[tuple[date, date]]) -> DataFrame:
     """The products ``added``, ``removed`` or ``changed`` between the two dates of each step."""
     day = F.col("snapshot_date")
-    involved = snapshots.where(day.isin(sorted({end for step in steps for end in step})))
+    involved = snapshots.where(is_dated(end for step in steps for end in step))
     now, then = F.col("now"), F.col("then")
     differing = (F.when(now[name] != then[name], name) for name in PRODUCT_COLUMNS[1:])
     change_type = F.when(then.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
     return (
         beside_previous(dated_catalogue(involved.select(day, *PRODUCT_COLUMNS)), steps)
-        .where(day.isin([later for _, later in steps]) & ~now.eqNullSafe(then))
+        .where(is_dated(later for _, later in steps) & ~now.eqNullSafe(then))
         .select(
             day,
             "product_id",

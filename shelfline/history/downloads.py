@@ -1,10 +1,12 @@
 """Building blocks for comparing the weekly downloads of the catalogue."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.times import date_literal
 from shelfline.operators.cleaning import measurable
 from shelfline.operators.unique import one_per_product
 
@@ -24,7 +26,12 @@ def download_dates(rows: DataFrame) -> list[date]:
 
 def date_array(dates: list[date]) -> Column:
     """The dates as an array literal."""
-    return F.lit(dates).cast("array<date>")
+    return F.array(*map(date_literal, dates)).cast("array<date>")
+
+
+def is_dated(dates: Iterable[date]) -> Column:
+    """Whether a row's ``snapshot_date`` is one of ``dates``."""
+    return F.col("snapshot_date").isin([date_literal(day) for day in dates])
 
 
 def beside_previous(

@@ -55,11 +55,15 @@ def segment_products(
 def _standardise(raw: DataFrame, scaling_path: str) -> DataFrame:
     """Store each axis's mean and spread and apply them. A constant axis becomes 0."""
 
-    def scale(axis: str) -> Column:
-        spread = F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).otherwise(0.0)
-        return F.struct(F.avg(axis).alias("mean"), spread.alias("spread")).alias(axis)
-
-    scaling = store(raw.agg(*map(scale, _AXES)), scaling_path).first()
+    def scale(axis: str, largest: float) -> Column:
+        # In units of the largest value, so that no square overflows.
+        unit = largest or 1.0
+        value = F.col(axis) / unit
+        spread = F.when(F.min(axis) < F.max(axis), F.stddev_pop(value) * unit).otherwise(0.0)
+        return F.struct((F.avg(value) * unit).alias("mean"), spread.alias("spread")).alias(axis)
+
+    largest_values = raw.agg(*(F.max(F.abs(axis)) for axis in _AXES)).first()
+    scaling = store(raw.agg(*map(scale, _AXES, largest_values)), scaling_path).first()
     return raw.withColumns(
         {
             axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0)

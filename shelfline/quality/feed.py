@@ -46,19 +46,24 @@ def outages(events: DataFrame, min_length: timedelta = timedelta(hours=1)) -> Da
     working and the transport was not.
     """
     # No outage fits inside a slot of its least length, so a slot's ends are all that matters.
-    slots = events.groupBy(period_no("received_at", min_length).alias("slot")).agg(
-        F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last")
+    sent = events.select("event_id", "sent_at", period_no("sent_at", min_length).alias("slot"))
+    slots = with_running(
+        events.select("received_at", period_no("received_at", min_length).alias("slot"))
+        .unionByName(sent.select("slot"), allowMissingColumns=True)
+        .groupBy("slot")
+        .agg(F.min("received_at").alias("resumed_at"), F.max("received_at").alias("last")),
+        [],
+        ["slot"],
+        quiet_from=before(F.max, "last"),
     )
     length = micros_between("quiet_from", "resumed_at")
-    spans = (
-        with_running(slots, [], ["slot"], quiet_from=before(F.max, "last"))
-        .where(length > micros(min_length))
-        .select("quiet_from", "resumed_at", (length / 1e6).alias("quiet_seconds"))
+    spans = slots.where(length > micros(min_length)).select(
+        "quiet_from", "resumed_at", (length / 1e6).alias("quiet_seconds")
     )
-    covered = F.sequence(period_no("quiet_from", min_length), period_no("resumed_at", min_length))
-    sent = events.select("event_id", "sent_at", period_no("sent_at", min_length).alias("slot"))
+    # A slot touches at most the span that began before it and the one that begins within it.
+    touching = slots.select("slot", F.explode(F.array("quiet_from", "last")).alias("quiet_from"))
     held_up = (
-        attach(sent, broadcast_if_small(spans.withColumn("slot", F.explode(covered))), ["slot"])
+        attach(sent, broadcast_if_small(touching.join(spans, "quiet_from")), ["slot"])
         .where((F.col("quiet_from") < F.col("sent_at")) & (F.col("sent_at") < F.col("resumed_at")))
         .groupBy("quiet_from")
         .agg(F.count_distinct("event_id").alias("held_up_events"))
