@@ -4,7 +4,6 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfline.history.downloads import download_dates, is_dated
 from shelfline.history.progress import DateLedger

@@ -19,12 +19,8 @@ def row_count(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"))
 
 
-def count_columns(kept: Column) -> list[Column]:
-    """Aggregates named like the fields of :class:`RowCounts`."""
-    return [F.count(F.lit(1)).alias("rows_read"), F.count_if(kept).alias("rows_kept")]
-
-
 def filter_and_count(rows: DataFrame, kept: Column) -> tuple[DataFrame, Observation]:
-    """The rows where ``kept`` holds, and the counts that their first action will fill in."""
+    """The rows where ``kept`` holds. Their first action fills in the fields of ``RowCounts``."""
     observation = Observation()
-    return rows.observe(observation, *count_columns(kept)).where(kept), observation
+    counts = F.count(F.lit(1)).alias("rows_read"), F.count_if(kept).alias("rows_kept")
+    return rows.observe(observation, *counts).where(kept), observation

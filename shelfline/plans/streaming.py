@@ -19,9 +19,17 @@ from shelfline.workspace import new_folder
 # old message ids bounds the state without losing or repeating a row.
 _FORGET_AFTER = "1 hour"
 
+_PRICE_COLUMNS = ("event_id", "product_id", "discounted_price", "sent_at")
 
-def _replay(job: StreamJob, data_dir: str, table: str = "product_events") -> DataFrame:
-    return job.catch_up(replay_feed(read_table(job.spark, data_dir, table)))
+
+def _replay_messages(job: StreamJob, data_dir: str) -> DataFrame:
+    return job.catch_up(replay_feed(read_table(job.spark, data_dir, "feed_messages")))
+
+
+def _replay_events(job: StreamJob, data_dir: str, *columns: str) -> DataFrame:
+    """Run a job over the events, copying only ``columns`` if it needs no others."""
+    events = read_table(job.spark, data_dir, "product_events")
+    return job.catch_up(replay_feed(events.select(*columns, "received_at") if columns else events))
 
 
 def _json_field(name: str, json_types: str, sql_type: str) -> str:
@@ -60,7 +68,7 @@ _DECODED_MESSAGES = f"""(
 def stream_decode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each message of the topic once, setting the unreadable ones aside."""
     job = FeedDecoder(spark, new_folder(spark, "decoder"), forget_after=_FORGET_AFTER)
-    return _replay(job, data_dir, "feed_messages")
+    return _replay_messages(job, data_dir)
 
 
 STREAM_DECODE_FEED_SQL = f"""
@@ -74,7 +82,7 @@ FROM {_DECODED_MESSAGES}"""
 def stream_feed_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category report up to date straight from the raw topic."""
     job = FeedCategoryReport(spark, new_folder(spark, "feed-report"), forget_after=_FORGET_AFTER)
-    return _replay(job, data_dir, "feed_messages")
+    return _replay_messages(job, data_dir)
 
 
 STREAM_FEED_CATEGORY_REPORT_SQL = f"""
@@ -83,7 +91,7 @@ SELECT category, {sql.FIGURES} FROM {_DECODED_MESSAGES} WHERE {sql.CLEAN} GROUP
 
 def stream_clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the clean events by day, without retries and redeliveries."""
-    return _replay(CleanArchive(spark, new_folder(spark, "archive")), data_dir)
+    return _replay_events(CleanArchive(spark, new_folder(spark, "archive")), data_dir)
 
 
 STREAM_CLEAN_ARCHIVE_SQL = f"""
@@ -94,7 +102,7 @@ FROM product_events WHERE {sql.CLEAN}"""
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the events that arrive over ten minutes out of order to a side folder."""
     job = LateEventRouter(spark, new_folder(spark, "router"), forget_after=_FORGET_AFTER)
-    return _replay(job, data_dir).select(
+    return _replay_events(job, data_dir).select(
         "event_id", "product_id", "sent_at", "newest_sent_at", "behind_micros"
     )
 
@@ -111,7 +119,7 @@ def stream_catalog_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag events of unknown products, and prices more than a fifth off the catalogue's."""
     job = CataloguePriceCheck(spark, new_folder(spark, "price-check"), forget_after=_FORGET_AFTER)
     job.load_catalogue(read_table(spark, data_dir, "products"))
-    return _replay(job, data_dir)
+    return _replay_events(job, data_dir, *_PRICE_COLUMNS)
 
 
 STREAM_CATALOG_PRICE_CHECK_SQL = f"""
@@ -126,7 +134,8 @@ WHERE finding IS NOT NULL"""
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert as soon as a product's price falls by a tenth or more."""
-    return _replay(PriceDropAlerts(spark, new_folder(spark, "price-drops")), data_dir)
+    job = PriceDropAlerts(spark, new_folder(spark, "price-drops"))
+    return _replay_events(job, data_dir, *_PRICE_COLUMNS)
 
 
 STREAM_PRICE_DROP_ALERTS_SQL = f"""
@@ -143,7 +152,7 @@ FROM accepted QUALIFY {sql.exact("new_price")} <= 0.9 * {sql.exact("old_price")}
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed hour by hour: volume, redeliveries, unclean events and delay."""
     job = FeedHealth(spark, new_folder(spark, "health"), forget_after=_FORGET_AFTER)
-    return _replay(job, data_dir)
+    return _replay_events(job, data_dir)
 
 
 STREAM_FEED_HEALTH_SQL = f"""
@@ -161,7 +170,7 @@ FROM events GROUP BY hour_start"""
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's activity and prices over the last hour, every fifteen minutes."""
     job = WindowMetrics(spark, new_folder(spark, "windows"), forget_after=_FORGET_AFTER)
-    return _replay(job, data_dir)
+    return _replay_events(job, data_dir)
 
 
 STREAM_WINDOW_METRICS_SQL = f"""
@@ -175,12 +184,13 @@ FROM (SELECT *, unnest(range(4)) AS back FROM events) GROUP BY window_start, dep
 
 def approx_busiest_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that flood the feed, without a counter for every product."""
-    return _replay(BusiestProducts(spark, new_folder(spark, "busiest")), data_dir)
+    job = BusiestProducts(spark, new_folder(spark, "busiest"))
+    return _replay_events(job, data_dir, "product_id")
 
 
 def stream_live_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a category report in which each product counts once, with its latest values."""
-    return _replay(LiveCategoryReport(spark, new_folder(spark, "live-report")), data_dir)
+    return _replay_events(LiveCategoryReport(spark, new_folder(spark, "live-report")), data_dir)
 
 
 STREAM_LIVE_CATEGORY_SUMMARY_SQL = f"""
@@ -189,7 +199,7 @@ SELECT category, {sql.FIGURES} FROM {sql.LATEST_EVENTS} GROUP BY category"""
 
 def stream_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the top-rated list live, from each product's latest values."""
-    return _replay(LiveTopRated(spark, new_folder(spark, "live-top-rated")), data_dir)
+    return _replay_events(LiveTopRated(spark, new_folder(spark, "live-top-rated")), data_dir)
 
 
 STREAM_TOP_RATED_SQL = f"""
@@ -200,7 +210,7 @@ FROM {sql.LATEST_EVENTS} WHERE {sql.TOP_RATED} QUALIFY place <= 20"""
 def stream_update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each product's updates into bursts, to spot automated repricing."""
     job = UpdateSessions(spark, new_folder(spark, "sessions"), forget_after=_FORGET_AFTER)
-    return _replay(job, data_dir)
+    return _replay_events(job, data_dir, *_PRICE_COLUMNS)
 
 
 STREAM_UPDATE_SESSIONS_SQL = f"""
@@ -218,7 +228,8 @@ FROM sessions GROUP BY product_id, n"""
 
 def stream_silent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the products whose feed went quiet for over a week."""
-    return _replay(SilentProducts(spark, new_folder(spark, "silences")), data_dir)
+    job = SilentProducts(spark, new_folder(spark, "silences"))
+    return _replay_events(job, data_dir, "product_id", "sent_at")
 
 
 STREAM_SILENT_PRODUCTS_SQL = f"""

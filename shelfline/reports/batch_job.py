@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators.cleaning import is_clean
-from shelfline.operators.counting import RowCounts, count_columns
-from shelfline.reports.categories import REPORT_SCHEMA, category_report, largest_first, with_places
+from shelfline.operators.counting import RowCounts
+from shelfline.reports.categories import (
+    REPORT_SCHEMA,
+    add_up,
+    largest_first,
+    report_terms,
+    with_places,
+)
 from shelfline.reports.leaders import TOP_RATED, TopRatedRule, most_rated, top_rated
-from shelfline.schema import PRODUCT_COLUMNS, PRODUCT_SCHEMA
+from shelfline.schema import PRODUCT_COLUMNS, PRODUCT_SCHEMA, as_struct
 from shelfline.sources.csv import read_typed
 from shelfline.sources.parquet import read_parquet, write_parquet
+from shelfline.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -31,25 +38,36 @@ def write_reports(
 ) -> RowCounts:
     """Clean the CSV files at ``source`` and replace both report folders under ``target``.
 
-    The files are parsed once for both reports. Watch the returned counts: a delivery with
+    The files are read once for both reports. Watch the returned counts: a delivery with
     formatted numbers or shifted columns raises no error, it just loses its rows in cleaning.
     """
-    rows = read_typed(spark, source, multi_line=multi_line).withColumn("kept", is_clean()).persist()
-    try:
-        counts = RowCounts(*rows.agg(*count_columns(F.col("kept"))).first())
-        clean_rows = rows.where("kept")
-        reports = {
-            CATEGORY_REPORT: largest_first(category_report(clean_rows)),
-            TOP_RATED_REPORT: top_rated(clean_rows, rule).select(*PRODUCT_COLUMNS),
-        }
-        for name, report in reports.items():
-            write_parquet(report, f"{target}/{name}", partition_by)
-    finally:
-        rows.unpersist()
+    condensed = checkpointed(_condense(read_typed(spark, source, multi_line=multi_line), rule))
+    rows, is_kept = F.col("total_products"), F.col("category").isNotNull()
+    totals = (F.zeroifnull(F.sum(value)) for value in (rows, F.when(is_kept, rows)))
+    counts = RowCounts(*condensed.agg(*totals).first())
+
+    kept = condensed.where(is_kept)
+    categories = add_up(kept, ["category"]).select(*as_struct(REPORT_SCHEMA).names)
+    write_parquet(largest_first(categories), f"{target}/{CATEGORY_REPORT}", partition_by)
+    copies = F.array_repeat("candidate", F.least(rows, F.lit(rule.size)).cast("int"))
+    top = top_rated(kept.select(F.inline(copies)), rule).drop("place")
+    write_parquet(top, f"{target}/{TOP_RATED_REPORT}", partition_by)
     log.info("wrote the reports to %s: %s", target, counts)
     return counts
 
 
+def _condense(rows: DataFrame, rule: TopRatedRule) -> DataFrame:
+    """Sum the rows per category, keeping apart each distinct candidate for the top-rated list.
+
+    That is all the reports need, so the input is not cached. Unclean rows are blanked, which
+    leaves their number under a null category.
+    """
+    blanked = rows.select(F.inline(F.array(F.when(is_clean(), F.struct(*PRODUCT_COLUMNS)))))
+    candidate = F.when(rule.qualifies(), F.struct(*PRODUCT_COLUMNS))
+    keys = ["category", "candidate"]
+    return add_up(report_terms(blanked.withColumn("candidate", candidate), keys), keys)
+
+
 def read_reports(spark: SparkSession, target: str, rule: TopRatedRule = TOP_RATED) -> DataFrame:
     """Both stored reports in one table. Parquet keeps no row order, so ``place`` is restored."""
     categories = with_places(read_parquet(spark, f"{target}/{CATEGORY_REPORT}", REPORT_SCHEMA))

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from shelfline.functions.text import column_named
 from shelfline.schema import as_struct
-from shelfline.settings import listing_settings, preferring
+from shelfline.settings import UNMERGED_TASKS, listing_settings, preferring
 from shelfline.sources.folders import exists
 from shelfline.sources.tables import empty_table
 
@@ -40,10 +40,9 @@ def write_parquet(
         rows.write.mode("overwrite").parquet(path)
         return
     # Rebalancing keeps a small folder in one file and spreads a large one over several writers.
-    # Merging small tasks would save no file, and only open the files one after another.
     folders = {f"{name}_key": _folder_name(value) for name, value in columns.items()}
     writer = rows.hint("rebalance", *columns.values()).withColumns(folders).write.mode("overwrite")
-    with preferring(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with preferring(rows.sparkSession, UNMERGED_TASKS):
         writer.option("partitionOverwriteMode", "static").partitionBy(*folders).parquet(path)
 
 

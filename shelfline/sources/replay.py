@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.numbers import floor_div
 from shelfline.functions.text import empty_as_null
 from shelfline.operators.joins import broadcast_if_small
-from shelfline.settings import shuffle_partitions
+from shelfline.settings import preferring, shuffle_partitions
 from shelfline.sources.folders import child_names, move
 from shelfline.workspace import checkpointed, new_folder
 
@@ -62,7 +62,9 @@ def replay_feed(feed: DataFrame, min_steps: int = 2) -> Iterator[DataFrame]:
     spark = feed.sparkSession
     waiting = new_folder(spark, "replay")
     step = _step_no(F.unix_micros("received_at"), _arrival_cuts(feed, "received_at", min_steps))
-    feed.withColumn("step", step).write.partitionBy("step").parquet(waiting)
+    # A task that may keep several files open need not sort its rows by step.
+    with preferring(spark, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+        feed.withColumn("step", step).write.partitionBy("step").parquet(waiting)
     for inbox in _land_steps(spark, waiting):
         yield spark.readStream.schema(feed.schema).parquet(inbox, recursiveFileLookup=True)
 

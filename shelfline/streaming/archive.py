@@ -9,42 +9,41 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.functions.times import micros, micros_between, utc_date
 from shelfline.operators.cleaning import clean
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.running import before, with_running
-from shelfline.schema import DOUBLE_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA, TABLE_SCHEMAS
-from shelfline.sources.folders import exists
-from shelfline.sources.tables import empty_table
-from shelfline.streaming.duplicates import thinned
+from shelfline.schema import PRODUCT_COLUMNS, PRODUCT_SCHEMA, TABLE_SCHEMAS
+from shelfline.sources.daily import DailyTable, sent_dates
 from shelfline.streaming.job import StreamJob
+from shelfline.workspace import checkpointed
 
 
 class CleanArchive(StreamJob):
     """Archives each distinct clean row and send time once, in a folder per UTC day of sending.
 
-    A retry has a new event id and may come at any time, so rows are recognised by a digest of
-    their content, and ``forget_after`` does not apply. The state is 32 bytes per archived row.
+    A retry has a new event id and may come at any time, but it keeps its send time. A batch is
+    therefore checked against the archive's own rows of that time, and the job needs no state.
     """
 
+    @property
+    def _archive(self) -> DailyTable:
+        schema = f"{PRODUCT_SCHEMA}, sent_at timestamp"
+        return DailyTable(self.spark, f"{self.folder}/archive", schema)
+
     def read(self) -> DataFrame:
         """The product columns, ``sent_at`` and ``sent_date``."""
-        schema = f"{PRODUCT_SCHEMA}, sent_at timestamp, sent_date date"
-        path = f"{self.folder}/archive"
-        if not exists(self.spark, path):
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        return self._archive.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Adding zero turns -0.0 into 0.0, which it equals.
-        values = (F.col(name) + 0.0 if name in DOUBLE_COLUMNS else name for name in PRODUCT_COLUMNS)
-        content = F.to_json(F.struct(*values, F.unix_micros("sent_at")))
-        rows = (
-            clean(stream)
-            .select(*PRODUCT_COLUMNS, "sent_at", F.unhex(F.sha2(content, 256)).alias("digest"))
-            .transform(thinned, ["digest"])
-            .dropDuplicates(["digest"])
-            .select(*PRODUCT_COLUMNS, "sent_at", utc_date("sent_at").alias("sent_date"))
-        )
-        writer = rows.writeStream.format("parquet").partitionBy("sent_date")
-        return writer.option("path", f"{self.folder}/archive")
+        day = utc_date("sent_at").alias("sent_date")
+        rows = clean(stream).select(*PRODUCT_COLUMNS, "sent_at", day)
+        return rows.writeStream.foreachBatch(self._add_new)
+
+    def _add_new(self, batch: DataFrame, batch_id: int) -> None:
+        rows = checkpointed(batch.distinct())
+        instants = broadcast_if_small(rows.select("sent_at").distinct())
+        same_days = self._archive.read(sent_dates(rows), before=batch_id)
+        archived = attach(same_days, instants, ["sent_at"], "left_semi")
+        self._archive.append(rows.join(archived, rows.columns, "left_anti"), batch_id)
 
 
 @dataclass(frozen=True)

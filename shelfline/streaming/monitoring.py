@@ -2,19 +2,23 @@
 
 import math
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.functions.text import department
-from shelfline.functions.times import micros, micros_between, period_start
+from shelfline.functions.times import micros, micros_between, period_start, utc_date
 from shelfline.operators.cleaning import is_clean, measurable
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.ranking import top_rows
+from shelfline.sources.daily import DailyTable, sent_dates
 from shelfline.sources.versioned import VersionedTable
-from shelfline.streaming.duplicates import thinned
 from shelfline.streaming.job import StreamJob
+from shelfline.workspace import checkpointed
+
+_WINDOW_KEY = ("window_start", "department")
 
 
 class FeedHealth(StreamJob):
@@ -53,11 +57,23 @@ class FeedHealth(StreamJob):
         return hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert)
 
 
+def _price_figures() -> list[Column]:
+    """Aggregates that can be applied again to their own results."""
+    return [
+        F.sum("event_count").alias("event_count"),
+        F.sum("price_sum").alias("price_sum"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    ]
+
+
 @dataclass(frozen=True)
 class WindowMetrics(StreamJob):
     """Each department's events, products and prices in sliding windows of send time.
 
-    Windows are never closed, so an event corrects its windows however late it comes.
+    Windows are never closed, so an event corrects its windows however late it comes. To count a
+    product once per window, the job stores in which slides each was seen, and a batch looks up
+    only its own products on the days around its events.
     """
 
     slide: timedelta = timedelta(minutes=15)
@@ -67,46 +83,72 @@ class WindowMetrics(StreamJob):
     def _windows(self) -> VersionedTable:
         schema = (
             "window_start timestamp, department string, event_count bigint, "
-            "distinct_products bigint, avg_price double, min_price double, max_price double"
+            "distinct_products bigint, avg_price double, min_price double, max_price double, "
+            "price_sum double"
         )
-        return self._table("windows", schema, ["window_start", "department"])
+        return self._table("windows", schema, _WINDOW_KEY)
 
     def read(self) -> DataFrame:
         """One row per window and department with events."""
-        return self._windows.read()
-
-    def _in_windows(self, rows: DataFrame) -> DataFrame:
-        starts = (
-            F.timestamp_micros(F.unix_micros("slide_start") - back * micros(self.slide))
-            for back in range(self.slides_per_window)
-        )
-        return rows.withColumn("window_start", F.explode(F.array(*starts))).drop("slide_start")
+        return self._windows.read().drop("price_sum")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = measurable(stream).select(
+        events = measurable(stream).select(
             "event_id",
             "received_at",
             "product_id",
+            "discounted_price",
             department().alias("department"),
             period_start("sent_at", self.slide).alias("slide_start"),
-            F.col("discounted_price").alias("price"),
         )
-        events = self._in_windows(self._once(rows.drop("product_id"), "event_id"))
-        # Streams have no exact distinct count, so first sightings are counted instead.
-        sightings = rows.select("slide_start", "department", "product_id")
-        first_sightings = self._in_windows(thinned(sightings, sightings.columns)).dropDuplicates()
+        return self._once(events, "event_id").writeStream.foreachBatch(self._update)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        prices = dict.fromkeys(["price_sum", "min_price", "max_price"], F.col("discounted_price"))
+        arrived = checkpointed(
+            batch.withColumns({"event_count": F.lit(1), **prices})
+            .groupBy("slide_start", "department", "product_id")
+            .agg(*_price_figures())
+            .withColumn("sent_date", utc_date("slide_start"))
+        )
+        schema = "slide_start timestamp, department string, product_id string"
+        sightings = DailyTable(self.spark, f"{self.folder}/sightings", schema)
+        nearby = sightings.read(self._days_in_reach(arrived), before=batch_id)
+        products = broadcast_if_small(arrived.select("product_id").distinct())
+        seen = attach(nearby, products, ["product_id"], "left_semi")
+
+        increments = checkpointed(self._increments(arrived, seen))
+        stored = self._windows.read(before=batch_id, matching=increments).drop("avg_price")
         windows = (
-            events.unionByName(first_sightings, allowMissingColumns=True)
-            .groupBy("window_start", "department")
-            .agg(
-                F.count("price").alias("event_count"),
-                F.count("product_id").alias("distinct_products"),
-                F.avg("price").alias("avg_price"),
-                F.min("price").alias("min_price"),
-                F.max("price").alias("max_price"),
-            )
+            stored.unionByName(increments)
+            .groupBy(*_WINDOW_KEY)
+            .agg(*_price_figures(), F.sum("distinct_products").alias("distinct_products"))
+            .withColumn("avg_price", F.col("price_sum") / F.col("event_count"))
+        )
+        self._windows.upsert(windows, batch_id)
+        sightings.append(arrived, batch_id)
+
+    def _days_in_reach(self, arrived: DataFrame) -> set[date]:
+        """The days with a slide that shares a window with one of the batch's."""
+        reach = (self.slides_per_window - 1) * micros(self.slide)
+        start = F.unix_micros("slide_start")
+        around = F.explode(F.sequence(start - reach, start + reach, F.lit(micros(self.slide))))
+        slides = arrived.select("slide_start").distinct().select(around.alias("start"))
+        return sent_dates(slides.withColumn("sent_date", utc_date(F.timestamp_micros("start"))))
+
+    def _increments(self, arrived: DataFrame, seen: DataFrame) -> DataFrame:
+        """What the batch adds to each window. A product ``seen`` there before is not new to it."""
+        spans = self.slide * self.slides_per_window, self.slide
+        length, slide = (f"{micros(span)} microseconds" for span in spans)
+        return (
+            arrived.unionByName(seen, allowMissingColumns=True)
+            .withColumn("window_start", F.window("slide_start", length, slide)["start"])
+            .groupBy(*_WINDOW_KEY, "product_id")
+            .agg(*_price_figures(), F.every(F.isnotnull("event_count")).alias("is_new"))
+            .where(F.isnotnull("event_count"))
+            .groupBy(*_WINDOW_KEY)
+            .agg(*_price_figures(), F.count_if("is_new").alias("distinct_products"))
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self._windows.upsert)
 
 
 @dataclass(frozen=True)

@@ -93,6 +93,12 @@ def test_a_rerun_of_the_batch_job_replaces_both_reports(spark, inbox, target):
     ]
 
 
+def test_the_batch_job_counts_a_delivery_that_loses_every_row(spark, tmp_path, target):
+    (tmp_path / "formatted.csv").write_text("\n".join([HEADER, RECORDS[12], RECORDS[12]]))
+    assert write_reports(spark, str(tmp_path / "formatted.csv"), target) == RowCounts(2, 0)
+    assert read_reports(spark, target).isEmpty()
+
+
 def test_the_batch_job_fails_without_its_input(spark, tmp_path, target):
     with pytest.raises(AnalysisException):
         write_reports(spark, str(tmp_path / "absent"), target)

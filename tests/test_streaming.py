@@ -68,7 +68,7 @@ def run_with_a_crash(monkeypatch):
             except StreamingQueryException as error:
                 assert "the machine was lost" in str(error)
                 job.catch_up([stream])
-        assert crashed or isinstance(job, CleanArchive)
+        assert crashed
         return job.read()
 
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", crashing_once)
@@ -138,6 +138,14 @@ def test_every_event_is_either_on_time_or_late(spark, folder, deliver):
     assert rows_of(job.read(), "event_id", "behind_micros") == [(3, 11 * 60 * 10**6)]
 
 
+def test_a_late_event_is_archived_under_its_day_and_a_late_retry_is_not(spark, folder, deliver):
+    batches = [event(1, 0), event(2, 40 * DAY)], [event(3, 0), event(4, DAY - 1)]
+    CleanArchive(spark, folder).catch_up(map(deliver, batches))
+    first_day = spark.read.parquet(f"{folder}/archive/sent_date={START.date()}")
+    last_minute = START + timedelta(minutes=DAY - 1)
+    assert sorted(rows_of(first_day, "sent_at")) == [(START,), (last_minute,)]
+
+
 def test_dead_letters_keep_their_bytes(spark, folder, deliver):
     # Corrupted on purpose, and made up for the test.
     payloads = {b"\xff{": "bad_payload", None: "bad_payload", b'{"timestamp": 1}': "bad_time"}
