@@ -77,6 +77,8 @@ def _squared_distance(centre: Point | list[Column]) -> Column:
 
 
 def _fit_centres(points: DataFrame, size: int, segments: int, seed: int) -> list[Point]:
+    if size <= segments:
+        return [list(point) for point in sorted(points.select(*_AXES).distinct().collect())]
     # The seeding draws by position, so the rows get a layout that depends only on their ids.
     vectors = (
         points.repartition(max(_MIN_TASKS, math.ceil(size / _POINTS_PER_TASK)), "product_id")

@@ -5,9 +5,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# For writing many folders: merging small tasks saves no file, and opens the files one by one.
-UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-
 
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.schema import as_struct
 from shelfline.settings import listing_settings, preferring, shuffle_partitions
 from shelfline.sources.folders import child_names
@@ -26,7 +27,7 @@ class DailyTable:
     schema: str
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch of distinct rows. One that is repeated after a stop replaces its own files."""
+        """Add a batch of distinct rows. If repeated after a stop, it replaces its own files."""
         columns = as_struct(self.schema).names
         # Ranges give a day as many writers as its share of the batch. A rebalance would need
         # adaptive execution, which a stateful stream turns off.
@@ -41,18 +42,28 @@ class DailyTable:
             .parquet(self.path)
         )
 
-    def read(self, days: Collection[date] | None = None, before: int | None = None) -> DataFrame:
-        """All rows, or only those of some ``days`` and of the batches ``before`` a given one."""
-        folders = {name for name in child_names(self.spark, self.path) if "sent_date=" in name}
-        if days is not None:
-            folders &= {f"sent_date={day}" for day in days}
-        schema = f"{self.schema}, sent_date date"
+    def read(self) -> DataFrame:
+        """All rows."""
+        return self._scan(self._day_folders()).drop("batch")
+
+    def look_up(self, keys: DataFrame, days: Collection[date], before: int) -> DataFrame:
+        """The rows of some days that match a row of ``keys``, from the batches ``before`` one."""
+        folders = self._day_folders() & {f"sent_date={day}" for day in days}
+        rows = self._scan(folders).where(F.col("batch") < before).drop("batch")
+        if not folders:
+            return rows
+        return attach(rows, broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+
+    def _day_folders(self) -> set[str]:
+        return {name for name in child_names(self.spark, self.path) if "sent_date=" in name}
+
+    def _scan(self, folders: set[str]) -> DataFrame:
+        schema = f"{self.schema}, sent_date date, batch bigint"
         if not folders:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(f"{schema}, batch bigint").option("basePath", self.path)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
         with preferring(self.spark, listing_settings(self.spark)):
-            rows = reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+            return reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
 
 
 def sent_dates(rows: DataFrame) -> set[date]:

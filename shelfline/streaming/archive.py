@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.functions.times import micros, micros_between, utc_date
 from shelfline.operators.cleaning import clean
-from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.running import before, with_running
 from shelfline.schema import PRODUCT_COLUMNS, PRODUCT_SCHEMA, TABLE_SCHEMAS
 from shelfline.sources.daily import DailyTable, sent_dates
@@ -40,9 +39,7 @@ class CleanArchive(StreamJob):
 
     def _add_new(self, batch: DataFrame, batch_id: int) -> None:
         rows = checkpointed(batch.distinct())
-        instants = broadcast_if_small(rows.select("sent_at").distinct())
-        same_days = self._archive.read(sent_dates(rows), before=batch_id)
-        archived = attach(same_days, instants, ["sent_at"], "left_semi")
+        archived = self._archive.look_up(rows.select("sent_at"), sent_dates(rows), before=batch_id)
         self._archive.append(rows.join(archived, rows.columns, "left_anti"), batch_id)
 
 

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfline.functions.text import department
 from shelfline.functions.times import micros, micros_between, period_start, utc_date
 from shelfline.operators.cleaning import is_clean, measurable
-from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.ranking import top_rows
 from shelfline.sources.daily import DailyTable, sent_dates
 from shelfline.sources.versioned import VersionedTable
@@ -113,9 +112,8 @@ class WindowMetrics(StreamJob):
         )
         schema = "slide_start timestamp, department string, product_id string"
         sightings = DailyTable(self.spark, f"{self.folder}/sightings", schema)
-        nearby = sightings.read(self._days_in_reach(arrived), before=batch_id)
-        products = broadcast_if_small(arrived.select("product_id").distinct())
-        seen = attach(nearby, products, ["product_id"], "left_semi")
+        days = self._days_in_reach(arrived)
+        seen = sightings.look_up(arrived.select("product_id"), days, before=batch_id)
 
         increments = checkpointed(self._increments(arrived, seen))
         stored = self._windows.read(before=batch_id, matching=increments).drop("avg_price")

@@ -151,9 +151,10 @@ def test_segments_are_compact_settled_and_repeatable(spark, sample_tables, tmp_p
     assert spark.read.parquet(str(tmp_path / "centres")).count() == 8
 
 
+@pytest.mark.parametrize("copies", [1, 9, 300])
 @pytest.mark.parametrize("distinct", [1, 3, 8])
-def test_every_distinct_point_gets_a_segment_while_there_are_some(spark, tmp_path, distinct):
-    rows = [product(f"same{n}") for n in range(300)]
+def test_few_distinct_points_get_a_segment_each(spark, tmp_path, distinct, copies):
+    rows = [product(f"same{n}") for n in range(copies)]
     rows += [product(f"odd{n}", discount_percentage=50 + 100.0**-n) for n in range(distinct - 1)]
     segments = segment_products(frame(spark, "products", rows), str(tmp_path))
     assert {number for (number,) in rows_of(segments, "segment_no")} == set(range(1, distinct + 1))
