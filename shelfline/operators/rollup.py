@@ -8,22 +8,24 @@ from shelfline.workspace import checkpointed
 
 
 def distinct_per_node(rows: DataFrame, item: str, cell: list[str], nodes: Column) -> DataFrame:
-    """The number of distinct values of ``item`` in each ``node``, as ``distinct_count``.
+    """The number of distinct values of a non-null ``item`` in each ``node``, as ``distinct_count``.
 
     The columns ``cell`` name a row's finest group, and ``nodes`` is the array of groups that this
     cell belongs to. An item confined to one cell counts once in each of them, so such items are
     counted per cell first. Only the others are copied to every node and de-duplicated there.
     """
-    position = F.struct(*cell)
-    extents = checkpointed(
-        rows.groupBy(item)
-        .agg(F.min(position).alias("_cell"), F.max(position).alias("_last_cell"))
-        .groupBy("_cell", F.when(F.col("_cell") != F.col("_last_cell"), F.col(item)).alias(item))
+    pairs = checkpointed(rows.select(item, *cell).distinct())
+    cell_counts = pairs.groupBy(item).agg(F.count("*").alias("_cells")).where(F.col("_cells") > 1)
+    # A confined item loses its name here, which merges it with the others of its cell.
+    name = F.when(F.isnotnull("_cells"), F.col(item)).alias(item)
+    weight = F.when(F.isnull(item), F.sum("count")).otherwise(1)
+    return (
+        attach(pairs, cell_counts, [item], "left")
+        .groupBy(*cell, name)
         .count()
+        .select(F.explode(nodes).alias("node"), item, "count")
+        .groupBy("node", item)
+        .agg(weight.alias("weight"))
+        .groupBy("node")
+        .agg(F.sum("weight").alias("distinct_count"))
     )
-    confined = extents.where(F.isnull(item)).select("_cell.*", "count")
-    scattered = attach(rows, extents.select(item).dropna(), [item], "left_semi")
-    counts = confined.select(F.explode(nodes).alias("node"), "count").union(
-        scattered.select(F.explode(nodes).alias("node"), item).distinct().groupBy("node").count()
-    )
-    return counts.groupBy("node").agg(F.sum("count").alias("distinct_count"))

@@ -26,7 +26,7 @@ from shelfline.sources.tables import stream_files
 LARGE_FILE_SETTING = "spark.shelfline.largeCsvBytes"
 
 _DEFAULT_LARGE_FILE_BYTES = 2**30
-_ROWS_PER_FILE = 200_000
+_ROWS_PER_FILE = 1_000_000
 
 # Quotes are escaped by doubling. At its default, the second option would swallow NUL characters.
 _QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}

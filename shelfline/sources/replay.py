@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import floor_div
 from shelfline.functions.text import empty_as_null
-from shelfline.operators.joins import broadcast_if_small
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.settings import preferring, shuffle_partitions
 from shelfline.sources.folders import child_names, move
 from shelfline.workspace import checkpointed, new_folder
 
 _ROWS_PER_STEP = 2_000_000_000
-_RECORDS_PER_PART = 100_000
+_MIN_PART_RECORDS, _MAX_PART_RECORDS = 5_000, 1_000_000
 _DELIVERY_FOLDERS = ("file_id", "delivered_micros", "part")
 
 
@@ -69,11 +69,11 @@ def replay_feed(feed: DataFrame, min_steps: int = 2) -> Iterator[DataFrame]:
         yield spark.readStream.schema(feed.schema).parquet(inbox, recursiveFileLookup=True)
 
 
-def restore_deliveries(records: DataFrame, records_per_part: int = _RECORDS_PER_PART) -> str:
+def restore_deliveries(records: DataFrame, records_per_part: int | None = None) -> str:
     """Write archived CSV records as files in a new folder, and return that folder.
 
-    The files lie under ``file_id=…/delivered_micros=…/part=…``. A long delivery is cut into parts
-    that each start with its header, so that no single task has to write or read all of it.
+    The files lie under ``file_id=…/delivered_micros=…/part=…``. A long delivery is dealt out to
+    parts that each start with its header, so that no single task has to write or read all of it.
     """
     return _write_lines(_delivery_lines(records, records_per_part), _DELIVERY_FOLDERS)
 
@@ -81,29 +81,34 @@ def restore_deliveries(records: DataFrame, records_per_part: int = _RECORDS_PER_
 def replay_deliveries(records: DataFrame, min_steps: int = 2) -> Iterator[str]:
     """Yield a folder of restored deliveries several times, each time with the next ones added."""
     step = _step_no(F.col("delivered_micros"), _arrival_cuts(records, "delivered_at", min_steps))
-    lines = _delivery_lines(records, _RECORDS_PER_PART).withColumn("step", step)
+    lines = _delivery_lines(records).withColumn("step", step)
     return _land_steps(records.sparkSession, _write_lines(lines, ("step", *_DELIVERY_FOLDERS)))
 
 
-def _delivery_lines(records: DataFrame, records_per_part: int) -> DataFrame:
-    lines = records.select(
-        "file_id",
-        F.unix_micros("delivered_at").alias("delivered_micros"),
-        floor_div(F.col("record_no"), records_per_part).alias("part"),
-        "record_no",
-        "csv_text",
-    )
+def _delivery_lines(records: DataFrame, records_per_part: int | None = None) -> DataFrame:
+    if records_per_part is None:
+        task_share = records.count() // (2 * shuffle_partitions(records.sparkSession))
+        records_per_part = min(max(task_share, _MIN_PART_RECORDS), _MAX_PART_RECORDS)
     # Readers pass over blank lines, so a blank header is spelt as one empty quoted field.
     header_text = F.coalesce(empty_as_null(F.min_by("csv_text", "record_no")), F.lit('""'))
-    headers = checkpointed(
+    files = checkpointed(
         records.groupBy("file_id").agg(
-            F.min("record_no").alias("record_no"), header_text.alias("csv_text")
+            F.min("record_no").alias("header_no"),
+            header_text.alias("csv_text"),
+            F.ceil(F.count("*") / records_per_part).alias("parts"),
         )
     )
-    header_places = broadcast_if_small(headers.drop("csv_text"))
-    data = lines.join(header_places, header_places.columns, "left_anti")
-    parts = lines.select(*_DELIVERY_FOLDERS).distinct()
-    return data.unionByName(parts.join(headers, "file_id"))
+    lines = attach(records, broadcast_if_small(files.drop("csv_text")), ["file_id"]).withColumns(
+        {
+            "delivered_micros": F.unix_micros("delivered_at"),
+            "part": F.pmod(F.xxhash64("record_no"), F.col("parts")),
+        }
+    )
+    data = lines.where(F.col("record_no") != F.col("header_no"))
+    headers = lines.select(*_DELIVERY_FOLDERS).distinct().join(files, "file_id")
+    return data.select(*_DELIVERY_FOLDERS, "record_no", "csv_text").union(
+        headers.select(*_DELIVERY_FOLDERS, "header_no", "csv_text")
+    )
 
 
 def _write_lines(lines: DataFrame, folders: tuple[str, ...]) -> str:

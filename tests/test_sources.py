@@ -158,10 +158,13 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
 
 
 def test_a_long_delivery_is_restored_in_parts_with_a_header_each(spark):
-    records = [(7, n, START, text) for n, text in enumerate(["head", "a", "b", "c", "d"], start=2)]
-    folder = restore_deliveries(frame(spark, "product_csv", records[::-1]), records_per_part=2)
-    parts = sorted(path.read_text() for path in Path(folder).rglob("part-*"))
-    assert parts == ["head\na\n", "head\nb\nc\n", "head\nd\n"]
+    texts = ["head", *"abcdefghijklmnopqrstuvw"]
+    records = [(7, at**9, START, text) for at, text in enumerate(texts)]
+    folder = restore_deliveries(frame(spark, "product_csv", records[::-1]), records_per_part=8)
+    parts = [path.read_text().splitlines() for path in Path(folder).rglob("part-*")]
+    assert [part[0] for part in parts] == ["head"] * 3
+    assert all(part[1:] == sorted(part[1:]) for part in parts)
+    assert sorted(line for part in parts for line in part[1:]) == texts[1:]
 
 
 def test_replayed_batches_hold_every_row_in_order_of_arrival(spark, awkward_tables):
