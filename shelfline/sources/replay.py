@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import floor_div
 from shelfline.functions.text import empty_as_null
 from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.settings import preferring, shuffle_partitions

@@ -6,6 +6,17 @@ from pyspark.sql import SparkSession
 from shelfline.operators.running import SLICE_ROWS_SETTING
 from tests import awkward
 
+# The tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
+QUICK_START = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,6 +27,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_START)
         # Half an hour off, with daylight saving: any result that leans on it will be wrong.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
