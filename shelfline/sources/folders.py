@@ -37,13 +37,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that overlaps the source, since replacing it would destroy input."""
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The absolute form of a path, with its scheme and a closing slash."""
+    file_system, location = _locate(spark, folder)
+    return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    def qualified(path: str) -> str:
-        file_system, location = _locate(spark, path)
-        return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
-    first, second = qualified(source), qualified(target)
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that overlaps the source, since replacing it would destroy input."""
+    first, second = qualified(spark, source), qualified(spark, target)
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"the target {target} overlaps the source {source}")
