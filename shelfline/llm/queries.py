@@ -17,8 +17,13 @@ from shelfline.llm import bpe
 from shelfline.llm.arrays import as_binary, bounds_of
 from shelfline.llm.corpus import computed
 from shelfline.llm.decontamination import find_contamination
+from shelfline.llm.exact_dedup import mark_copies
 from shelfline.llm.labels import labelled
+from shelfline.llm.line_dedup import remove_shared_blocks
+from shelfline.llm.near_dedup import group_near_copies
 from shelfline.llm.quality import fit_quality, score_quality
+from shelfline.llm.substring_dedup import remove_repeated_passages
+from shelfline.llm.suffix_dedup import remove_repeated_bytes
 from shelfline.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -105,6 +110,113 @@ FROM docs LEFT JOIN hits USING (doc_id)
 """
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the blocks of lines that it shares with an earlier document."""
+    return remove_shared_blocks(read(spark, data_dir)).select(
+        "doc_id",
+        "n_lines",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_blocks"),
+        "kept_text",
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the runs of fifty words that an earlier document has."""
+    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]+", " "))
+    return remove_repeated_passages(read(spark, data_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
+    )
+
+
+SUBSTRING_DEDUP_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+),
+placed AS (
+    SELECT doc_id, i, words[i] AS word, i + 49 <= len(words) AS is_window,
+        array_to_string(words[i:i + 49], ' ') AS phrase
+    FROM docs, unnest(range(1, len(words) + 1)) AS places(i)
+),
+judged AS (
+    SELECT doc_id, i, word, is_window AND min(doc_id) OVER (PARTITION BY phrase) < doc_id AS repeats
+    FROM placed
+),
+covered AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY i ROWS 49 PRECEDING) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY i) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.75 on five-word shingles."""
+    grouped = group_near_copies(read(spark, data_dir))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+NEAR_DEDUP_SQL = rf"""
+WITH RECURSIVE docs AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[i:i + 4], ' ') AS shingle
+    FROM docs, unnest(range(1, greatest(len(words) - 3, 2))) AS starts(i) WHERE len(words) > 0
+),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
+sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other FROM sized AS a JOIN sized AS b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS other FROM documents
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, min(other) = doc_id AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each text without the strings of 400 bytes that occur more than once."""
+    return remove_repeated_bytes(read(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's first copy, where texts are equal apart from their kinds of white space."""
+    marked = mark_copies(read(spark, data_dir))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+EXACT_DEDUP_SQL = r"""
+SELECT doc_id, min(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    min(doc_id) OVER same = doc_id AS kept, sha256(content) AS text_sha256
+FROM (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content
+    FROM documents
+)
+WINDOW same AS (PARTITION BY content)
+"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, by trees learnt from two thirds of the labels."""
     model = fit_quality(training_examples(spark, data_dir, "quality"))
