@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfline.llm.arrays import chunks
-from shelfline.operators.joins import broadcast_if_small
+from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.schema import as_struct
 from shelfline.settings import preferring, shuffle_partitions
 from shelfline.workspace import written
@@ -102,7 +102,7 @@ def with_excerpts(places: DataFrame, texts: DataFrame) -> DataFrame:
             ),
         )
 
-    joined = texts.join(measured(stored(wanted, "places")), KEY)
+    joined = attach(texts, stored(wanted, "places"), KEY)
     return joined.select(*KEY, F.inline(let(F.col("text").cast("binary"), cut)))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import arrays, corpus
-from shelfline.llm.corpus import KEY, let, measured, stored
+from shelfline.llm.corpus import KEY, let, stored
 from shelfline.llm.spans import covered_by, gaps_of, or_none, span, union_of
 from shelfline.llm.stretches import find_stretches
 from shelfline.llm.suffix_scan import NEW, merge_scan
@@ -56,8 +56,7 @@ def remove_repeated_bytes(
     places = stored(_places(texts, length), "anchors")
     # No later batch will come, so a suffix that begins like no other need not be fetched.
     matchable = places.groupBy("seed").agg((F.count("*") + F.max("slide") > 1).alias("recurs"))
-    seeds = measured(stored(matchable.where("recurs").select("seed"), "seeds"))
-    wanted = attach(places, seeds, ["seed"], "left_semi")
+    wanted = attach(places, matchable.where("recurs"), ["seed"], "left_semi")
     suffixes = stored(corpus.with_excerpts(wanted, texts), "suffixes")
 
     index = SuffixIndex(length, shard_rows)
