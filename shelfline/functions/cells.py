@@ -4,8 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
-from shelfline.functions.text import empty_as_null
-
 # Number formats. Spark's own casts are more lenient: they read "5d" as 5.0.
 _INTEGER = r"[+-]?[0-9]+"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
@@ -58,9 +56,9 @@ def parse_displayed(cell: Column, data_type: DataType) -> Column:
     return F.regexp_extract(undecorated(cell), pattern, 1).try_cast(data_type)
 
 
-def is_well_quoted(record: Column) -> Column:
-    """Whether every quote in a CSV record belongs to a quoted field."""
-    return _matches(F.concat(record, F.lit(",")), f'(?:(?:{_QUOTED}|[^",]*+),)*+')
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a quoted field is still open at the end of a line that begins a record."""
+    return _matches(line, f'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_QUOTED[:-1]}')
 
 
 def record_fields(record: Column | str) -> Column:
@@ -68,10 +66,13 @@ def record_fields(record: Column | str) -> Column:
 
     Unlike ``from_csv`` this needs no schema and tells a short record from one with empty fields.
     """
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_QUOTED}|[^,]*+),"), 1)
+    field = F.lit(f"((?:{_QUOTED})?+[^,]*+),")
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), field, 1)
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ","))
 
 
 def field_text(field: Column) -> Column:
-    """The text of one of :func:`record_fields`, unquoted; null if it is empty."""
+    """The text of one of :func:`record_fields`, null if empty. Stray quotes are part of it."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return empty_as_null(F.when(field.startswith('"'), inner).otherwise(field))
+    is_quoted = field.startswith('"') & _matches(field, _QUOTED)
+    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)

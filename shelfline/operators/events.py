@@ -22,6 +22,6 @@ def encode(rows: DataFrame) -> DataFrame:
 
 
 def decode(messages: DataFrame, schema: StructType | str) -> DataFrame:
-    """The fields of messages that :func:`encode` wrote. A malformed one raises an error."""
+    """Replace messages that :func:`encode` wrote by their fields. A malformed one raises."""
     fields = F.from_json(F.col("value").cast("string"), schema, {"mode": "FAILFAST"})
-    return messages.select(F.inline(F.array(fields)))
+    return messages.select(*messages.drop("value"), F.inline(F.array(fields)))

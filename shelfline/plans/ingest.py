@@ -1,9 +1,11 @@
 """The file jobs, run on the archived deliveries, the wide export and the catalogue."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.messages import TIME_FIELD
+from shelfline.functions.messages import TIME_FIELD, json_double, json_text, parse_object
 from shelfline.ingest import deliveries, listings, products
 from shelfline.operators.events import decode
 from shelfline.plans import sql
@@ -20,10 +22,10 @@ from shelfline.sources.csv import describe_columns, read_cells, write_csv
 from shelfline.sources.parquet import store
 from shelfline.sources.records import split_records
 from shelfline.sources.replay import replay_deliveries, restore_deliveries
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_table, stream_paths
 from shelfline.sources.topic import FolderTopic
-from shelfline.streaming.deliveries import DeliveryLoader, delivery_stream
-from shelfline.streaming.publish import publish_files
+from shelfline.streaming.deliveries import DeliveryLoader
+from shelfline.streaming.publish import Pace, publish_files
 from shelfline.workspace import new_folder
 
 
@@ -32,10 +34,10 @@ def _delivered_files(spark: SparkSession, data_dir: str) -> str:
     return restore_deliveries(read_table(spark, data_dir, "product_csv"))
 
 
-def _exported_files(spark: SparkSession, data_dir: str, table: str, per_core: int = 1) -> str:
+def _exported_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """A new folder with a table's rows as CSV files, enough of them to keep every core busy."""
     rows, folder = read_table(spark, data_dir, table), new_folder(spark, "export")
-    files = per_core * spark.sparkContext.defaultParallelism
+    files = spark.sparkContext.defaultParallelism
     write_csv(rows.repartition(files) if len(rows.inputFiles()) < files else rows, folder)
     return folder
 
@@ -72,12 +74,35 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every raw product row from CSV files as a JSON message, and read the topic back."""
     folder = new_folder(spark, "feed")
     topic = FolderTopic(folder, "products")
-    source = _exported_files(spark, data_dir, "products", per_core=2)
-    publish_files(spark, source, topic, f"{folder}/checkpoint")
+    pace = Pace(rows_per_step=read_table(spark, data_dir, "products").count() // 2 + 1)
+    source = _exported_files(spark, data_dir, "products")
+    publish_files(spark, source, topic, f"{folder}/checkpoint", pace)
     messages = decode(topic.read(spark), f"{PRODUCT_SCHEMA}, {TIME_FIELD} string")
     return messages.withColumnRenamed(TIME_FIELD, "sent_text")
 
 
+def publish_export_paced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the wide export from a single CSV file in five steps, in the order of the file."""
+    rows, folder = read_table(spark, data_dir, "source_listings"), new_folder(spark, "feed")
+    write_csv(rows.repartition(1), f"{folder}/export", rows_per_file=0)
+    topic = FolderTopic(folder, "listings")
+    pace = Pace(rows_per_step=max(math.ceil(rows.count() / 5), 1), in_order=True)
+    publish_files(spark, f"{folder}/export", topic, f"{folder}/checkpoint", pace, text_columns=())
+
+    message = F.col("message")
+    numbers = ("stock_count", "weight_kg")
+    fields = (
+        (json_double if name in numbers else json_text)(message[name]).alias(name)
+        for name in LISTING_COLUMNS
+    )
+    return (
+        topic.read_in_order(spark, "step")
+        .withColumn("message", parse_object(F.col("value"), (*LISTING_COLUMNS, TIME_FIELD)))
+        .select("place", "step", *fields, json_text(message[TIME_FIELD]))
+        .toDF("record_no", "step_no", *LISTING_COLUMNS, "sent_text")
+    )
+
+
 def raw_csv_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the wide CSV export, rewrite it without loss, and read the copy back."""
     target = new_folder(spark, "raw")
@@ -167,7 +192,7 @@ def delivery_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files as they were delivered into a table of current products."""
     inboxes = replay_deliveries(read_table(spark, data_dir, "product_csv"))
     loader = DeliveryLoader(spark, new_folder(spark, "current-products"))
-    return loader.catch_up(delivery_stream(spark, inbox) for inbox in inboxes)
+    return loader.catch_up(stream_paths(spark, inbox) for inbox in inboxes)
 
 
 DELIVERY_INCREMENTAL_LOAD_SQL = f"""

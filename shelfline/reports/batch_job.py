@@ -34,14 +34,13 @@ def write_reports(
     target: str,
     rule: TopRatedRule = TOP_RATED,
     partition_by: str | Sequence[str] | None = None,
-    multi_line: bool = True,
 ) -> RowCounts:
     """Clean the CSV files at ``source`` and replace both report folders under ``target``.
 
     The files are read once for both reports. Watch the returned counts: a delivery with
     formatted numbers or shifted columns raises no error, it just loses its rows in cleaning.
     """
-    condensed = checkpointed(_condense(read_typed(spark, source, multi_line=multi_line), rule))
+    condensed = checkpointed(_condense(read_typed(spark, source), rule))
     rows, is_kept = F.col("total_products"), F.col("category").isNotNull()
     totals = (F.zeroifnull(F.sum(value)) for value in (rows, F.when(is_kept, rows)))
     counts = RowCounts(*condensed.agg(*totals).first())

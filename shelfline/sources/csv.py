@@ -1,127 +1,95 @@
 """CSV files with a header and RFC 4180 quoting.
 
-Cells are read as text and typed by :func:`shelfline.functions.cells.parse_cell`, so that files,
-streams and archived records agree on what a number is.
-
-A file that may hold quoted line breaks goes to a single task. If one is too large for that, the
-batch readers switch to :func:`shelfline.sources.records.split_records`. For files known to have no
-such breaks, ``multi_line=False`` splits them at no cost.
+Files are cut into records by :mod:`shelfline.sources.records`, and cells are typed by
+:func:`shelfline.functions.cells.parse_cell`, so that files of any size, streams and archived
+records agree on what a field and a number are.
 """
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from shelfline.functions.cells import is_decimal, is_integer, parse_cell
+from shelfline.functions.cells import field_text, is_decimal, is_integer, parse_cell, record_fields
 from shelfline.functions.text import column_named
-from shelfline.operators.joins import broadcast_if_small
+from shelfline.operators.evaluation import evaluated_once
 from shelfline.schema import PRODUCT_SCHEMA, as_struct
-from shelfline.settings import listing_settings, preferring
 from shelfline.sources.records import RECORD_COLUMNS, split_records
-from shelfline.sources.tables import stream_files
-
-LARGE_FILE_SETTING = "spark.shelfline.largeCsvBytes"
 
-_DEFAULT_LARGE_FILE_BYTES = 2**30
 _ROWS_PER_FILE = 1_000_000
 
-# Quotes are escaped by doubling. At its default, the second option would swallow NUL characters.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_DIALECT = {"header": True, **_QUOTING}
-
 # Inferred types, from the narrowest to the widest.
 _TYPE_LADDER = ["bigint", "double", "string"]
 
 
-def _as_text(schema: StructType) -> StructType:
-    return StructType([StructField(field.name, StringType()) for field in schema])
-
-
-def _typed(cells: DataFrame, schema: StructType) -> DataFrame:
-    return cells.select(
-        *(parse_cell(column_named(item.name), item.dataType).alias(item.name) for item in schema)
-    )
-
-
-def _has_large_file(spark: SparkSession, path: str) -> bool:
-    limit = int(spark.conf.get(LARGE_FILE_SETTING, str(_DEFAULT_LARGE_FILE_BYTES)))
-    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return not files.select("length").where(F.col("length") > limit).isEmpty()
-
-
-def _cells_in_parallel(whole_files: DataFrame, path: str, check_header: bool) -> DataFrame:
-    """The same cells as the reader ``whole_files`` would give, without a task per file."""
-    records = split_records(whole_files.sparkSession, path).where(F.col("csv_text") != "")
-    in_folders = records.drop(*RECORD_COLUMNS).columns
-    in_files = _as_text(whole_files.drop(*in_folders).schema)
-    parsed = F.from_csv("csv_text", in_files.toDDL(), _QUOTING)
-    headers = records.groupBy("file_path").agg(
-        F.min("record_no").alias("record_no"), F.min_by("csv_text", "record_no").alias("csv_text")
-    )
-    if check_header and headers.select(parsed).distinct().count() > 1:
-        raise ValueError(f"the files in {path} have different headers")
-    places = broadcast_if_small(headers.drop("csv_text"))
-    data = records.join(places, places.columns, "left_anti")
-    return data.select(F.inline(F.array(parsed)), *in_folders)
-
-
-def _scan(
-    spark: SparkSession, path: str, schema: StructType | None, multi_line: bool
-) -> DataFrame:
-    """All cells as text, bound to ``schema`` by position or else named by the header."""
-    by_header = schema is None
-    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=not by_header)
-    with preferring(spark, listing_settings(spark)):
-        cells = reader.csv(path, schema=None if by_header else _as_text(schema))
-        if multi_line and _has_large_file(spark, path):
-            return _cells_in_parallel(cells, path, check_header=by_header)
-    return cells
-
-
-def read_cells(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """All columns as text, named by the header. Files whose headers disagree raise an error."""
-    return _scan(spark, path, None, multi_line)
-
-
 def read_typed(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str = PRODUCT_SCHEMA,
-    multi_line: bool = True,
+    spark: SparkSession, path: str, schema: StructType | str = PRODUCT_SCHEMA
 ) -> DataFrame:
     """Bind fields to ``schema`` by position; the header is skipped, not matched.
 
     Extra fields are ignored, and missing, empty or unparsable ones are null. A column that the
     path holds as a ``name=value`` folder is taken from there.
     """
-    schema = as_struct(schema)
-    return _typed(_scan(spark, path, schema, multi_line), schema)
-
-
-def _stream_cells(
-    spark: SparkSession, path: str, schema: StructType, files_per_step: int | None, by_header: bool
-) -> DataFrame:
-    reader = spark.readStream.schema(_as_text(schema)).options(
-        **_DIALECT, multiLine=True, enforceSchema=not by_header
+    schema, records = as_struct(schema), split_records(spark, path)
+    cells = {name: column_named(name) for name in records.drop(*RECORD_COLUMNS).columns}
+    cells |= cells_named([name for name in schema.names if name not in cells])
+    return (
+        records.where("row_no > 0")
+        .withColumn("fields", record_fields("csv_text"))
+        .select(*(cells[name].alias(name) for name in schema.names))
+        .select(*(parse_cell(column_named(at.name), at.dataType).alias(at.name) for at in schema))
+        .transform(evaluated_once)
     )
-    return stream_files(spark, reader.format("csv"), path, files_per_step)
 
 
-def stream_typed(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str = PRODUCT_SCHEMA,
-    files_per_step: int | None = None,
-) -> DataFrame:
-    """:func:`read_typed` as a stream of the files that appear in a folder.
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text, named by the header.
 
-    Each file goes to one task, so cut a very large one with :func:`write_csv` first.
+    Rather than lose a cell, it raises if headers disagree or a record holds more than its header.
     """
-    schema = as_struct(schema)
-    return _typed(_stream_cells(spark, path, schema, files_per_step, by_header=False), schema)
+    records = split_records(spark, path)
+    header = header_of(records)
+    if header is None:
+        raise ValueError(f"no file in {path} has a header")
+    cells = (cell.alias(name) for name, cell in cells_named(header).items())
+    return under_header(records, header).select(*cells, *records.drop(*RECORD_COLUMNS).columns)
+
+
+def header_of(records: DataFrame) -> list[str | None] | None:
+    """The cells of the first header among records, if there is any."""
+    header = records.where("row_no = 0").select(F.transform(record_fields("csv_text"), field_text))
+    return next((row[0] for row in header.take(1)), None)
+
+
+def under_header(records: DataFrame, header: Sequence[str | None]) -> DataFrame:
+    """The data records with their ``fields``, which must fit the header that all files must have."""
+
+    def fail(problem: str) -> Column:
+        return F.raise_error(F.format_string(f"line %d of %s {problem}", "record_no", "file_path"))
+
+    is_header, fields = F.col("row_no") == 0, F.col("fields")
+    differs = F.transform(fields, field_text) != F.lit(list(header)).cast("array<string>")
+    beyond = F.slice(fields, len(header) + 1, F.size(fields))
+    is_overlong = F.exists(beyond, lambda field: field_text(field).isNotNull())
+    is_data = (
+        F.when(is_header & differs, fail("has a different header"))
+        .when((F.size(fields) > len(header)) & is_overlong, fail("has more cells than the header"))
+        .otherwise(~is_header)
+    )
+    filled = records.where("row_no IS NOT NULL").withColumn("fields", record_fields("csv_text"))
+    return evaluated_once(filled.drop("csv_text")).where(is_data)
+
+
+def cells_named(header: Sequence[str | None]) -> dict[str, Column]:
+    """The text of each of ``fields`` by name. An empty or repeated name gets its position added."""
+    names = [name or f"_c{at}" for at, name in enumerate(header)]
+    uses = Counter(map(str.lower, names))
+    return {
+        name if uses[name.lower()] == 1 else f"{name}{at}": field_text(F.get("fields", at))
+        for at, name in enumerate(names)
+    }
 
 
 def describe_columns(cells: DataFrame, non_finite: bool = False) -> DataFrame:
@@ -146,58 +114,28 @@ def describe_columns(cells: DataFrame, non_finite: bool = False) -> DataFrame:
     return cells.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
 
 
-@dataclass(frozen=True)
-class Layout:
-    """The schema that fits some CSV files, and their number of data records."""
-
-    schema: StructType
-    row_count: int
-
-
-def infer_layout(cells: DataFrame, text_columns: Collection[str] = ()) -> Layout:
+def infer_types(cells: DataFrame, text_columns: Collection[str] = ()) -> dict[str, str]:
     """Type the columns by all their cells; ``text_columns`` stay text whatever they hold."""
-    columns = describe_columns(cells, non_finite=True).collect()
-    schema = StructType()
-    for column in columns:
-        kind = "string" if column.column_name in text_columns else column.inferred_type
-        schema.add(column.column_name, DataType.fromDDL(kind))
-    return Layout(schema, columns[0].row_count)
-
+    return {
+        row.column_name: "string" if row.column_name in text_columns else row.inferred_type
+        for row in describe_columns(cells, non_finite=True).collect()
+    }
 
-def _as_inferred(cells: DataFrame, layout: Layout) -> DataFrame:
-    def typed(field: StructField) -> Column:
-        cell = column_named(field.name)
-        misfit = F.raise_error(f"column {field.name} no longer fits its inferred type")
-        return F.coalesce(cell.try_cast(field.dataType), F.when(cell.isNotNull(), misfit))
 
-    return cells.select(*(typed(field).alias(field.name) for field in layout.schema))
-
-
-def read_inferred(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Files of unknown layout, with names from the header and types from all the data."""
-    cells = read_cells(spark, path, multi_line)
-    return _as_inferred(cells, infer_layout(cells))
-
-
-def stream_inferred(
-    spark: SparkSession, path: str, layout: Layout, files_per_step: int | None = None
-) -> DataFrame:
-    """A stream of files under an inferred layout.
-
-    A later file with another header, or with a cell that does not fit, stops the stream rather
-    than losing a value.
-    """
-    cells = _stream_cells(spark, path, layout.schema, files_per_step, by_header=True)
-    return _as_inferred(cells, layout)
+    cells = read_cells(spark, path)
+    types = infer_types(cells).items()
+    return cells.select(*(column_named(name).cast(kind).alias(name) for name, kind in types))
 
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = _ROWS_PER_FILE) -> None:
-    """Replace ``path`` with CSV files that keep each cell's text, outer spaces included.
-
-    Files are kept short because each will be read by a single task.
-    """
+    """Replace ``path`` with CSV files that keep each cell's text, outer spaces included."""
     rows.write.mode("overwrite").options(
-        **_DIALECT,
+        header=True,
+        # Quotes are doubled. At its default, the second option would swallow NUL characters.
+        escape='"',
+        charToEscapeQuoteEscaping='"',
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=rows_per_file,

@@ -1,5 +1,8 @@
 """Looking into folders on any file system that the session can read."""
 
+from collections.abc import Iterable, Sequence
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,28 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    file_system, draft = _locate(spark, f"{folder}/_{name}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    move(spark, draft.toString(), path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, which makes its content appear at ``target`` all at once."""
     file_system, origin = _locate(spark, source)
@@ -37,6 +62,17 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_all(spark: SparkSession, folder: str, renames: Iterable[Sequence[str]]) -> None:
+    """Rename files within a folder, passing over those that an earlier attempt has renamed."""
+    file_system, root = _locate(spark, folder)
+    for source, target in renames:
+        origin, destination = root.suffix(f"/{source}"), root.suffix(f"/{target}")
+        if not file_system.exists(destination):
+            file_system.mkdirs(destination.getParent())
+            if not file_system.rename(origin, destination):
+                raise OSError(f"could not move {source} to {target} in {folder}")
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The absolute form of a path, with its scheme and a closing slash."""
     file_system, location = _locate(spark, folder)

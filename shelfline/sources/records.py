@@ -1,83 +1,80 @@
 """Cutting CSV files into records in parallel, even where quoted fields hold line breaks.
 
-Spark's multi-line reader gives each file to one task, because a task that starts in the middle
-cannot know whether it is inside quotes. In well-formed CSV a line starts inside quotes exactly if
-an odd number of quotes come before it. So the files are read as plain lines, in any number of
-splits, and a running count of quotes shows which few lines must be joined again.
+There is one grammar, for batches and streams and for files of any size. A record ends at a line
+feed, a carriage return or both, unless that lies in a quoted field. A quote opens such a field only
+at the field's start; anywhere else it is an ordinary character, like the inch mark in ``6" pan``.
+
+Files are read as lines, in any number of splits. A task that starts in the middle of a file cannot
+know whether it is inside quotes, so a first pass notes for both cases how each split ends. With
+that known, every task joins its own lines, and only the records that cross a split are shuffled.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.cells import is_well_quoted
-from shelfline.operators.running import before, with_running
+from shelfline.functions.cells import ends_in_quotes
 from shelfline.settings import listing_settings, preferring
-from shelfline.workspace import checkpointed
 
-RECORD_COLUMNS = ("file_path", "modified_at", "record_no", "csv_text")
+# The functions that run in tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RECORD_COLUMNS = ("file_path", "modified_at", "record_no", "row_no", "csv_text")
 
+_LINE_COLUMNS = ["split", "is_whole", "from_outside", "from_inside", "is_filled", "line"]
+# What lies before a line: whether a quoted field is open, how many lines, how many filled records.
+_Position = tuple[bool, int, int]
+_FILE_START: _Position = (False, 0, 0)
 
-def split_records(spark: SparkSession, path: str, max_record_lines: int = 100_000) -> DataFrame:
-    """Every record of the files as ``csv_text``, headers and blank ones included.
 
-    ``record_no`` is the line on which a record starts. With it come ``file_path``, ``modified_at``
-    and the columns that the path holds as ``name=value`` folders. A stray quote, which would join
-    unrelated lines, raises an error; so does a record of more than ``max_record_lines`` lines.
+def split_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Every record of a file, a folder or a list of files as ``csv_text``, blank ones included.
+
+    ``record_no`` is the line on which a record starts. ``row_no`` counts a file's filled records
+    from 0, the header, and is null for a blank one. With them come ``file_path``, ``modified_at``
+    and the columns that the path holds as ``name=value`` folders. A quoted field that is still open
+    at the end of its file raises an error.
     """
+    if not isinstance(path, str):
+        path = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in path]
     folders_as_text = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
     with preferring(spark, listing_settings(spark) | folders_as_text):
         text = spark.read.text(path, lineSep="\n")
-    file_columns = ["file_path", "modified_at", *text.columns[1:]]
-    lines = text.select(
-        "*",
-        "_metadata.file_path",
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("in_split"),
-        (F.regexp_count("value", F.lit('"')) % 2).alias("toggles"),
-    )
-    numbered = with_running(
-        lines,
-        ["file_path"],
-        ["split", "in_split"],
-        lines_before=before(F.sum, F.lit(1)),
-        toggles_before=before(F.sum, "toggles"),
-    )
-    toggled = F.zeroifnull("toggles_before")
-    # A broken record starts and ends with a line that toggles the quoting, which numbers it.
-    broken_no = F.when((toggled % 2 == 1) | (F.col("toggles") == 1), F.shiftright(toggled, 1))
-    numbered = checkpointed(
-        numbered.select(
-            *file_columns,
-            (F.zeroifnull("lines_before") + 1).alias("record_no"),
-            F.col("value").alias("csv_text"),
-            broken_no.alias("broken_no"),
-        )
-    )
-    whole = numbered.where(F.isnull("broken_no")).drop("broken_no")
-    joined = _join_lines(numbered.where(F.isnotnull("broken_no")), file_columns, max_record_lines)
-    record = F.col("csv_text")
-    without_return = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1))
-    return whole.unionByName(joined).withColumn("csv_text", without_return.otherwise(record))
-
-
-def _join_lines(lines: DataFrame, file_columns: list[str], max_lines: int) -> DataFrame:
-    records = lines.groupBy(*file_columns, "broken_no")
-    first_line = F.min("record_no").alias("record_no")
-    sizes = records.agg(first_line, F.count("*").alias("lines"))
-    for (problem,) in sizes.where(F.col("lines") > max_lines).select(_quoting_problem()).take(1):
-        raise ValueError(problem)
-
-    in_order = F.sort_array(F.collect_list(F.struct("record_no", "csv_text")))["csv_text"]
-    record = F.col("csv_text")
-    checked = F.when(is_well_quoted(record), record).otherwise(F.raise_error(_quoting_problem()))
-    return records.agg(first_line, F.array_join(in_order, "\n").alias("csv_text")).select(
-        *file_columns, "record_no", checked.alias("csv_text")
+    lines, starts, crossed = _lines(text), {}, set()
+    if not text.where(F.col("_metadata.file_size") > _smallest_split(spark)).isEmpty():
+        lines = _with_fixed_splits(lines)
+        starts, crossed = _split_starts(lines)
+
+    file_columns = lines.drop(*_LINE_COLUMNS)
+    schema = (
+        f"{file_columns.schema.toDDL()}, "
+        "record_no long, row_no long, csv_text string, is_fragment boolean"
     )
+    shared = spark.sparkContext.broadcast(starts)
+    records = lines.mapInArrow(lambda batches: _joined(batches, shared.value), schema)
+    if crossed:
 
+        def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if TaskContext.get().partitionId() in crossed:
+                yield from _joined(batches, shared.value)
 
-def _quoting_problem() -> Column:
-    return F.format_string("unmatched quote on line %d of %s", "record_no", "file_path")
+        in_order = F.sort_array(F.collect_list(F.struct("record_no", "csv_text")))["csv_text"]
+        rejoined = (
+            lines.mapInArrow(fragments, schema)
+            .where("is_fragment")
+            .groupBy(*file_columns.columns, "row_no")
+            .agg(F.min("record_no").alias("record_no"), F.array_join(in_order, "").alias("csv_text"))
+        )
+        records = records.where("NOT is_fragment").unionByName(rejoined, allowMissingColumns=True)
+    return records.drop("is_fragment").withColumn("csv_text", F.rtrim("csv_text", F.lit("\r\n")))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -92,3 +89,132 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "csv_text",
         "file_path",
     )
+
+
+def _lines(text: DataFrame) -> DataFrame:
+    """Each line with its ending, and whether it ends in quotes if it starts outside or inside."""
+    value, line = F.concat("value", F.lit("\n")), F.col("line")
+    parts = F.when(value.contains("\r"), F.split(value, "(?<=\r)(?!\n)")).otherwise(F.array(value))
+    has_quote = line.contains('"')
+    return text.select(
+        "_metadata.file_path",
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        *text.drop("value"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.expr("_metadata.file_block_length = _metadata.file_size").alias("is_whole"),
+        F.explode(parts).alias("line"),
+    ).withColumns(
+        {
+            "from_outside": has_quote & ends_in_quotes(line),
+            "from_inside": ~has_quote | ends_in_quotes(F.concat(F.lit('"'), line)),
+            "is_filled": ~line.isin("\n", "\r\n", "\r"),
+            "line": F.make_valid_utf8(line),
+        }
+    )
+
+
+def _smallest_split(spark: SparkSession) -> int:
+    settings = spark._jsparkSession.sessionState().conf()
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+
+
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """The same scan with the same splits in every pass, even if executors come or go."""
+    spark = lines.sparkSession
+    planned = spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema())
+    return DataFrame(planned, spark)
+
+
+def _split_starts(lines: DataFrame) -> tuple[dict, set[int]]:
+    """Per split of a divided file its start and whether it is the last; and the tasks with fragments.
+
+    One row per split is collected, as many as Spark already holds to schedule the scan.
+    """
+    schema = "file_path string, split long, task int, lines long, ends array<array<long>>"
+    summaries = sorted(lines.where("NOT is_whole").mapInArrow(_summaries, schema).collect())
+    starts, crossed = {}, set()
+    for _, splits in groupby(summaries, lambda summary: summary.file_path):
+        inside, line_no, row_no = _FILE_START
+        for file_path, split, task, lines_in_split, ends in splits:
+            starts[file_path, split] = (inside, line_no, row_no), False
+            ends_inside, rows = ends[inside]
+            if inside or ends_inside:
+                crossed.add(task)
+            inside, line_no, row_no = bool(ends_inside), line_no + lines_in_split, row_no + rows
+        starts[file_path, split] = starts[file_path, split][0], True
+    return starts, crossed
+
+
+def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator]]:
+    """For each of a task's splits, its file and offset, and its lines in batches."""
+
+    def runs() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differs = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file_path", "split"))
+            cuts = np.flatnonzero(pc.or_(*differs)) + 1
+            yield from (batch[first:last] for first, last in pairwise([0, *cuts, len(batch)]))
+
+    return groupby(runs(), lambda run: (run["file_path"][0].as_py(), run["split"][0].as_py()))
+
+
+def _open_quotes(lines: pa.RecordBatch, inside: bool) -> np.ndarray:
+    """Whether a quoted field is open before each line and after the last.
+
+    A line either decides that whatever came before, or keeps it, or reverses it.
+    """
+    from_outside = np.append(inside, lines["from_outside"])
+    decides = from_outside == np.append(inside, lines["from_inside"])
+    decided_at = np.maximum.accumulate(np.where(decides, np.arange(len(decides)), 0))
+    reversals = np.cumsum(from_outside & ~decides)
+    return from_outside[decided_at] ^ ((reversals - reversals[decided_at]) % 2 == 1)
+
+
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    task = pa.array([TaskContext.get().partitionId()], pa.int32())
+    for (file_path, split), runs in _by_split(batches):
+        total, ends = 0, [[0, 0], [1, 0]]
+        for lines in runs:
+            total += len(lines)
+            for end in ends:
+                inside = _open_quotes(lines, bool(end[0]))
+                end[:] = int(inside[-1]), end[1] + int(np.sum(~inside[:-1] & lines["is_filled"]))
+        yield pa.record_batch(
+            dict(file_path=[file_path], split=[split], task=task, lines=[total], ends=[ends])
+        )
+
+
+def _joined(batches: Iterator[pa.RecordBatch], starts: dict) -> Iterator[pa.RecordBatch]:
+    """A task's records. One that begins or ends in another split is a fragment."""
+    for split, runs in _by_split(batches):
+        position, is_last = starts.get(split, (_FILE_START, True))
+        unfinished: list[pa.RecordBatch] = []
+        for lines in runs:
+            closed = np.flatnonzero(~_open_quotes(lines, position[0] or bool(unfinished)))
+            if cut := closed.max(initial=0):
+                records, position = _records(pa.concat_batches([*unfinished, lines[:cut]]), position)
+                unfinished = []
+                yield records
+            if cut < len(lines):
+                unfinished.append(lines[cut:])
+        if unfinished and is_last:
+            raise ValueError(f"a quoted field is still open at the end of {split[0]}")
+        if unfinished:
+            yield _records(pa.concat_batches(unfinished), position)[0]
+
+
+def _records(lines: pa.RecordBatch, position: _Position) -> tuple[pa.RecordBatch, _Position]:
+    """Join consecutive lines into records, and return the position after them too."""
+    starts_inside, line_no, row_no = position
+    inside = _open_quotes(lines, starts_inside)
+    bounds = np.r_[0, np.flatnonzero(~inside[1:-1]) + 1, len(lines)]
+    firsts = bounds[:-1]
+    counted = ~inside[firsts] & np.asarray(lines["is_filled"])[firsts]
+    columns = {
+        "record_no": line_no + firsts + 1,
+        "row_no": pa.array(row_no + np.cumsum(counted) - 1, mask=~counted & ~inside[firsts]),
+        "csv_text": pc.binary_join(pa.LargeListArray.from_arrays(bounds, lines["line"]), ""),
+        "is_fragment": inside[firsts] | inside[bounds[1:]],
+    }
+    files = lines.drop_columns(_LINE_COLUMNS).take(firsts)
+    records = pa.record_batch(dict(zip(files.column_names, files.columns)) | columns)
+    return records, (inside[-1], line_no + len(lines), row_no + counted.sum())

@@ -7,10 +7,11 @@ Rows are neither added nor altered.
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import empty_as_null
+from shelfline.functions.times import utc_date
 from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.settings import preferring, shuffle_partitions
 from shelfline.sources.folders import child_names, move
@@ -68,6 +69,16 @@ def replay_feed(feed: DataFrame, min_steps: int = 2) -> Iterator[DataFrame]:
         yield spark.readStream.schema(feed.schema).parquet(inbox, recursiveFileLookup=True)
 
 
+def restore_archive(events: DataFrame) -> str:
+    """Write events to a new folder as a feed leaves them: by day of sending, then of arrival."""
+    path = new_folder(events.sparkSession, "archive")
+    days = {"sent_date": utc_date("sent_at"), "received_date": utc_date("received_at")}
+    dated = events.withColumns(days).hint("rebalance", *days)
+    with preferring(events.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dated.write.parquet(path, partitionBy=list(days))
+    return path
+
+
 def restore_deliveries(records: DataFrame, records_per_part: int | None = None) -> str:
     """Write archived CSV records as files in a new folder, and return that folder.
 
@@ -85,28 +96,29 @@ def replay_deliveries(records: DataFrame, min_steps: int = 2) -> Iterator[str]:
 
 
 def _delivery_lines(records: DataFrame, records_per_part: int | None = None) -> DataFrame:
-    if records_per_part is None:
-        task_share = records.count() // (2 * shuffle_partitions(records.sparkSession))
-        records_per_part = min(max(task_share, _MIN_PART_RECORDS), _MAX_PART_RECORDS)
-    # Readers pass over blank lines, so a blank header is spelt as one empty quoted field.
-    header_text = F.coalesce(empty_as_null(F.min_by("csv_text", "record_no")), F.lit('""'))
+    records = records.withColumn("delivered_micros", F.unix_micros("delivered_at"))
+    delivery = list(_DELIVERY_FOLDERS[:2])
+    first = F.min(F.min(F.struct("record_no", "csv_text"))).over(Window.partitionBy("file_id"))
     files = checkpointed(
-        records.groupBy("file_id").agg(
-            F.min("record_no").alias("header_no"),
-            header_text.alias("csv_text"),
-            F.ceil(F.count("*") / records_per_part).alias("parts"),
-        )
+        records.groupBy(*delivery).agg(first.alias("header"), F.count("*").alias("size"))
     )
-    lines = attach(records, broadcast_if_small(files.drop("csv_text")), ["file_id"]).withColumns(
-        {
-            "delivered_micros": F.unix_micros("delivered_at"),
-            "part": F.pmod(F.xxhash64("record_no"), F.col("parts")),
-        }
+    if records_per_part is None:
+        total = files.agg(F.zeroifnull(F.sum("size"))).first()[0]
+        task_share = total // (2 * shuffle_partitions(records.sparkSession))
+        records_per_part = min(max(task_share, _MIN_PART_RECORDS), _MAX_PART_RECORDS)
+    parts, header_no = F.ceil(F.col("size") / records_per_part), F.col("header.record_no")
+
+    layout = files.select(*delivery, parts.alias("parts"), header_no.alias("header_no"))
+    data = (
+        attach(records, broadcast_if_small(layout), delivery)
+        .where(F.col("record_no") != F.col("header_no"))
+        .withColumn("part", F.pmod(F.xxhash64("record_no"), F.col("parts")))
     )
-    data = lines.where(F.col("record_no") != F.col("header_no"))
-    headers = lines.select(*_DELIVERY_FOLDERS).distinct().join(files, "file_id")
+    # Readers pass over blank lines, so a blank header is spelt as one empty quoted field.
+    header_text = F.coalesce(empty_as_null(F.col("header.csv_text")), F.lit('""'))
+    each_part = F.explode(F.sequence(F.lit(0), parts - 1))
     return data.select(*_DELIVERY_FOLDERS, "record_no", "csv_text").union(
-        headers.select(*_DELIVERY_FOLDERS, "header_no", "csv_text")
+        files.select(*delivery, each_part, header_no, header_text)
     )
 
 

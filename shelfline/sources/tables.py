@@ -27,6 +27,19 @@ def stream_files(
     return reader.option("maxFileAge", "36500d").load(path)
 
 
+def stream_paths(spark: SparkSession, path: str, files_per_step: int | None = None) -> DataFrame:
+    """A stream of the ``path`` of each file that appears, for a job that reads the files itself."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.format("binaryFile").schema(schema)
+    reader = reader.option("recursiveFileLookup", True)
+    return stream_files(spark, reader, path, files_per_step).select("path")
+
+
+def paths_in(batch: DataFrame) -> list[str]:
+    """The files of a batch of :func:`stream_paths`, a list that the stream already holds."""
+    return [row.path for row in batch.collect()]
+
+
 def stream_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A stream of the Parquet files at ``path``, which have the layout of the named table."""
     return stream_files(spark, spark.readStream.format("parquet").schema(TABLE_SCHEMAS[name]), path)

@@ -5,8 +5,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from shelfline.operators.running import with_position
 from shelfline.sources.folders import exists
 from shelfline.sources.tables import empty_table
 
@@ -17,9 +17,6 @@ class Topic(Protocol):
     def send(self, messages: DataFrame, batch_column: str | None = None) -> None:
         """Append messages. ``batch_column`` names the batches that may be sent again on a retry."""
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that appends a stream of messages."""
-
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -42,11 +39,6 @@ class KafkaTopic:
         writer = messages.select("value").write.format("kafka")
         writer.options(**self.connection(), topic=self.name).save()
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that appends a stream of messages."""
-        writer = messages.select("value").writeStream.format("kafka")
-        return writer.options(**self.connection(), topic=self.name)
-
     def consume(self, spark: SparkSession, messages_per_step: int | None = None) -> DataFrame:
         """The topic from its start, as a stream in the layout of the ``feed_messages`` table."""
         reader = spark.readStream.format("kafka").options(
@@ -64,11 +56,7 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of JSON lines that stands in for a topic where there is no broker.
-
-    Give each publisher a topic of its own: once a stream has written to a folder, Spark reads
-    only the files that this stream committed.
-    """
+    """A folder of JSON lines that stands in for a topic where there is no broker."""
 
     root: str
     name: str
@@ -87,13 +75,19 @@ class FolderTopic:
             writer = messages.select(line, batch_column).write.partitionBy(batch_column)
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self.path)
 
-    def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that appends each message of a stream exactly once."""
-        lines = messages.select(F.col("value").cast("string"))
-        return lines.writeStream.format("text").option("path", self.path)
-
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
         if not exists(spark, self.path):
             return empty_table(spark, "value binary")
         return spark.read.text(self.path).select(F.col("value").cast("binary"))
+
+    def read_in_order(self, spark: SparkSession, batch_column: str) -> DataFrame:
+        """The messages of numbered batches, each with its batch and its ``place`` from 1."""
+        if not exists(spark, self.path):
+            return empty_table(spark, f"value binary, {batch_column} bigint, place bigint")
+        lines = spark.read.schema(f"value string, {batch_column} bigint").text(self.path)
+        origin = F.struct(
+            "_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id()
+        )
+        placed = lines.select(F.col("value").cast("binary"), batch_column, origin.alias("origin"))
+        return with_position(placed, [], [batch_column, "origin"]).drop("origin")

@@ -1,15 +1,17 @@
 """Loading CSV deliveries as they arrive, each file exactly once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.functions.numbers import descending
+from shelfline.ingest.records import by_position
 from shelfline.operators.cleaning import clean
 from shelfline.operators.evaluation import evaluated_once
 from shelfline.operators.unique import first_per_key, most_rated_first
-from shelfline.schema import PRODUCT_SCHEMA
-from shelfline.sources.csv import stream_typed
+from shelfline.schema import PRODUCT_COLUMNS, PRODUCT_SCHEMA
+from shelfline.sources.records import split_records
+from shelfline.sources.tables import paths_in
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob
 from shelfline.workspace import checkpointed
@@ -17,11 +19,18 @@ from shelfline.workspace import checkpointed
 _RECORD_SCHEMA = f"{PRODUCT_SCHEMA}, file_id bigint, delivered_micros bigint"
 
 
-def delivery_stream(
-    spark: SparkSession, inbox: str, files_per_step: int | None = None
-) -> DataFrame:
-    """The typed records of the files that appear under ``inbox/file_id=…/delivered_micros=…``."""
-    return stream_typed(spark, inbox, _RECORD_SCHEMA, files_per_step)
+def _delivered_records(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The typed data records of some files, each with its file's id and time of delivery."""
+
+    def from_folder(name: str, otherwise: Column) -> Column:
+        value = F.regexp_extract("file_path", rf".*/{name}=(-?\d+)/", 1).try_cast("bigint")
+        return F.coalesce(value, otherwise).alias(name)
+
+    return by_position(split_records(spark, paths).where("row_no > 0")).select(
+        *PRODUCT_COLUMNS,
+        from_folder("file_id", F.xxhash64("file_path")),
+        from_folder("delivered_micros", F.unix_micros("modified_at")),
+    )
 
 
 def _newest(records: DataFrame) -> DataFrame:
@@ -32,8 +41,10 @@ def _newest(records: DataFrame) -> DataFrame:
 
 
 class DeliveryLoader(StreamJob):
-    """Upserts the clean records of a :func:`delivery_stream` into a table of current products.
+    """Upserts the clean records of the CSV files in a stream of paths into current products.
 
+    A file's id and time of delivery come from folders named ``file_id=…`` and
+    ``delivered_micros=…``; without them, from a hash of its path and its modification time.
     A file that turns up late never overwrites what a later delivery said.
     """
 
@@ -46,10 +57,12 @@ class DeliveryLoader(StreamJob):
         return self._products.read().drop("delivered_micros")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = clean(evaluated_once(stream)).withColumn("records_seen", F.lit(1))
-        return records.writeStream.foreachBatch(self._upsert)
+        return stream.writeStream.foreachBatch(self._upsert)
 
-    def _upsert(self, batch: DataFrame, batch_id: int) -> None:
-        loaded = checkpointed(_newest(batch))
+    def _upsert(self, files: DataFrame, batch_id: int) -> None:
+        if not (paths := paths_in(files)):
+            return
+        records = clean(evaluated_once(_delivered_records(self.spark, paths)))
+        loaded = checkpointed(_newest(records.withColumn("records_seen", F.lit(1))))
         stored = self._products.read(before=batch_id, matching=loaded)
         self._products.upsert(_newest(loaded.unionByName(stored)), batch_id)

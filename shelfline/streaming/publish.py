@@ -1,23 +1,53 @@
-"""The feed job: every raw CSV row becomes one time-stamped JSON message on a topic."""
+"""The feed job: every raw CSV row becomes one time-stamped JSON message on a topic.
 
+Two streams share the work. The intake reads each new file once, with many tasks, and cuts its rows
+into steps in an outbox. It leaves a ticket per step, and the sender takes one ticket per trigger.
+A step is so bounded in rows however large a file is, and a restart resumes in the middle of one.
+"""
+
+import json
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.functions.cells import is_decimal
+from shelfline.functions.numbers import floor_div, is_finite
 from shelfline.operators.events import encode, stamp
+from shelfline.operators.joins import broadcast_if_small
 from shelfline.schema import TEXT_COLUMNS
-from shelfline.sources.csv import infer_layout, read_cells, stream_inferred
+from shelfline.sources.csv import cells_named, header_of, infer_types, under_header
+from shelfline.sources.folders import child_names, exists, make_folder, read_text, write_text
+from shelfline.sources.records import split_records
+from shelfline.sources.tables import paths_in, stream_paths
 from shelfline.sources.topic import Topic
 from shelfline.streaming.job import start_stream
+from shelfline.workspace import checkpointed
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Pace:
+    """At most ``rows_per_step`` rows go out in a step, and a step starts ``every`` interval.
+
+    Without an interval, steps follow at once. They keep the order of a file; ``in_order`` also sorts
+    the rows within each. With ``watch`` the job waits for further files instead of ending.
+    """
+
+    rows_per_step: int = 10_000_000
+    every: str | None = None
+    in_order: bool = False
+    watch: bool = False
+
+
 @dataclass(frozen=True)
 class PublishCounts:
-    """The rows in the source when a run began, and the messages which that run sent."""
+    """The rows loaded from the source in all runs, and the messages that this run sent."""
 
     rows_loaded: int
     rows_sent: int
@@ -28,37 +58,126 @@ def publish_files(
     source: str,
     topic: Topic,
     checkpoint: str,
-    files_per_step: int | None = None,
-    every: str | None = None,
+    pace: Pace = Pace(),
     clock: Column | None = None,
+    text_columns: Collection[str] = TEXT_COLUMNS,
 ) -> PublishCounts:
-    """Publish the uncleaned rows of the CSV file or folder ``source``, in no fixed order.
+    """Publish the uncleaned rows of the CSV file or folder ``source``.
 
-    Field names come from the header and types from the data, except that the product's text
-    columns always stay text. A step sends at most ``files_per_step`` files, by default one per
-    core. With ``every``, a step starts at that interval and the job keeps watching the folder;
-    without, it ends when all is sent.
+    Field names come from the header and types from the files of the first run, except that
+    ``text_columns`` always stay text. Both are kept in ``checkpoint`` and never change: a
+    later cell that is no number of its column's kind goes as text, and another header is an error.
 
-    A later run with the same ``checkpoint`` sends only the remaining files. A failed send raises.
+    A later run with the same ``checkpoint`` sends only what remains. A failed send raises.
     """
-    layout = infer_layout(read_cells(spark, source), TEXT_COLUMNS)
-    log.info("loaded %d rows from %s", layout.row_count, source)
-    step = files_per_step or spark.sparkContext.defaultParallelism
-    rows = stream_inferred(spark, source, layout, step)
-    query = start_stream(spark, topic.stream_writer(encode(stamp(rows, clock))), checkpoint, every)
+    if pace.rows_per_step < 1:
+        raise ValueError("a step must hold at least one row")
+    outbox, sent = _Outbox(spark, checkpoint, text_columns), 0
+    make_folder(spark, outbox.tickets)
+
+    def send(_: DataFrame, batch_id: int) -> None:
+        nonlocal sent
+        step = batch_id + 1
+        messages = encode(stamp(outbox.rows_of(step, pace.in_order), clock))
+        topic.send(messages.withColumn("step", F.lit(step)), batch_column="step")
+        first, end = outbox.note(f"tickets/{step}")
+        sent += end - first
+        log.info("sent %d of %d rows", end, outbox.rows_loaded())
+
+    intake = stream_paths(spark, source).writeStream.foreachBatch(
+        lambda files, batch_id: outbox.take_in(paths_in(files), batch_id, pace.rows_per_step)
+    )
+    sender = stream_paths(spark, outbox.tickets, files_per_step=1).writeStream.foreachBatch(send)
+    interval, queries = pace.every or "0 seconds", []
     try:
-        return PublishCounts(layout.row_count, _follow(query))
+        queries.append(start_stream(spark, intake, f"{checkpoint}/intake", pace.watch and interval))
+        queries[0].processAllAvailable()
+        queries.append(start_stream(spark, sender, f"{checkpoint}/sender", interval))
+        queries[1].processAllAvailable()
+        while pace.watch and not any(query.awaitTermination(1) for query in queries):
+            pass
     finally:
-        query.stop()
-
-
-def _follow(query: StreamingQuery) -> int:
-    """Wait for the query and add up its rows. Spark keeps only recent progress, hence the polls."""
-    sent, last_batch, ended = 0, -1, False
-    while not ended:
-        ended = query.awaitTermination(timeout=1)
-        for progress in query.recentProgress:
-            if progress.numInputRows and progress.batchId > last_batch:
-                sent, last_batch = sent + progress.numInputRows, progress.batchId
-                log.info("sent %d rows", sent)
-    return sent
+        for query in queries:
+            query.stop()
+    return PublishCounts(outbox.rows_loaded(), sent)
+
+
+@dataclass(frozen=True)
+class _Outbox:
+    """The rows that wait to be sent, in a folder per step, and small JSON notes about them."""
+
+    spark: SparkSession
+    folder: str
+    text_columns: Collection[str]
+
+    @property
+    def tickets(self) -> str:
+        return f"{self.folder}/tickets"
+
+    def note(self, name: str, default=None):
+        path = f"{self.folder}/{name}"
+        return json.loads(read_text(self.spark, path)) if exists(self.spark, path) else default
+
+    def rows_loaded(self) -> int:
+        loads = filter(str.isdigit, child_names(self.spark, f"{self.folder}/loads"))
+        return self._totals(max(map(int, loads), default=-1))["rows"]
+
+    def take_in(self, paths: list[str], batch_id: int, rows_per_step: int) -> None:
+        """Add files. The rows are stored before the load is noted, and that before its tickets."""
+        earlier = self._totals(batch_id - 1)
+        load = self.note(f"loads/{batch_id}") or self._store(paths, earlier, rows_per_step)
+        self._write_note(f"loads/{batch_id}", load)
+        firsts = range(earlier["rows"], load["rows"], load["step_rows"])
+        for step, first in enumerate(firsts, earlier["steps"] + 1):
+            self._write_note(f"tickets/{step}", [first, min(first + firsts.step, firsts.stop)])
+
+    def rows_of(self, step: int, in_order: bool) -> DataFrame:
+        layout = self.note("layout")
+        reader = self.spark.read.schema("place bigint, fields array<string>")
+        rows = reader.parquet(f"{self.folder}/outbox/step={step}")
+        cells = cells_named(layout["header"])
+        values = (_as_sent(cell, layout["types"][name]).alias(name) for name, cell in cells.items())
+        return (rows.orderBy("place") if in_order else rows).select(*values)
+
+    def _totals(self, batch_id: int) -> dict[str, int]:
+        return self.note(f"loads/{batch_id}", {"rows": 0, "steps": 0})
+
+    def _write_note(self, name: str, content) -> None:
+        if not exists(self.spark, f"{self.folder}/{name}"):
+            write_text(self.spark, f"{self.folder}/{name}", json.dumps(content))
+
+    def _store(self, paths: list[str], earlier: dict[str, int], step_rows: int) -> dict[str, int]:
+        layout = self.note("layout", {})
+        records = split_records(self.spark, paths) if paths else None
+        header = records and (layout.get("header") or header_of(records))
+        if not header:
+            return earlier | {"step_rows": step_rows}
+        rows = checkpointed(under_header(records, header).select("file_path", "row_no", "fields"))
+        sizes = dict(sorted(rows.groupBy("file_path").count().collect()))
+        *ahead, count = accumulate(sizes.values(), initial=0)
+        offsets = pa.table({"file_path": list(sizes), "ahead": ahead})
+        files = self.spark.createDataFrame(offsets, "file_path string, ahead bigint")
+        place = F.col("ahead") + F.col("row_no") - 1
+        step = earlier["steps"] + 1 + floor_div(place, step_rows)
+        (
+            rows.join(broadcast_if_small(files), "file_path")
+            .select(place.alias("place"), "fields", step.alias("step"))
+            .write.option("partitionOverwriteMode", "dynamic")
+            .parquet(f"{self.folder}/outbox", "overwrite", partitionBy="step")
+        )
+        if count and not layout:
+            cells = rows.select(*(cell.alias(name) for name, cell in cells_named(header).items()))
+            types = infer_types(cells, self.text_columns)
+            self._write_note("layout", {"header": header, "types": types})
+        steps = earlier["steps"] + len(range(0, count, step_rows))
+        return {"rows": earlier["rows"] + count, "steps": steps, "step_rows": step_rows}
+
+
+def _as_sent(cell: Column, kind: str) -> Column:
+    """A number if the cell holds one of its column's kind, ``12.0`` as a count too; else its text."""
+    if kind == "string":
+        return cell
+    plain = F.regexp_replace(cell, r"\.0*\z", "") if kind == "bigint" else cell
+    number = F.when(is_decimal(cell, non_finite=True), plain.try_cast(kind))
+    finite = F.when(is_finite(number), number).cast("variant")
+    return F.when(number.isNotNull(), finite).otherwise(cell.cast("variant"))

@@ -20,7 +20,7 @@ from shelfline.schema import PRODUCT_COLUMNS
 from shelfline.sources.csv import read_cells
 from shelfline.sources.tables import read_table
 from shelfline.sources.topic import FolderTopic
-from shelfline.streaming.publish import PublishCounts, publish_files
+from shelfline.streaming.publish import Pace, PublishCounts, publish_files
 from tests.awkward import START
 from tests.comparison import assert_matches_sql, run_sql
 from tests.frames import bag, frame, product, rows_of
@@ -121,21 +121,21 @@ def test_the_rewrite_refuses_to_replace_its_own_source(spark, inbox):
 class FlakyTopic(FolderTopic):
     """Fails on the message of one product."""
 
-    def stream_writer(self, messages):
+    def send(self, messages, batch_column=None):
         is_unlucky = F.col("value").cast("string").contains("P15")
         value = F.when(is_unlucky, F.raise_error("broker is down")).otherwise(F.col("value"))
-        return super().stream_writer(messages.withColumn("value", value))
+        super().send(messages.withColumn("value", value), batch_column)
 
 
 def test_publishing_fails_loudly_and_resumes_without_loss_or_repeats(spark, inbox, tmp_path):
     topic, checkpoint = FolderTopic(str(tmp_path), "t"), str(tmp_path / "checkpoint")
     with pytest.raises(StreamingQueryException, match="broker is down"):
-        publish_files(spark, inbox, FlakyTopic(topic.root, "t"), checkpoint, files_per_step=1)
-    sent_before = topic.read(spark).count()
+        publish_files(spark, inbox, FlakyTopic(topic.root, "t"), checkpoint, Pace(rows_per_step=3))
 
-    counts = publish_files(spark, inbox, topic, checkpoint, files_per_step=1)
-    assert counts == PublishCounts(rows_loaded=16, rows_sent=16 - sent_before)
-    assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]"))) == 4
+    counts = publish_files(spark, inbox, topic, checkpoint, Pace(rows_per_step=3))
+    assert counts == PublishCounts(rows_loaded=16, rows_sent=1)
+    sizes = topic.read_in_order(spark, "step").groupBy("step").count()
+    assert sorted(rows_of(sizes)) == list(enumerate([3, 3, 3, 3, 3, 1], 1))
     main(["publish", inbox, "t", "--topic-folder", topic.root, "--checkpoint", checkpoint])
     messages = [json.loads(value) for (value,) in rows_of(topic.read(spark))]
     assert sorted(message["product_id"] for message in messages) == [row[:3] for row in RECORDS]
@@ -151,6 +151,43 @@ def test_a_single_file_of_any_layout_is_published(spark, tmp_path):
     ]
 
 
+def test_types_and_line_breaks_survive_a_restart_and_sent_files_are_not_read(spark, tmp_path):
+    source, topic = tmp_path / "inbox", FolderTopic(str(tmp_path), "t")
+    source.mkdir()
+    files = {"a [1].csv": '1.5,7,"x\r\ny"', "b.csv": '1.5,7,6" pan\r\nn/a,12.0,8'}
+    for name, records in files.items():
+        (source / name).write_bytes(f"price,count,note\r\n{records}\r\n".encode())
+        counts = publish_files(spark, str(source), topic, str(tmp_path / "c"), clock=F.lit(0))
+        (source / name).write_text('"no longer readable')
+    assert counts == PublishCounts(rows_loaded=3, rows_sent=2)
+    assert sorted(rows_of(topic.read(spark))) == [
+        (b'{"price":"n/a","count":12,"note":"8","timestamp":0}',),
+        (b'{"price":1.5,"count":7,"note":"6\\" pan","timestamp":0}',),
+        (b'{"price":1.5,"count":7,"note":"x\\r\\ny","timestamp":0}',),
+    ]
+
+
+def test_one_file_goes_out_in_order_although_many_tasks_read_it(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", 500)
+    source, topic = tmp_path / "export.csv", FolderTopic(str(tmp_path), "t")
+    source.write_text("n,text\n" + "".join(f'{n},"two\nlines"\n' for n in range(200)))
+    publish_files(spark, str(source), topic, str(tmp_path / "c"), Pace(90, in_order=True))
+    sent = sorted(rows_of(topic.read_in_order(spark, "step"), "place", "step", "value"))
+    assert [(json.loads(value)["n"], step) for _, step, value in sent] == [
+        (n, n // 90 + 1) for n in range(200)
+    ]
+
+
+def test_the_paced_export_sends_every_cell_in_five_steps(spark, small_tables):
+    sent = ingest.publish_export_paced(spark, small_tables)
+    expected = """SELECT * REPLACE (stock_count::DOUBLE AS stock_count, weight_kg::DOUBLE AS weight_kg)
+        FROM (SELECT nullif(COLUMNS(*), '') FROM source_listings)"""
+    assert_matches_sql(sent.drop("record_no", "step_no", "sent_text"), expected, small_tables)
+    records, step_numbers = zip(*sorted(rows_of(sent, "record_no", "step_no")))
+    assert list(records) == list(range(1, len(records) + 1))
+    assert list(step_numbers) == sorted(step_numbers) and set(step_numbers) == {1, 2, 3, 4, 5}
+
+
 def test_published_messages_carry_the_raw_rows_and_the_utc_time(spark, awkward_tables):
     published = ingest.publish_events(spark, awkward_tables)
     assert_matches_sql(published.drop("sent_text"), steps.TOPIC_SINK_SQL, awkward_tables)
