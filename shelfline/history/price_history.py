@@ -7,7 +7,7 @@ from shelfline.operators.cleaning import priced
 from shelfline.operators.joins import attach
 from shelfline.operators.running import after, before, with_running
 from shelfline.operators.unique import first_per_key
-from shelfline.sources.versioned import DELETED, VersionedTable
+from shelfline.sources.versioned import DELETED, VersionedTable, earliest
 from shelfline.workspace import checkpointed
 
 _POINT_SCHEMA = "product_id string, sent_at timestamp, event_id bigint, discounted_price double"
@@ -30,13 +30,17 @@ def price_points(events: DataFrame) -> DataFrame:
 
 
 def price_intervals(points: DataFrame) -> DataFrame:
-    """The longest runs of equal price in each product's :func:`price_points`, numbered from 1."""
+    """The longest runs of equal price in each product's :func:`price_points`, numbered from 1.
+
+    A point with a ``weight`` stands for so many consecutive ones.
+    """
+    weight = F.col("weight") if "weight" in points.columns else F.lit(1)
     marked = with_running(
-        points.select("product_id", "sent_at", "discounted_price"),
+        points.select("product_id", "sent_at", "discounted_price", weight.alias("weight")),
         ["product_id"],
         ["sent_at"],
         previous=before(F.max, F.struct("sent_at", "discounted_price")),
-        later_points=after(F.sum, F.lit(1)),
+        later_points=after(F.sum, "weight"),
     )
     starts = marked.where(
         ~F.col("discounted_price").eqNullSafe(F.col("previous.discounted_price"))
@@ -44,7 +48,7 @@ def price_intervals(points: DataFrame) -> DataFrame:
         "product_id",
         "discounted_price",
         F.col("sent_at").alias("valid_from"),
-        (F.zeroifnull("later_points") + 1).alias("points_left"),
+        (F.zeroifnull("later_points") + F.col("weight")).alias("points_left"),
     )
     runs = with_running(
         starts,
@@ -72,10 +76,10 @@ class PriceHistory:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._points = VersionedTable(
-            spark, f"{folder}/points", _POINT_SCHEMA, ["product_id", "sent_at"]
+            spark, f"{folder}/points", _POINT_SCHEMA, ["product_id", "sent_at"], "sent_at"
         )
         self._intervals = VersionedTable(
-            spark, f"{folder}/intervals", _INTERVAL_SCHEMA, ["product_id", "version_no"]
+            spark, f"{folder}/intervals", _INTERVAL_SCHEMA, ["product_id", "version_no"], "valid_to"
         )
 
     def read(self) -> DataFrame:
@@ -83,7 +87,7 @@ class PriceHistory:
         return self._intervals.read()
 
     def merge(self, events: DataFrame) -> None:
-        """Add events, rebuilding only the affected products from their first affected interval."""
+        """Add events. Only their products are read, and only from the first of their send times."""
         # The intervals are written last, so points left by a stopped merge are overwritten.
         version = self._intervals.next_version()
         arrived = checkpointed(price_points(events))
@@ -92,11 +96,11 @@ class PriceHistory:
             self._intervals.replace(price_intervals(arrived), version)
             return
 
-        known = self._points.read(before=version, matching=arrived)
+        since = earliest(arrived, "sent_at")
+        known = checkpointed(self._points.read(before=version, matching=arrived, since=since))
         fresh = checkpointed(_unseen(arrived, known))
-        stored = self._intervals.read(before=version, matching=fresh)
-        points = known.join(fresh, ["product_id", "sent_at"], "left_anti").unionByName(fresh)
-        corrections = _corrections(stored, points, _restarts(stored, fresh))
+        stored = checkpointed(self._intervals.read(before=version, matching=fresh, since=since))
+        corrections = _corrections(stored, known, fresh)
         self._points.upsert(fresh, version)
         self._intervals.upsert(corrections, version)
 
@@ -111,36 +115,35 @@ def _unseen(arrived: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _restarts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Per affected product, how many intervals stand and when the first one to rebuild starts.
+def _corrections(stored: DataFrame, known: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rebuilt intervals, and deletions for the numbers that they no longer use.
 
-    That is the last one to start before every fresh point; without one, all are rebuilt.
+    A product is rebuilt from its first fresh point. What lies before that in the interval around
+    it enters as a single point, weighted by the events that it stands for.
     """
-    earliest = fresh.groupBy("product_id").agg(F.min("sent_at").alias("earliest"))
-    standing = (
-        attach(stored, earliest, ["product_id"])
-        .where(F.col("valid_from") < F.col("earliest"))
-        .groupBy("product_id")
-        .agg((F.max("version_no") - 1).alias("standing"), F.max("valid_from").alias("restart_at"))
-    )
-    restarts = earliest.join(standing, "product_id", "left").select(
-        "product_id",
-        F.zeroifnull("standing").alias("standing"),
-        F.coalesce("restart_at", "earliest").alias("restart_at"),
-    )
-    return checkpointed(restarts)
-
-
-def _corrections(stored: DataFrame, points: DataFrame, restarts: DataFrame) -> DataFrame:
-    """The rebuilt intervals, and deletions for the numbers that they no longer use."""
-    tail = attach(points, restarts, ["product_id"]).where(F.col("sent_at") >= F.col("restart_at"))
-    rebuilt = attach(price_intervals(tail), restarts, ["product_id"]).withColumns(
-        {"version_no": F.col("version_no") + F.col("standing"), DELETED: F.lit(False)}
+    product = ["product_id"]
+    firsts = fresh.groupBy(*product).agg(F.min("sent_at").alias("first_fresh"))
+    later = attach(known, firsts, product).where("sent_at >= first_fresh").drop("first_fresh")
+    outdated = attach(stored, firsts, product).where("valid_to IS NULL OR valid_to >= first_fresh")
+    heads = checkpointed(
+        outdated.groupBy(*product)
+        .agg(
+            (F.min("version_no") - 1).alias("standing"),
+            F.min("valid_from").alias("sent_at"),
+            F.min_by("discounted_price", "version_no").alias("discounted_price"),
+            F.sum("event_count").alias("events"),
+        )
+        .join(later.groupBy(*product).count(), product, "left")
+        .withColumn("weight", F.col("events") - F.zeroifnull("count"))
     )
-    outdated = (
-        attach(stored, restarts, ["product_id"])
-        .where(F.col("version_no") > F.col("standing"))
-        .withColumn(DELETED, F.lit(True))
+    points = (
+        later.join(fresh, [*product, "sent_at"], "left_anti")
+        .unionByName(fresh)
+        .withColumn("weight", F.lit(1))
+        .unionByName(heads.where("weight > 0"), allowMissingColumns=True)
     )
-    both = rebuilt.unionByName(outdated).drop("standing", "restart_at")
-    return first_per_key(both, ["product_id", "version_no"], [DELETED])
+    numbering = {"version_no": F.col("version_no") + F.zeroifnull("standing"), DELETED: F.lit(False)}
+    rebuilt = attach(price_intervals(points), heads.select(*product, "standing"), product, "left")
+    deletions = outdated.drop("first_fresh").withColumn(DELETED, F.lit(True))
+    both = rebuilt.withColumns(numbering).drop("standing").unionByName(deletions)
+    return first_per_key(both, [*product, "version_no"], [DELETED])

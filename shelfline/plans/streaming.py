@@ -15,10 +15,6 @@ from shelfline.streaming.monitoring import BusiestProducts, FeedHealth, WindowMe
 from shelfline.streaming.topic_feed import FeedCategoryReport, FeedDecoder
 from shelfline.workspace import new_folder
 
-# A replay is in exact order of arrival and a redelivery keeps its arrival time, so forgetting
-# old message ids bounds the state without losing or repeating a row.
-_FORGET_AFTER = "1 hour"
-
 _PRICE_COLUMNS = ("event_id", "product_id", "discounted_price", "sent_at")
 
 
@@ -67,7 +63,7 @@ _DECODED_MESSAGES = f"""(
 
 def stream_decode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode each message of the topic once, setting the unreadable ones aside."""
-    job = FeedDecoder(spark, new_folder(spark, "decoder"), forget_after=_FORGET_AFTER)
+    job = FeedDecoder(spark, new_folder(spark, "decoder"))
     return _replay_messages(job, data_dir)
 
 
@@ -81,7 +77,7 @@ FROM {_DECODED_MESSAGES}"""
 
 def stream_feed_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the category report up to date straight from the raw topic."""
-    job = FeedCategoryReport(spark, new_folder(spark, "feed-report"), forget_after=_FORGET_AFTER)
+    job = FeedCategoryReport(spark, new_folder(spark, "feed-report"))
     return _replay_messages(job, data_dir)
 
 
@@ -101,7 +97,7 @@ FROM product_events WHERE {sql.CLEAN}"""
 
 def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the events that arrive over ten minutes out of order to a side folder."""
-    job = LateEventRouter(spark, new_folder(spark, "router"), forget_after=_FORGET_AFTER)
+    job = LateEventRouter(spark, new_folder(spark, "router"))
     return _replay_events(job, data_dir).select(
         "event_id", "product_id", "sent_at", "newest_sent_at", "behind_micros"
     )
@@ -117,7 +113,7 @@ FROM (SELECT DISTINCT * FROM product_events) QUALIFY behind_micros > 600000000""
 
 def stream_catalog_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag events of unknown products, and prices more than a fifth off the catalogue's."""
-    job = CataloguePriceCheck(spark, new_folder(spark, "price-check"), forget_after=_FORGET_AFTER)
+    job = CataloguePriceCheck(spark, new_folder(spark, "price-check"))
     job.load_catalogue(read_table(spark, data_dir, "products"))
     return _replay_events(job, data_dir, *_PRICE_COLUMNS)
 
@@ -151,7 +147,7 @@ FROM accepted QUALIFY {sql.exact("new_price")} <= 0.9 * {sql.exact("old_price")}
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed hour by hour: volume, redeliveries, unclean events and delay."""
-    job = FeedHealth(spark, new_folder(spark, "health"), forget_after=_FORGET_AFTER)
+    job = FeedHealth(spark, new_folder(spark, "health"))
     return _replay_events(job, data_dir)
 
 
@@ -169,7 +165,7 @@ FROM events GROUP BY hour_start"""
 
 def stream_window_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each department's activity and prices over the last hour, every fifteen minutes."""
-    job = WindowMetrics(spark, new_folder(spark, "windows"), forget_after=_FORGET_AFTER)
+    job = WindowMetrics(spark, new_folder(spark, "windows"))
     return _replay_events(job, data_dir)
 
 
@@ -209,7 +205,7 @@ FROM {sql.LATEST_EVENTS} WHERE {sql.TOP_RATED} QUALIFY place <= 20"""
 
 def stream_update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each product's updates into bursts, to spot automated repricing."""
-    job = UpdateSessions(spark, new_folder(spark, "sessions"), forget_after=_FORGET_AFTER)
+    job = UpdateSessions(spark, new_folder(spark, "sessions"))
     return _replay_events(job, data_dir, *_PRICE_COLUMNS)
 
 

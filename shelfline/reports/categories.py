@@ -28,6 +28,11 @@ _AVERAGED = ("discounted_price", "rating")
 SUM_TYPES = {"total_products": "bigint", "total_rating_count": "bigint"} | {
     f"{column}_{name}": kind for column in _AVERAGED for name, kind in MEAN_TERM_TYPES.items()
 }
+# The report together with the exact sums behind its means, so that rows can be added later.
+SUMMED_REPORT_SCHEMA = ", ".join(
+    ["category string, avg_discounted_price double, avg_rating double"]
+    + [f"{name} {kind}" for name, kind in SUM_TYPES.items()]
+)
 
 
 def report_figures() -> list[Column]:

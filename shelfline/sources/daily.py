@@ -29,8 +29,7 @@ class DailyTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch of distinct rows. If repeated after a stop, it replaces its own files."""
         columns = as_struct(self.schema).names
-        # Ranges give a day as many writers as its share of the batch. A rebalance would need
-        # adaptive execution, which a stateful stream turns off.
+        # Ranges give a day as many writers as its share of the batch.
         writers = shuffle_partitions(rows.sparkSession)
         (
             rows.select(*columns, "sent_date")

@@ -1,19 +1,28 @@
 """A Parquet table that incremental jobs can update safely without a table format."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.numbers import descending
+from shelfline.functions.numbers import descending, floor_div
+from shelfline.functions.times import DAY, micros
 from shelfline.operators.joins import attach, broadcast_if_small
 from shelfline.operators.unique import first_per_key
 from shelfline.schema import as_struct
+from shelfline.settings import listing_settings, preferring
 from shelfline.sources.folders import child_names, exists
 from shelfline.sources.tables import empty_table
+from shelfline.workspace import checkpointed
 
 DELETED = "_deleted"
+PART_ROWS_SETTING = "spark.shelfline.partRows"
+
+_DEFAULT_PART_ROWS = 1_000_000
+# Where a row's time is null it has not come yet, and counts as the last microsecond there is.
+_NEVER = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -27,12 +36,16 @@ class VersionedTable:
     An upsert writes only its changes. After ``compact_after`` of them it also writes a full copy;
     folders older than the last two full copies are never read again and may be expired. There
     must be one writer at a time, and key columns must not be null.
+
+    A large full copy has partition folders, so that a batch reads only those it needs: one per day
+    of the column ``dated_by``, or else one per hash bucket of the first key column.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    dated_by: str | None = None
     compact_after: int = 16
 
     def next_version(self) -> int:
@@ -40,16 +53,36 @@ class VersionedTable:
         folders = self._folders()
         return _version_of(folders[-1]) + 1 if folders else 0
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        since: int | None = None,
+        until: int = _NEVER,
+    ) -> DataFrame:
         """The newest state, or the state as it was before version ``before``.
 
-        With ``matching``, only the rows whose first key column has a value that occurs there.
+        With ``matching``, only the rows whose first key column has a value that occurs there. With
+        ``since``, only those dated from then to ``until``, both in microseconds.
         """
-        return self._merge(self._folders(before), matching)
+        if since is None:
+            return self._merge(self._folders(before), matching)
+        days = range(since // micros(DAY), until // micros(DAY) + 1)
+        rows = self._merge(self._folders(before), matching, days)
+        return rows.where(self._time().between(since, until))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows.select(*self._typed_columns()), f"{version:012}-full")
+        rows, parts = rows.select(*self._typed_columns()), 1
+        if self.key:
+            rows = checkpointed(rows)
+            part_rows = int(self.spark.conf.get(PART_ROWS_SETTING, str(_DEFAULT_PART_ROWS)))
+            parts = math.ceil(rows.count() / part_rows)
+        layout = {"_parts": F.lit(parts), "_part": self._part(parts)} if parts > 1 else {}
+        if layout:
+            rows = rows.withColumns(layout).hint("rebalance", "_part")
+            rows = rows.sortWithinPartitions(*layout, *self.key)
+        self._write(rows, f"{version:012}-full", *layout)
 
     def upsert(self, rows: DataFrame, version: int) -> None:
         """Insert or replace one row per key, or remove it where a ``DELETED`` column is true."""
@@ -71,10 +104,33 @@ class VersionedTable:
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in as_struct(self.schema)]
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _time(self) -> Column:
+        return F.coalesce(F.unix_micros(self.dated_by), F.lit(_NEVER))
+
+    def _part(self, parts: int) -> Column:
+        if self.dated_by:
+            return floor_div(self._time(), micros(DAY))
+        key = as_struct(self.schema)[self.key[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(parts))
+
+    def _write(self, rows: DataFrame, folder: str, *partition_by: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
         writer.mode("overwrite").parquet(f"{self.path}/{folder}")
 
+    def _needed(self, full: str, keys: DataFrame | None, days: range | None) -> list[str]:
+        """The folders of a full copy that can hold these keys or days."""
+        names = [name for name in child_names(self.spark, f"{self.path}/{full}") if "=" in name]
+        wanted = days if self.dated_by else keys
+        if not names or wanted is None:
+            return [full]
+        if not self.dated_by:
+            buckets = keys.select(self._part(_value_of(names[0]))).distinct()
+            wanted = {bucket for (bucket,) in buckets.collect()}
+        root = f"{full}/{names[0]}"
+        parts = child_names(self.spark, f"{self.path}/{root}")
+        return [f"{root}/{name}" for name in parts if _value_of(name) in wanted]
+
     def _folders(self, before: int | None = None) -> list[str]:
         """The newest complete full copy, followed by the complete changes since."""
         names = [name for name in child_names(self.spark, self.path) if name[:1].isdigit()]
@@ -88,17 +144,21 @@ class VersionedTable:
                     break
         return folders
 
-    def _merge(self, folders: list[str], matching: DataFrame | None = None) -> DataFrame:
+    def _merge(
+        self, folders: list[str], matching: DataFrame | None = None, days: range | None = None
+    ) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)
         if matching is not None:
             matching = broadcast_if_small(matching.select(self.key[0]).distinct())
 
         def scan(schema: str, names: list[str]) -> DataFrame:
-            rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{n}" for n in names))
+            reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+            with preferring(self.spark, listing_settings(self.spark)):
+                rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
             return rows if matching is None else attach(rows, matching, self.key[:1], "left_semi")
 
-        full = scan(self.schema, folders[:1])
+        full = scan(self.schema, self._needed(folders[0], matching, days))
         if len(folders) == 1:
             return full
         changes = latest = scan(f"{self.schema}, {DELETED} boolean, _version bigint", folders[1:])
@@ -108,5 +168,14 @@ class VersionedTable:
         return latest.where(~F.col(DELETED)).select(*full.columns).unionByName(unchanged)
 
 
+def earliest(rows: DataFrame, column: str) -> int:
+    """The least time in a column, in microseconds, to read a table ``since``."""
+    return rows.agg(F.coalesce(F.unix_micros(F.min(column)), F.lit(_NEVER))).first()[0]
+
+
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
+
+
+def _value_of(folder: str) -> int:
+    return int(folder.partition("=")[2])

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from shelfline.functions.times import micros, micros_between, period_no
 from shelfline.operators.cleaning import priced
 from shelfline.operators.unique import first_per_key
-from shelfline.sources.versioned import DELETED, VersionedTable
+from shelfline.sources.versioned import DELETED, VersionedTable, earliest
 from shelfline.streaming.job import StreamJob
 from shelfline.workspace import checkpointed
 
@@ -79,7 +79,7 @@ class UpdateSessions(StreamJob):
     @property
     def _sessions(self) -> VersionedTable:
         figures = "event_count bigint, low_price double, high_price double"
-        return self._table("sessions", f"{_BURST_SCHEMA}, {figures}", _BURST_KEY)
+        return self._table("sessions", f"{_BURST_SCHEMA}, {figures}", _BURST_KEY, "last_sent_at")
 
     def read(self) -> DataFrame:
         """All sessions, those that may still grow included."""
@@ -89,7 +89,7 @@ class UpdateSessions(StreamJob):
         events = priced(stream).select(
             "event_id", "received_at", "product_id", "sent_at", "discounted_price"
         )
-        return self._once(events, "event_id").writeStream.foreachBatch(self._merge)
+        return self._each_once(events, ["event_id"], self._merge)
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         price = F.col("discounted_price")
@@ -102,7 +102,8 @@ class UpdateSessions(StreamJob):
             F.max("high_price").alias("high_price"),
         ]
         arrived = checkpointed(slot_bursts(events, self.gap, figures))
-        stored = self._sessions.read(before=batch_id, matching=arrived)
+        since = earliest(arrived, "first_sent_at") - micros(self.gap)
+        stored = self._sessions.read(before=batch_id, matching=arrived, since=since)
         sessions = merge_bursts(stored, arrived, self.gap, figures)
         self._sessions.upsert(sessions.where(F.col("changed") | F.col(DELETED)), batch_id)
 
@@ -117,8 +118,8 @@ class SilentProducts(StreamJob):
 
     gap: timedelta = timedelta(days=7)
 
-    def _burst_table(self, name: str) -> VersionedTable:
-        return self._table(name, f"{_BURST_SCHEMA}, resumed_at timestamp", _BURST_KEY)
+    def _burst_table(self, name: str, dated_by: str | None = None) -> VersionedTable:
+        return self._table(name, f"{_BURST_SCHEMA}, resumed_at timestamp", _BURST_KEY, dated_by)
 
     def read(self) -> DataFrame:
         """One row per silence; ``resumed_at`` is null while it lasts."""
@@ -134,9 +135,19 @@ class SilentProducts(StreamJob):
             return until - F.unix_micros("last_sent_at") > micros(self.gap)
 
         earlier, now = self._advance_clock(batch, batch_id)
-        bursts = self._burst_table("bursts")
-        arrived = slot_bursts(batch.where(F.col("product_id").isNotNull()), self.gap, [])
-        stored = bursts.read(before=batch_id, matching=batch).drop("resumed_at")
+        if now is None:
+            return
+        bursts, gap = self._burst_table("bursts", "last_sent_at"), micros(self.gap)
+        quiet_before = (now if earlier is None else earlier) - gap
+        arrived = checkpointed(slot_bursts(batch.dropna(subset="product_id"), self.gap, []))
+        # An older burst is affected only through the silence after it, and is stored with that.
+        since = min(earliest(arrived, "first_sent_at") - gap, quiet_before)
+        silent = self._burst_table("silences").read(before=batch_id, matching=arrived)
+        stored = (
+            bursts.read(before=batch_id, matching=arrived, since=since)
+            .union(silent.where(F.unix_micros("last_sent_at") < since))
+            .drop("resumed_at")
+        )
         following = Window.partitionBy("product_id", DELETED).orderBy("first_sent_at")
         touched = checkpointed(
             merge_bursts(stored, arrived, self.gap, [])
@@ -146,7 +157,8 @@ class SilentProducts(StreamJob):
         bursts.upsert(touched, batch_id)
 
         # A product falls silent without any event of its own, just by the clock moving on.
-        timed_out = bursts.read(before=batch_id).where(silent_at(now) & ~silent_at(earlier))
+        due = bursts.read(before=batch_id, since=quiet_before, until=now - gap)
+        timed_out = due.where(silent_at(now) & ~silent_at(earlier))
         candidates = touched.withColumn("outdated", F.lit(False)).unionByName(
             timed_out.withColumns({DELETED: F.lit(False), "outdated": F.lit(True)})
         )

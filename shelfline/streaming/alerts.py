@@ -9,11 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.functions.numbers import descending, scaled
 from shelfline.operators.cleaning import priced
+from shelfline.operators.joins import attach
 from shelfline.operators.running import before, with_running
 from shelfline.operators.unique import catalogue
-from shelfline.settings import shuffle_partitions
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob
+from shelfline.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -46,31 +47,22 @@ class CataloguePriceCheck(StreamJob):
         if self._catalogue.next_version() == 0:
             raise ValueError(f"no catalogue has been loaded into {self.folder}")
         events = priced(stream).select("event_id", "product_id", "discounted_price", "received_at")
-        return self._once(events, "event_id").writeStream.foreachBatch(self._check)
+        return self._each_once(events, ["event_id"], self._check)
 
     def _check(self, batch: DataFrame, batch_id: int) -> None:
-        # Adaptive execution is off in a stateful stream, so a busy product is salted by hand. Only
-        # the salts that occur are looked up, which leaves the catalogue unreplicated.
-        salt = F.pmod(F.xxhash64("event_id"), shuffle_partitions(self.spark))
-        events = batch.withColumn("salt", salt).persist()
-        try:
-            wanted = events.select("product_id", "salt").distinct()
-            prices = self._catalogue.read(matching=events).join(wanted, "product_id")
-            price, listed = F.col("discounted_price"), F.col("catalog_price")
-            tolerance = Fraction(self.tolerance_percent, 100)
-            finding = (
-                F.when(listed.isNull(), "unknown")
-                .when(price < scaled(listed, 1 - tolerance), "cheaper")
-                .when(price > scaled(listed, 1 + tolerance), "dearer")
-            )
-            findings = (
-                events.join(prices, ["product_id", "salt"], "left")
-                .select("event_id", "product_id", price, listed, finding.alias("finding"))
-                .where(F.col("finding").isNotNull())
-            )
-            self._append("findings", findings, batch_id)
-        finally:
-            events.unpersist()
+        price, listed = F.col("discounted_price"), F.col("catalog_price")
+        tolerance = Fraction(self.tolerance_percent, 100)
+        finding = (
+            F.when(listed.isNull(), "unknown")
+            .when(price < scaled(listed, 1 - tolerance), "cheaper")
+            .when(price > scaled(listed, 1 + tolerance), "dearer")
+        )
+        findings = (
+            attach(batch, self._catalogue.read(matching=batch), ["product_id"], "left")
+            .select("event_id", "product_id", price, listed, finding.alias("finding"))
+            .where(F.col("finding").isNotNull())
+        )
+        self._append("findings", findings, batch_id)
 
 
 @dataclass(frozen=True)
@@ -103,6 +95,8 @@ class PriceDropAlerts(StreamJob):
         return events.writeStream.foreachBatch(self._compare)
 
     def _compare(self, batch: DataFrame, batch_id: int) -> None:
+        # The copies of an event tie in every order, so no task could share them with another.
+        batch = checkpointed(batch.distinct())
         # Stored rows have no arrival time, which puts them ahead of the batch.
         stored = self._last_prices.read(before=batch_id, matching=batch)
         events = batch.unionByName(stored, allowMissingColumns=True)

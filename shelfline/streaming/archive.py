@@ -64,17 +64,13 @@ class LateEventRouter(StreamJob):
         return self._appended("late", f"{TABLE_SCHEMAS['product_events']}, {extra}")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._once(stream, "event_id").writeStream.foreachBatch(self._route)
+        return self._each_once(stream, ["event_id"], self._route)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            earlier, _ = self._advance_clock(batch, batch_id)
-            in_order = with_running(
-                batch, [], ["received_at", "event_id"], newest_sent_at=before(F.max, "sent_at")
-            )
-        finally:
-            batch.unpersist()
+        earlier, _ = self._advance_clock(batch, batch_id)
+        in_order = with_running(
+            batch, [], ["received_at", "event_id"], newest_sent_at=before(F.max, "sent_at")
+        )
         newest = F.greatest("newest_sent_at", F.timestamp_micros(F.lit(earlier).cast("bigint")))
         judged = in_order.withColumns(
             {"newest_sent_at": newest, "behind_micros": micros_between("sent_at", newest)}

@@ -1,23 +1,42 @@
-"""A map-side step for dropping duplicates from a stream."""
+"""Recognising redelivered messages in any order of arrival, without a state store."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfline.functions.times import DAY, period_no
+from shelfline.sources.folders import child_names
+from shelfline.workspace import checkpointed
 
-def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key out of each block of rows that a task reads.
 
-    On a stream ``dropDuplicates`` shuffles every row, so a message repeated a billion times would
-    flood one task. Thinning first leaves it one copy per block, and needs no state.
+def first_deliveries(
+    batch: DataFrame, batch_id: int, message_id: Sequence[str], folder: str
+) -> DataFrame:
+    """Each message of a batch once, unless an earlier batch had it.
+
+    A redelivery equals the first delivery in every column, ``received_at`` too. Each batch leaves
+    its ids in a subfolder named ``<batch>_<first arrival>_<last arrival>``, and only the subfolders
+    that overlap a new batch are read: none for a feed in order, more for a lagging partition.
+    A batch that is repeated after a stop gets the same answer.
     """
+    spark, arrival = batch.sparkSession, F.unix_micros("received_at")
+    day = period_no("received_at", DAY).alias("day")
+    rows = checkpointed(batch.distinct())
+    days = rows.groupBy(day).agg(F.min(arrival), F.max(arrival)).collect()
+    if not days:
+        return rows
 
-    def first_of_each(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
-            numbered = pa.table({key: block[key] for key in keys} | {"_row": np.arange(len(block))})
-            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
-            yield block.take(firsts["_row_min"].combine_chunks())
+    def overlaps(name: str) -> bool:
+        earlier_id, first, last = map(int, name.split("_"))
+        return earlier_id < batch_id and any(first <= high and low <= last for _, low, high in days)
 
-    return stream.mapInArrow(first_of_each, stream.schema)
+    numbers, lows, highs = zip(*days)
+    if paths := [f"{folder}/{name}" for name in filter(overlaps, child_names(spark, folder))]:
+        seen = spark.read.schema(rows.select(*message_id, day).schema).parquet(*paths)
+        seen = seen.where(F.col("day").isin(*numbers))
+        unseen = rows.join(seen, list(message_id), "left_anti")
+        rows = checkpointed(unseen.select(*batch.columns))
+    own = f"{folder}/{batch_id}_{min(lows)}_{max(highs)}"
+    rows.select(*message_id, day).write.parquet(own, "overwrite")
+    return rows

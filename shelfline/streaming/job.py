@@ -1,7 +1,7 @@
 """What the streaming jobs share: start-up, checkpoint, de-duplication and repeatable writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from shelfline.sources.folders import exists
 from shelfline.sources.parquet import read_parquet, write_parquet
 from shelfline.sources.tables import empty_table
 from shelfline.sources.versioned import VersionedTable
-from shelfline.streaming.duplicates import thinned
+from shelfline.streaming.duplicates import first_deliveries
 
 _STREAM_SETTINGS = {
     # State on the executors' disks rather than in their heap, of which only changes are uploaded.
@@ -21,8 +21,6 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result waits for a watermark, so a batch without data would have nothing to write.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
@@ -45,17 +43,11 @@ class StreamJob(ABC):
 
     ``every`` is the time between batches, such as ``"1 minute"``. Without it the job catches up
     with its input and ends.
-
-    ``forget_after`` bounds the memory of message ids that jobs use to drop redeliveries. It is a
-    span of ``received_at``, not of send time, so late events still count. Set it when the source
-    hands over rows roughly in order of arrival: a row that is further behind is dropped. Without
-    it ids are kept for ever and any order is safe.
     """
 
     spark: SparkSession
     folder: str
     every: str | None = None
-    forget_after: str | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -76,22 +68,21 @@ class StreamJob(ABC):
             self.start(stream).awaitTermination()
         return self.read()
 
-    def _once(self, stream: DataFrame, *message_id: str) -> DataFrame:
-        """The stream without redeliveries, which equal the first delivery in every column."""
-        stream = thinned(stream, message_id)
-        if self.forget_after is None:
-            return stream.dropDuplicates(list(message_id))
-        # A watermark starts at the epoch and would drop any row that claims to be as old.
-        arrival = F.greatest("received_at", F.timestamp_seconds(F.lit(1)))
-        return (
-            stream.withColumn("_arrival", arrival)
-            .withWatermark("_arrival", self.forget_after)
-            .dropDuplicates([*message_id, "_arrival"])
-            .drop("_arrival")
+    def _each_once(
+        self, stream: DataFrame, message_id: Sequence[str], apply: Callable[[DataFrame, int], None]
+    ) -> DataStreamWriter:
+        """Hand each batch to ``apply`` without its redeliveries."""
+        return stream.writeStream.foreachBatch(
+            lambda batch, batch_id: apply(self._unseen(batch, batch_id, message_id), batch_id)
         )
 
-    def _table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _unseen(self, batch: DataFrame, batch_id: int, message_id: Sequence[str]) -> DataFrame:
+        return first_deliveries(batch, batch_id, message_id, f"{self.folder}/seen")
+
+    def _table(
+        self, name: str, schema: str, key: Sequence[str] = (), dated_by: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, dated_by)
 
     def _append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a batch to a Parquet folder. A batch repeated after a stop replaces its own files."""

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.history.current import CurrentCatalogue
 from shelfline.operators.unique import latest_events
-from shelfline.reports.categories import REPORT_SCHEMA, SUM_TYPES, add_up, report_terms
+from shelfline.reports.categories import REPORT_SCHEMA, SUMMED_REPORT_SCHEMA, add_up, report_terms
 from shelfline.reports.leaders import TOP_RATED, TopRatedRule, most_rated
 from shelfline.schema import PRODUCT_SCHEMA, as_struct
 from shelfline.sources.versioned import DELETED, VersionedTable
@@ -24,10 +24,7 @@ class LiveCategoryReport(StreamJob):
 
     @property
     def _report(self) -> VersionedTable:
-        """The report together with the exact sums behind its means."""
-        sums = ", ".join(f"{name} {kind}" for name, kind in SUM_TYPES.items())
-        schema = f"category string, avg_discounted_price double, avg_rating double, {sums}"
-        return self._table("report", schema)
+        return self._table("report", SUMMED_REPORT_SCHEMA)
 
     def read(self) -> DataFrame:
         """One row per category that has a product now."""

@@ -27,33 +27,39 @@ class FeedHealth(StreamJob):
     def _hours(self) -> VersionedTable:
         schema = (
             "hour_start timestamp, deliveries bigint, event_count bigint, unclean_events bigint, "
-            "mean_lag double, max_lag double"
+            "total_lag double, max_lag double"
         )
         return self._table("hours", schema, ["hour_start"])
 
     def read(self) -> DataFrame:
         """One row per hour. Only ``deliveries`` counts redeliveries; lags are in seconds."""
-        return self._hours.read()
+        hours = self._hours.read().withColumnRenamed("total_lag", "mean_lag")
+        return hours.withColumn("mean_lag", F.col("mean_lag") / F.col("event_count"))
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        lag = F.greatest(micros_between("sent_at", "received_at"), F.lit(0))
-        events = self._once(
-            stream.select("event_id", "received_at", lag.alias("lag"), is_clean().alias("clean")),
-            "event_id",
-        )
-        # One aggregate sees each delivery, without an id, and each event once.
-        hours = (
-            events.unionByName(stream.select("received_at"), allowMissingColumns=True)
-            .groupBy(period_start("received_at", timedelta(hours=1)).alias("hour_start"))
-            .agg(
-                F.count_if(F.isnull("event_id")).alias("deliveries"),
-                F.count("event_id").alias("event_count"),
-                F.count_if(~F.col("clean")).alias("unclean_events"),
-                (F.avg("lag") / 1e6).alias("mean_lag"),
-                (F.max("lag") / 1e6).alias("max_lag"),
-            )
+        lag = F.greatest(micros_between("sent_at", "received_at"), F.lit(0)) / 1e6
+        rows = stream.select("event_id", "received_at", lag.alias("lag"), is_clean().alias("clean"))
+        return rows.writeStream.foreachBatch(self._refresh)
+
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+        hour = period_start("received_at", timedelta(hours=1)).alias("hour_start")
+        deliveries = batch.select(hour, F.lit(1).alias("deliveries"))
+        events = self._unseen(batch, batch_id, ["event_id"]).select(
+            hour,
+            F.lit(1).alias("event_count"),
+            (~F.col("clean")).cast("int").alias("unclean_events"),
+            *(F.col("lag").alias(name) for name in ("total_lag", "max_lag")),
         )
-        return hours.writeStream.outputMode("update").foreachBatch(self._hours.upsert)
+
+        def added_up(rows: DataFrame, more: DataFrame) -> DataFrame:
+            summed = ("deliveries", "event_count", "unclean_events", "total_lag")
+            sums = (F.zeroifnull(F.sum(name)).alias(name) for name in summed)
+            hours = rows.unionByName(more, allowMissingColumns=True).groupBy("hour_start")
+            return hours.agg(*sums, F.max("max_lag").alias("max_lag"))
+
+        added = checkpointed(added_up(deliveries, events))
+        stored = self._hours.read(before=batch_id, matching=added)
+        self._hours.upsert(added_up(added, stored), batch_id)
 
 
 def _price_figures() -> list[Column]:
@@ -100,7 +106,7 @@ class WindowMetrics(StreamJob):
             department().alias("department"),
             period_start("sent_at", self.slide).alias("slide_start"),
         )
-        return self._once(events, "event_id").writeStream.foreachBatch(self._update)
+        return self._each_once(events, ["event_id"], self._update)
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         prices = dict.fromkeys(["price_sum", "min_price", "max_price"], F.col("discounted_price"))

@@ -14,10 +14,17 @@ from shelfline.functions.messages import (
 )
 from shelfline.operators.cleaning import clean
 from shelfline.operators.evaluation import evaluated_once
-from shelfline.reports.categories import REPORT_SCHEMA, category_report
-from shelfline.schema import DOUBLE_COLUMNS, PRODUCT_COLUMNS, PRODUCT_SCHEMA, TEXT_COLUMNS
+from shelfline.reports.categories import REPORT_SCHEMA, SUMMED_REPORT_SCHEMA, add_up, report_terms
+from shelfline.schema import (
+    DOUBLE_COLUMNS,
+    PRODUCT_COLUMNS,
+    PRODUCT_SCHEMA,
+    TEXT_COLUMNS,
+    as_struct,
+)
 from shelfline.sources.versioned import VersionedTable
 from shelfline.streaming.job import StreamJob
+from shelfline.workspace import checkpointed
 
 _MESSAGE_ID = ("partition_id", "msg_offset")
 _ENVELOPE = "partition_id bigint, msg_offset bigint, received_at timestamp"
@@ -66,7 +73,7 @@ class FeedDecoder(StreamJob):
         return good.unionByName(bad, allowMissingColumns=True)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._once(stream, *_MESSAGE_ID).writeStream.foreachBatch(self._route)
+        return self._each_once(stream, _MESSAGE_ID, self._route)
 
     def _route(self, batch: DataFrame, batch_id: int) -> None:
         is_ok = F.col("status") == "ok"
@@ -85,12 +92,17 @@ class FeedCategoryReport(StreamJob):
 
     @property
     def _report(self) -> VersionedTable:
-        return self._table("report", REPORT_SCHEMA, ["category"])
+        return self._table("report", SUMMED_REPORT_SCHEMA, ["category"])
 
     def read(self) -> DataFrame:
         """One row per category."""
-        return self._report.read()
+        return self._report.read().select(*as_struct(REPORT_SCHEMA).names)
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        report = category_report(clean(decode_messages(self._once(stream, *_MESSAGE_ID))))
-        return report.writeStream.outputMode("update").foreachBatch(self._report.upsert)
+        return self._each_once(stream, _MESSAGE_ID, self._refresh)
+
+    def _refresh(self, batch: DataFrame, batch_id: int) -> None:
+        key = ["category"]
+        added = checkpointed(add_up(report_terms(clean(decode_messages(batch)), key), key))
+        stored = self._report.read(before=batch_id, matching=added)
+        self._report.upsert(add_up(added.unionByName(stored), key), batch_id)

@@ -1,10 +1,13 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelfline.operators.running import SLICE_ROWS_SETTING
+from shelfline.sources.versioned import PART_ROWS_SETTING
 from tests import awkward
+from tests.frames import plan_of
 
 # The tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
 QUICK_START = {
@@ -59,14 +62,46 @@ def tiny_slices(configure):
     configure(SLICE_ROWS_SETTING, 3)
 
 
+@pytest.fixture
+def tiny_parts(configure):
+    """Make versioned tables partition even small copies, as they would partition huge ones."""
+    configure(PART_ROWS_SETTING, 10)
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of everything that is written or checkpointed during a test."""
+    plans = []
+
+    def record(owner, name, rows_of):
+        method = getattr(owner, name)
+
+        def recording(self, *arguments, **options):
+            plans.append(plan_of(rows_of(self)))
+            return method(self, *arguments, **options)
+
+        monkeypatch.setattr(owner, name, recording)
+
+    record(DataFrame, "checkpoint", lambda rows: rows)
+    for file_format in ("parquet", "text", "csv"):
+        record(DataFrameWriter, file_format, lambda writer: writer._df)
+    return plans
+
+
+def tables_of(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables_of("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables_of("sf0.01")
 
 
 @pytest.fixture(scope="session")

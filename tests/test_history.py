@@ -83,6 +83,7 @@ def shuffled_batches(spark, tables):
     return [frame(spark, "product_events", rows[start::3]) for start in (0, 1, 2, 0)]
 
 
+@pytest.mark.usefixtures("tiny_parts")
 def test_the_catalogue_ignores_order_and_repeats(spark, tmp_path, awkward_tables):
     catalogue = CurrentCatalogue(spark, str(tmp_path))
     start = catalogue.load(read_table(spark, awkward_tables, "products"))
@@ -92,6 +93,7 @@ def test_the_catalogue_ignores_order_and_repeats(spark, tmp_path, awkward_tables
     assert_matches_sql(catalogue.compared_with(start), CATALOG_UPSERT_SQL, awkward_tables)
 
 
+@pytest.mark.usefixtures("tiny_parts")
 def test_the_price_history_ignores_order_and_repeats(spark, tmp_path, awkward_tables):
     history = PriceHistory(spark, str(tmp_path))
     for batch in shuffled_batches(spark, awkward_tables):

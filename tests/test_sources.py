@@ -9,13 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline.schema import PRODUCT_SCHEMA
-from shelfline.sources.csv import (
-    LARGE_FILE_SETTING,
-    read_cells,
-    read_inferred,
-    read_typed,
-    write_csv,
-)
+from shelfline.sources.csv import read_cells, read_inferred, read_typed, write_csv
 from shelfline.sources.parquet import read_partition, store, write_parquet
 from shelfline.sources.records import split_records
 from shelfline.sources.replay import received_batches, restore_deliveries
@@ -30,10 +24,10 @@ CATEGORIES = [None, "", " ", "null", "007", "7", "a", "A", "a/%:=*", "é", "e\u0
 
 
 @pytest.fixture
-def split_files(configure, tiny_slices):
-    """Treat every file as too large for one task."""
-    configure(LARGE_FILE_SETTING, 0)
+def split_files(configure):
+    """Cut even small files into many splits, and those into many batches."""
     configure("spark.sql.files.maxPartitionBytes", 400)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
 
 
 @pytest.fixture(params=["whole", "split"])
@@ -64,17 +58,40 @@ def test_csv_keeps_every_cell(spark, tmp_path, schema):
 @pytest.mark.usefixtures("either_reader")
 def test_a_typed_scan_binds_the_callers_schema_by_position(spark, tmp_path):
     (tmp_path / "shop=007").mkdir()
-    (tmp_path / "shop=007" / "a.csv").write_bytes(b'x,y\r\n1,"a\nb",extra\r\n\r\n2.0\r\nx,y\r\n')
+    (tmp_path / "shop=007" / "a.csv").write_bytes(b'x,y\r\n1,"a\r\nb",extra\r\n\r\n2.0\r\nx,y\r\n')
     rows = read_typed(spark, str(tmp_path), "shop string, n int, text string")
-    assert bag(rows) == bag([("007", 1, "a\nb"), ("007", None, None), ("007", None, "y")])
+    assert bag(rows) == bag([("007", 1, "a\r\nb"), ("007", None, None), ("007", None, "y")])
+
+
+@pytest.mark.parametrize("split_bytes", [2**20, 23])
+def test_any_line_ending_and_stray_quotes_read_alike_in_any_splits(
+    spark, tmp_path, configure, split_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    cells = {
+        'Cable 6" black': 'Cable 6" black',
+        '"a\r\nb\rc\nd"': "a\r\nb\rc\nd",
+        '"Big" pan': '"Big" pan',
+        '"""\n\n,""\n,"': '"\n\n,"\n,',
+        '"' + "line\n" * 15 + '"': "line\n" * 15,
+    }
+    for name, ending in {"lf": "\n", "crlf": "\r\n", "cr": "\r"}.items():
+        records = ["\ufeff", "n,text", *(f"{at},{raw}" for at, raw in enumerate(cells))]
+        (tmp_path / f"{name}.csv").write_bytes(ending.join(records).encode())
+    rows = read_typed(spark, str(tmp_path), "n int, text string")
+    assert bag(rows) == bag(list(enumerate(cells.values())) * 3)
+    numbered = split_records(spark, str(tmp_path / "lf.csv")).where("row_no > 0")
+    assert sorted(rows_of(numbered, "row_no", "record_no")) == list(enumerate([3, 4, 8, 9, 13], 1))
 
 
-def test_a_stray_quote_stops_the_split_reader(spark, tmp_path):
+@pytest.mark.usefixtures("either_reader")
+def test_a_quote_that_never_closes_and_a_cell_too_many_are_errors(spark, tmp_path):
     # Corrupted on purpose, and made up for the test.
-    (tmp_path / "a.csv").write_text('name\nfine\n6" pan\nlid\n9" pot\n')
-    for max_record_lines in (2, 100):
-        with pytest.raises(Exception, match="unmatched quote on line 3"):
-            split_records(spark, str(tmp_path), max_record_lines).collect()
+    (tmp_path / "open.csv").write_text('name\n"6 pan\n' + "lid\n" * 200)
+    (tmp_path / "long.csv").write_text("a,b\n1,2,\n1,2,3\n")
+    for name, problem in {"open": "still open", "long": "line 3 .* more cells"}.items():
+        with pytest.raises(Exception, match=problem):
+            read_cells(spark, str(tmp_path / f"{name}.csv")).collect()
 
 
 def test_one_stray_cell_changes_an_inferred_type(spark, tmp_path):
@@ -88,7 +105,7 @@ def test_one_stray_cell_changes_an_inferred_type(spark, tmp_path):
 def test_files_with_different_headers_are_not_mixed(spark, tmp_path):
     (tmp_path / "a.csv").write_text("a,b\n1,2\n")
     (tmp_path / "b.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|different headers"):
+    with pytest.raises(Exception, match="different header"):
         read_cells(spark, str(tmp_path)).collect()
 
 
@@ -122,12 +139,38 @@ def test_a_kafka_topic_hands_only_the_value_to_the_connector():
     # The broker's address is made up for the test; nothing connects to it.
     topic, messages = KafkaTopic("broker.example:9092", "t", {"acks": "all"}), MagicMock()
     topic.send(messages)
-    topic.stream_writer(messages)
     options = {"kafka.bootstrap.servers": "broker.example:9092", "kafka.acks": "all", "topic": "t"}
     messages.select.assert_called_with("value")
-    for writer in (messages.select().write, messages.select().writeStream):
-        writer.format.assert_called_once_with("kafka")
-        writer.format().options.assert_called_once_with(**options)
+    writer = messages.select().write
+    writer.format.assert_called_once_with("kafka")
+    writer.format().options.assert_called_once_with(**options)
+
+
+def test_a_consumed_kafka_topic_has_the_layout_of_the_stored_messages(spark):
+    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    session, records = MagicMock(), frame(spark, schema, [(None, b"{}", 3, 17, START)])
+    session.readStream.format().options().load.return_value = records
+    # The broker's address is made up for the test; nothing connects to it.
+    messages = KafkaTopic("broker.example:9092", "t").consume(session)
+    assert messages.dtypes == frame(spark, "feed_messages", []).dtypes
+    assert rows_of(messages) == [(3, 17, START, b"{}")]
+
+
+@pytest.mark.usefixtures("tiny_parts")
+def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path):
+    rows = spark.range(200).withColumn("at", F.timestamp_seconds(F.nullif(F.col("id"), F.lit(0)) * 8640))
+    hashed, dated = (
+        VersionedTable(spark, str(tmp_path / str(by)), "id bigint, at timestamp", ["id"], by)
+        for by in (None, "at")
+    )
+    for table in (hashed, dated):
+        table.replace(rows, 0)
+        assert len(table.read().inputFiles()) >= 20
+
+    some = hashed.read(matching=spark.range(7, 8))
+    assert rows_of(some, "id") == [(7,)] and len(some.inputFiles()) == 1
+    recent = dated.read(since=198 * 8640 * 10**6)
+    assert sorted(rows_of(recent, "id")) == [(0,), (198,), (199,)] and len(recent.inputFiles()) == 2
 
 
 def test_a_versioned_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):

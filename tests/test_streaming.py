@@ -1,25 +1,27 @@
 """The streaming jobs give the same result however their input is cut, ordered and interrupted."""
 
+import os
 from collections import Counter
 from datetime import timedelta
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfline.cli import main
+from shelfline.operators.running import with_running
 from shelfline.plans import ingest
 from shelfline.plans import streaming as plans
 from shelfline.schema import TABLE_SCHEMAS
 from shelfline.sources.replay import replay_deliveries
-from shelfline.sources.tables import read_table
+from shelfline.sources.tables import read_table, stream_paths
 from shelfline.streaming.activity import SilentProducts, UpdateSessions
 from shelfline.streaming.alerts import CataloguePriceCheck, PriceDropAlerts
 from shelfline.streaming.archive import CleanArchive, LateEventRouter
-from shelfline.streaming.deliveries import DeliveryLoader, delivery_stream
-from shelfline.streaming.duplicates import thinned
+from shelfline.streaming.deliveries import DeliveryLoader
 from shelfline.streaming.live_reports import LiveCategoryReport, LiveTopRated
 from shelfline.streaming.monitoring import BusiestProducts, FeedHealth, WindowMetrics
 from shelfline.streaming.topic_feed import FeedCategoryReport, FeedDecoder
@@ -91,6 +93,7 @@ def run_with_a_crash(monkeypatch):
     ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
+@pytest.mark.usefixtures("tiny_parts")
 def test_random_order_and_a_crash_do_not_matter(
     spark, awkward_tables, folder, deliver, run_with_a_crash, job_type, table, statement
 ):
@@ -99,7 +102,7 @@ def test_random_order_and_a_crash_do_not_matter(
         job.load_catalogue(read_table(spark, awkward_tables, "products"))
     rows = rows_of(read_table(spark, awkward_tables, table))
     Random(7).shuffle(rows)
-    result = run_with_a_crash(job, (deliver(rows[start::3], table) for start in range(3)))
+    result = run_with_a_crash(job, (deliver(rows[start::4], table) for start in range(4)))
     assert_matches_sql(result, statement, awkward_tables)
 
 
@@ -119,14 +122,14 @@ def test_cuts_between_redeliveries_and_a_crash_do_not_matter(
     repeats = [at for at in range(1, len(rows)) if rows[at][0] == rows[at - 1][0]]
     cuts = [0, repeats[20], repeats[45], len(rows)]
     streams = (deliver(rows[start:end]) for start, end in pairwise(cuts))
-    result = run_with_a_crash(job_type(spark, folder, forget_after="1 minute"), streams)
+    result = run_with_a_crash(job_type(spark, folder), streams)
     columns = run_sql(statement, awkward_tables).column_names
     assert_matches_sql(result.select(*columns), statement, awkward_tables)
 
 
 def test_a_crash_loads_no_delivery_twice(spark, awkward_tables, folder, run_with_a_crash):
     inboxes = replay_deliveries(read_table(spark, awkward_tables, "product_csv"), min_steps=4)
-    streams = (delivery_stream(spark, inbox) for inbox in inboxes)
+    streams = (stream_paths(spark, inbox) for inbox in inboxes)
     result = run_with_a_crash(DeliveryLoader(spark, folder), streams)
     assert_matches_sql(result, ingest.DELIVERY_INCREMENTAL_LOAD_SQL, awkward_tables)
 
@@ -174,20 +177,36 @@ def test_a_category_that_loses_its_last_product_leaves_the_report(spark, folder,
     assert report_after(event(3, 2, category="c")) == [("b", 1, 10.0, 4.0, 100)]
 
 
-def test_forgetting_ids_bounds_the_state_and_still_counts_late_events(spark, folder, deliver):
-    job = UpdateSessions(spark, folder, forget_after="1 hour")
-    for day in range(4):
-        late = (*event(day, 0)[:-1], START + timedelta(days=day))
-        query = job.start(deliver([late, late]))
+def test_a_lagging_partition_loses_nothing_and_needs_no_state_store(spark, folder, deliver):
+    def messages(partition):
+        return [(partition, day, START + timedelta(days=day), None) for day in range(30)]
+
+    job = FeedDecoder(spark, folder)
+    for batch in (messages(0), messages(1), messages(0)[:5]):
+        query = job.start(deliver(batch, "feed_messages"))
         query.awaitTermination()
-    assert rows_of(job.read(), "event_count") == [(4,)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 2
+    assert job.read().count() == job.read().distinct().count() == 60
+    assert query.lastProgress.stateOperators == []
+
+
+def test_a_heavily_repeated_event_is_reduced_before_it_is_ordered(spark, folder, deliver):
+    events = [event(1, 0), *[event(2, 5, discounted_price=5.0)] * 5000]
+    with patch("shelfline.streaming.alerts.with_running", wraps=with_running) as ordering:
+        alerts = PriceDropAlerts(spark, folder).catch_up([deliver(events)])
+    assert rows_of(alerts, "event_id", "drop_percentage") == [(2, 50.0)]
+    assert ordering.call_args.args[0].count() == 2
 
 
-def test_copies_are_thinned_before_the_shuffle(spark):
-    rows = spark.range(9000, numPartitions=3).selectExpr("if(id % 2 = 0, NULL, id) AS key", "id")
-    kept = rows_of(thinned(rows, ["key"]))
-    assert bag(kept) == bag([(None, 0), (None, 3000), (None, 6000), *rows_of(rows.dropna())])
+def test_the_later_file_of_a_plain_inbox_wins(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for price, delivered in [(10, 2000), (12, 3000), (8, 1000)]:
+        file = inbox / f"{price}.csv"
+        file.write_bytes(f'header\r\nP1,"a\r\nb",c,{price},20,50,4,100,99,{9000 - delivered}'.encode())
+        os.utime(file, (delivered, delivered))
+        current = DeliveryLoader(spark, folder).catch_up([stream_paths(spark, str(inbox))])
+    assert rows_of(current, "product_name", "discounted_price", "records_seen") == [("a\r\nb", 12, 3)]
+    assert current.first().file_id not in (None, 99)
 
 
 def assert_finds_the_busiest(reported, ids, min_share):
@@ -221,6 +240,6 @@ def test_a_job_runs_from_the_command_line_and_leaves_the_session_as_it_was(
 ):
     settings = spark.conf.getAll
     deliver([event(1, 0), event(1, 0), event(2, 1, rating=0.0)])
-    main(["stream", "health", str(tmp_path / "inbox"), folder, "--forget-after", "1 day"])
+    main(["stream", "health", str(tmp_path / "inbox"), folder])
     assert rows_of(FeedHealth(spark, folder).read()) == [(START, 3, 2, 1, 0.0, 0.0)]
     assert spark.conf.getAll == settings
