@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.history.backfill import backfill_reports
 from shelfline.history.change_feed import publish_changes
+from shelfline.history.compaction import compact_archive
+from shelfline.history.warehouse import Warehouse
 from shelfline.ingest.deliveries import load_with_quarantine
 from shelfline.ingest.listings import rewrite_export
 from shelfline.plans import named_queries
@@ -17,15 +19,15 @@ from shelfline.reports.batch_job import write_reports
 from shelfline.reports.leaders import TOP_RATED, TopRatedRule
 from shelfline.sources.parquet import write_parquet
 from shelfline.sources.records import read_records
-from shelfline.sources.tables import stream_table
+from shelfline.sources.tables import stream_paths, stream_table
 from shelfline.sources.topic import FolderTopic, KafkaTopic, Topic
 from shelfline.streaming.activity import SilentProducts, UpdateSessions
 from shelfline.streaming.alerts import CataloguePriceCheck, PriceDropAlerts
 from shelfline.streaming.archive import CleanArchive, LateEventRouter
-from shelfline.streaming.deliveries import DeliveryLoader, delivery_stream
+from shelfline.streaming.deliveries import DeliveryLoader
 from shelfline.streaming.live_reports import LiveCategoryReport, LiveTopRated
 from shelfline.streaming.monitoring import BusiestProducts, FeedHealth, WindowMetrics
-from shelfline.streaming.publish import publish_files
+from shelfline.streaming.publish import Pace, publish_files
 from shelfline.streaming.topic_feed import FeedCategoryReport, FeedDecoder
 
 # Each streaming job, with the table in whose layout it takes its input.
@@ -80,9 +82,8 @@ def _validate(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Publish every row of some CSV files as a time-stamped JSON message."""
-    publish_files(
-        _session(), args.source, _topic(args), args.checkpoint, args.files_per_step, args.every
-    )
+    pace = Pace(args.rows_per_step, args.every, args.in_order, args.watch)
+    publish_files(_session(), args.source, _topic(args), args.checkpoint, pace)
 
 
 def _backfill(args: argparse.Namespace) -> None:
@@ -96,13 +97,24 @@ def _changes(args: argparse.Namespace) -> None:
     publish_changes(_session().read.parquet(args.source), _topic(args), args.checkpoint)
 
 
+def _warehouse(args: argparse.Namespace) -> None:
+    """Load the weekly downloads that are new into the dashboard's star schema."""
+    spark = _session()
+    Warehouse(spark, args.target).load(spark.read.parquet(args.source))
+
+
+def _compact(args: argparse.Namespace) -> None:
+    """Compact the daily folders of a Parquet archive into few files ordered by product."""
+    compact_archive(_session(), args.archive, args.rows_per_file, args.first, args.last)
+
+
 def _input_stream(spark: SparkSession, table: str, args: argparse.Namespace) -> DataFrame:
     if args.servers:
         if table != "feed_messages":
             raise SystemExit(f"{args.job} reads files, not a topic")
         return KafkaTopic(args.servers, args.source).consume(spark)
     if table == "product_csv":
-        return delivery_stream(spark, args.source)
+        return stream_paths(spark, args.source)
     return stream_table(spark, args.source, table)
 
 
@@ -110,7 +122,7 @@ def _stream(args: argparse.Namespace) -> None:
     """Start or resume a streaming job on a folder of arriving files, or on a topic."""
     spark = _session()
     job_type, table = _STREAM_JOBS[args.job]
-    job = job_type(spark, args.target, args.every, args.forget_after)
+    job = job_type(spark, args.target, args.every)
     if isinstance(job, CataloguePriceCheck) and args.catalogue:
         job.load_catalogue(spark.read.parquet(args.catalogue))
     job.catch_up([_input_stream(spark, table, args)]).show()
@@ -159,17 +171,23 @@ def _parser() -> argparse.ArgumentParser:
     add(_rewrite, "source", "target")
     add(_validate, "source", "target")
 
-    every_help = "keep running, with a step at this interval, such as '10 seconds'"
     publish = add(_publish, "source", "topic")
     _add_topic_options(publish)
-    publish.add_argument("--files-per-step", type=int, help="default: one per core")
-    publish.add_argument("--every", help=every_help)
+    publish.add_argument("--rows-per-step", type=int, default=Pace.rows_per_step)
+    publish.add_argument("--every", help="time between steps, such as '10 seconds'")
+    publish.add_argument("--in-order", action="store_true", help="sort the rows of each step")
+    publish.add_argument("--watch", action="store_true", help="keep waiting for further files")
 
     backfill = add(_backfill, "source", "target")
-    backfill.add_argument("--first", type=date.fromisoformat, default=date.min)
-    backfill.add_argument("--last", type=date.fromisoformat, default=date.max)
     backfill.add_argument("--resume", action="store_true", help="skip the finished dates")
 
+    compact = add(_compact, "archive")
+    compact.add_argument("--rows-per-file", type=int, default=2_000_000)
+    for dated in (backfill, compact):
+        dated.add_argument("--first", type=date.fromisoformat, default=date.min)
+        dated.add_argument("--last", type=date.fromisoformat, default=date.max)
+
+    add(_warehouse, "source", "target")
     _add_topic_options(add(_changes, "source", "topic"))
 
     stream = add(_stream)
@@ -177,8 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("source", help="a folder or, with --servers, a topic")
     stream.add_argument("target", help="folder for the job's tables and checkpoint")
     stream.add_argument("--servers", help="Kafka bootstrap servers")
-    stream.add_argument("--every", help=every_help)
-    stream.add_argument("--forget-after", help="how long to remember message ids, such as '2 days'")
+    stream.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
     stream.add_argument("--catalogue", help="for price-check: Parquet products to load first")
 
     query = add(_query)

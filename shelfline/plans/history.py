@@ -1,16 +1,23 @@
 """The catalogue over time, from the weekly downloads and the archived feed."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.history import feed_prices, trends
 from shelfline.history.backfill import backfill_reports, read_history
 from shelfline.history.change_feed import CHANGE_SCHEMA, publish_changes
+from shelfline.history.compaction import compact_archive
 from shelfline.history.current import CurrentCatalogue
+from shelfline.history.downloads import download_dates, is_dated
+from shelfline.history.gap_fill import fill_gaps
 from shelfline.history.price_history import PriceHistory
+from shelfline.history.warehouse import Warehouse
 from shelfline.operators.events import decode
 from shelfline.plans import sql
 from shelfline.schema import PRODUCT_COLUMNS
-from shelfline.sources.replay import received_batches
+from shelfline.settings import listing_settings, preferring
+from shelfline.sources.replay import received_batches, restore_archive
 from shelfline.sources.tables import read_table
 from shelfline.sources.topic import FolderTopic
 from shelfline.workspace import new_folder
@@ -235,3 +242,56 @@ SELECT {", ".join(f"coalesce(e.{name}, s.{name}) AS {name}" for name in PRODUCT_
         WHEN {" AND ".join(f"e.{name} = s.{name}" for name in PRODUCT_COLUMNS)} THEN 'confirmed'
         ELSE 'updated' END AS outcome
 FROM stored s FULL JOIN latest e ON e.product_id = s.product_id"""
+
+
+def snapshot_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill missing cells and missed weeks in the downloads from the last known values."""
+    return fill_gaps(read_table(spark, data_dir, "catalog_snapshots"))
+
+
+_KNOWN_CELLS = " + ".join(f"CAST({name} IS NOT NULL AS INT)" for name in PRODUCT_COLUMNS[1:])
+_LAST_KNOWN = ", ".join(
+    f"last_value({name} IGNORE NULLS) OVER so_far AS {name}" for name in PRODUCT_COLUMNS[1:]
+)
+
+SNAPSHOT_GAP_FILL_SQL = f"""
+WITH plausible AS (
+    SELECT * REPLACE (
+        if(isfinite(discounted_price) AND discounted_price > 0, discounted_price, NULL)
+            AS discounted_price,
+        if(isfinite(actual_price), actual_price, NULL) AS actual_price,
+        if(isfinite(discount_percentage), discount_percentage, NULL) AS discount_percentage,
+        if(isfinite(rating) AND rating > 0, rating, NULL) AS rating)
+    FROM catalog_snapshots WHERE product_id IS NOT NULL),
+kept AS (
+    SELECT *, {_KNOWN_CELLS} AS own_cells FROM plausible
+    QUALIFY row_number() OVER (PARTITION BY snapshot_date, product_id
+        ORDER BY own_cells DESC, rating_count DESC, {sql.TIE_BREAK}) = 1),
+spans AS (SELECT product_id, min(snapshot_date) AS low, max(snapshot_date) AS high FROM kept GROUP BY 1),
+grid AS (SELECT * FROM spans JOIN {_CALENDAR} ON snapshot_date BETWEEN low AND high),
+filled AS (
+    SELECT snapshot_date, product_id, {_LAST_KNOWN}, own_cells
+    FROM grid LEFT JOIN kept USING (snapshot_date, product_id)
+    WINDOW so_far AS (PARTITION BY product_id ORDER BY snapshot_date))
+SELECT snapshot_date, {sql.COLUMNS}, own_cells IS NOT NULL AS listed,
+    {_KNOWN_CELLS} - coalesce(own_cells, 0) AS filled_cells
+FROM filled"""
+
+
+def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the downloads into a star schema in two runs, and return each fact with its dimensions."""
+    snapshots = read_table(spark, data_dir, "catalog_snapshots")
+    warehouse, dates = Warehouse(spark, new_folder(spark, "warehouse")), download_dates(snapshots)
+    warehouse.load(snapshots.where(is_dated(dates[: len(dates) // 2])))
+    warehouse.load(snapshots)
+    return warehouse.read()
+
+
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact the feed's daily folders into few files ordered by product, and read them back."""
+    events = read_table(spark, data_dir, "product_events")
+    archive = restore_archive(events)
+    compact_archive(spark, archive, rows_per_file=max(math.ceil(events.count() / 50), 1))
+    with preferring(spark, listing_settings(spark)):
+        stored = spark.read.schema(f"{events.schema.toDDL()}, sent_date date").parquet(archive)
+    return stored.select("*", "_metadata.file_name")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.plans import sql
 from shelfline.quality.deliveries import audit_deliveries
+from shelfline.quality.drift import field_kinds
 from shelfline.quality.feed import offset_runs, outages
 from shelfline.quality.labels import label_variants
 from shelfline.quality.products import cleaning_losses, implausible_products, profile_columns
@@ -149,3 +150,8 @@ def match_relisted_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category report with repeated ids and relisted articles counted once."""
     return article_report(match_relisted_products(spark, data_dir))
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and kinds of values that the topic's messages carry each day."""
+    return field_kinds(read_table(spark, data_dir, "feed_messages"))
