@@ -32,8 +32,10 @@ def train_classifier(examples: DataFrame, model_path: str) -> None:
     """Save a naive Bayes model from ``product_name`` to ``known_department``."""
     log.info("training on %d names", training_size(examples))
     labels = StringIndexer(inputCol="known_department", outputCol="label")
-    pipeline = Pipeline(stages=[labels, term_vectors(), NaiveBayes(smoothing=0.3)])
     training = checkpointed(_with_terms(examples).select("terms", "known_department"))
+    vectors = term_vectors(training, classes=training.select("known_department").distinct().count())
+    # Smoothing is per slot, and most slots stay empty.
+    pipeline = Pipeline(stages=[labels, vectors, NaiveBayes(smoothing=0.03)])
     pipeline.fit(training).write().overwrite().save(model_path)
 
 

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from shelfline.functions.numbers import is_finite
 from shelfline.functions.text import brand
 from shelfline.models.training import (
+    MAX_ITERATIONS,
     Evaluated,
     category_terms,
     is_held_out,
     nothing_to_predict,
+    report_convergence,
     term_vectors,
     training_size,
 )
@@ -44,10 +46,13 @@ def _with_inputs(rows: DataFrame) -> DataFrame:
     )
 
 
-def train_rating_model(products: DataFrame, model_path: str) -> None:
+def train_rating_model(
+    products: DataFrame, model_path: str, max_iterations: int = MAX_ITERATIONS
+) -> None:
     """Save a logistic regression of ``is_high`` on brand, category, discount and price."""
+    training = _with_inputs(products).withColumn("label", F.col("is_high").cast("double"))
     stages = [
-        term_vectors("term_vector"),
+        term_vectors(training, "term_vector"),
         VectorAssembler(
             inputCols=["term_vector", "discount_tenths", "log_price"], outputCol="features"
         ),
@@ -55,12 +60,13 @@ def train_rating_model(products: DataFrame, model_path: str) -> None:
             family="binomial",
             regParam=1 / (_PRIOR_VARIANCE * training_size(products)),
             standardization=False,
-            maxIter=30,
+            maxIter=max_iterations,
             tol=1e-4,
         ),
     ]
-    training = _with_inputs(products).withColumn("label", F.col("is_high").cast("double"))
-    Pipeline(stages=stages).fit(training).write().overwrite().save(model_path)
+    model = Pipeline(stages=stages).fit(training)
+    report_convergence("rating model", model.stages[-1].summary.totalIterations, max_iterations)
+    model.write().overwrite().save(model_path)
 
 
 def predict_high_chance(rows: DataFrame, model_path: str) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import brand, words
 from shelfline.models.training import (
+    MAX_ITERATIONS,
     Evaluated,
     category_terms,
     is_held_out,
     nothing_to_predict,
+    report_convergence,
     term_vectors,
     training_size,
 )
@@ -32,17 +34,22 @@ def _with_terms(rows: DataFrame) -> DataFrame:
     return rows.withColumn("terms", F.concat(words("product_name"), own_brand, category_terms()))
 
 
-def train_price_model(products: DataFrame, model_path: str) -> None:
+def train_price_model(
+    products: DataFrame, model_path: str, max_iterations: int = MAX_ITERATIONS
+) -> None:
     """Save a ridge regression of the log list price: each word and level is a price factor."""
     regression = LinearRegression(
         regParam=_PRIOR_PRODUCTS / training_size(products),
         standardization=False,
         solver="l-bfgs",
-        maxIter=30,
+        maxIter=max_iterations,
+        tol=1e-4,
     )
     label = F.log("actual_price").alias("label")
     training = checkpointed(_with_terms(products).select("terms", label))
-    Pipeline(stages=[term_vectors(), regression]).fit(training).write().overwrite().save(model_path)
+    model = Pipeline(stages=[term_vectors(training), regression]).fit(training)
+    report_convergence("price model", model.stages[-1].summary.totalIterations, max_iterations)
+    model.write().overwrite().save(model_path)
 
 
 def predict_prices(rows: DataFrame, model_path: str) -> DataFrame:

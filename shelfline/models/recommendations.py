@@ -67,12 +67,14 @@ def hidden_links(links: DataFrame, min_links: int = 3) -> DataFrame:
     )
 
 
-def recommend_to_regulars(links: DataFrame, target: str, size: int = 10) -> Evaluated:
+def recommend_to_regulars(
+    links: DataFrame, target: str, size: int = 10, neighbours: int = 20
+) -> Evaluated:
     """Replace ``target`` with recommendations learned without the :func:`hidden_links`."""
     links = checkpointed(links)
     hidden = checkpointed(hidden_links(links))
     training = checkpointed(links.join(hidden, _LINK, "left_anti"))
-    stored = store(recommend(training, hidden.select("reviewer_id"), size), target)
+    stored = store(recommend(training, hidden.select("reviewer_id"), size, neighbours), target)
     found = F.avg(F.col("place").isNotNull().cast("int")).alias("hidden_found")
     metrics = hidden.join(stored, _LINK, "left").agg(found).first().asDict()
     log.info("recommendations written to %s: %s", target, metrics)

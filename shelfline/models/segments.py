@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.models.training import MAX_ITERATIONS, report_convergence
 from shelfline.operators.unique import rated_catalogue
 from shelfline.sources.parquet import store
 from shelfline.sources.tables import empty_table
@@ -85,7 +86,9 @@ def _fit_centres(points: DataFrame, size: int, segments: int, seed: int) -> list
         .sortWithinPartitions("product_id")
         .select(array_to_vector(F.array(*_AXES)).alias("features"))
     )
-    model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.02).fit(checkpointed(vectors))
+    means = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.02)
+    model = means.fit(checkpointed(vectors))
+    report_convergence("segmentation", model.summary.numIter, MAX_ITERATIONS)
     return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
 
 

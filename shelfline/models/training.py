@@ -1,13 +1,21 @@
 """What the supervised models share: the held-out products and text features."""
 
+import logging
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import category_ancestors
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 100
+
+_SLOTS_PER_TERM = 12
+_MAX_WEIGHTS = 2**22
+
 
 @dataclass(frozen=True)
 class Evaluated:
@@ -33,9 +41,23 @@ def category_terms() -> Column:
     return F.transform(category_ancestors(), lambda path: F.concat(F.lit("category:"), path))
 
 
-def term_vectors(output: str = "features") -> CountVectorizer:
-    """Turns the array column ``terms`` into vectors that mark each of the commonest terms."""
-    return CountVectorizer(inputCol="terms", outputCol=output, binary=True, vocabSize=2**18)
+def term_vectors(training: DataFrame, output: str = "features", classes: int = 1) -> HashingTF:
+    """Turns the array column ``terms`` into vectors that mark a slot for every term.
+
+    No term is dropped, however many there are. There are about sixteen slots per term of
+    ``training``, until the model's weights would exceed a bound; then more terms share a slot.
+    """
+    terms = training.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()[0]
+    slots = min(2 ** (_SLOTS_PER_TERM * terms).bit_length(), _MAX_WEIGHTS // classes)
+    return HashingTF(inputCol="terms", outputCol=output, binary=True, numFeatures=max(slots, 2**10))
+
+
+def report_convergence(model: str, iterations: int, max_iterations: int) -> None:
+    """Log whether training ended because it had converged, or warn that it was cut short."""
+    if iterations < max_iterations:
+        log.info("the %s converged after %d iterations", model, iterations)
+    else:
+        log.warning("the %s had not converged after %d iterations", model, iterations)
 
 
 def training_size(training: DataFrame) -> int:

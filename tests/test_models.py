@@ -10,7 +10,7 @@ import pytest
 from shelfline.models.departments import predict_departments, recover_departments
 from shelfline.models.forecast import forecast_counts
 from shelfline.models.high_rating import high_rating_chances
-from shelfline.models.list_price import typical_prices
+from shelfline.models.list_price import predict_prices, train_price_model, typical_prices
 from shelfline.models.recommendations import recommend
 from shelfline.models.segments import segment_products
 from shelfline.plans import models, named_queries, reports, sql, statement_of
@@ -85,6 +85,18 @@ def test_held_out_prices_do_not_reach_the_model(spark, tmp_path):
     assert predictions(1.0) == pytest.approx(predictions(1e6))
 
 
+def test_a_rare_brand_counts_among_very_many_commoner_terms(spark, tmp_path, caplog):
+    names = [" ".join(f"w{n}x{m}" for m in range(1000)) for n in range(270)] * 2
+    rows = [product(product_name=name) for name in names]
+    rows.append(product(product_name="Rarity", actual_price=2000.0))
+    train_price_model(frame(spark, "products", rows).coalesce(1), str(tmp_path), max_iterations=5)
+    assert "had not converged after 5 iterations" in caplog.text
+
+    asked = frame(spark, "products", [product(product_name=name) for name in ("Rarity", "Other")])
+    [(rare,), (unknown,)] = rows_of(predict_prices(asked, str(tmp_path)), "predicted_price")
+    assert rare > 1.2 * unknown
+
+
 def test_high_ratings_are_ranked_above_others(spark, sample_tables):
     predicted = as_pandas(models.high_rating_model(spark, sample_tables))
     assert predicted.high_chance.between(0, 1).all() and predicted.is_high.isna().any()
