@@ -1,9 +1,11 @@
 """Recognising an article that was listed again under a new id and a reworded name.
 
-Names are compared as sets of words, without case, accents, punctuation or order. Two listings
-match if their words are the same and so is their category or list price, or if one name merely
-adds a word and brand, category and list price all agree. A replaced word is no match: that is how
-colours and sizes of an article differ, and those are products of their own.
+Names are compared as bags of words, without case, accents, punctuation or order. A decimal number
+is one word, and so is each character of a script written without spaces. Two listings match if
+their words are the same and so is their category or list price, or if one name merely adds a word
+and brand, category and list price all agree. Very short names need all three as well. A replaced
+word is no match: that is how colours and sizes of an article differ, and those are products of
+their own.
 
 Each rule is an equality of keys, so listings are grouped and never compared in pairs.
 """
@@ -12,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.numbers import descending, is_finite
-from shelfline.functions.text import empty_as_null, without_accents, words
+from shelfline.functions.text import empty_as_null, without_accents
 from shelfline.ingest.products import best_rows
 from shelfline.operators.cleaning import all_of, is_clean
 from shelfline.operators.components import linked_groups
@@ -23,7 +25,12 @@ from shelfline.reports.categories import report_figures
 from shelfline.schema import PRODUCT_COLUMNS
 from shelfline.workspace import checkpointed
 
-_MIN_WORDS = 3
+_TELLING_WORDS = 3
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+_WORD = rf"[{_UNSPACED}]|(?:[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]|(?<=\d)[.,](?=\d))++"
+# What stands in a name's place when there is none.
+_PLACEHOLDERS = ("", "n a", "na", "nan", "none", "null", "unknown", "untitled")
+_HASHES = 2**61
 
 
 def match_listings(products: DataFrame) -> DataFrame:
@@ -61,9 +68,9 @@ def article_report(matched: DataFrame) -> DataFrame:
     )
 
 
-def _toggle(name: Column, word: Column) -> Column:
-    """Add a word to the hash of a set of words, or take it out again."""
-    return name.bitwiseXOR(F.xxhash64(word))
+def _with_word(name: Column, word: Column, times: int = 1) -> Column:
+    """Add a word to the hash of a bag of words or, -1 times, take it out again."""
+    return F.pmod(name + times * F.pmod(F.xxhash64(word), _HASHES), _HASHES)
 
 
 def _context(rule: str, *parts: Column) -> Column:
@@ -80,22 +87,25 @@ def _match_keys(listings: DataFrame) -> DataFrame:
     """Rows of ``product_id`` and ``key`` such that listings match if they have a key in common."""
     list_price, shelf = F.col("actual_price"), F.col("shelf")
     price = F.when((list_price > 0) & is_finite(list_price), list_price)
+    plain_name = F.lower(without_accents(F.col("product_name")))
+    size, nothing = F.size("words"), F.lit(0).cast("bigint")
+    # Numbers name models and sizes, so they are never optional.
+    optional = F.filter("words", lambda word: ~word.rlike(r"\d") & (size > _TELLING_WORDS))
     worded = listings.select(
         "product_id",
         list_price,
         empty_as_null(plain_label(F.col("category"))).alias("shelf"),
-        F.array_distinct(words(without_accents(F.col("product_name")))).alias("words"),
+        F.regexp_extract_all(plain_name, F.lit(_WORD), 0).alias("words"),
     )
     named = checkpointed(
         evaluated_once(worded)
-        .where(F.size("words") >= _MIN_WORDS)
+        .where(~F.array_join("words", " ").isin(*_PLACEHOLDERS))
         .select(
             "product_id",
-            F.aggregate("words", F.lit(0).cast("bigint"), _toggle).alias("name"),
-            # Numbers name models and sizes, so they are never optional.
-            F.filter("words", lambda word: ~word.rlike(r"\d")).alias("optional_words"),
-            _context("same_shelf", shelf),
-            _context("same_price", price),
+            F.aggregate("words", nothing, lambda name, word: _with_word(name, word)).alias("name"),
+            F.array_distinct(optional).alias("optional_words"),
+            _context("same_shelf", F.when(size >= _TELLING_WORDS, shelf)),
+            _context("same_price", F.when(size >= _TELLING_WORDS, price)),
             _context("same_offer", F.get("words", 0), shelf, price),
         )
     )
@@ -106,7 +116,7 @@ def _match_keys(listings: DataFrame) -> DataFrame:
     )
     offers = named.where(F.col("same_offer").isNotNull())
     shortened = offers.withColumn("word", F.explode("optional_words")).withColumn(
-        "short_name", _toggle(F.col("name"), F.col("word"))
+        "short_name", _with_word(F.col("name"), F.col("word"), -1)
     )
     listed = offers.select("same_offer", F.col("name").alias("short_name")).distinct()
     # Several names that shorten to the same one are variants, which it must not tie together.

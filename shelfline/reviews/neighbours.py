@@ -5,7 +5,8 @@ with at most ``pair_limit`` products. For the busy ones, call the products that
 reviewers in common a crowd. If two products share exactly that set, everything else in the crowd
 shares at least as much, and ties go to the smaller id. Only a crowd's first few ids can therefore
 win on that set. Products that share more meet again when the crowd is narrowed by another
-reviewer, and narrowing goes on until a crowd is small enough to be paired.
+reviewer, and narrowing goes on until a crowd is small enough to be paired. For the same reason,
+of many products with the very same busy reviewers only the first few ids are searched at all.
 """
 
 from collections.abc import Iterator
@@ -49,17 +50,21 @@ def _with_size(rows: DataFrame, key: str) -> DataFrame:
     return attach(rows, rows.groupBy(key).agg(F.count("*").alias("size")), [key])
 
 
-def _meet(left: DataFrame, right: DataFrame, key: str, counted: bool) -> DataFrame:
+def _meet(
+    left: DataFrame, right: DataFrame, key: str, counted: bool, once: bool = False
+) -> DataFrame:
     """Each product on the left with each other product on the right that has the same key.
 
     A pair shares one reviewer for each of its ``counted`` meetings, plus those that both products
-    have ``listed`` as busy.
+    have ``listed`` as busy. With ``once`` it meets only at the first of those.
     """
     others = right.select(key, "product_id", "busy_list").toDF(key, "other_id", "other_list")
-    listed = F.zeroifnull(F.array_size(F.array_intersect("busy_list", "other_list")))
+    both = F.array_intersect("busy_list", "other_list")
+    listed = F.zeroifnull(F.array_size(both))
     return (
         attach(left.select(key, "product_id", "busy_list"), others, [key])
         .where(F.col("product_id") != F.col("other_id"))
+        .where(F.col(key) == F.get(both, 0) if once else F.lit(True))
         .select(*_PAIR, F.lit(int(counted)).alias("counted"), listed.alias("listed"))
     )
 
@@ -81,17 +86,41 @@ def _meetings(links: DataFrame, size: int, pair_limit: int, list_limit: int) ->
     listed, unlisted = busy.where(F.isnotnull("busy_list")), busy.where(F.isnull("busy_list"))
     direct = [(casual, casual), (unlisted, busy), (listed, unlisted)]
     meetings = [_meet(left, right, "reviewer_id", counted=True) for left, right in direct]
-    return reduce(DataFrame.union, [*meetings, *_search_crowds(listed, size, pair_limit)])
+    return reduce(DataFrame.union, [*meetings, _busy_winners(listed, size, pair_limit)])
 
 
 def _busy_lists(busy: DataFrame, list_limit: int) -> DataFrame:
-    """Each product's busy reviewers, and what it would cost to meet all their products."""
+    """Each product's busy reviewers, in order."""
     too_many = busy.groupBy("product_id").count().where(F.col("count") > list_limit)
     return (
         attach(busy, too_many, ["product_id"], "left_anti")
         .groupBy("product_id")
-        .agg(F.collect_list("reviewer_id").alias("busy_list"), F.sum("size").alias("pairing_cost"))
+        .agg(F.sort_array(F.collect_list("reviewer_id")).alias("busy_list"))
+    )
+
+
+def _busy_winners(busy: DataFrame, size: int, pair_limit: int) -> DataFrame:
+    """Each product's meetings with the ``size`` products that share most of its busy reviewers.
+
+    Among equal lists, every id after the first ``size + 1`` has the winners of the last of those.
+    """
+    lists = busy.where(F.col("reviewer_id") == F.get("busy_list", 0))
+    lists = lists.select("product_id", "busy_list")
+    firsts = checkpointed(top_per_group(lists, ["busy_list"], ["product_id"], size + 1))
+    searched = _with_size(
+        firsts.select(*lists.columns, F.explode("busy_list").alias("reviewer_id")), "reviewer_id"
+    )
+    costs = searched.groupBy("product_id").agg(F.sum("size").alias("pairing_cost"))
+    searched = checkpointed(attach(searched, costs, ["product_id"]))
+
+    none = _meet(searched.limit(0), searched, "reviewer_id", counted=False)
+    found = reduce(DataFrame.union, _search_crowds(searched, size, pair_limit), none).distinct()
+    winners = checkpointed(
+        top_per_group(found, ["product_id"], [F.desc("listed"), "other_id"], size).drop("place")
     )
+    models = firsts.where(F.col("place") == size + 1).join(winners, "product_id")
+    followers = attach(lists, models.withColumnRenamed("product_id", "model_id"), ["busy_list"])
+    return winners.union(followers.where("product_id > model_id").select(*winners.columns))
 
 
 def _search_crowds(busy: DataFrame, size: int, pair_limit: int) -> Iterator[DataFrame]:
@@ -110,8 +139,9 @@ def _search_crowds(busy: DataFrame, size: int, pair_limit: int) -> Iterator[Data
         )
         if not leaving.isEmpty():
             leavers = attach(busy, leaving, ["product_id"], "left_semi")
-            yield _meet(leavers, busy, "reviewer_id", counted=False)
-            yield _meet(busy, leavers, "reviewer_id", counted=False)
+            staying = attach(busy, leaving, ["product_id"], "left_anti")
+            yield _meet(leavers, busy, "reviewer_id", counted=False, once=True)
+            yield _meet(staying, leavers, "reviewer_id", counted=False, once=True)
             members = attach(members, leaving, ["product_id"], "left_anti")
 
         small, large = members.where(is_small), members.where(~is_small)

@@ -1,8 +1,9 @@
 """What reviewers praise and complain about, and how much it weighs on a department's rating.
 
-A review sentence such as "The lid leaks" is read as a theme, the word after its first determiner,
-and an opinion, its other words. Themes are not listed in advance. Nor is the tone of most words:
-it is learned from the ratings of the products about which they are said.
+A review sentence such as "The lid leaks" is read as themes and an opinion, its other words. Themes
+are not listed in advance: they are the words that, over all reviews, mostly stand where a subject
+does, and they then count wherever they occur. Nor is the tone of most words listed: it is learned
+from the ratings of the products about which they are said.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,14 +16,20 @@ from shelfline.operators.evaluation import evaluated_once
 from shelfline.operators.joins import attach
 from shelfline.workspace import checkpointed
 
-# English cue words: what introduces a theme, what negates an opinion, and a few seed opinions.
+# English cue words: what introduces a subject, what cannot be one, what negates an opinion, and a
+# few seed opinions.
 _DETERMINERS = ("its", "the", "their", "these", "this")
+_FUNCTION_WORDS = tuple(
+    "a after all also an and are as at be been did do does for from had has have i if in is it my "
+    "of on or our really so that they to too very was we were when will with would you".split()
+)
 _NEGATIONS = ("hardly", "never", "no", "not")
 _PRAISE = ("best", "excellent", "good", "great", "love", "nice", "perfect", "reliable", "sturdy")
 _BLAME = ("awful", "bad", "broke", "broken", "faulty", "poor", "terrible", "useless", "worst")
 
 _SEED_TONE = 0.3
 _PRIOR_MENTIONS = 20
+_SUBJECT_SHARE = 0.5
 
 
 def department_themes(listings: DataFrame) -> DataFrame:
@@ -42,7 +49,8 @@ def department_themes(listings: DataFrame) -> DataFrame:
     product = ["department", "product_id"]
     ratings = checkpointed(rows.groupBy(*product).agg(F.max("rating").alias("rating")))
     mentions = checkpointed(attach(_mentions(rows), ratings, product))
-    judged = checkpointed(attach(mentions, _sentence_tones(mentions), ["sentence"]))
+    judged = attach(mentions, _sentence_readings(mentions), ["sentence"])
+    judged = checkpointed(judged.withColumn("theme", F.explode("themes")).drop("themes"))
 
     theme = ["department", "theme"]
     praised, criticised = F.col("tone") > 0, F.col("tone") < 0
@@ -79,44 +87,63 @@ def department_themes(listings: DataFrame) -> DataFrame:
 
 
 def _mentions(rows: DataFrame) -> DataFrame:
-    """Each product's distinct sentences that name a theme. A "but" starts a new sentence."""
+    """Each product's distinct sentences. A "but" starts a new sentence."""
     sentences = F.split("review_text", r"(?i)[.!?;]+(?:\s+|$)|[\r\n]+|,?\s+but\s+")
-    theme = rf"\b(?:{'|'.join(_DETERMINERS)})\s+([\p{{L}}\p{{M}}]+)"
-    mentions = rows.withColumn("sentence", F.explode(sentences)).select(
-        "department",
-        "product_id",
-        F.trim("sentence").alias("sentence"),
-        F.regexp_extract(F.lower("sentence"), theme, 1).alias("theme"),
+    return (
+        rows.withColumn("sentence", F.explode(sentences))
+        .select("department", "product_id", F.trim("sentence").alias("sentence"))
+        .where(F.col("sentence") != "")
+        .distinct()
     )
-    return evaluated_once(mentions).where(F.col("theme") != "").distinct()
 
 
-def _sentence_tones(mentions: DataFrame) -> DataFrame:
-    """The ``tone`` of each sentence, the sum over its words: above 0 is praise, below is blame.
+def _sentence_words(mentions: DataFrame) -> DataFrame:
+    """Every word of each distinct sentence, and whether it stands where a subject does.
 
-    A word's tone is how far the products that it is said about are rated above the average. Rare
-    words stay near their seed value. In a negated sentence a word counts as a different one.
+    That is after a determiner, or first among the words that are no cue.
     """
     average = mentions.agg(F.avg("rating")).first()[0] or 0.0
-    spoken = words(F.regexp_replace("sentence", r"(?i)n['’]t\b", " not"))
-    opinions = (
-        mentions.groupBy("sentence", "theme")
+    spoken = F.col("spoken")
+    cues = (*_DETERMINERS, *_FUNCTION_WORDS, *_NEGATIONS, *_PRAISE, *_BLAME)
+
+    def placed(word: Column, at: Column) -> Column:
+        leads = F.get(spoken, at - 1).isin(*_DETERMINERS) | (word == F.col("opening"))
+        return F.struct(word.alias("word"), (leads & ~word.isin(*cues)).alias("is_subject"))
+
+    return (
+        mentions.groupBy("sentence")
         .agg(F.count("*").alias("mentions"), F.sum(F.col("rating") - average).alias("surplus"))
+        .withColumn("spoken", words(F.regexp_replace("sentence", r"(?i)n['’]t\b", " not")))
+        .withColumn("opening", F.get(F.array_except(spoken, F.lit(list(cues))), 0))
         .withColumn("negated", F.arrays_overlap(spoken, F.lit(list(_NEGATIONS))))
-        .withColumn("word", F.explode_outer(F.array_distinct(spoken)))
+        .select("*", F.inline(F.transform(spoken, placed)))
+        .groupBy("sentence", "mentions", "surplus", "negated", "word")
+        .agg(F.bool_or("is_subject").alias("is_subject"))
     )
-    word = F.col("word")
-    is_opinion = (word != F.col("theme")) & ~word.isin(*_DETERMINERS)
+
+
+def _sentence_readings(mentions: DataFrame) -> DataFrame:
+    """Each sentence's ``themes`` and ``tone``, the sum over its other words: above 0 is praise.
+
+    A word's tone is how far the products that it is said about are rated above the average. Rare
+    words stay near their seed value. In a negated sentence a word counts as a different one.
+    """
+    spoken, word = checkpointed(_sentence_words(mentions)), F.col("word")
+    as_subject = F.sum(F.when(F.col("is_subject"), F.col("mentions")).otherwise(0))
+    is_theme = as_subject >= _SUBJECT_SHARE * F.sum("mentions")
+    spoken = attach(spoken, spoken.groupBy("word").agg(is_theme.alias("is_theme")), ["word"])
+
     evidence = F.sum("surplus") + _PRIOR_MENTIONS * _seed_tone(word, F.col("negated"))
     tones = (
-        opinions.where(is_opinion)
+        spoken.where(~F.col("is_theme") & ~word.isin(*_DETERMINERS))
         .groupBy("word", "negated")
         .agg((evidence / (F.sum("mentions") + _PRIOR_MENTIONS)).alias("tone"))
     )
+    themes = F.collect_list(F.when(F.col("is_theme"), word))
     return (
-        attach(opinions, tones, ["word", "negated"], "left")
+        attach(spoken, tones, ["word", "negated"], "left")
         .groupBy("sentence")
-        .agg(F.round(F.sum(F.when(is_opinion, F.col("tone"))), 9).alias("tone"))
+        .agg(themes.alias("themes"), F.round(F.sum("tone"), 9).alias("tone"))
     )
 
 

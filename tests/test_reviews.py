@@ -1,14 +1,18 @@
 """The review network against brute force, and the text analyses on hand-written listings."""
 
 from collections import defaultdict
+from functools import reduce
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.plans import quality, reviews
 from shelfline.quality.relisted import article_report, match_listings
+from shelfline.reviews import neighbours
 from shelfline.reviews.influence import influence_scores
 from shelfline.reviews.links import reviewer_links
 from shelfline.reviews.neighbours import closest_products
@@ -63,6 +67,24 @@ def test_reviewers_of_every_product_do_not_cost_all_pairs(spark):
     assert bag(closest) == bag([("p00000", 3, 49_999), ("p00001", 3, 1)])
 
 
+def test_candidates_stop_growing_when_few_reviewer_sets_repeat(spark):
+    def candidates(products):
+        random = Random(1)
+        links = [(f"p{n}", f"u{m}") for n in range(products) for m in random.sample(range(5), 3)]
+        meet, meetings = neighbours._meet, []
+
+        def recording(*sides, **options):
+            meetings.append(meet(*sides, **options))
+            return meetings[-1]
+
+        with patch.object(neighbours, "_meet", recording):
+            closest = closest_products(frame(spark, LINKS, links), pair_limit=20)
+        assert bag(closest) == bag(closest_by_brute_force(links, 5))
+        return reduce(DataFrame.union, meetings).count()
+
+    assert candidates(1200) == candidates(300)
+
+
 def assert_is_the_walks_limit(scores, links):
     products, reviewers = (sorted(set(side)) for side in zip(*links))
     linked = np.zeros((len(products), len(reviewers)))
@@ -103,6 +125,16 @@ def test_themes_learn_the_tone_of_unlisted_words(spark):
     assert lid.department_rating + lid.rating_drag == pytest.approx(4.5)
 
 
+def test_themes_need_no_determiner_and_a_sentence_may_have_two(spark):
+    # These reviews are made up for the test.
+    texts = ["Battery died fast", "The lid and the handle broke", "Great lid", "I love a good handle"]
+    rows = [(f"p{n}", "Cook", "2" if n < 2 else "5", text) for n, text in enumerate(texts)]
+    schema = "product_id string, category string, rating string, review_text string"
+    themes = department_themes(frame(spark, schema, rows))
+    verdicts = rows_of(themes, "theme", "praised_products", "criticised_products")
+    assert sorted(verdicts) == [("battery", 0, 1), ("handle", 1, 1), ("lid", 1, 1)]
+
+
 def test_themes_of_the_sample_listings_tell_praise_from_complaint(spark, sample_tables):
     themes = reviews.review_themes(spark, sample_tables)
     wordings = rows_of(themes, "typical_praise", "typical_complaint")
@@ -141,6 +173,26 @@ def test_relistings_are_matched_and_variants_are_not(spark):
     assert bag(report) == bag([("Home|Kitchen", 6, 3), ("Toys", 1, 0)])
 
 
+def test_sizes_stay_apart_and_short_or_unspaced_names_match(spark):
+    names = {
+        "size 1": "Acme Steamer, 1.2 kg (Black, Size 1)",
+        "size 2": "Acme Steamer, 1.2 kg (Black, Size 2)",
+        "size 2 again": "Acme 1.2 kg Steamer - Size 2, black",
+        "heavier": "Acme Steamer, 2.1 kg (Black, Size 2)",
+        "short": "Acme Pan",
+        "short again": "ACME pan!",
+        "unspaced": "电热水壶白色",
+        "unspaced again": "电热水壶（白色）",
+    }
+    rows = [product(key, product_name=name) for key, name in names.items()]
+    rows.append(product("dearer", product_name=names["short"], actual_price=99.0))
+    matched = match_listings(frame(spark, "products", rows))
+    expected = {key: key.removesuffix(" again") for key in [*names, "dearer"]}
+    assert dict(rows_of(matched, "product_id", "article_id")) == expected
+
+
 def test_few_sample_products_are_relistings(spark, sample_tables):
     matched = quality.match_relisted_products(spark, sample_tables)
     assert 0.005 < matched.where("NOT is_main").count() / matched.count() < 0.03
+    sized = matched.select("article_id", F.regexp_substr("product_name", F.lit(r"Size \d+")))
+    assert sized.dropna().distinct().groupBy("article_id").count().where("count > 1").isEmpty()
