@@ -21,7 +21,7 @@ def top_rated_movements(snapshots: DataFrame, rule: TopRatedRule = TOP_RATED) ->
     """The products that ``entered``, ``stayed`` in or ``left`` each download's top-rated list."""
     lists = top_rated_by(dated_catalogue(snapshots), ["snapshot_date"], rule)
     compared = beside_previous(
-        lists.select("snapshot_date", "product_id", "place"),
+        checkpointed(lists.select("snapshot_date", "product_id", "place")),
         list(pairwise(download_dates(snapshots))),
     )
     movement = F.when(F.isnull("then"), "entered").when(F.isnull("now"), "left").otherwise("stayed")

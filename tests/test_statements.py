@@ -13,10 +13,11 @@ STATED = {name: query for name, query in named_queries().items() if statement_of
 pytestmark = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
 
 
-def test_on_sample_tables(spark, sample_tables, query):
+def test_on_sample_tables(spark, sample_tables, stored_plans, query):
     result = query(spark, sample_tables)
     assert_matches_sql(result, statement_of(query), sample_tables)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+    for plan in (*stored_plans, plan_of(result)):
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
 
 
 @pytest.mark.usefixtures("tiny_slices")
