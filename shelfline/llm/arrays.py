@@ -139,7 +139,7 @@ def gram_starts(bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sorted_runs(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sort each item. Returns the values, where each distinct one starts, and those starts' bounds."""
+    """Each item's values sorted, where each distinct one starts, and the bounds of those starts."""
     ordered = values.copy()
     for start, end in pairwise(bounds.tolist()):
         ordered[start:end].sort()

@@ -72,7 +72,8 @@ def fit_forest(rows: np.ndarray, labels: np.ndarray, settings: Boosting = Boosti
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
     """Upper edges of bins, the last one infinite.
 
-    Half are quantiles. The others lie in the widest gaps between values, where classes tend to part.
+    Half are quantiles. The others lie in the widest gaps between values, where classes tend to
+    part.
     """
     edges, distinct = np.full(bins, np.inf), np.unique(values)
     if len(distinct) > 1:

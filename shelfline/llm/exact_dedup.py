@@ -5,7 +5,7 @@ the filter is new and needs no further look. Only hits are verified, against the
 bucket, so neither a false hit nor equal digests can merge different texts.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
@@ -56,7 +56,9 @@ class ExactIndex:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "ExactIndex":
         """The index that :meth:`save` stored."""
-        tables = (spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in _SCHEMAS.items())
+        tables = (
+            spark.read.schema(ddl).parquet(f"{folder}/{name}") for name, ddl in _SCHEMAS.items()
+        )
         return cls(spark.read.parquet(f"{folder}/layout").first().buckets, *tables)
 
     def save(self, folder: str) -> None:
@@ -150,10 +152,11 @@ class ExactIndex:
         )
         return attach(texts, groups, _CONTENT).drop(*_CONTENT).distinct()
 
-    def _changed_filters(self, changes: DataFrame, apply, keys: DataFrame) -> DataFrame:
-        """Apply changed keys to their filters. One that overflows is rebuilt larger from ``keys``."""
+    def _changed_filters(self, changes: DataFrame, apply: Callable, keys: DataFrame) -> DataFrame:
+        """Apply changed keys to their filters. One that overflows is resized from ``keys``."""
         schema = _SCHEMAS["filters"]
-        both = changes.select("bucket", "key").groupBy("bucket").cogroup(self.filters.groupBy("bucket"))
+        by_bucket = changes.select("bucket", "key").groupBy("bucket")
+        both = by_bucket.cogroup(self.filters.groupBy("bucket"))
         filters = stored(both.applyInArrow(apply, schema), "filters")
         overflowing = keys.where(_in_buckets_of(filters.where("slots IS NULL")))
         rebuilt = overflowing.groupBy("bucket").applyInArrow(_rebuild, schema)
@@ -192,7 +195,8 @@ def _probe(probes: pa.Table, stored_filter: pa.Table) -> pa.Table:
     """The keys that the bucket's filter holds, or the filter of the batch's keys so far."""
     live, seen = _filter_of(stored_filter), CuckooFilter.sized_for(len(probes))
     added, hits = [], {}
-    for row, (key, count) in enumerate(zip(*probes.select(["key", "count_all"]).to_pydict().values())):
+    counted = zip(probes["key"].to_pylist(), probes["count_all"].to_pylist())
+    for row, (key, count) in enumerate(counted):
         if count > 1 or key in live or key in seen:
             hits[key] = row
         else:

@@ -1,9 +1,10 @@
 """Auditing a replica of WARC archives against a trusted one, with Merkle trees.
 
 Each archive becomes a tree. Its leaves are the SHA-256 digests of its records. Above them, a node
-hashes, in order, the offsets, lengths and digests of what starts in its range of offsets. The ranges
-are fixed, so damage in one place leaves all other branches equal. An audit compares the roots and
-descends only where digests differ. The trusted trees can be kept, to audit again at any time.
+hashes, in order, the offsets, lengths and digests of what starts in its range of offsets. The
+ranges are fixed, so damage in one place leaves all other branches equal. An audit compares the
+roots and descends only where digests differ. The trusted trees can be kept, to audit again at any
+time.
 """
 
 import hashlib
@@ -41,10 +42,11 @@ def write_trees(
 
     Level 0 holds the records, level 1 ranges of ``range_bytes``, each further one ``fanout`` times
     wider ranges, and the top one root per archive. One task hashes a file, without a shuffle. Spark
-    hands it a small file whole; one over ``streamed_bytes`` it streams through Arrow's file systems.
-    An empty file has no tree. Trees are comparable if their ranges and fanout are equal.
+    hands it a small file whole; one over ``streamed_bytes`` it streams through Arrow's file
+    systems. An empty file has no tree. Trees are comparable if their ranges and fanout are equal.
     """
-    files = spark.read.load(replica, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.warc{,.gz}")
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.warc{,.gz}")
+    files = reader.format("binaryFile").load(replica)
     described = [F.col("_metadata.file_path").alias("uri"), "length"]
     small = files.where(F.col("length") <= streamed_bytes).select(*described, "content")
     large = files.where(F.col("length") > streamed_bytes).select(*described, F.lit(None))

@@ -21,7 +21,7 @@ import pandas as pd
 
 
 class Counts(NamedTuple):
-    """Training counts. A token's id is its place in ``vocabulary``; the next id is for all others."""
+    """Training counts. A token's id is its place in ``vocabulary``; all others share the next."""
 
     vocabulary: np.ndarray
     token_counts: np.ndarray

@@ -1,9 +1,9 @@
 """Deleting blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
 A rare line pairs each document that has it with the first one that has it, so pairs grow no faster
-than lines. A frequent line on its own is boilerplate and no sign of overlap. A run of frequent lines
-long enough to be a block is one, and pairs in the same way: mass copies are found however many
-they are. Each pair's line hashes are aligned by patience diff; no text is shuffled for that.
+than lines. A frequent line on its own is boilerplate and no sign of overlap. A run of frequent
+lines long enough to be a block is one, and pairs in the same way: mass copies are found however
+many they are. Each pair's line hashes are aligned by patience diff; no text is shuffled for that.
 """
 
 from functools import partial
@@ -61,9 +61,8 @@ def _outline() -> Column:
     """The hash, number and size of each line that is not blank."""
 
     def describe(line: Column, number: Column) -> Column:
-        return F.struct(
-            F.xxhash64(line).alias("hash"), number.alias("number"), F.octet_length(line).alias("size")
-        )
+        size = F.octet_length(line).alias("size")
+        return F.struct(F.xxhash64(line).alias("hash"), number.alias("number"), size)
 
     trimmed = F.transform(_lines(), lambda line: F.btrim(line, F.lit(" \t\r")))
     return F.filter(F.transform(trimmed, describe), lambda line: line["size"] > 0)
@@ -100,7 +99,7 @@ def _align(later: pa.Array, earlier: pa.Array, min_block_bytes: int) -> tuple:
     """Per pair, the later document's spans of lines that align and are large enough."""
     hashes, numbers, sizes = (field.to_numpy().tolist() for field in later.flatten().flatten())
     earlier_hashes = earlier.flatten().to_numpy()
-    bounds = (bounds_of(pc.list_value_length(side).to_numpy()).tolist() for side in (later, earlier))
+    bounds = (bounds_of(pc.list_value_length(side).to_numpy()) for side in (later, earlier))
     spans = []
     for (first, last), (low, high) in zip(*map(pairwise, bounds)):
         blocks = common_blocks(earlier_hashes[low:high].tolist(), hashes[first:last])

@@ -38,7 +38,7 @@ def common_blocks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tupl
 
 
 def _landmarks(old: Sequence[Hashable], new: Sequence[Hashable]) -> list[tuple[int, int]]:
-    """Both places of the items unique on each side; without any, of each item's n-th occurrences."""
+    """Both places of the items unique on each side; without any, of all n-th occurrences."""
     (in_old, old_counts), (in_new, new_counts) = _occurrences(old), _occurrences(new)
     shared = [(in_old[key], place) for key, place in in_new.items() if key in in_old]
     unique = [pair for pair in shared if old_counts[new[pair[1]]] == new_counts[new[pair[1]]] == 1]

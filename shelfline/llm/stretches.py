@@ -55,7 +55,7 @@ def find_stretches(units: np.ndarray, bounds: np.ndarray, window: int, seed_size
 
 
 def _anchor_runs(units: np.ndarray, window: int, seed_size: int) -> list[np.ndarray]:
-    """First window, anchor and seed of each run, ignoring where texts end. Works in small blocks."""
+    """First window, anchor and seed of each run, ignoring where texts end."""
     reach = window - seed_size + 1
     runs = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64))]
     for start in range(0, len(units) - window + 1, _BLOCK):

@@ -4,10 +4,10 @@ Each new batch gets a suffix array and is merge-scanned against the existing lev
 matches. Levels of equal size then merge, like the digits of a binary counter, so n batches make
 log n levels and a suffix is rewritten log n times.
 
-The arrays are sparse: they hold the suffixes at the anchors of :mod:`shelfline.llm.stretches`, about
-one in 170 at the default length. Every repeat of that length has an anchor at the same place in
-all its occurrences, so the result is that of a full suffix array. A level is a Parquet table, dealt
-into shards by the first bytes of each suffix, and a task merges one shard of every level.
+The arrays are sparse: they hold the suffixes at the anchors of :mod:`shelfline.llm.stretches`,
+about one in 170 at the default length. Every repeat of that length has an anchor at the same place
+in all its occurrences, so the result is that of a full suffix array. A level is a Parquet table,
+dealt into shards by the first bytes of each suffix, and a task merges one shard of every level.
 """
 
 from dataclasses import dataclass, replace
@@ -42,9 +42,9 @@ def remove_repeated_bytes(
     """Remove each byte within ``length`` bytes of UTF-8 that also start anywhere else.
 
     All occurrences go, overlapping ones and those in the same document too. Adds or replaces
-    ``n_bytes``, ``n_removed``, ``removed_spans`` (in bytes, from 0) and ``kept_bytes``, which may be
-    cut inside a character. The documents enter a :class:`SuffixIndex` in ``batches`` parts, and a
-    task holds about ``shard_rows`` suffixes at a time; neither changes the result.
+    ``n_bytes``, ``n_removed``, ``removed_spans`` (in bytes, from 0) and ``kept_bytes``, which may
+    be cut inside a character. The documents enter a :class:`SuffixIndex` in ``batches`` parts, and
+    a task holds about ``shard_rows`` suffixes at a time; neither changes the result.
 
     Null and empty texts have no bytes, and long texts are searched whole. Repeated rows and rows
     that share an id are documents like any other. A row without an id neither loses bytes nor
@@ -113,7 +113,8 @@ class SuffixIndex:
         scanned = stored(self._scan(batch, ~is_crowded, shards, staying), "level")
 
         anchor = F.col("byte_start") + F.col("lead")
-        matched = _spans(scanned.where("after > 0"), anchor - F.col("before"), anchor + F.col("after"))
+        start, end = anchor - F.col("before"), anchor + F.col("after")
+        matched = _spans(scanned.where("after > 0"), start, end)
         periodic = _spans(batch.where("slide > 0"), F.col("byte_start"), F.expr("byte_end + slide"))
         level = Level(scanned.where("excerpt IS NOT NULL").select(*_ENTRY, "rank"), batches)
         return replace(
@@ -154,7 +155,9 @@ class SuffixIndex:
         newly = set(crowded).difference(self.crowded)
         sources = [(batch, crowded), *((level.suffixes, newly) for level in self.levels)]
         return [
-            rows.where(F.col("seed").isin(*seeds)).select(*_ENTRY) for rows, seeds in sources if seeds
+            rows.where(F.col("seed").isin(*seeds)).select(*_ENTRY)
+            for rows, seeds in sources
+            if seeds
         ]
 
 
@@ -203,7 +206,8 @@ def _crowded_repeats(suffixes: DataFrame, length: int) -> DataFrame:
         return {f"{name}_{half}": F.xxhash64(F.lit(half), data) for half in (0, 1)}
 
     start, excerpt = F.col("start"), F.col("excerpt")
-    kind, window = digest("kind", excerpt), digest("window", F.substring(excerpt, start + 1, length))
+    kind = digest("kind", excerpt)
+    window = digest("window", F.substring(excerpt, start + 1, length))
     starts = F.sequence(F.lit(0), F.length(excerpt) - length)
     unique = (
         suffixes.groupBy("excerpt")

@@ -54,7 +54,7 @@ def fit_toxicity(
     tokens = stored(_counted(examples, lambda: _tokens), "tokens")
     sizes = tokens.agg(*(F.zeroifnull(F.sum(name)) for name in _COUNTS[:2])).first()
     n_docs = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    frequent = (F.col("ordinary") > rare_share * sizes[0]) | (F.col("toxic") > rare_share * sizes[1])
+    frequent = F.greatest(*(F.col(name) > rare_share * size for name, size in zip(_COUNTS, sizes)))
     telling = _is_telling(*n_docs)
 
     known = tokens.where(frequent).withColumn("telling", telling).toArrow().sort_by("key")
@@ -128,7 +128,7 @@ def _bigram_reader(vocabulary: pd.Index) -> Callable:
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
-    """One text per label and least shingle hash, or a much copied text would make its words telling."""
+    """One text per label and least shingle hash, lest a much copied text's words look telling."""
 
     def family(texts: pa.Array) -> tuple:
         tokens, bounds = _tokens(texts)

@@ -100,7 +100,8 @@ def _extent(stream: BinaryIO, start: int, end: int, headers: dict[str, str]) ->
     for offset in range(start, end, _READ_BYTES):
         digest.update(stream.read(min(_READ_BYTES, end - offset)))
     names = (headers.get(name) for name in ("warc-record-id", "warc-target-uri"))
-    return Extent(start, end - start, digest.digest(), *(name and name.strip("<>") for name in names))
+    record_id, url = (name and name.strip("<>") for name in names)
+    return Extent(start, end - start, digest.digest(), record_id, url)
 
 
 def _find(stream: BinaryIO, magic: bytes, offset: int, size: int) -> int:

@@ -35,7 +35,8 @@ def test_pieces_are_the_matches_of_the_pattern(texts):
 def test_ids_offsets_and_the_round_trip(spark):
     every_character = "".join(chr(at) + "'s" for at in range(0, 0x1FFFF, 7) if at >> 11 != 27)
     texts = ["It's 2025!  We'll see\n\n", "<|endoftext|>", "a" * 50_001, "größer 語語😀", "\x1c x"]
-    docs = with_odd_rows([*texts, every_character, "pneumonoultramicroscopic" * 9, "so long " * 150_000])
+    texts += [every_character, "pneumonoultramicroscopic" * 9, "so long " * 150_000]
+    docs = with_odd_rows(texts)
     vocabulary, known, expected = byte_vocabulary(), known_encoder(), []
     for _, text in docs:
         ids = known.encode_ordinary(text or "")

@@ -97,7 +97,10 @@ def test_toxicity_of_words_phrases_and_odd_rows(spark):
 
 @pytest.mark.parametrize(
     "fit, score, column",
-    [(fit_quality, score_quality, "quality_score"), (fit_toxicity, score_toxicity, "toxicity_score")],
+    [
+        (fit_quality, score_quality, "quality_score"),
+        (fit_toxicity, score_toxicity, "toxicity_score"),
+    ],
 )
 def test_empty_tables_and_a_single_class(spark, fit, score, column):
     docs = documents(spark, [(1, "a text"), (2, None)])

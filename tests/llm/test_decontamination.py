@@ -5,7 +5,6 @@ import re
 
 import pytest
 
-from shelfline.llm import corpus
 from shelfline.llm.decontamination import find_contamination
 from tests.frames import frame, plan_of
 from tests.llm.samples import assert_findings, documents, prose, spans_of, with_odd_rows
@@ -44,9 +43,7 @@ def check(spark, docs, items, window=10):
     return result
 
 
-def test_long_short_and_odd_items_without_python_in_any_plan(spark, monkeypatch):
-    plans, write = [], corpus.written
-    monkeypatch.setattr(corpus, "written", lambda rows, label: plans.append(rows) or write(rows, label))
+def test_long_short_and_odd_items_without_python_in_any_plan(spark, stored_plans):
     random_ = random.Random(1)
     item, other = prose(random_, 40), prose(random_, 12)
     items = [(10, " ".join(item)), (9, " ".join(item[5:20])), (9, "Tiny Émile"), (3, "solo")]
@@ -61,8 +58,9 @@ def test_long_short_and_odd_items_without_python_in_any_plan(spark, monkeypatch)
         " ".join(other),
         " ".join([*prose(random_, 100_000), *item[:15]]),
     ]
-    plans.append(check(spark, with_odd_rows(texts), items))
-    assert not any(re.search("EvalPython|InPandas|InArrow|NestedLoop", plan_of(p)) for p in plans)
+    result = check(spark, with_odd_rows(texts), items)
+    for plan in (*stored_plans, plan_of(result)):
+        assert not re.search("EvalPython|InPandas|InArrow|NestedLoop", plan)
 
 
 @pytest.mark.parametrize("window", [3, 10])

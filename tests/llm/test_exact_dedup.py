@@ -72,8 +72,8 @@ def test_an_index_grows_forgets_and_survives_saving(spark, tmp_path):
     assert sorted(rows_of(marked.where("NOT kept"), "doc_id", "keep_id")) == [(0, 900), (1, 901)]
     assert filter_bytes(small) < 2 * 300 < filter_bytes(large)
 
-    large.delete(documents(spark, [(1, "1"), (7, "7"), (8, "absent")])).save(str(tmp_path / "index"))
-    loaded = ExactIndex.load(spark, str(tmp_path / "index"))
+    large.delete(documents(spark, [(1, "1"), (7, "7"), (8, "absent")])).save(str(tmp_path))
+    loaded = ExactIndex.load(spark, str(tmp_path))
     tags = memoryview(b"".join(slots for (slots,) in rows_of(loaded.filters, "slots"))).cast("H")
     assert sum(map(bool, tags)) == loaded.keys.count() == loaded.contents.count() == 298
 

@@ -1,8 +1,9 @@
-"""Writing archives, and locating damage in them. All pages and all damage are made up for the test."""
+"""Writing archives, and locating damage in them. Pages and damage are made up for the test."""
 
 import gzip
 import io
 import random
+from unittest.mock import Mock
 
 from shelfline.llm import fixity
 from shelfline.llm.fixity import audit, write_trees
@@ -28,7 +29,8 @@ def trees(spark, folder, archives, **settings):
     for name, records in archives.items():
         (folder / name).parent.mkdir(exist_ok=True)
         (folder / name).write_bytes(b"".join(records))
-    return write_trees(spark, str(folder), f"{folder}-trees", range_bytes=1000, fanout=4, **settings)
+    settings |= {"range_bytes": 1000, "fanout": 4}
+    return write_trees(spark, str(folder), f"{folder}-trees", **settings)
 
 
 def test_odd_pages_become_valid_archives(spark, tmp_path):
@@ -84,14 +86,13 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
 
 
 def test_only_the_mismatching_branch_is_descended(spark, tmp_path, monkeypatch):
-    visited, measure = [], fixity.measured
-    monkeypatch.setattr(fixity, "measured", lambda rows: visited.append(rows.count()) or measure(rows))
+    monkeypatch.setattr(fixity, "measured", Mock(wraps=fixity.measured))
     records = [record(str(number)) for number in range(200)]
     damaged = [*records[:77], flipped(records[77], 99), *records[78:]]
     trusted = trees(spark, tmp_path / "a", {"x.warc.gz": records, "y.warc.gz": records})
     replica = trees(spark, tmp_path / "b", {"x.warc.gz": records, "y.warc.gz": damaged})
     assert rows_of(audit(trusted, replica), "archive", "record_id") == [("y.warc.gz", "77")]
-    assert visited == [1, 1, 1, 1]
+    assert [call.args[0].count() for call in fixity.measured.call_args_list] == [1, 1, 1, 1]
 
 
 def test_an_empty_table(spark, tmp_path):

@@ -47,9 +47,8 @@ def check(spark, cases, **settings):
         lines = text.split("\n") if text else []
         kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         docs.append((doc_id, text))
-        expected.append(
-            dict(n_lines=len(lines), n_removed=len(gone), removed_spans=spans_of(gone), kept_text=kept)
-        )
+        counts = dict(n_lines=len(lines), n_removed=len(gone))
+        expected.append(dict(**counts, removed_spans=spans_of(gone), kept_text=kept))
     result = remove_shared_blocks(documents(spark, docs, "kept_text"), **settings)
     assert_findings(result, docs, expected)
 

@@ -27,7 +27,8 @@ def test_each_stage_takes_its_own_cases_and_leaves_the_rest(spark, sample_tables
     # A made-up insult, in the words that the sample labels mark as toxic.
     insult = "you stupid worthless idiot and pathetic loser"
     staying = [(1, first), (2, None), (3, ""), (4, long), (None, first), (5, third)]
-    trimmed, near = (6, f"{first}\n{second}"), [(7, f"{first} again"), (5, third), (5, f"z {fifth}")]
+    trimmed = (6, f"{first}\n{second}")
+    near = [(7, f"{first} again"), (5, third), (5, f"z {fifth}")]
     copy, leaked = (8, first), (9, f"{fourth} {leak}")
     survivors = [
         [*staying, trimmed, *near, leaked, copy],

@@ -21,7 +21,8 @@ def brute_force(docs, window):
 
     for doc_id, text in docs:
         judged = enumerate(windows(text) if doc_id is not None else ())
-        gone = {at + step for at, words in judged if first[words] < doc_id for step in range(window)}
+        starts = [at for at, words in judged if first[words] < doc_id]
+        gone = {start + step for start in starts for step in range(window)}
         lead, *words = re.split(r"(\S+\s*)", text or "", flags=re.ASCII)
         words = words[::2]
         yield {

@@ -20,12 +20,12 @@ def brute_force(docs, length):
     expected = []
     for doc in docs:
         starts = {at for at, window in enumerate(windows(*doc)) if counts[window] > 1}
-        gone = {at for run in spans_of(starts) for at in range(run["start"], run["end"] + length - 1)}
+        runs = spans_of(starts)
+        gone = {at for run in runs for at in range(run["start"], run["end"] + length - 1)}
         data = (doc[1] or "").encode()
         kept = bytes(byte for at, byte in enumerate(data) if at not in gone)
-        expected.append(
-            dict(n_bytes=len(data), n_removed=len(gone), removed_spans=spans_of(gone), kept_bytes=kept)
-        )
+        counts = dict(n_bytes=len(data), n_removed=len(gone))
+        expected.append(dict(**counts, removed_spans=spans_of(gone), kept_bytes=kept))
     return expected
 
 
