@@ -2,9 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the stored tables. All
 but the last return the columns of ``docs``. In every stage a null text counts as empty, long texts
-are read whole, and an empty table gives an empty one. Other columns pass through unchanged, whatever
-they hold and however they are named. A row without an id is filtered by its content like any other,
-but is never taken for a copy.
+are read whole, and an empty table gives an empty one. Other columns pass through unchanged,
+whatever they hold and however they are named. A row without an id is filtered by its content like
+any other, but is never taken for a copy.
 """
 
 from collections.abc import Callable
@@ -23,7 +23,7 @@ from shelfline.operators.joins import attach
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that models of the stored, labelled ones find toxic. Repeats fare alike."""
+    """Drop the documents that a model of the stored labels finds toxic. Repeats fare alike."""
     model = fit_toxicity(training_examples(spark, sf_dir, "toxic"))
     return _keeping_columns(docs, lambda rows: score_toxicity(rows, model).where("NOT is_toxic"))
 
@@ -41,14 +41,16 @@ def delete_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
         if "n_chars" in docs.columns:
             length = F.length(kept).cast(docs.schema["n_chars"].dataType)
             updates["row"] = F.col("row").withField("n_chars", length)
-        columns = {name: F.when(changed, new).otherwise(F.col(name)) for name, new in updates.items()}
+        columns = {
+            name: F.when(changed, value).otherwise(F.col(name)) for name, value in updates.items()
+        }
         return remove_shared_blocks(rows).where(~changed | kept.rlike(r"\S")).withColumns(columns)
 
     return _keeping_columns(docs, delete)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: the smallest id, and of its rows the least text."""
+    """Keep one row of each group of near copies: the smallest id, then the least text."""
 
     def keep(rows: DataFrame) -> DataFrame:
         kept = group_near_copies(rows).where("kept")
@@ -63,7 +65,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a run of words with the stored benchmark. Repeats fare alike."""
+    """Drop the documents that share a run of words with the benchmark. Repeats fare alike."""
     benchmark = read(spark, sf_dir, "benchmark")
     return _keeping_columns(
         docs, lambda rows: find_contamination(rows, benchmark).where("NOT contaminated")
@@ -99,7 +101,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _keeping_columns(docs: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Apply an operator with the other columns packed into ``row``, where it cannot replace them."""
+    """Apply an operator with the other columns packed into ``row``, safe from its results."""
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     result = apply(docs.select("doc_id", "text", others))
     return result.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
