@@ -195,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("source", help="a folder or, with --servers, a topic")
     stream.add_argument("target", help="folder for the job's tables and checkpoint")
     stream.add_argument("--servers", help="Kafka bootstrap servers")
-    stream.add_argument("--every", help="keep running, with a batch per interval such as '1 minute'")
+    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--catalogue", help="for price-check: Parquet products to load first")
 
     query = add(_query)

@@ -41,7 +41,7 @@ def compact_archive(
     first: date = date.min,
     last: date = date.max,
 ) -> CompactionCounts:
-    """Rewrite the ``sent_date=…`` folders from ``first`` to ``last`` with as few files as hold them.
+    """Rewrite the ``sent_date=…`` folders from ``first`` to ``last`` into the fewest files.
 
     Each file covers its own range of ``product_id``, and no row changes. A day that is compacted
     and has no new file is left alone. Files that arrive meanwhile stay for the next run.
@@ -88,7 +88,8 @@ def _day_of(name: str) -> str:
 def _day_folders(
     spark: SparkSession, root: str, first: date = date.min, last: date = date.max
 ) -> list[str]:
-    return [name for name in child_names(spark, root) if f"{_DAY}{first}" <= name <= f"{_DAY}{last}"]
+    low, high = f"{_DAY}{first}", f"{_DAY}{last}"
+    return [name for name in child_names(spark, root) if low <= name <= high]
 
 
 def _files(spark: SparkSession, root: str, days: list[str]) -> list[str]:
@@ -116,7 +117,8 @@ def _write_ordered(rows: DataFrame, folder: str, rows_per_file: int) -> None:
 def _day_totals(rows: DataFrame) -> list:
     """Each day's number of rows and a checksum that ignores their order."""
     digest = F.xxhash64(*rows, *map(F.isnull, rows)).cast("decimal(20,0)")
-    return sorted(rows.groupBy("sent_date").agg(F.count("*").alias("rows"), F.sum(digest)).collect())
+    totals = rows.groupBy("sent_date").agg(F.count("*").alias("rows"), F.sum(digest))
+    return sorted(totals.collect())
 
 
 def _swap(spark: SparkSession, archive: str, run: str) -> None:

@@ -142,7 +142,8 @@ def _corrections(stored: DataFrame, known: DataFrame, fresh: DataFrame) -> DataF
         .withColumn("weight", F.lit(1))
         .unionByName(heads.where("weight > 0"), allowMissingColumns=True)
     )
-    numbering = {"version_no": F.col("version_no") + F.zeroifnull("standing"), DELETED: F.lit(False)}
+    version_no = F.col("version_no") + F.zeroifnull("standing")
+    numbering = {"version_no": version_no, DELETED: F.lit(False)}
     rebuilt = attach(price_intervals(points), heads.select(*product, "standing"), product, "left")
     deletions = outdated.drop("first_fresh").withColumn(DELETED, F.lit(True))
     both = rebuilt.withColumns(numbering).drop("standing").unionByName(deletions)

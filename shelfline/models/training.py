@@ -44,7 +44,7 @@ def category_terms() -> Column:
 def term_vectors(training: DataFrame, output: str = "features", classes: int = 1) -> HashingTF:
     """Turns the array column ``terms`` into vectors that mark a slot for every term.
 
-    No term is dropped, however many there are. There are about sixteen slots per term of
+    No term is dropped, however many there are. There are at least twelve slots per term of
     ``training``, until the model's weights would exceed a bound; then more terms share a slot.
     """
     terms = training.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()[0]

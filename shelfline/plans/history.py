@@ -267,7 +267,8 @@ kept AS (
     SELECT *, {_KNOWN_CELLS} AS own_cells FROM plausible
     QUALIFY row_number() OVER (PARTITION BY snapshot_date, product_id
         ORDER BY own_cells DESC, rating_count DESC, {sql.TIE_BREAK}) = 1),
-spans AS (SELECT product_id, min(snapshot_date) AS low, max(snapshot_date) AS high FROM kept GROUP BY 1),
+spans AS (
+    SELECT product_id, min(snapshot_date) AS low, max(snapshot_date) AS high FROM kept GROUP BY 1),
 grid AS (SELECT * FROM spans JOIN {_CALENDAR} ON snapshot_date BETWEEN low AND high),
 filled AS (
     SELECT snapshot_date, product_id, {_LAST_KNOWN}, own_cells
@@ -279,7 +280,7 @@ FROM filled"""
 
 
 def warehouse_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the downloads into a star schema in two runs, and return each fact with its dimensions."""
+    """Load the downloads into a star schema in two runs; return each fact with its dimensions."""
     snapshots = read_table(spark, data_dir, "catalog_snapshots")
     warehouse, dates = Warehouse(spark, new_folder(spark, "warehouse")), download_dates(snapshots)
     warehouse.load(snapshots.where(is_dated(dates[: len(dates) // 2])))

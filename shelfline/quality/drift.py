@@ -21,9 +21,10 @@ def field_kinds(messages: DataFrame) -> DataFrame:
     with that field and kind, which is when a sender's change began.
     """
     day = utc_date("received_at").alias("received_date")
+    tokens = F.regexp_extract_all(F.col("payload").cast("string"), F.lit(_TOKEN), 0)
     shapes = checkpointed(
         messages.where(parse_object(F.col("payload"), ()).isNotNull())
-        .withColumn("tokens", F.regexp_extract_all(F.col("payload").cast("string"), F.lit(_TOKEN), 0))
+        .withColumn("tokens", tokens)
         .select("partition_id", "msg_offset", day, _shape(F.col("tokens")).alias("shape"))
         .distinct()
         .groupBy("received_date", "shape")
@@ -51,7 +52,8 @@ def field_kinds(messages: DataFrame) -> DataFrame:
     )
     total = F.col("day")[1]
     absent = F.struct(
-        F.lit("absent").alias("value_kind"), (total - F.zeroifnull("present")).alias("message_count")
+        F.lit("absent").alias("value_kind"),
+        (total - F.zeroifnull("present")).alias("message_count"),
     )
     first_seen = F.min("received_date").over(Window.partitionBy("field_name", "value_kind"))
     return (
@@ -77,7 +79,9 @@ def _shape(tokens: Column) -> Column:
 
     start = F.struct(F.lit(0).alias("depth"), F.array().cast("array<string>").alias("kept"))
     top_level = F.aggregate(tokens, start, keep_top_level)["kept"]
-    return F.transform(top_level, lambda token, at: F.when(at % 2 == 0, token).otherwise(_kind(token)))
+    return F.transform(
+        top_level, lambda token, at: F.when(at % 2 == 0, token).otherwise(_kind(token))
+    )
 
 
 def _kind(token: Column) -> Column:

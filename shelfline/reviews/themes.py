@@ -12,7 +12,6 @@ from pyspark.sql.types import DoubleType
 
 from shelfline.functions.cells import parse_displayed
 from shelfline.functions.text import department, words
-from shelfline.operators.evaluation import evaluated_once
 from shelfline.operators.joins import attach
 from shelfline.workspace import checkpointed
 

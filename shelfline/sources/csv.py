@@ -64,7 +64,7 @@ def header_of(records: DataFrame) -> list[str | None] | None:
 
 
 def under_header(records: DataFrame, header: Sequence[str | None]) -> DataFrame:
-    """The data records with their ``fields``, which must fit the header that all files must have."""
+    """The data records with their ``fields``. All files must have this header and fit it."""
 
     def fail(problem: str) -> Column:
         return F.raise_error(F.format_string(f"line %d of %s {problem}", "record_no", "file_path"))

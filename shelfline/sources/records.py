@@ -67,11 +67,12 @@ def split_records(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
                 yield from _joined(batches, shared.value)
 
         in_order = F.sort_array(F.collect_list(F.struct("record_no", "csv_text")))["csv_text"]
+        whole = F.array_join(in_order, "")
         rejoined = (
             lines.mapInArrow(fragments, schema)
             .where("is_fragment")
             .groupBy(*file_columns.columns, "row_no")
-            .agg(F.min("record_no").alias("record_no"), F.array_join(in_order, "").alias("csv_text"))
+            .agg(F.min("record_no").alias("record_no"), whole.alias("csv_text"))
         )
         records = records.where("NOT is_fragment").unionByName(rejoined, allowMissingColumns=True)
     return records.drop("is_fragment").withColumn("csv_text", F.rtrim("csv_text", F.lit("\r\n")))
@@ -126,7 +127,7 @@ def _with_fixed_splits(lines: DataFrame) -> DataFrame:
 
 
 def _split_starts(lines: DataFrame) -> tuple[dict, set[int]]:
-    """Per split of a divided file its start and whether it is the last; and the tasks with fragments.
+    """Each split's start and whether it is its file's last; and the tasks that hold fragments.
 
     One row per split is collected, as many as Spark already holds to schedule the scan.
     """
@@ -150,7 +151,8 @@ def _by_split(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterat
 
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            differs = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file_path", "split"))
+            keys = batch["file_path"], batch["split"]
+            differs = (pc.not_equal(key[1:], key[:-1]) for key in keys)
             cuts = np.flatnonzero(pc.or_(*differs)) + 1
             yield from (batch[first:last] for first, last in pairwise([0, *cuts, len(batch)]))
 
@@ -191,8 +193,8 @@ def _joined(batches: Iterator[pa.RecordBatch], starts: dict) -> Iterator[pa.Reco
         for lines in runs:
             closed = np.flatnonzero(~_open_quotes(lines, position[0] or bool(unfinished)))
             if cut := closed.max(initial=0):
-                records, position = _records(pa.concat_batches([*unfinished, lines[:cut]]), position)
-                unfinished = []
+                finished, unfinished = pa.concat_batches([*unfinished, lines[:cut]]), []
+                records, position = _records(finished, position)
                 yield records
             if cut < len(lines):
                 unfinished.append(lines[cut:])

@@ -74,7 +74,8 @@ def restore_archive(events: DataFrame) -> str:
     path = new_folder(events.sparkSession, "archive")
     days = {"sent_date": utc_date("sent_at"), "received_date": utc_date("received_at")}
     dated = events.withColumns(days).hint("rebalance", *days)
-    with preferring(events.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    all_writers = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with preferring(events.sparkSession, all_writers):
         dated.write.parquet(path, partitionBy=list(days))
     return path
 

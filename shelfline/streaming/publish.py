@@ -35,8 +35,8 @@ log = logging.getLogger(__name__)
 class Pace:
     """At most ``rows_per_step`` rows go out in a step, and a step starts ``every`` interval.
 
-    Without an interval, steps follow at once. They keep the order of a file; ``in_order`` also sorts
-    the rows within each. With ``watch`` the job waits for further files instead of ending.
+    Without an interval, steps follow at once. They keep the order of a file; ``in_order`` also
+    sorts the rows within each. With ``watch`` the job waits for further files instead of ending.
     """
 
     rows_per_step: int = 10_000_000
@@ -90,12 +90,14 @@ def publish_files(
     sender = stream_paths(spark, outbox.tickets, files_per_step=1).writeStream.foreachBatch(send)
     interval, queries = pace.every or "0 seconds", []
     try:
-        queries.append(start_stream(spark, intake, f"{checkpoint}/intake", pace.watch and interval))
+        polling = interval if pace.watch else None
+        queries.append(start_stream(spark, intake, f"{checkpoint}/intake", polling))
         queries[0].processAllAvailable()
         queries.append(start_stream(spark, sender, f"{checkpoint}/sender", interval))
         queries[1].processAllAvailable()
-        while pace.watch and not any(query.awaitTermination(1) for query in queries):
-            pass
+        watching = pace.watch
+        while watching:
+            watching = not any(query.awaitTermination(timeout=1) for query in queries)
     finally:
         for query in queries:
             query.stop()
@@ -148,8 +150,8 @@ class _Outbox:
 
     def _store(self, paths: list[str], earlier: dict[str, int], step_rows: int) -> dict[str, int]:
         layout = self.note("layout", {})
-        records = split_records(self.spark, paths) if paths else None
-        header = records and (layout.get("header") or header_of(records))
+        records = split_records(self.spark, paths)
+        header = layout.get("header") or header_of(records)
         if not header:
             return earlier | {"step_rows": step_rows}
         rows = checkpointed(under_header(records, header).select("file_path", "row_no", "fields"))
@@ -174,7 +176,7 @@ class _Outbox:
 
 
 def _as_sent(cell: Column, kind: str) -> Column:
-    """A number if the cell holds one of its column's kind, ``12.0`` as a count too; else its text."""
+    """The cell as a number of its column's kind, ``12.0`` as a count too, or else as text."""
     if kind == "string":
         return cell
     plain = F.regexp_replace(cell, r"\.0*\z", "") if kind == "bigint" else cell

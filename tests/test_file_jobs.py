@@ -180,7 +180,8 @@ def test_one_file_goes_out_in_order_although_many_tasks_read_it(spark, tmp_path,
 
 def test_the_paced_export_sends_every_cell_in_five_steps(spark, small_tables):
     sent = ingest.publish_export_paced(spark, small_tables)
-    expected = """SELECT * REPLACE (stock_count::DOUBLE AS stock_count, weight_kg::DOUBLE AS weight_kg)
+    expected = """
+        SELECT * REPLACE (stock_count::DOUBLE AS stock_count, weight_kg::DOUBLE AS weight_kg)
         FROM (SELECT nullif(COLUMNS(*), '') FROM source_listings)"""
     assert_matches_sql(sent.drop("record_no", "step_no", "sent_text"), expected, small_tables)
     records, step_numbers = zip(*sorted(rows_of(sent, "record_no", "step_no")))

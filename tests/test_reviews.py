@@ -127,7 +127,7 @@ def test_themes_learn_the_tone_of_unlisted_words(spark):
 
 def test_themes_need_no_determiner_and_a_sentence_may_have_two(spark):
     # These reviews are made up for the test.
-    texts = ["Battery died fast", "The lid and the handle broke", "Great lid", "I love a good handle"]
+    texts = ["Battery died fast", "The lid and the handle broke", "Great lid", "A good handle"]
     rows = [(f"p{n}", "Cook", "2" if n < 2 else "5", text) for n, text in enumerate(texts)]
     schema = "product_id string, category string, rating string, review_text string"
     themes = department_themes(frame(spark, schema, rows))

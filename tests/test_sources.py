@@ -158,7 +158,7 @@ def test_a_consumed_kafka_topic_has_the_layout_of_the_stored_messages(spark):
 
 @pytest.mark.usefixtures("tiny_parts")
 def test_a_small_batch_reads_only_its_own_partitions(spark, tmp_path):
-    rows = spark.range(200).withColumn("at", F.timestamp_seconds(F.nullif(F.col("id"), F.lit(0)) * 8640))
+    rows = spark.range(200).selectExpr("id", "timestamp_seconds(nullif(id, 0) * 8640) AS at")
     hashed, dated = (
         VersionedTable(spark, str(tmp_path / str(by)), "id bigint, at timestamp", ["id"], by)
         for by in (None, "at")

@@ -202,11 +202,13 @@ def test_the_later_file_of_a_plain_inbox_wins(spark, tmp_path, folder):
     inbox.mkdir()
     for price, delivered in [(10, 2000), (12, 3000), (8, 1000)]:
         file = inbox / f"{price}.csv"
-        file.write_bytes(f'header\r\nP1,"a\r\nb",c,{price},20,50,4,100,99,{9000 - delivered}'.encode())
+        record = f'P1,"a\r\nb",c,{price},20,50,4,100,99,{9000 - delivered}'
+        file.write_bytes(f"header\r\n{record}".encode())
         os.utime(file, (delivered, delivered))
         current = DeliveryLoader(spark, folder).catch_up([stream_paths(spark, str(inbox))])
-    assert rows_of(current, "product_name", "discounted_price", "records_seen") == [("a\r\nb", 12, 3)]
-    assert current.first().file_id not in (None, 99)
+    [row] = current.collect()
+    assert (row.product_name, row.discounted_price, row.records_seen) == ("a\r\nb", 12, 3)
+    assert row.file_id not in (None, 99)
 
 
 def assert_finds_the_busiest(reported, ids, min_share):

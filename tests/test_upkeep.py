@@ -51,7 +51,8 @@ def test_the_warehouse_keeps_its_keys_through_stops_and_repeats(spark, awkward_t
 @pytest.mark.usefixtures("tiny_slices")
 def test_compaction_leaves_few_ordered_files_and_every_row(spark, awkward_tables):
     events = read_table(spark, awkward_tables, "product_events")
-    compacted, limit = history.archive_compaction(spark, awkward_tables), math.ceil(events.count() / 50)
+    compacted = history.archive_compaction(spark, awkward_tables)
+    limit = math.ceil(events.count() / 50)
     assert bag(compacted.select(*events.columns)) == bag(events)
 
     days = {}

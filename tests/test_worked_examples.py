@@ -57,7 +57,8 @@ def test_brand_share(check):
 def test_weighted_rating_leaders(check):
     rows = [("P2", 4.5, 4000), ("P1", 5.0, 250), ("P3", 2.5, 1000)]
     products = [product(key, rating=rating, rating_count=count) for key, rating, count in rows]
-    expected = [("Home", at + 1, *rows[at], 4.0, score) for at, score in enumerate([4.4, 4.2, 3.25])]
+    scores = [4.4, 4.2, 3.25]
+    expected = [("Home", at + 1, *rows[at], 4.0, score) for at, score in enumerate(scores)]
     check(reports.weighted_rating_leaders, expected, products=products)
 
 
@@ -67,7 +68,8 @@ def test_discount_rating_correlation(check):
         for discount, rating, count in [(10.0, 1.0, 9), (20.0, 3.0, 5), (30.0, 2.0, 5)]
     ]
     expected = [("Home|Kitchen", 3, 0.5, 0.05, -math.sqrt(3) / 2), ("x", 1, None, None, None)]
-    check(reports.discount_rating_correlation, expected, products=[*products, product(category="x")])
+    products.append(product(category="x"))
+    check(reports.discount_rating_correlation, expected, products=products)
 
 
 def test_stratified_product_sample(check):
@@ -160,7 +162,7 @@ def test_rating_count_movers(check):
 def test_department_price_sensitivity(check):
     # Half the price brings four times the new ratings.
     weeks = enumerate([(10.0, 0), (5.0, 7), (5.0, 35)])
-    rows = [seen(week, discounted_price=price, rating_count=count) for week, (price, count) in weeks]
+    rows = [seen(at, discounted_price=price, rating_count=count) for at, (price, count) in weeks]
     rows += [seen(week, "steady", rating_count=week**2) for week in range(3)]
     check(history.department_price_sensitivity, [("Home", 1, 2, -2.0)], catalog_snapshots=rows)
 
