@@ -60,9 +60,8 @@ def decode(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
     inside a character. Null lists and null ids give no bytes; an unknown id is an error.
     """
     shared = rows.sparkSession.sparkContext.broadcast(pa.array(vocabulary, pa.binary()))
-    return rows.withColumns(
-        computed(_decode, "decoded binary", F.col("token_ids"), setup=lambda: shared.value)
-    )
+    columns = computed(lambda ids: _decode(shared.value, ids), "decoded binary", F.col("token_ids"))
+    return rows.withColumns(columns)
 
 
 def _decode(tokens: pa.Array, ids: pa.Array) -> tuple:

@@ -125,20 +125,25 @@ def computed(
     """The columns of ``schema``, which ``function`` computes from Arrow arrays, row for row.
 
     It gets about a megabyte of the first column at a time, which bounds its memory. If there is a
-    ``setup``, that runs once per task and its result is the function's first argument.
+    ``setup``, that runs once per task and its result is the function's first argument. Functions
+    without one can share a Python worker.
     """
     layout = arrow_schema(schema)
 
-    @F.arrow_udf(schema)
-    def compute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        call = partial(function, setup()) if setup else function
+    def results(call: Callable[..., Sequence], arrays: tuple) -> Iterator[pa.Array]:
+        for rows in chunks(_sizes(arrays[0])):
+            result = call(*(array[rows] for array in arrays))
+            yield pa.record_batch(list(result), schema=layout).to_struct_array()
+
+    def per_batch(*arrays: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(results(function, arrays)))
+
+    def per_task(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        call = partial(function, setup())
         for batch in batches:
-            arrays = batch if isinstance(batch, tuple) else (batch,)
-            for rows in chunks(_sizes(arrays[0])):
-                result = call(*(array[rows] for array in arrays))
-                yield pa.record_batch(list(result), schema=layout).to_struct_array()
+            yield from results(call, batch if isinstance(batch, tuple) else (batch,))
 
-    record = compute(*columns)
+    record = F.arrow_udf(per_task if setup else per_batch, schema)(*columns)
     return {name: record[name] for name in layout.names}
 
 

@@ -6,7 +6,9 @@ digests in place of bulky outputs, so that two runs are cheap to compare. Where
 result, the ``*_SQL`` constant beside the query does so in DuckDB's dialect.
 """
 
+import hashlib
 import os
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import bpe
-from shelfline.llm.arrays import as_binary, bounds_of
+from shelfline.llm.arrays import bounds_of
 from shelfline.llm.corpus import computed
 from shelfline.llm.decontamination import find_contamination
 from shelfline.llm.exact_dedup import mark_copies
@@ -52,16 +54,17 @@ def byte_vocabulary(tokenizer_dir: str | None = None) -> list[bytes]:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again."""
 
-    def little_endian(ids: pa.Array) -> tuple:
+    def digests(ids: pa.Array) -> tuple:
         bounds = bounds_of(pc.list_value_length(ids).to_numpy())
-        return (as_binary(ids.flatten().to_numpy().astype("<u4"), bounds),)
+        packed = ids.flatten().to_numpy().astype("<u4")
+        return ([hashlib.sha256(packed[start:end]).hexdigest() for start, end in pairwise(bounds)],)
 
     vocabulary = byte_vocabulary()
-    packed = computed(little_endian, "packed binary", F.col("token_ids"))["packed"]
+    digest = computed(digests, "digest string", F.col("token_ids"))["digest"]
     return bpe.decode(bpe.encode(read(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed, 256).alias("ids_sha256"),
+        digest.alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
