@@ -1,9 +1,10 @@
-"""Shingle sets inside a task: sketching them, and comparing a small group exhaustively."""
+"""Shingle sets inside a task: sketching them, branching a node, and comparing small groups."""
 
 import math
-from collections.abc import Iterator
+import random
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,33 @@ def sketch(texts: pa.Array, size: int, trees: int) -> tuple:
     )
 
 
+def leaves_below(
+    signatures: np.ndarray, labels: np.ndarray, path: int, branches: Sequence[int], leaf_size: int
+) -> Iterator[np.ndarray]:
+    """Branch a node by so many tokens at each further level, and yield the members of its leaves.
+
+    A node ends once few members lie outside its commonest label; those then meet all the others.
+    """
+    choose = random.Random(path).randrange
+    pending = [(np.arange(len(labels)), 0)]
+    while pending:
+        members, level = pending.pop()
+        names, counts = np.unique(labels[members], return_counts=True)
+        outsiders = members[labels[members] != names[counts.argmax()]]
+        if len(outsiders) <= leaf_size or level == len(branches):
+            rows, columns = (
+                [side[at : at + leaf_size] for at in range(0, len(side), leaf_size)]
+                for side in (outsiders, members)
+            )
+            yield from starmap(np.union1d, product(rows, columns))
+            continue
+        for _ in range(branches[level]):
+            tokens = signatures[members, choose(TOKENS)]
+            order = np.argsort(tokens, kind="stable")
+            children = np.split(members[order], arrays.run_starts(tokens[order]))
+            pending += [(child, level + 1) for child in children if len(child) > 1]
+
+
 def plausible_groups(
     signatures: np.ndarray, labels: np.ndarray, sizes: np.ndarray, similarity: float
 ) -> Iterator[np.ndarray]:

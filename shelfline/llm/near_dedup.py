@@ -37,7 +37,8 @@ class ChosenPath(NamedTuple):
     """What counts as a near copy, and the shape of the trees.
 
     ``recall`` is the chance to find a pair of just the least ``similarity`` that stays in large
-    nodes down to ``max_depth``. For any other pair it is higher.
+    nodes down to ``max_depth``. For any other pair it is higher. Spark branches a node until it
+    fits a task, which holds ``task_size`` signatures at most, and that task branches it further.
     """
 
     similarity: float = 0.75
@@ -45,6 +46,7 @@ class ChosenPath(NamedTuple):
     recall: float = 0.9999
     leaf_size: int = 512
     max_depth: int = 16
+    task_size: int = 50_000
 
     def branches(self, depth: int) -> int:
         """By how many tokens a node at this depth branches: 1 / similarity in the long run."""
@@ -102,9 +104,7 @@ def _tree_links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> list
     nodes = F.transform("roots", lambda token, tree: F.xxhash64(tree, token))
     placed = sets.select("variant", F.explode(nodes).alias("node"))
     sizes = placed.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    shared = attach(placed, measured(stored(sizes, "nodes")), ["node"])
-    described = sets.withColumn("label", F.col("doc_id")).select(*_MEMBER)
-    members = stored(shared.join(described, "variant"), "members")
+    members = stored(attach(placed, sizes, ["node"]), "nodes")
 
     is_large = F.col("size") > settings.leaf_size
     large = members.where(is_large)
@@ -113,21 +113,25 @@ def _tree_links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> list
     blocked = large.withColumn("place", place).where(F.col("place") <= _BLOCKED_NODES).drop("place")
     block = F.pmod(F.xxhash64("node", "variant"), F.ceil(F.col("size") / settings.leaf_size))
     leaves = members.where(~is_large).union(blocked).withColumn("node", F.xxhash64("node", block))
+    described = sets.withColumn("label", F.col("doc_id")).select(*_MEMBER)
+    leaves = leaves.join(described, "variant").withColumn("depth", F.lit(settings.max_depth))
     links = _confirmed(leaves, texts, settings)
     if large.isEmpty():
         return [links]
 
-    frontier = large.join(components(links), "doc_id", "left")
-    frontier = frontier.withColumn("label", F.coalesce("component_id", "label"))
-    return [links, _confirmed(_descend(frontier.select("node", *_MEMBER), settings), texts, settings)]
+    labelled = described.join(components(links), "doc_id", "left")
+    labelled = labelled.withColumn("label", F.coalesce("component_id", "label"))
+    frontier = large.join(labelled, "variant").select("node", *_MEMBER)
+    remaining = _descend(frontier, corpus.sharding(large, settings.task_size)[1], settings)
+    return [links, _confirmed(remaining, texts, settings)]
 
 
-def _descend(frontier: DataFrame, settings: ChosenPath) -> DataFrame:
-    """Branch large nodes until little is left to compare, and return the leaves.
+def _descend(frontier: DataFrame, task_share: int, settings: ChosenPath) -> DataFrame:
+    """Branch the nodes that exceed a task's share, and return those that result with their depth.
 
     A node ends when all its members are connected, or when few lie outside its largest group.
     """
-    ended = []
+    ended, fitting = [], []
     for depth in range(1, settings.max_depth + 1):
         census = (
             frontier.groupBy("node", "label")
@@ -137,13 +141,16 @@ def _descend(frontier: DataFrame, settings: ChosenPath) -> DataFrame:
             .where("size > main.count")
         )
         nodes = stored(attach(frontier, census, ["node"]), "frontier")
-        ends = F.lit(depth == settings.max_depth) | (F.expr("size - main.count") <= settings.leaf_size)
+        ends = (F.expr("size - main.count") <= settings.leaf_size) | (depth == settings.max_depth)
+        fits = F.col("size") <= task_share
         ended.append(nodes.where(ends))
-        if nodes.where(~ends).isEmpty():
+        fitting.append(nodes.where(~ends & fits).select("node", *_MEMBER, F.lit(depth)))
+        if (branching := nodes.where(~ends & ~fits)).isEmpty():
             break
         children = F.array(*map(_child, range(settings.branches(depth))))
-        frontier = nodes.where(~ends).select(F.explode(children).alias("node"), *_MEMBER)
-    return _leaves(reduce(DataFrame.union, ended), settings.leaf_size)
+        frontier = branching.select(F.explode(children).alias("node"), *_MEMBER)
+    leaves = _leaves(reduce(DataFrame.union, ended), settings.leaf_size)
+    return reduce(DataFrame.union, fitting, leaves.withColumn("depth", F.lit(settings.max_depth)))
 
 
 def _child(branch: int) -> Column:
@@ -178,16 +185,20 @@ def _leaves(ended: DataFrame, leaf_size: int) -> DataFrame:
     return attach(members, shapes, ["grid"]).select(F.explode(cells).alias("node"), *_MEMBER)
 
 
-def _confirmed(leaves: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
-    """Compare each leaf exhaustively. Trees often repeat a leaf, which is compared once."""
+def _confirmed(nodes: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
+    """Compare the leaves of each node exhaustively. A leaf that trees repeat is compared once."""
+    path = F.when(F.col("depth") < settings.max_depth, F.col("node"))
     gathered = (
-        leaves.groupBy("node")
+        nodes.groupBy("node", "depth")
         .agg(F.sort_array(F.collect_list(F.struct(*_MEMBER))).alias("members"))
-        .select("members")
+        .select("members", "depth", path.alias("path"))
         .where(F.size("members") > 1)
         .distinct()
     )
-    screen = partial(_screen, similarity=settings.similarity)
+    branches = [settings.branches(depth) for depth in range(1, settings.max_depth)]
+    screen = partial(
+        _screen, similarity=settings.similarity, branches=branches, leaf_size=settings.leaf_size
+    )
     wanted = gathered.mapInArrow(screen, "doc_id long, variant long, group long")
     wanted = stored(wanted.groupBy(*KEY).agg(F.collect_set("group").alias("groups")), "plausible")
     groups = (
@@ -205,20 +216,24 @@ def _members(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
     return pa.RecordBatch.from_struct_array(batch["members"].flatten()), bounds
 
 
-def _screen(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+def _screen(
+    batches: Iterator[pa.RecordBatch], similarity: float, branches: list[int], leaf_size: int
+) -> Iterator[pa.RecordBatch]:
     """The members of the groups that need full sets. A group is named by a hash of its members."""
-    for members, bounds in map(_members, batches):
-        signatures = arrays.flat_bytes(members["signature"])[0].view("<u2")
-        columns = [
-            signatures.reshape(-1, minhash.TOKENS),
-            members["label"].to_numpy(),
-            members["n_shingles"].to_numpy(),
-        ]
-        groups = [
-            first + group
-            for first, last in pairwise(bounds)
-            for group in minhash.plausible_groups(*(c[first:last] for c in columns), similarity)
-        ]
+    for batch in batches:
+        members, bounds = _members(batch)
+        tokens = arrays.flat_bytes(members["signature"])[0].view("<u2").reshape(-1, minhash.TOKENS)
+        labels, sizes = members["label"].to_numpy(), members["n_shingles"].to_numpy()
+        groups = []
+        for (first, last), node in zip(pairwise(bounds), batch.drop_columns("members").to_pylist()):
+            rows = np.arange(first, last)
+            leaves = [rows]
+            if below := branches[node["depth"] - 1 :]:
+                found = minhash.leaves_below(tokens[rows], labels[rows], node["path"], below, leaf_size)
+                leaves = map(rows.take, found)
+            for leaf in leaves:
+                found = minhash.plausible_groups(tokens[leaf], labels[leaf], sizes[leaf], similarity)
+                groups += map(leaf.take, found)
         if groups:
             chosen = members.select(KEY).take(np.concatenate(groups))
             edges = arrays.bounds_of([len(group) for group in groups])

@@ -54,15 +54,15 @@ def test_the_threshold_chains_short_and_very_long_texts(spark):
     check(spark, [*texts, " ".join(long), edited(random_, long, 900)])
 
 
-@pytest.mark.parametrize("max_depth", [2, 16])
-def test_families_larger_than_a_leaf(spark, max_depth):
+@pytest.mark.parametrize("max_depth, task_size", [(2, 1), (16, 45)], ids=["shallow", "deep"])
+def test_families_larger_than_a_leaf(spark, max_depth, task_size):
     random_ = random.Random(2)
     base, passage = prose(random_, 120), prose(random_, 40)
     relative = edited(random_, base, 6).split()
     texts = [edited(random_, base, random_.randrange(6)) for _ in range(120)]
     texts += [edited(random_, relative, 1) for _ in range(40)]
     texts += [" ".join(passage + prose(random_, random_.randrange(4, 40))) for _ in range(70)]
-    check(spark, texts, ChosenPath(leaf_size=16, max_depth=max_depth))
+    check(spark, texts, ChosenPath(leaf_size=16, max_depth=max_depth, task_size=task_size))
 
 
 def test_an_empty_table(spark):
@@ -71,7 +71,8 @@ def test_an_empty_table(spark):
 
 def test_more_recall_or_less_similarity_takes_more_trees():
     assert ChosenPath(recall=0.999, max_depth=1).trees() == 5
-    assert ChosenPath(recall=0.9).trees() < ChosenPath().trees() < ChosenPath(similarity=0.5).trees()
+    assert ChosenPath(recall=0.9).trees() < ChosenPath().trees()
+    assert ChosenPath().trees() < ChosenPath(similarity=0.5).trees()
 
 
 @pytest.mark.parametrize("task_links", [1000, 0], ids=["one step", "contraction"])
