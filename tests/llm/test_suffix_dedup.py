@@ -24,8 +24,8 @@ def brute_force(docs, length):
         gone = {at for run in runs for at in range(run["start"], run["end"] + length - 1)}
         data = (doc[1] or "").encode()
         kept = bytes(byte for at, byte in enumerate(data) if at not in gone)
-        counts = dict(n_bytes=len(data), n_removed=len(gone))
-        expected.append(dict(**counts, removed_spans=spans_of(gone), kept_bytes=kept))
+        sizes = dict(n_bytes=len(data), n_removed=len(gone))
+        expected.append(dict(**sizes, removed_spans=spans_of(gone), kept_bytes=kept))
     return expected
 
 
