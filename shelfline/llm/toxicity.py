@@ -55,12 +55,14 @@ def fit_toxicity(
     sizes = tokens.agg(*(F.zeroifnull(F.sum(name)) for name in _COUNTS[:2])).first()
     n_docs = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
     frequent = F.greatest(*(F.col(name) > rare_share * size for name, size in zip(_COUNTS, sizes)))
-    telling = _is_telling(*n_docs)
+    leaning = _leaning(*n_docs).alias("leaning")
 
-    known = tokens.where(frequent).withColumn("telling", telling).toArrow().sort_by("key")
+    known = tokens.where(frequent).select("*", leaning).toArrow().sort_by("key")
+    is_telling = np.append(known["leaning"].to_numpy() > 0, False)
     vocabulary = examples.sparkSession.sparkContext.broadcast(known["key"].to_numpy())
     bigrams = _counted(examples, lambda: _bigram_reader(pd.Index(vocabulary.value)))
-    pairs = stored(bigrams.where(frequent & telling), "bigrams").toArrow().sort_by("key")
+    bigrams = bigrams.where(frequent).select("*", leaning).where("leaning != 0")
+    pairs = _telling_bigrams(stored(bigrams, "bigrams").toArrow().sort_by("key"), is_telling)
 
     token_counts, bigram_counts = (
         np.array([table[name].to_numpy() for name in _COUNTS[:2]]) for table in (known, pairs)
@@ -68,7 +70,7 @@ def fit_toxicity(
     counts = Counts(
         vocabulary=known["key"].to_numpy(),
         token_counts=np.column_stack([token_counts, np.array(sizes) - token_counts.sum(axis=1)]),
-        is_telling=np.append(known["telling"].to_numpy(), False),
+        is_telling=is_telling,
         bigrams=pairs["key"].to_numpy(),
         bigram_counts=bigram_counts,
     )
@@ -168,16 +170,31 @@ def _counted(examples: DataFrame, reader: Callable[[], Callable]) -> DataFrame:
     return partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
-def _is_telling(ordinary_docs: int, toxic_docs: int) -> Column:
-    """Whether an expression is several times commoner in one class, beyond chance (a G-test)."""
+def _leaning(ordinary_docs: int, toxic_docs: int) -> Column:
+    """1 or -1 if an expression is several times commoner in toxic or in ordinary texts, else 0.
+
+    The difference must also be beyond chance, by a G-test.
+    """
     if not ordinary_docs or not toxic_docs:
-        return F.lit(False)
+        return F.lit(0)
     total = ordinary_docs + toxic_docs
     seen = [F.col("ordinary_docs"), F.col("toxic_docs")]
     rates = [seen[0] / ordinary_docs, seen[1] / toxic_docs]
     overall = sum(seen) / total
     evidence = sum(F.zeroifnull(n * F.log(rate / overall)) for n, rate in zip(seen, rates))
-    return (evidence > math.log(total)) & (F.greatest(*rates) > _TELLING_RATIO * F.least(*rates))
+    differs = (evidence > math.log(total)) & (F.greatest(*rates) > _TELLING_RATIO * F.least(*rates))
+    return F.when(differs, F.sign(rates[1] - rates[0])).otherwise(0)
+
+
+def _telling_bigrams(bigrams: pa.Table, is_telling: np.ndarray) -> pa.Table:
+    """The bigrams that lean toxic, and the ordinary uses of a toxic token.
+
+    Other expressions of ordinary text say nothing about toxicity. Nor does the id that rare tokens
+    share, since what is rare depends on the size of a class.
+    """
+    ids = np.array(np.divmod(bigrams["key"].to_numpy(), 2**32))
+    matters = (bigrams["leaning"].to_numpy() > 0) | is_telling[ids].any(axis=0)
+    return bigrams.filter(matters & (ids < len(is_telling) - 1).all(axis=0))
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

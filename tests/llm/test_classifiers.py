@@ -88,6 +88,7 @@ def test_toxicity_of_words_phrases_and_odd_rows(spark):
     model = fit_toxicity(frame(spark, EXAMPLES, examples))
 
     toxic = [sample("GRUMBLEDUCK!"), sample("hat off"), sample("grumbleduck", 10_000)]
+    toxic.append(sample("fine fine grumbleduck", 3))
     clean = [sample("off hat"), sample("quince"), "words never seen before", sample("fine", 10_000)]
     docs = with_odd_rows(toxic + clean)
     scored = score_toxicity(documents(spark, docs, "is_toxic"), model)
