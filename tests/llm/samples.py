@@ -3,6 +3,7 @@
 import random
 from collections.abc import Sequence
 
+from hypothesis import HealthCheck, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.frames import bag, frame, rows_of
@@ -12,6 +13,9 @@ Doc = tuple[int | None, str | None]
 # Names that operators use on the way, and one that only works in quotes.
 CLASHING = ("variant", "found", "label", "seed", "count", "row", "a.b")
 
+# Spark may keep the machine busy while a property is tried.
+unhurried = settings(deadline=None, suppress_health_check=[HealthCheck.too_slow])
+
 
 def prose(random_: random.Random, words: int, vocabulary: int = 5000) -> list[str]:
     """Random words."""

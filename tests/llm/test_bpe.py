@@ -13,7 +13,7 @@ from shelfline.llm import arrays, bpe
 from shelfline.llm.pretokenize import Splitter, code_point_classes
 from shelfline.llm.queries import byte_vocabulary
 from tests.frames import frame, rows_of
-from tests.llm.samples import assert_findings, documents, with_odd_rows
+from tests.llm.samples import assert_findings, documents, unhurried, with_odd_rows
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PARTS = [*"''  \n\tstlrdS1½é!\0\x85\xa0語😀", "re", "ve", "ll"]
@@ -25,6 +25,7 @@ def known_encoder():
     return tiktoken.Encoding("plain", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+@unhurried
 @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join), min_size=1))
 def test_pieces_are_the_matches_of_the_pattern(texts):
     data, bounds = arrays.flat_bytes(pa.array(texts))

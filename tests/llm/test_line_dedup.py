@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from shelfline.llm.line_dedup import remove_shared_blocks
 from shelfline.llm.patience import common_blocks
-from tests.llm.samples import assert_findings, documents, spans_of
+from tests.llm.samples import assert_findings, documents, spans_of, unhurried
 
 
 def longest_common(old, new):
@@ -17,6 +17,7 @@ def longest_common(old, new):
     return lengths[-1]
 
 
+@unhurried
 @given(st.lists(st.integers(0, 5)), st.lists(st.integers(0, 5)))
 def test_blocks_are_equal_ordered_and_found_if_anything_is_shared(old, new):
     blocks, reached = common_blocks(old, new), (0, 0)
@@ -27,6 +28,7 @@ def test_blocks_are_equal_ordered_and_found_if_anything_is_shared(old, new):
     assert bool(blocks) == bool(set(old) & set(new))
 
 
+@unhurried
 @given(st.lists(st.integers(0, 30), unique=True), st.lists(st.integers(0, 30), unique=True))
 def test_unique_lines_align_as_a_longest_common_subsequence(old, new):
     assert sum(length for *_, length in common_blocks(old, new)) == longest_common(old, new)
