@@ -64,15 +64,20 @@ def sharding(rows: DataFrame, shard_rows: int) -> tuple[int, int]:
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, columns: Callable[[Column], dict[str, Column]]
+    docs: DataFrame,
+    findings: DataFrame,
+    columns: Callable[[Column], dict[str, Column]],
+    bulky: bool = False,
 ) -> DataFrame:
     """Add to every row the ``columns`` derived from its findings, which are null if it has none.
 
-    ``findings`` holds at most one row per :data:`KEY`.
+    ``findings`` holds at most one row per :data:`KEY`. They are :func:`measured` unless ``bulky``
+    says that they grow with the length of the texts.
     """
     longest = max(map(len, docs.columns))
     variant, found = ("_" * longest + name for name in ("variant", "found"))
-    packed = measured(stored(findings, "findings")).select(F.struct("*").alias(found))
+    findings = stored(findings, "findings")
+    packed = (findings if bulky else measured(findings)).select(F.struct("*").alias(found))
     same = [
         F.col("doc_id").eqNullSafe(F.col(found)["doc_id"]),
         F.col(variant) == F.col(found)["variant"],

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import arrays, corpus
-from shelfline.llm.corpus import KEY, measured, sharding, stored
+from shelfline.llm.corpus import KEY, sharding, stored
 from shelfline.llm.spans import SPANS
 from shelfline.llm.stretches import find_stretches
 from shelfline.operators.joins import attach
@@ -81,6 +81,7 @@ def remove_repeated_passages(
         docs,
         findings,
         lambda found: corpus.computed(_remove, _RESULT, corpus.text(), found["occurrences"]),
+        bulky=True,
     )
 
 
@@ -92,7 +93,7 @@ def _cut_corpus(texts: DataFrame, window: int, shard_rows: int, crowded: list[in
     seeds = stored(stretches.groupBy("seed").agg(lanes, recurs).where("recurs OR lanes > 1"), "seeds")
     first = F.min(F.struct(*KEY, "byte_start", "byte_end")).alias("first")
     distinct = (
-        attach(stretches, measured(seeds.where("recurs").select("seed")), ["seed"], "left_semi")
+        attach(stretches, seeds.where("recurs"), ["seed"], "left_semi")
         .groupBy("seed", "digest")
         .agg(first, F.max("doc_id").alias("last_doc"))
         .select("seed", "first.*", "last_doc")
