@@ -100,12 +100,11 @@ def with_excerpts(places: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = places.groupBy(*KEY).agg(F.collect_set(F.struct(*details)).alias("places"))
 
     def cut(data: Column) -> Column:
-        return F.transform(
-            "places",
-            lambda at: at.withField(
-                "excerpt", F.substring(data, at["byte_start"] + 1, at["byte_end"] - at["byte_start"])
-            ),
-        )
+        def filled(place: Column) -> Column:
+            start, end = place["byte_start"], place["byte_end"]
+            return place.withField("excerpt", F.substring(data, start + 1, end - start))
+
+        return F.transform("places", filled)
 
     joined = attach(texts, stored(wanted, "places"), KEY)
     return joined.select(*KEY, F.inline(let(F.col("text").cast("binary"), cut)))

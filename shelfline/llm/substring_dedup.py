@@ -90,7 +90,8 @@ def _cut_corpus(texts: DataFrame, window: int, shard_rows: int, crowded: list[in
     stretches = stored(corpus.expanded(texts, cutter, _STRETCH), "stretches")
     lanes = F.ceil(F.count("*") / sharding(stretches, shard_rows)[1]).alias("lanes")
     recurs = (F.min("doc_id") < F.max("doc_id")).alias("recurs")
-    seeds = stored(stretches.groupBy("seed").agg(lanes, recurs).where("recurs OR lanes > 1"), "seeds")
+    seeds = stretches.groupBy("seed").agg(lanes, recurs)
+    seeds = stored(seeds.where("recurs OR lanes > 1"), "seeds")
     first = F.min(F.struct(*KEY, "byte_start", "byte_end")).alias("first")
     distinct = (
         attach(stretches, seeds.where("recurs"), ["seed"], "left_semi")
@@ -145,7 +146,8 @@ def _confirm(shard: pa.Table, window: int) -> pa.Table:
     words, hashes = arrays.spaced_words(*arrays.flat_bytes(shard["excerpt"].combine_chunks()))
     starts, bounds = arrays.gram_starts(words.bounds, window)
     seeds, first_docs, last_docs = (
-        np.repeat(shard[name].to_numpy(), np.diff(bounds)) for name in ("seed", "doc_id", "last_doc")
+        np.repeat(shard[name].to_numpy(), np.diff(bounds))
+        for name in ("seed", "doc_id", "last_doc")
     )
     _, firsts, kinds, counts = np.unique_all(arrays.gram_hashes(hashes, window)[starts])
 
