@@ -114,23 +114,25 @@ def _tree_links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> list
     block = F.pmod(F.xxhash64("node", "variant"), F.ceil(F.col("size") / settings.leaf_size))
     leaves = members.where(~is_large).union(blocked).withColumn("node", F.xxhash64("node", block))
     described = sets.withColumn("label", F.col("doc_id")).select(*_MEMBER)
-    leaves = leaves.join(described, "variant").withColumn("depth", F.lit(settings.max_depth))
-    links = _confirmed(leaves, texts, settings)
+    leaves = leaves.select("node", "variant", F.lit(settings.max_depth).alias("depth"))
+    links = _confirmed(leaves.join(described, "variant"), texts, settings)
     if large.isEmpty():
         return [links]
 
-    labelled = described.join(components(links), "doc_id", "left")
-    labelled = labelled.withColumn("label", F.coalesce("component_id", "label"))
-    frontier = large.join(labelled, "variant").select("node", *_MEMBER)
-    remaining = _descend(frontier, corpus.sharding(large, settings.task_size)[1], settings)
-    return [links, _confirmed(remaining, texts, settings)]
+    crowd = described.join(large, "variant", "left_semi").join(components(links), "doc_id", "left")
+    crowd = stored(crowd.withColumn("label", F.coalesce("component_id", "label")), "crowd")
+    remaining = _descend(large, crowd, settings)
+    return [links, _confirmed(remaining.join(crowd, "variant"), texts, settings)]
 
 
-def _descend(frontier: DataFrame, task_share: int, settings: ChosenPath) -> DataFrame:
-    """Branch the nodes that exceed a task's share, and return those that result with their depth.
+def _descend(large: DataFrame, crowd: DataFrame, settings: ChosenPath) -> DataFrame:
+    """Branch the nodes that exceed a task's share; return ``node``, ``variant`` and ``depth``.
 
     A node ends when all its members are connected, or when few lie outside its largest group.
+    ``crowd`` describes the members. Their signatures are fetched only where a node branches.
     """
+    task_share = corpus.sharding(large, settings.task_size)[1]
+    frontier = large.join(crowd, "variant").select("node", "variant", "label")
     ended, fitting = [], []
     for depth in range(1, settings.max_depth + 1):
         census = (
@@ -144,11 +146,12 @@ def _descend(frontier: DataFrame, task_share: int, settings: ChosenPath) -> Data
         ends = (F.expr("size - main.count") <= settings.leaf_size) | (depth == settings.max_depth)
         fits = F.col("size") <= task_share
         ended.append(nodes.where(ends))
-        fitting.append(nodes.where(~ends & fits).select("node", *_MEMBER, F.lit(depth)))
+        fitting.append(nodes.where(~ends & fits).select("node", "variant", F.lit(depth)))
         if (branching := nodes.where(~ends & ~fits)).isEmpty():
             break
         children = F.array(*map(_child, range(settings.branches(depth))))
-        frontier = branching.select(F.explode(children).alias("node"), *_MEMBER)
+        signed = branching.join(crowd.select("variant", "signature"), "variant")
+        frontier = signed.select(F.explode(children).alias("node"), "variant", "label")
     leaves = _leaves(reduce(DataFrame.union, ended), settings.leaf_size)
     return reduce(DataFrame.union, fitting, leaves.withColumn("depth", F.lit(settings.max_depth)))
 
@@ -167,7 +170,7 @@ def _leaves(ended: DataFrame, leaf_size: int) -> DataFrame:
     """
     grid = F.when(F.col("main.count") > leaf_size, F.col("main.label")).otherwise(F.col("node"))
     outside = F.expr("label != main.label").alias("outside")
-    members = stored(ended.select(grid.alias("grid"), outside, *_MEMBER).distinct(), "grids")
+    members = stored(ended.select(grid.alias("grid"), outside, "variant").distinct(), "grids")
     shapes = members.groupBy("grid").agg(
         F.ceil(F.count_if("outside") / leaf_size).alias("rows"),
         F.ceil(F.count("*") / leaf_size).alias("columns"),
@@ -182,7 +185,7 @@ def _leaves(ended: DataFrame, leaf_size: int) -> DataFrame:
 
     cells = F.when(F.col("outside"), F.array_union(line("rows"), line("columns")))
     cells = cells.otherwise(line("rows"))
-    return attach(members, shapes, ["grid"]).select(F.explode(cells).alias("node"), *_MEMBER)
+    return attach(members, shapes, ["grid"]).select(F.explode(cells).alias("node"), "variant")
 
 
 def _confirmed(nodes: DataFrame, texts: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -226,14 +229,11 @@ def _screen(
         labels, sizes = members["label"].to_numpy(), members["n_shingles"].to_numpy()
         groups = []
         for (first, last), node in zip(pairwise(bounds), batch.drop_columns("members").to_pylist()):
-            rows = np.arange(first, last)
-            leaves = [rows]
-            if below := branches[node["depth"] - 1 :]:
-                found = minhash.leaves_below(tokens[rows], labels[rows], node["path"], below, leaf_size)
-                leaves = map(rows.take, found)
-            for leaf in leaves:
-                found = minhash.plausible_groups(tokens[leaf], labels[leaf], sizes[leaf], similarity)
-                groups += map(leaf.take, found)
+            rows, below = np.arange(first, last), branches[node["depth"] - 1 :]
+            found = minhash.leaves_below(tokens[rows], labels[rows], node["path"], below, leaf_size)
+            for leaf in map(rows.take, found) if below else [rows]:
+                described = tokens[leaf], labels[leaf], sizes[leaf]
+                groups += map(leaf.take, minhash.plausible_groups(*described, similarity))
         if groups:
             chosen = members.select(KEY).take(np.concatenate(groups))
             edges = arrays.bounds_of([len(group) for group in groups])
