@@ -25,7 +25,7 @@ _CACHE_PIECES = 2**18
 
 
 def read_vocabulary(path: str) -> list[bytes]:
-    """The tokens of a rank file in order of rank. Each line holds a token in base64 and its rank."""
+    """The tokens by rank, from a file whose lines each hold a token in base64 and its rank."""
     with open(path, "rb") as lines:
         fields = filter(None, map(bytes.split, lines))
         tokens = {int(rank): base64.b64decode(token) for token, rank in fields}
@@ -34,22 +34,23 @@ def read_vocabulary(path: str) -> list[bytes]:
     return [tokens[rank] for rank in range(len(tokens))]
 
 
-def encode(docs: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Sequence[bytes], verify: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``token_offsets``, the byte of the text at which each token starts.
 
     ``vocabulary`` lists the tokens by rank, which is also their id. There are no special tokens.
     A null or empty text has no tokens, and bytes that are not UTF-8 count as U+FFFD. Each row is
     encoded whole and on its own, so ids, repeats and other columns do not matter; columns with the
-    two names are replaced. Of equal pairs the leftmost merges first.
+    result's names are replaced. Of equal pairs the leftmost merges first.
+
+    ``verify`` decodes the ids in the same task, and adds ``round_trip``: if that gave the text.
     """
     tables = (list(vocabulary), *_merge_tables(vocabulary), code_point_classes())
     shared = docs.sparkSession.sparkContext.broadcast(tables)
-    columns = computed(
-        _Encoder.encode,
-        "token_ids array<int>, token_offsets array<int>",
-        F.make_valid_utf8(text()),
-        setup=lambda: _Encoder(*shared.value),
-    )
+    function, schema = _Encoder.encode, "token_ids array<int>, token_offsets array<int>"
+    if verify:
+        function, schema = _Encoder.encode_verified, f"{schema}, round_trip boolean"
+    valid = F.make_valid_utf8(text())
+    columns = computed(function, schema, valid, setup=lambda: _Encoder(*shared.value))
     return docs.withColumns(columns)
 
 
@@ -93,6 +94,7 @@ class _Encoder:
         self._byte_ids = byte_ids
         self._pairs = pd.Index(pairs)
         self._merged = np.append(merged, _NO_MERGE)
+        self._tokens = pa.array(tokens, pa.binary())
         self._sizes = np.fromiter(map(len, tokens), np.int32)
         self._whole = dict(zip(tokens, _packed(np.arange(len(tokens))[:, None])))
         self._cache = dict(self._whole)
@@ -108,6 +110,10 @@ class _Encoder:
         within = offsets[:-1] - np.repeat(bounds[:-1], np.diff(token_bounds))
         return as_lists(ids, token_bounds), as_lists(within.astype(np.int32), token_bounds)
 
+    def encode_verified(self, texts: pa.Array) -> tuple:
+        ids, offsets = self.encode(texts)
+        return ids, offsets, pc.equal(*_decode(self._tokens, ids), texts.cast(pa.binary()))
+
     def _ids_of(self, distinct: pa.Array) -> list[bytes]:
         if len(self._cache) > len(self._whole) + _CACHE_PIECES:
             self._cache = dict(self._whole)
@@ -136,7 +142,8 @@ class _Encoder:
 
             pairs = ids[:, :-1] << 32 | ids[:, 1:]
             ranks = np.full(ids.shape, _NO_MERGE)
-            ranks[:, :-1] = self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
+            found = self._pairs.get_indexer(pairs.ravel())
+            ranks[:, :-1] = self._merged[found].reshape(pairs.shape)
             at, rows = ranks.argmin(axis=1), np.arange(len(ids))
             best = ranks[rows, at]
             done = best == _NO_MERGE

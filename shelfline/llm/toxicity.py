@@ -25,7 +25,6 @@ _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _SHINGLE_TOKENS = 12
 _TELLING_RATIO = 3
 _COUNTS = ["ordinary", "toxic", "ordinary_docs", "toxic_docs"]
-_COUNTING_BYTES = 4 * 2**20
 _SCORES = (
     "ordinary_log_likelihood double, toxic_log_likelihood double, "
     "toxicity_score double, is_toxic boolean"
@@ -157,7 +156,7 @@ def _counted(examples: DataFrame, reader: Callable[[], Callable]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = reader()
         for batch in batches:
-            for rows in arrays.chunks(pc.binary_length(batch["text"]).to_numpy(), _COUNTING_BYTES):
+            for rows in arrays.chunks(pc.binary_length(batch["text"]).to_numpy()):
                 keys, firsts, bounds = arrays.sorted_runs(*read(batch["text"][rows]))
                 codes, distinct = pd.factorize(keys[firsts])
                 toxic = np.repeat(batch["label"][rows].to_numpy(), np.diff(bounds))
