@@ -74,13 +74,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: ``doc_id``, ``token_ids``, ``n_tokens``, and whether the ids decode to the text."""
-    vocabulary = byte_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == text().cast("binary")).alias("round_trip"),
-    )
+    encoded = bpe.encode(docs, byte_vocabulary(), verify=True)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trip")
 
 
 STAGES = [
