@@ -8,6 +8,10 @@ on signatures and then on full sets. Independent trees raise the recall to its t
 Only groups are wanted, not all pairs, which keeps a huge family of near copies linear. Equal sets
 enter the trees once. Large nodes are first linked up in random blocks, and after that a pair is
 compared only if it is not connected yet.
+
+A common passage fills large nodes with documents that are otherwise unrelated. Near copies agree on
+the root token of many trees, and a pair that meets in a small node is compared there. So only a set
+that lies in many large nodes can have a partner left to find, and only such sets are branched.
 """
 
 import math
@@ -55,11 +59,26 @@ class ChosenPath(NamedTuple):
 
     def trees(self) -> int:
         """The number of trees that reaches ``recall``."""
+        missed = 1 - self.similarity * self.survival()
+        return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
+
+    def survival(self) -> float:
+        """The chance that a pair of the least similarity gets from a shared root to a leaf."""
         together = 1.0
         for depth in range(self.max_depth - 1, 0, -1):
             together = 1 - (1 - self.similarity * together) ** self.branches(depth)
-        missed = 1 - self.similarity * together
-        return math.ceil(math.log(1 - self.recall, missed)) if missed else 1
+        return together
+
+    def shared_roots(self) -> int:
+        """The most root tokens that a pair can be required to share without missing ``recall``."""
+        trees, agree, found = self.trees(), self.similarity, 0.0
+        for roots in range(trees, 1, -1):
+            one_way = roots * math.log(agree) + (trees - roots) * math.log1p(-agree)
+            chance = math.exp(math.log(math.comb(trees, roots)) + one_way)
+            found += chance * (1 - (1 - self.survival()) ** roots)
+            if found >= self.recall:
+                return roots
+        return 1
 
 
 def group_near_copies(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFrame:
@@ -101,18 +120,12 @@ def group_near_copies(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> D
 
 def _tree_links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> list[DataFrame]:
     """Confirmed links that connect all similar sets which some tree keeps together."""
-    nodes = F.transform("roots", lambda token, tree: F.xxhash64(tree, token))
-    placed = sets.select("variant", F.explode(nodes).alias("node"))
-    sizes = placed.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(attach(placed, sizes, ["node"]), "nodes")
-
-    is_large = F.col("size") > settings.leaf_size
-    large = members.where(is_large)
+    members = stored(_root_members(sets, settings), "nodes")
+    large = members.where("is_large")
     # A few of its largest nodes suffice to tie a set to its family; the rest follow below.
-    place = F.row_number().over(Window.partitionBy("variant").orderBy(F.desc("size"), "node"))
-    blocked = large.withColumn("place", place).where(F.col("place") <= _BLOCKED_NODES).drop("place")
+    leaves = members.where(~F.col("is_large") | (F.col("place") <= _BLOCKED_NODES))
     block = F.pmod(F.xxhash64("node", "variant"), F.ceil(F.col("size") / settings.leaf_size))
-    leaves = members.where(~is_large).union(blocked).withColumn("node", F.xxhash64("node", block))
+    leaves = leaves.select("variant", F.xxhash64("node", block).alias("node"))
     described = sets.withColumn("label", F.col("doc_id")).select(*_MEMBER)
     leaves = leaves.join(described, "variant").withColumn("depth", F.lit(settings.max_depth))
     links = _confirmed(leaves, texts, settings)
@@ -126,6 +139,25 @@ def _tree_links(sets: DataFrame, texts: DataFrame, settings: ChosenPath) -> list
     return [links, _confirmed(remaining, texts, settings)]
 
 
+def _root_members(sets: DataFrame, settings: ChosenPath) -> DataFrame:
+    """Each set in the top nodes where it can find a partner, by ``place`` from the largest."""
+    nodes = F.transform("roots", lambda token, tree: F.xxhash64(tree, token))
+    placed = sets.select("variant", F.explode(nodes).alias("node"))
+    sizes = placed.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = sizes.withColumn("is_large", F.col("size") > settings.leaf_size)
+
+    by_size = Window.partitionBy("variant").orderBy(F.desc("size"), "node")
+    of_set = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_large, n_shared = F.count_if("is_large").over(of_set), F.count("*").over(of_set)
+    usable = F.when(F.col("is_large"), n_large).otherwise(n_shared)
+    return (
+        attach(placed, sizes, ["node"])
+        .withColumns({"place": F.row_number().over(by_size), "usable": usable})
+        .where(F.col("usable") >= settings.shared_roots())
+        .drop("usable")
+    )
+
+
 def _descend(frontier: DataFrame, task_share: int, settings: ChosenPath) -> DataFrame:
     """Branch the nodes that exceed a task's share, and return those that result with their depth.
 
@@ -229,10 +261,14 @@ def _screen(
             rows = np.arange(first, last)
             leaves = [rows]
             if below := branches[node["depth"] - 1 :]:
-                found = minhash.leaves_below(tokens[rows], labels[rows], node["path"], below, leaf_size)
+                found = minhash.leaves_below(
+                    tokens[rows], labels[rows], node["path"], below, leaf_size
+                )
                 leaves = map(rows.take, found)
             for leaf in leaves:
-                found = minhash.plausible_groups(tokens[leaf], labels[leaf], sizes[leaf], similarity)
+                found = minhash.plausible_groups(
+                    tokens[leaf], labels[leaf], sizes[leaf], similarity
+                )
                 groups += map(leaf.take, found)
         if groups:
             chosen = members.select(KEY).take(np.concatenate(groups))

@@ -3,8 +3,10 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from shelfline.llm import near_dedup
 from shelfline.llm.links import components
 from shelfline.llm.near_dedup import ChosenPath, group_near_copies
 from tests.frames import frame, rows_of
@@ -65,6 +67,15 @@ def test_families_larger_than_a_leaf(spark, max_depth, task_size):
     check(spark, texts, ChosenPath(leaf_size=16, max_depth=max_depth, task_size=task_size))
 
 
+def test_a_common_passage_hides_no_near_copy_and_needs_no_branching(spark, monkeypatch):
+    random_ = random.Random(3)
+    passage = prose(random_, 24)
+    holders = [passage + prose(random_, 400) for _ in range(300)]
+    texts = [*map(" ".join, holders), *(edited(random_, words, 10) for words in holders[:40])]
+    monkeypatch.setattr(near_dedup, "_descend", lambda *_: pytest.fail("a node was branched"))
+    check(spark, texts, ChosenPath(leaf_size=8))
+
+
 def test_an_empty_table(spark):
     assert_findings(group_near_copies(documents(spark, [])), [], [])
 
@@ -75,6 +86,15 @@ def test_more_recall_or_less_similarity_takes_more_trees():
     assert ChosenPath().trees() < ChosenPath(similarity=0.5).trees()
 
 
+@pytest.mark.parametrize("similarity, recall", [(0.75, 0.9999), (0.75, 0.9), (0.5, 0.99), (1, 0.9)])
+def test_requiring_shared_roots_keeps_the_recall(similarity, recall):
+    settings, random_ = ChosenPath(similarity, recall=recall), np.random.default_rng(4)
+    shared = random_.binomial(settings.trees(), similarity, 4_000_000)
+    leaves = random_.binomial(shared, settings.survival())
+    found = (shared >= settings.shared_roots()) & (leaves > 0)
+    assert found.mean() >= recall - 3 * np.sqrt((1 - recall) / len(found))
+
+
 @pytest.mark.parametrize("task_links", [1000, 0], ids=["one step", "contraction"])
 def test_components_are_named_by_their_smallest_id(spark, task_links):
     links = frame(spark, "a long, b long", [(9, 4), (4, 7), (7, -1), (3, 3), (5, 6), (6, 5)])
