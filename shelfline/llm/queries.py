@@ -40,9 +40,12 @@ def is_held_out() -> Column:
 
 
 def training_examples(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """The labelled documents that are not held out."""
+    """The labelled documents that are not held out.
+
+    Both sides are filtered, so held-out texts are not shuffled when the labels outgrow a broadcast.
+    """
     labels = read(spark, data_dir, "labels").where(~is_held_out())
-    return labelled(read(spark, data_dir), labels, label)
+    return labelled(read(spark, data_dir).where(~is_held_out()), labels, label)
 
 
 def byte_vocabulary(tokenizer_dir: str | None = None) -> list[bytes]:
