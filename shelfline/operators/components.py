@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import attach
-from shelfline.workspace import checkpointed, written
+from shelfline.workspace import LoopTable, checkpointed
 
 
 def linked_groups(links: DataFrame, member: str, shared: str) -> DataFrame:
@@ -34,12 +34,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes, the same one in every run. A node whose only
     edges are loops is left out.
     """
-    edges = _simplified(edges)
+    remaining = LoopTable("edges")
+    edges = remaining.replace(_simplified(edges))
     steps: list[DataFrame] = []
     while not steps or not edges.isEmpty():
         renaming = checkpointed(_smallest_neighbours(edges, seed=len(steps)))
         steps.append(renaming)
-        edges = _simplified(_rename_and_turn(_rename_and_turn(edges, renaming), renaming))
+        renamed = _rename_and_turn(_rename_and_turn(edges, renaming), renaming)
+        edges = remaining.replace(_simplified(renamed))
 
     labels = steps.pop()
     for renaming in reversed(steps):
@@ -52,7 +54,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _simplified(edges: DataFrame) -> DataFrame:
     """Each edge once, without loops."""
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
-    return written(edges.where(F.col("node") != F.col("other")).select(*ends).distinct(), "edges")
+    return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,26 +6,27 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a path or glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return bool(file_system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one existing file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -33,13 +34,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return stream.readAllBytes().decode()
 
@@ -47,7 +48,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file, which appears whole or not at all."""
     folder, _, name = path.rpartition("/")
-    file_system, draft = _locate(spark, f"{folder}/_{name}.draft")
+    file_system, draft = locate(spark, f"{folder}/_{name}.draft")
     with closing(file_system.create(draft)) as stream:
         stream.write(text.encode())
     move(spark, draft.toString(), path)
@@ -55,8 +56,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, which makes its content appear at ``target`` all at once."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
+    file_system, origin = locate(spark, source)
+    _, destination = locate(spark, target)
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
@@ -64,7 +65,7 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def move_all(spark: SparkSession, folder: str, renames: Iterable[Sequence[str]]) -> None:
     """Rename files within a folder, passing over those that an earlier attempt has renamed."""
-    file_system, root = _locate(spark, folder)
+    file_system, root = locate(spark, folder)
     for source, target in renames:
         origin, destination = root.suffix(f"/{source}"), root.suffix(f"/{target}")
         if not file_system.exists(destination):
@@ -75,7 +76,7 @@ def move_all(spark: SparkSession, folder: str, renames: Iterable[Sequence[str]])
 
 def qualified(spark: SparkSession, folder: str) -> str:
     """The absolute form of a path, with its scheme and a closing slash."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     return file_system.makeQualified(location).toString().rstrip("/") + "/"
 
 

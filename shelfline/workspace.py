@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.settings import is_local
+from shelfline.sources.folders import locate
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -46,6 +47,30 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     This is for loops that join a result to itself. A checkpoint inherits the optimizer's size
     estimate, whose number of digits would multiply with every pass; files have their true size.
     """
-    path = new_folder(rows.sparkSession, label)
+    return _written_to(new_folder(rows.sparkSession, label), rows)
+
+
+class LoopTable:
+    """A table that a loop rewrites in every pass. Only its latest copy is kept."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._own_copy: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`written`, but then remove the copy that the previous call made.
+
+        ``rows`` may derive from that copy. Anything else that does must be stored by now.
+        """
+        path = new_folder(rows.sparkSession, self._label)
+        latest = _written_to(path, rows)
+        if self._own_copy:
+            file_system, outdated = locate(rows.sparkSession, self._own_copy)
+            file_system.delete(outdated, True)
+        self._own_copy = path
+        return latest
+
+
+def _written_to(path: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

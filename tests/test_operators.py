@@ -20,6 +20,8 @@ from shelfline.operators.running import (
 from shelfline.operators.skyline import unbeaten
 from shelfline.operators.trailing import with_trailing_minimum
 from shelfline.operators.unique import one_per_product
+from shelfline.sources.folders import child_names
+from shelfline.workspace import LoopTable, shared_folder, written
 from tests.frames import bag, frame, plan_of, product, rows_of
 
 
@@ -149,6 +151,20 @@ def test_components_follow_a_long_chain(spark):
     assert groups_of(labels) == [list(range(2000)), list(range(2000, 3001))]
 
 
+def test_a_loop_table_removes_only_its_own_outdated_copies(spark):
+    bystander, table = written(spark.range(2), "doubling"), LoopTable("doubling")
+    rows = table.replace(bystander)
+    for _ in range(3):
+        rows = table.replace(rows.union(rows))
+    with pytest.raises(Exception, match="a failed pass"):
+        table.replace(rows.where(F.assert_true(F.col("id") < 0, "a failed pass").isNull()))
+
+    assert (rows.count(), bystander.count()) == (16, 2)
+    folder = shared_folder(spark)
+    copies = [name for name in child_names(spark, folder) if name.startswith("doubling-")]
+    assert sum("_SUCCESS" in child_names(spark, f"{folder}/{name}") for name in copies) == 2
+
+
 def test_linked_groups_leave_out_members_that_share_nothing(spark):
     links = frame(spark, "member string, value int", zip("abbcdef", [1, 1, 2, 2, 3, 4, 4]))
     assert groups_of(linked_groups(links, "member", "value")) == [["a", "b", "c"], ["e", "f"]]
