@@ -13,6 +13,8 @@ from shelfline.settings import listing_settings, preferring, shuffle_partitions
 from shelfline.sources.folders import child_names
 from shelfline.sources.tables import empty_table
 
+_PLACE = r"/sent_date=([^/]+)/(?:batch=(\d+)/)?[^/]+$"
+
 
 @dataclass(frozen=True)
 class DailyTable:
@@ -20,6 +22,8 @@ class DailyTable:
 
     A state store that never forgets grows with the feed. Looking a batch up here instead costs
     only the days that the batch touches, however long the table becomes and however late a row is.
+
+    Compaction leaves files directly in a day's folder. Their rows count as older than every batch.
     """
 
     spark: SparkSession
@@ -57,12 +61,18 @@ class DailyTable:
         return {name for name in child_names(self.spark, self.path) if "sent_date=" in name}
 
     def _scan(self, folders: set[str]) -> DataFrame:
-        schema = f"{self.schema}, sent_date date, batch bigint"
         if not folders:
-            return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+            return empty_table(self.spark, f"{self.schema}, sent_date date, batch bigint")
+        # Partition discovery refuses files at different depths, so the path is read here.
+        day, batch = (F.regexp_extract("_metadata.file_path", _PLACE, part) for part in (1, 2))
+        place = {
+            "sent_date": day.try_cast("date"),
+            "batch": F.coalesce(batch.try_cast("bigint"), F.lit(-1)),
+        }
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         with preferring(self.spark, listing_settings(self.spark)):
-            return reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
+            rows = reader.parquet(*(f"{self.path}/{name}" for name in sorted(folders)))
+        return rows.withColumns(place)
 
 
 def sent_dates(rows: DataFrame) -> set[date]:
