@@ -1,21 +1,24 @@
 """Deleting blocks of lines that a document shares with an earlier one, by pairwise alignment.
 
 A rare line pairs each document that has it with the first one that has it, so pairs grow no faster
-than lines. A frequent line on its own is boilerplate and no sign of overlap. A run of frequent
-lines long enough to be a block is one, and pairs in the same way: mass copies are found however
-many they are. Each pair's line hashes are aligned by patience diff; no text is shuffled for that.
+than lines. A frequent line on its own is boilerplate and no sign of overlap. Every run of lines
+just long enough to be a block pairs in the same way, however often it occurs and wherever its lines
+first appeared. Each pair's line hashes are aligned by patience diff; no text is shuffled for that.
+A diff passes over moved and repeated blocks, so the lines it leaves are aligned again, run by run.
 """
 
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import corpus
-from shelfline.llm.arrays import bounds_of
+from shelfline.llm.arrays import as_lists, bounds_of, digests, owners
 from shelfline.llm.corpus import KEY, let, stored
 from shelfline.llm.patience import common_blocks
 from shelfline.llm.spans import SPANS, covered_by, gaps_of, or_none, union_of
@@ -27,7 +30,7 @@ _EARLIER = ["earlier_id", "earlier_variant"]
 def remove_shared_blocks(
     docs: DataFrame, min_block_bytes: int = 100, rare_count: int = 100
 ) -> DataFrame:
-    """Delete the blocks of at least ``min_block_bytes`` that align with a smaller ``doc_id``.
+    """Delete the blocks of at least ``min_block_bytes`` that a smaller ``doc_id`` has too.
 
     Lines are compared without their outer spaces, tabs and carriage returns. Blank lines go only
     if they lie inside a block. A line is rare if it occurs at most ``rare_count`` times. Adds or
@@ -70,31 +73,58 @@ def _outline() -> Column:
 
 def _pairs(outlines: DataFrame, min_block_bytes: int, rare_count: int) -> DataFrame:
     """Each document with the earlier ones to align it with."""
-    lines = outlines.select(*KEY, F.posexplode("lines").alias("place", "line"))
-    lines = lines.select(*KEY, "place", "line.hash", "line.size")
+    hash_runs = partial(_run_hashes, min_block_bytes=min_block_bytes)
+    runs = corpus.computed(hash_runs, "runs array<long>", F.col("lines"))["runs"]
+    runs = stored(outlines.select(*KEY, F.array_distinct(runs).alias("hashes")), "runs")
+    lines = outlines.select(*KEY, F.col("lines.hash").alias("hashes"))
+    by_line = _first_holders(lines, F.count("*") <= rare_count)
+    return by_line.union(_first_holders(runs, F.lit(True))).distinct()
+
+
+def _first_holders(docs: DataFrame, pairs: Column) -> DataFrame:
+    """Each document with the first holder of its ``hashes``, if the aggregate ``pairs`` holds."""
+    held = docs.select(*KEY, F.explode("hashes").alias("hash"))
     holders = (
-        lines.groupBy("hash", "size")
+        held.groupBy("hash")
         .agg(
             F.min(F.struct(*KEY)).alias("first"),
             F.max("doc_id").alias("last_id"),
-            (F.count("*") <= rare_count).alias("is_rare"),
+            pairs.alias("pairs"),
         )
-        .where("first.doc_id < last_id")
+        .where("pairs AND first.doc_id < last_id")
     )
-    in_order = Window.partitionBy(*KEY).orderBy("is_rare", "place")
-    run_bytes = F.sum("size").over(Window.partitionBy(*KEY, "is_rare", "run"))
     return (
-        attach(lines, holders, ["hash", "size"])
+        attach(held, holders, ["hash"])
         .where("first.doc_id < doc_id")
-        .withColumn("run", F.col("place") - F.row_number().over(in_order))
-        .withColumn("pairs", F.col("is_rare") | (run_bytes >= min_block_bytes))
-        .where("pairs")
         .select(*KEY, "first.*")
         .toDF(*KEY, *_EARLIER)
-        .distinct()
     )
 
 
+def _runs(sizes: np.ndarray, bounds: np.ndarray, min_block_bytes: int) -> tuple[np.ndarray, ...]:
+    """Starts and ends of the shortest block that begins, and that ends, with each line.
+
+    Every block is the union of the runs inside it, and there are at most two per line.
+    """
+    before, places, owner = bounds_of(sizes), np.arange(len(sizes)), owners(bounds)
+    least = max(min_block_bytes, 1)
+    starts = np.searchsorted(before, before[1:] - least, "right") - 1
+    ends = np.searchsorted(before, before[:-1] + least)
+    fits = np.column_stack([ends <= bounds[owner + 1], (starts >= bounds[owner]) & (sizes < least)])
+    return np.column_stack([places, starts])[fits], np.column_stack([ends, places + 1])[fits]
+
+
+def _run_hashes(outlines: pa.Array, min_block_bytes: int) -> tuple:
+    """Per outline, a hash of each of its runs."""
+    hashes, _, sizes = (field.to_numpy() for field in outlines.flatten().flatten())
+    bounds = bounds_of(pc.list_value_length(outlines).to_numpy())
+    starts, ends = _runs(sizes, bounds, min_block_bytes)
+    order = np.argsort(starts)
+    starts, ends = starts[order], ends[order]
+    runs = digests(hashes, starts, ends).view(np.int64)
+    return (as_lists(runs, np.searchsorted(starts, bounds)),)
+
+
 def _align(later: pa.Array, earlier: pa.Array, min_block_bytes: int) -> tuple:
     """Per pair, the later document's spans of lines that align and are large enough."""
     hashes, numbers, sizes = (field.to_numpy().tolist() for field in later.flatten().flatten())
@@ -102,18 +132,41 @@ def _align(later: pa.Array, earlier: pa.Array, min_block_bytes: int) -> tuple:
     bounds = (bounds_of(pc.list_value_length(side).to_numpy()) for side in (later, earlier))
     spans = []
     for (first, last), (low, high) in zip(*map(pairwise, bounds)):
-        blocks = common_blocks(earlier_hashes[low:high].tolist(), hashes[first:last])
-        edges = ((first + start, first + start + length) for _, start, length in blocks)
-        spans.append(
-            [
-                (numbers[start], numbers[end - 1] + 1)
-                for start, end in edges
-                if sum(sizes[start:end]) >= min_block_bytes
-            ]
-        )
+        old, new = earlier_hashes[low:high].tolist(), hashes[first:last]
+        blocks = _shared_blocks(old, new, sizes[first:last], min_block_bytes)
+        edges = ((first + start, first + end) for start, end in blocks)
+        spans.append([(numbers[start], numbers[end - 1] + 1) for start, end in edges])
     return (spans,)
 
 
+def _shared_blocks(
+    old: list[int], new: list[int], sizes: list[int], min_block_bytes: int
+) -> list[tuple[int, int]]:
+    """Ranges of ``new``, whose lines have these sizes, that cover all its blocks from ``old``."""
+    aligned = ((start, start + length) for _, start, length in common_blocks(old, new))
+    blocks = [(start, end) for start, end in aligned if sum(sizes[start:end]) >= min_block_bytes]
+    in_old = set(old)
+    unmatched = [line in in_old for line in new]
+    for start, end in blocks:
+        unmatched[start:end] = [False] * (end - start)
+    if not any(unmatched):
+        return blocks
+    size_of = dict(zip(new, sizes))
+
+    def runs(lines: list[int]) -> Iterator[tuple[int, int]]:
+        # A line that ``new`` lacks is in no shared run, so any size will do for it.
+        widths = np.array([size_of.get(line, 1) for line in lines])
+        starts, ends = _runs(widths, np.array([0, len(lines)]), min_block_bytes)
+        return zip(starts.tolist(), ends.tolist())
+
+    old_runs = {tuple(old[start:end]) for start, end in runs(old)}
+    return blocks + [
+        (start, end)
+        for start, end in runs(new)
+        if any(unmatched[start:end]) and tuple(new[start:end]) in old_runs
+    ]
+
+
 def _delete(spans: Column) -> dict[str, Column]:
     def remainder(lines: Column) -> Column:
         def part(gap: Column) -> Column:

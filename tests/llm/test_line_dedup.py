@@ -1,5 +1,8 @@
 """Patience diff, and deleting the blocks that it aligns."""
 
+import random
+from itertools import combinations
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -83,5 +86,35 @@ def test_boilerplate_stays_but_mass_copies_go(spark):
     check(spark, [*footers, (20, spelled("abc"), set()), *copies], rare_count=3)
 
 
+def test_a_block_goes_although_its_lines_first_appeared_apart(spark):
+    apart = [(at, spelled(letters), set()) for at, letters in enumerate(["ax", "by", "cz", "pabc"])]
+    for rare_count in (100, 1):
+        check(spark, [*apart, (9, spelled("qabcr"), {1, 2, 3})], rare_count=rare_count)
+
+
+def test_reordered_and_repeated_blocks_go(spark):
+    cases = [
+        (1, spelled("abcdef"), set()),
+        (2, spelled("defabc"), set(range(6))),
+        (3, spelled("abcxabc"), {0, 1, 2, 4, 5, 6}),
+        (4, spelled("fedcba"), set()),
+        (5, spelled("fedcba"), set(range(6))),
+    ]
+    check(spark, cases)
+
+
+def test_all_blocks_of_a_brute_force_search_go(spark):
+    random_, seen, cases = random.Random(1), set(), []
+    pool = [letter * size for letter, size in zip("abcdefgh", (1, 9, 20, 30, 50, 50, 99, 100))]
+    for doc_id in range(300):
+        lines = [f"text {doc_id}", *random_.choices(pool, k=random_.randrange(12))]
+        edges = combinations(range(len(lines) + 1), 2)
+        blocks = {(start, end): tuple(lines[start:end]) for start, end in edges}
+        gone = {at for span, block in blocks.items() if block in seen for at in range(*span)}
+        seen.update(block for block in blocks.values() if sum(map(len, block)) >= 100)
+        cases.append((doc_id, "\n".join(lines), gone))
+    check(spark, cases)
+
+
 def test_an_empty_table(spark):
     check(spark, [])
