@@ -11,70 +11,141 @@ so a rare expression is equally likely under both classes instead of adding nois
 Kneser pruning (Siivola, Hirsimäki and Virpioja 2007), ``contexts(w)`` counts a bigram with its own
 term once, and any other as often as it occurs.
 
-Arrays have a row per class: 0 is ordinary and 1 is toxic.
+Counts and models are Spark tables with a column per class, so no vocabulary is too large.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfline.llm.corpus import measured, stored
+from shelfline.operators.joins import attach
 
+CLASSES = ["ordinary", "toxic"]
+BIGRAM = ["token", "next"]
+#: What follows the last token of a text, and what stands for the tokens that no example has.
+END, UNSEEN = 0, -1
 
-class Counts(NamedTuple):
-    """Training counts. A token's id is its place in ``vocabulary``; all others share the next."""
+_BROADCAST_TOKENS = 500_000
+# Sums of multiples of this are exact, so they do not depend on the order of the rows.
+_GRAIN = 2.0**-30
 
-    vocabulary: np.ndarray
-    token_counts: np.ndarray
-    is_telling: np.ndarray
-    bigrams: np.ndarray
-    bigram_counts: np.ndarray
 
+class ClassModels(NamedTuple):
+    """Terms that add up to a text's log-likelihood.
+
+    Every token adds ``unseen`` and its own term, which is in ``frequent`` or in ``rare``. The
+    former is small enough to broadcast. A telling bigram adds its term in ``bigrams``.
+    """
 
-def token_ids(vocabulary: pd.Index, tokens: np.ndarray) -> np.ndarray:
-    """The id of each token."""
-    ids = vocabulary.get_indexer(tokens)
-    ids[ids < 0] = len(vocabulary)
-    return ids
+    unseen: dict[str, float]
+    frequent: DataFrame
+    rare: DataFrame
+    bigrams: DataFrame
 
 
-def bigram_keys(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The two ids from each start, as one number."""
-    return ids[starts] << 32 | ids[starts + 1]
+def class_models(tokens: DataFrame, bigrams: DataFrame, discount: float) -> ClassModels:
+    """The models that follow from the counts per class of all tokens and the telling bigrams.
 
+    ``tokens`` has ``token`` and ``is_telling``, and one of its rows is :data:`UNSEEN`.
+    """
+    logs = stored(_token_logs(tokens, bigrams, discount), "token-logs")
+    unseen = logs.where(F.col("token") == UNSEEN).select("unigram.*").first().asDict()
 
-class ClassModels:
-    """The probabilities that follow from :class:`Counts`."""
+    def token_term(name: str) -> Column:
+        return _rounded(F.col("unigram")[name] + F.col("backoff")[name] - unseen[name])
 
-    def __init__(self, counts: Counts, discount: float):
-        self.vocabulary = pd.Index(counts.vocabulary)
-        self._bigrams = pd.Index(counts.bigrams)
-        history, token = np.divmod(counts.bigrams, 2**32)
+    def bigram_term(name: str) -> Column:
+        seen = _discounted(F.col(name), discount) / F.greatest(F.col("counts")[name], F.lit(1))
+        return _rounded(F.log1p(seen / F.exp(F.col("backoff")[name] + F.col("unigram")[name])))
 
-        def summed(by: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.array([np.bincount(by, row, len(counts.is_telling)) for row in values])
+    pairs = attach(bigrams, logs.drop("unigram"), ["token"])
+    pairs = attach(pairs, logs.select(F.col("token").alias("next"), "unigram"), ["next"])
+    # Nothing follows the last token, so the end takes back that token's backoff weight.
+    ends = logs.where("backoff.ordinary != 0 OR backoff.toxic != 0").select(
+        "token", F.lit(END), *_per_class(lambda name: _rounded(-F.col("backoff")[name]))
+    )
+    pairs = stored(pairs.select(*BIGRAM, *_per_class(bigram_term)).union(ends), "bigram-terms")
+    fits = _fits_broadcast(logs)
+    parts = (logs.where(part).select("token", *_per_class(token_term)) for part in (fits, ~fits))
+    return ClassModels(unseen, *parts, measured(pairs))
 
-        contexts = counts.token_counts - summed(token, np.maximum(counts.bigram_counts - 1, 0))
-        shared = contexts.sum(axis=0) + 1
-        own = np.maximum(contexts - discount, 0) * counts.is_telling
-        own /= np.maximum(contexts.sum(axis=1, keepdims=True), 1)
-        unigram = own + (1 - own.sum(axis=1, keepdims=True)) * shared / shared.sum()
 
-        seen = np.maximum(counts.bigram_counts - discount, 0)
-        seen /= np.maximum(counts.token_counts[:, history], 1)
-        backoff = 1 - summed(history, seen)
+def log_likelihoods(places: DataFrame, key: list[str], models: ClassModels) -> DataFrame:
+    """Per ``key`` and class, the mean log probability of its rows: each a token and the next."""
 
-        self._log_unigram, self._log_backoff = np.log(unigram), np.log(backoff)
-        self._log_bigram = np.log(seen + backoff[:, history] * unigram[:, token])
-        self._is_history = np.bincount(history, minlength=len(shared)) > 0
+    def added(rows: DataFrame, terms: DataFrame, on: list[str], join: Callable) -> DataFrame:
+        terms = terms.select(*on, F.struct(*CLASSES).alias("terms"))
+        found, times = F.col("terms"), F.col("n")
+        sums = {name: F.col(name) + F.zeroifnull(found[name] * times) for name in CLASSES}
+        return join(rows.drop("terms"), terms, on, "left").withColumns(sums)
 
-    def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Per class, the log probability of each token after the one before it in its text."""
-        follows = np.ones(len(ids) + 1, bool)
-        follows[bounds] = False
-        logs = self._log_unigram.take(ids, axis=1)
-        logs[:, 1:] += self._log_backoff.take(ids[:-1], axis=1) * follows[1:-1]
+    rows = places.withColumns({"n": F.lit(1), **dict.fromkeys(CLASSES, F.lit(0.0))})
+    rows = added(rows, models.bigrams, BIGRAM, DataFrame.join)
+    rows = added(rows, F.broadcast(models.frequent), ["token"], DataFrame.join)
+    # A text's frequent tokens are summed up here, so only its other tokens are shuffled.
+    rows = rows.groupBy(*key, F.when(F.isnull("terms"), F.col("token")).alias("token")).agg(
+        F.sum("n").alias("n"), *_per_class(F.sum)
+    )
+    means = _per_class(lambda name: F.sum(name) / F.sum("n") + models.unseen[name])
+    return added(rows, models.rare, ["token"], attach).groupBy(*key).agg(*means)
 
-        starts = np.flatnonzero(self._is_history.take(ids) & follows[1:])
-        found = self._bigrams.get_indexer(bigram_keys(ids, starts))
-        logs[:, starts[found >= 0] + 1] = self._log_bigram[:, found[found >= 0]]
-        return logs
+
+def _token_logs(tokens: DataFrame, bigrams: DataFrame, discount: float) -> DataFrame:
+    """Per token and class: its count, and the logs of its probability and its backoff weight."""
+
+    def packed(alias: str, value: Callable[[str], Column]) -> Column:
+        return F.struct(*_per_class(value)).alias(alias)
+
+    repeats = bigrams.groupBy(F.col("next").alias("token")).agg(
+        packed("repeats", lambda name: F.sum(_discounted(F.col(name), 1)))
+    )
+    followed = bigrams.groupBy("token").agg(
+        packed("followed", lambda name: F.sum(_discounted(F.col(name), discount)))
+    )
+    rows = tokens.join(repeats, "token", "left").join(followed, "token", "left")
+    contexts = {name: F.col(name) - F.zeroifnull(F.col("repeats")[name]) for name in CLASSES}
+    shared = sum(contexts.values()) + 1
+
+    def own(name: str) -> Column:
+        return F.when(F.col("is_telling"), _discounted(contexts[name], discount)).otherwise(0)
+
+    totals, owned, all_shared = rows.agg(
+        packed("totals", lambda name: F.greatest(F.sum(contexts[name]), F.lit(1))),
+        packed("owned", lambda name: F.sum(own(name))),
+        F.sum(shared),
+    ).first()
+
+    def unigram(name: str) -> Column:
+        left_over = 1 - owned[name] / totals[name]
+        return F.log(own(name) / totals[name] + left_over * shared / all_shared)
+
+    def backoff(name: str) -> Column:
+        return F.log1p(-F.zeroifnull(F.col("followed")[name]) / F.greatest(name, F.lit(1)))
+
+    logs = packed("unigram", unigram), packed("backoff", backoff)
+    return rows.select("token", packed("counts", F.col), *logs)
+
+
+def _fits_broadcast(logs: DataFrame) -> Column:
+    """A condition that the commonest tokens meet, and no more of them than can be broadcast."""
+    magnitude = F.floor(F.log2(1 + sum(F.col("counts")[name] for name in CLASSES)))
+    room = _BROADCAST_TOKENS
+    for level, size in sorted(logs.groupBy(magnitude).count().collect(), reverse=True):
+        if (room := room - size) < 0:
+            return magnitude > level
+    return F.lit(True)
+
+
+def _per_class(value: Callable[[str], Column]) -> list[Column]:
+    return [value(name).alias(name) for name in CLASSES]
+
+
+def _discounted(count: Column, discount: float) -> Column:
+    return F.greatest(count - discount, F.lit(0))
+
+
+def _rounded(term: Column) -> Column:
+    return F.rint(term / _GRAIN) * _GRAIN

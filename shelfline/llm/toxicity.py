@@ -16,68 +16,48 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm import arrays
-from shelfline.llm.corpus import computed, stored, text
-from shelfline.llm.kneser_ney import ClassModels, Counts, bigram_keys, token_ids
+from shelfline.llm import arrays, kneser_ney
+from shelfline.llm.corpus import KEY, computed, expanded, keyed, stored, text, with_findings
+from shelfline.llm.kneser_ney import BIGRAM, CLASSES, END, UNSEEN, ClassModels
+from shelfline.operators.joins import attach
 
 _TOKEN_BYTES = 6
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _SHINGLE_TOKENS = 12
 _TELLING_RATIO = 3
-_COUNTS = ["ordinary", "toxic", "ordinary_docs", "toxic_docs"]
-_SCORES = (
-    "ordinary_log_likelihood double, toxic_log_likelihood double, "
-    "toxicity_score double, is_toxic boolean"
-)
+_COUNTS = [*CLASSES, "ordinary_docs", "toxic_docs"]
 
 
 class ToxicityModel(NamedTuple):
-    """The counts of both classes, and the curve from log-likelihood ratio to probability."""
+    """The models of both classes, and the curve from log-likelihood ratio to probability."""
 
-    counts: Counts
-    discount: float
+    models: ClassModels
     ratios: np.ndarray
     probabilities: np.ndarray
 
 
-def fit_toxicity(
-    examples: DataFrame, discount: float = 0.75, rare_share: float = 1e-6
-) -> ToxicityModel:
+def fit_toxicity(examples: DataFrame, discount: float = 0.75) -> ToxicityModel:
     """Learn from all rows with ``text`` and a ``label`` of 1 (toxic) or 0; others are ignored.
 
-    Copies and close copies count as one example. An expression with less than ``rare_share`` of
-    both classes' tokens is rare and counts towards the shared backoff, so the model has at most
-    ``2 / rare_share`` tokens and as many bigrams. Without examples, every text scores one half.
+    Copies and close copies count as one example. Every token and every telling bigram is kept,
+    however rare, in tables in the shared folder. Without examples, every text scores one half.
     """
     examples = stored(_one_per_family(examples), "examples")
-    tokens = stored(_counted(examples, lambda: _tokens), "tokens")
-    sizes = tokens.agg(*(F.zeroifnull(F.sum(name)) for name in _COUNTS[:2])).first()
     n_docs = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
-    frequent = F.greatest(*(F.col(name) > rare_share * size for name, size in zip(_COUNTS, sizes)))
-    leaning = _leaning(*n_docs).alias("leaning")
-
-    known = tokens.where(frequent).select("*", leaning).toArrow().sort_by("key")
-    is_telling = np.append(known["leaning"].to_numpy() > 0, False)
-    vocabulary = examples.sparkSession.sparkContext.broadcast(known["key"].to_numpy())
-    bigrams = _counted(examples, lambda: _bigram_reader(pd.Index(vocabulary.value)))
-    bigrams = bigrams.where(frequent).select("*", leaning).where("leaning != 0")
-    pairs = _telling_bigrams(stored(bigrams, "bigrams").toArrow().sort_by("key"), is_telling)
-
-    token_counts, bigram_counts = (
-        np.array([table[name].to_numpy() for name in _COUNTS[:2]]) for table in (known, pairs)
-    )
-    counts = Counts(
-        vocabulary=known["key"].to_numpy(),
-        token_counts=np.column_stack([token_counts, np.array(sizes) - token_counts.sum(axis=1)]),
-        is_telling=is_telling,
-        bigrams=pairs["key"].to_numpy(),
-        bigram_counts=bigram_counts,
-    )
-    return _calibrated(ToxicityModel(counts, discount, np.zeros(1), np.full(1, 0.5)), examples)
+    leaning = _leaning(*n_docs)
+
+    tokens = _counted(examples, ["token"]).withColumn("is_telling", leaning > 0)
+    unseen = examples.sparkSession.range(1).select(*map(F.lit, (UNSEEN, 0, 0, False)))
+    tokens = stored(tokens.select("token", *CLASSES, "is_telling").union(unseen), "tokens")
+    bigrams = _counted(examples, BIGRAM).withColumn("leaning", leaning).where("leaning != 0")
+    bigrams = stored(_telling_bigrams(bigrams, tokens), "bigrams")
+
+    models = kneser_ney.class_models(tokens, bigrams, discount)
+    return _calibrated(ToxicityModel(models, np.zeros(1), np.full(1, 0.5)), examples)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """Score every whole text, without a shuffle. Adds or replaces
+    """Score every whole text, by joining its tokens with the model. Adds or replaces
 
     * ``ordinary_log_likelihood`` and ``toxic_log_likelihood``, per token;
     * ``toxicity_score``, from 0 to 1, and ``is_toxic``: whether it reaches ``threshold``.
@@ -85,26 +65,39 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     Only the text counts, so equal texts score alike whatever the other columns hold. A null text,
     or one without words, has log-likelihoods of 0 and the lowest score.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model.counts))
-    _, discount, ratios, probabilities = model
+    if "doc_id" not in docs.columns:
+        numbered = docs.withColumn("doc_id", F.crc32(text()))
+        return score_toxicity(numbered, model, threshold).drop("doc_id")
+    models, ratios, probabilities = model
+
+    @F.arrow_udf("double")
+    def probability(ratio: pa.Array) -> pa.Array:
+        return pa.array(np.interp(ratio.to_numpy(zero_copy_only=False), ratios, probabilities))
+
+    def columns(found: Column) -> dict[str, Column]:
+        score = F.coalesce(found["score"], F.lit(float(probabilities[0])))
+        logs = {f"{name}_log_likelihood": F.zeroifnull(found[name]) for name in CLASSES}
+        return {**logs, "toxicity_score": score, "is_toxic": score >= threshold}
+
+    findings = _likelihoods(docs, models).withColumn("score", probability(_ratio()))
+    return with_findings(docs, findings, columns)
+
+
+def _likelihoods(docs: DataFrame, models: ClassModels) -> DataFrame:
+    """The key of each document that has words, and its log-likelihood per token in each class."""
 
-    def score(models: ClassModels, texts: pa.Array) -> tuple:
+    def places(texts: pa.Array) -> tuple:
         tokens, bounds = _tokens(texts)
-        logs = models.log_probabilities(token_ids(models.vocabulary, tokens), bounds)
-        owners, sizes = arrays.owners(bounds), np.diff(bounds)
-        ordinary, toxic = (
-            np.bincount(owners, row, len(texts)) / np.maximum(sizes, 1) for row in logs
-        )
-        scores = np.interp(np.where(sizes > 0, toxic - ordinary, ratios[0]), ratios, probabilities)
-        return ordinary, toxic, scores, scores >= threshold
-
-    columns = computed(
-        score,
-        _SCORES,
-        F.make_valid_utf8(text()),
-        setup=lambda: ClassModels(Counts(*shared.value), discount),
-    )
-    return docs.withColumns(columns)
+        following = np.append(tokens, END)
+        following[bounds] = END
+        return arrays.owners(bounds), tokens, following[1:]
+
+    texts = keyed(docs).withColumn("text", F.make_valid_utf8("text"))
+    return kneser_ney.log_likelihoods(expanded(texts, places, "token long, next long"), KEY, models)
+
+
+def _ratio() -> Column:
+    return F.col("toxic") - F.col("ordinary")
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -119,15 +112,6 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, firsts[words.bounds]
 
 
-def _bigram_reader(vocabulary: pd.Index) -> Callable:
-    def bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        tokens, bounds = _tokens(texts)
-        starts, bigram_bounds = arrays.gram_starts(bounds, 2)
-        return bigram_keys(token_ids(vocabulary, tokens), starts), bigram_bounds
-
-    return bigrams
-
-
 def _one_per_family(examples: DataFrame) -> DataFrame:
     """One text per label and least shingle hash, lest a much copied text's words look telling."""
 
@@ -150,23 +134,29 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     )
 
 
-def _counted(examples: DataFrame, reader: Callable[[], Callable]) -> DataFrame:
-    """Per key that the reader finds in texts: its occurrences and its documents in each class."""
+def _counted(examples: DataFrame, gram: list[str]) -> DataFrame:
+    """Per run of tokens, one for each name: its occurrences and its documents in each class."""
+    names = [*gram, *_COUNTS]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = reader()
         for batch in batches:
             for rows in arrays.chunks(pc.binary_length(batch["text"]).to_numpy()):
-                keys, firsts, bounds = arrays.sorted_runs(*read(batch["text"][rows]))
+                tokens, bounds = _tokens(batch["text"][rows])
+                starts, bounds = arrays.gram_starts(bounds, len(gram))
+                ids, vocabulary = pd.factorize(tokens)
+                shape = [max(len(vocabulary), 1)] * len(gram)
+                keys = np.ravel_multi_index([ids[starts + at] for at in range(len(gram))], shape)
+                keys, firsts, bounds = arrays.sorted_runs(keys, bounds)
                 codes, distinct = pd.factorize(keys[firsts])
                 toxic = np.repeat(batch["label"][rows].to_numpy(), np.diff(bounds))
                 times = np.diff(firsts, append=len(keys))
                 weights = (times * (1 - toxic), times * toxic, 1 - toxic, toxic)
                 totals = (np.bincount(codes, weight).astype(np.int64) for weight in weights)
-                yield pa.record_batch([distinct, *totals], names=["key", *_COUNTS])
+                parts = (vocabulary[part] for part in np.unravel_index(distinct, shape))
+                yield pa.record_batch([*parts, *totals], names=names)
 
-    partial = examples.mapInArrow(count, ", ".join(f"{name} long" for name in ["key", *_COUNTS]))
-    return partial.groupBy("key").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    partial = examples.mapInArrow(count, ", ".join(f"{name} long" for name in names))
+    return partial.groupBy(*gram).agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
 
 def _leaning(ordinary_docs: int, toxic_docs: int) -> Column:
@@ -185,24 +175,25 @@ def _leaning(ordinary_docs: int, toxic_docs: int) -> Column:
     return F.when(differs, F.sign(rates[1] - rates[0])).otherwise(0)
 
 
-def _telling_bigrams(bigrams: pa.Table, is_telling: np.ndarray) -> pa.Table:
+def _telling_bigrams(bigrams: DataFrame, tokens: DataFrame) -> DataFrame:
     """The bigrams that lean toxic, and the ordinary uses of a toxic token.
 
-    Other expressions of ordinary text say nothing about toxicity. Nor does the id that rare tokens
-    share, since what is rare depends on the size of a class.
+    Other expressions of ordinary text say nothing about toxicity.
     """
-    ids = np.array(np.divmod(bigrams["key"].to_numpy(), 2**32))
-    matters = (bigrams["leaning"].to_numpy() > 0) | is_telling[ids].any(axis=0)
-    return bigrams.filter(matters & (ids < len(is_telling) - 1).all(axis=0))
+    telling = tokens.where("is_telling").select("token", "is_telling")
+    for name in BIGRAM:
+        bigrams = attach(bigrams, telling.toDF(name, f"{name}_tells"), [name], "left")
+    return bigrams.where("leaning > 0 OR token_tells OR next_tells").select(*BIGRAM, *CLASSES)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """The model with a rising curve from log-likelihood ratio to the share of toxic examples."""
-    ratio = F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
+    # Examples have no ids: the label and the text tell them apart.
+    docs = examples.withColumnRenamed("label", "doc_id")
+    found = keyed(docs).drop("text").join(_likelihoods(docs, model.models), KEY, "left")
     # The bins widen geometrically, so there are only a few hundred of them.
     histogram = (
-        score_toxicity(examples, model)
-        .select("label", ratio.alias("ratio"))
+        found.select(F.col("doc_id").alias("label"), F.zeroifnull(_ratio()).alias("ratio"))
         .groupBy(F.round(8 * F.asinh(1e4 * F.col("ratio"))))
         .agg(F.min("ratio"), F.max("ratio"), F.sum("label"), F.count("*"))
     )

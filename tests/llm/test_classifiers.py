@@ -1,12 +1,14 @@
 """The quality and toxicity models: their mathematics, held-out accuracy and odd rows."""
 
 import random
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
+from shelfline.llm import kneser_ney
 from shelfline.llm.boosting import Boosting, fit_forest
-from shelfline.llm.kneser_ney import ClassModels, Counts
+from shelfline.llm.kneser_ney import END, UNSEEN, class_models, log_likelihoods
 from shelfline.llm.labels import labelled
 from shelfline.llm.quality import fit_quality, score_quality
 from shelfline.llm.toxicity import fit_toxicity, score_toxicity
@@ -32,17 +34,22 @@ def test_trees_learn_an_interaction_and_walk_like_single_trees():
         assert forest.probabilities(row[None])[0] == pytest.approx(1 / (1 + np.exp(-log_odds)))
 
 
-def test_both_language_models_are_distributions_with_the_textbook_values():
-    counts = Counts(
-        vocabulary=np.array([70, 80]),
-        token_counts=np.array([[10, 0, 6], [8, 5, 2]]),
-        is_telling=np.array([False, True, False]),
-        bigrams=np.array([1]),
-        bigram_counts=np.array([[0], [4]]),
+@pytest.mark.parametrize("broadcast", [3, 2], ids=["all broadcast", "rare token joined"])
+def test_both_language_models_are_distributions_with_the_textbook_values(
+    spark, monkeypatch, broadcast
+):
+    monkeypatch.setattr(kneser_ney, "_BROADCAST_TOKENS", broadcast)
+    counts = [(70, 10, 8, False), (80, 0, 5, True), (UNSEEN, 6, 2, False)]
+    models = class_models(
+        frame(spark, "token long, ordinary long, toxic long, is_telling boolean", counts),
+        frame(spark, "token long, next long, ordinary long, toxic long", [(70, 80, 0, 4)]),
+        0.75,
     )
-    pairs = np.array([(history, token) for history in range(3) for token in range(3)])
-    logs = ClassModels(counts, 0.75).log_probabilities(pairs.ravel(), np.arange(0, 19, 2))
-    after = np.exp(logs[:, 1::2]).reshape(2, 3, 3)
+    texts = [text for size in (1, 2) for text in product((70, 80, 90), repeat=size)]
+    places = [(at, *pair) for at, text in enumerate(texts) for pair in pairwise([*text, END])]
+    means = log_likelihoods(frame(spark, "id long, token long, next long", places), ["id"], models)
+    logs = np.array(sorted(rows_of(means))).T[1:]
+    after = np.exp(2 * logs[:, 3:].reshape(2, 3, 3) - logs[:, :3, None])
     assert after.sum(axis=2) == pytest.approx(np.ones((2, 3)))
     # Token 1 has two contexts in the toxic class, which has 12; both classes have 28, plus 3.
     unigram = 1.25 / 12 + (1 - 1.25 / 12) * 3 / 31
@@ -96,6 +103,20 @@ def test_toxicity_of_words_phrases_and_odd_rows(spark):
     assert all(0 < score < 1 for (score,) in rows_of(scored, "toxicity_score"))
 
 
+def test_telling_words_and_phrases_count_however_small_their_share(spark):
+    # Made-up insults, each under a millionth of the toxic tokens.
+    examples = [(f"t{at} zarg u{at}", 1) for at in range(8)]
+    examples += [(f"v{at} hat off w{at}", 1) for at in range(8)]
+    examples += [(f"a x{at} off y{at} hat z{at}", 0) for at in range(200)]
+    model = fit_toxicity(frame(spark, EXAMPLES, [*examples, ("a " * 8_100_000, 1)]))
+    texts = ["zarg", "blip", "hat off", "off hat"]
+    scored = score_toxicity(frame(spark, "text string", [(text,) for text in texts]), model)
+    ratio = scored["toxic_log_likelihood"] - scored["ordinary_log_likelihood"]
+    ratios = dict(rows_of(scored.select("text", ratio.alias("ratio"))))
+    assert ratios["zarg"] > ratios["blip"] + 0.1
+    assert ratios["hat off"] > ratios["off hat"] + 0.1
+
+
 @pytest.mark.parametrize(
     "fit, score, column",
     [
