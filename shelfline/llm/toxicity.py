@@ -7,6 +7,7 @@ probability. A token is up to six bytes of a lower-cased word, so inflections sh
 
 import math
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,14 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm import arrays, kneser_ney
-from shelfline.llm.corpus import KEY, computed, expanded, keyed, stored, text, with_findings
+from shelfline.llm import arrays, corpus, kneser_ney
+from shelfline.llm.corpus import KEY, computed, expanded, keyed, measured, stored, text
 from shelfline.llm.kneser_ney import BIGRAM, CLASSES, END, UNSEEN, ClassModels
 from shelfline.operators.joins import attach
 
 _TOKEN_BYTES = 6
 _IN_WORD = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _SHINGLE_TOKENS = 12
+_COPY_SHINGLE_TOKENS, _COPY_SIMILARITY = 5, 0.75
 _TELLING_RATIO = 3
 _COUNTS = [*CLASSES, "ordinary_docs", "toxic_docs"]
 
@@ -39,8 +41,9 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(examples: DataFrame, discount: float = 0.75) -> ToxicityModel:
     """Learn from all rows with ``text`` and a ``label`` of 1 (toxic) or 0; others are ignored.
 
-    Copies and close copies count as one example. Every token and every telling bigram is kept,
-    however rare, in tables in the shared folder. Without examples, every text scores one half.
+    Equal texts count as one example, as do close copies confirmed at a Jaccard similarity of 0.75.
+    Every token and every telling bigram is kept, however rare, in tables in the shared folder.
+    Without examples, every text scores one half.
     """
     examples = stored(_one_per_family(examples), "examples")
     n_docs = examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
@@ -80,7 +83,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
         return {**logs, "toxicity_score": score, "is_toxic": score >= threshold}
 
     findings = _likelihoods(docs, models).withColumn("score", probability(_ratio()))
-    return with_findings(docs, findings, columns)
+    return corpus.with_findings(docs, findings, columns)
 
 
 def _likelihoods(docs: DataFrame, models: ClassModels) -> DataFrame:
@@ -113,7 +116,11 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _one_per_family(examples: DataFrame) -> DataFrame:
-    """One text per label and least shingle hash, lest a much copied text's words look telling."""
+    """The examples without their copies, lest a much copied text's words look telling.
+
+    A label and a least shingle hash only suggest a family. A text is left out if it proves to be a
+    copy of that family's least text; all other distinct texts stay.
+    """
 
     def family(texts: pa.Array) -> tuple:
         tokens, bounds = _tokens(texts)
@@ -124,14 +131,35 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
         return (least.view(np.int64),)
 
     valid = F.make_valid_utf8(text())
-    return (
+    same = ["label", "family"]
+    texts = (
         examples.where(F.col("label").isin(0, 1))
         .select(F.col("label").cast("int"), valid.alias("text"))
-        .withColumns(computed(family, "family long", F.col("text")))
-        .groupBy("label", "family")
-        .agg(F.min("text").alias("text"))
-        .drop("family")
+        .distinct()
     )
+    texts = stored(texts.withColumns(computed(family, "family long", F.col("text"))), "families")
+    shared = texts.groupBy(*same).count().where("count > 1").select(*same)
+    shared = measured(stored(shared, "shared"))
+    members = attach(texts, shared, same, "left_semi")
+    heads = members.groupBy(*same).agg(F.min("text").alias("head"))
+    compared = computed(_similarities, "similarity double", F.col("text"), F.col("head"))
+    stays = (F.col("text") == F.col("head")) | (compared["similarity"] < _COPY_SIMILARITY)
+    kept = attach(members, heads, same).where(stays).drop("head")
+    return attach(texts, shared, same, "left_anti").unionByName(kept).drop("family")
+
+
+def _similarities(texts: pa.Array, others: pa.Array) -> tuple:
+    """Per pair of texts, the Jaccard similarity of their shingles. A short text is one shingle."""
+
+    def shingles(side: pa.Array) -> Iterator[set]:
+        tokens, bounds = _tokens(side)
+        grams = arrays.gram_hashes(arrays.stirred(tokens.view(np.uint64)), _COPY_SHINGLE_TOKENS)
+        for start, end in pairwise(bounds.tolist()):
+            stop = end - _COPY_SHINGLE_TOKENS + 1
+            yield set(grams[start:stop].tolist()) if start < stop else {tokens[start:end].tobytes()}
+
+    pairs = zip(shingles(texts), shingles(others))
+    return ([len(own & other) / len(own | other) for own, other in pairs],)
 
 
 def _counted(examples: DataFrame, gram: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from shelfline.llm.boosting import Boosting, fit_forest
 from shelfline.llm.kneser_ney import END, UNSEEN, class_models, log_likelihoods
 from shelfline.llm.labels import labelled
 from shelfline.llm.quality import fit_quality, score_quality
-from shelfline.llm.toxicity import fit_toxicity, score_toxicity
+from shelfline.llm.toxicity import _one_per_family, fit_toxicity, score_toxicity
 from tests.frames import frame, rows_of
 from tests.llm.samples import assert_findings, documents, prose, with_odd_rows
 
@@ -117,6 +117,16 @@ def test_telling_words_and_phrases_count_however_small_their_share(spark):
     assert ratios["hat off"] > ratios["off hat"] + 0.1
 
 
+def test_only_confirmed_copies_count_as_one_example(spark):
+    random_ = random.Random(1)
+    template, original = prose(random_, 60), prose(random_, 400)
+    different = [" ".join(template + prose(random_, 30)) for _ in range(40)]
+    copies = [" ".join([*original, f"x{at}"]) for at in range(5)]
+    examples = frame(spark, EXAMPLES, [(text, 1) for text in (different + copies) * 2])
+    kept = [text for (text,) in rows_of(_one_per_family(examples), "text")]
+    assert sorted(kept) == sorted([*different, copies[0]])
+
+
 @pytest.mark.parametrize(
     "fit, score, column",
     [
