@@ -5,6 +5,7 @@ than lines. A frequent line on its own is boilerplate and no sign of overlap. Ev
 just long enough to be a block pairs in the same way, however often it occurs and wherever its lines
 first appeared. Each pair's line hashes are aligned by patience diff; no text is shuffled for that.
 A diff passes over moved and repeated blocks, so the lines it leaves are aligned again, run by run.
+A document too short for a block is one run, so that its whole copies are found as well.
 """
 
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ def remove_shared_blocks(
 ) -> DataFrame:
     """Delete the blocks of at least ``min_block_bytes`` that a smaller ``doc_id`` has too.
 
+    A block of any size goes if it is all the non-blank lines of both documents.
+
     Lines are compared without their outer spaces, tabs and carriage returns. Blank lines go only
     if they lie inside a block. A line is rare if it occurs at most ``rare_count`` times. Adds or
     replaces ``n_lines``, ``n_removed``, ``removed_spans`` (in lines, from 0) and ``kept_text``.
@@ -115,10 +118,13 @@ def _runs(sizes: np.ndarray, bounds: np.ndarray, min_block_bytes: int) -> tuple[
 
 
 def _run_hashes(outlines: pa.Array, min_block_bytes: int) -> tuple:
-    """Per outline, a hash of each of its runs."""
+    """Per outline, a hash of each of its runs, or of all its lines if they make no run."""
     hashes, _, sizes = (field.to_numpy() for field in outlines.flatten().flatten())
     bounds = bounds_of(pc.list_value_length(outlines).to_numpy())
     starts, ends = _runs(sizes, bounds, min_block_bytes)
+    totals = np.diff(bounds_of(sizes)[bounds])
+    short = np.flatnonzero((totals > 0) & (totals < min_block_bytes))
+    starts, ends = np.append(starts, bounds[short]), np.append(ends, bounds[short + 1])
     order = np.argsort(starts)
     starts, ends = starts[order], ends[order]
     runs = digests(hashes, starts, ends).view(np.int64)
@@ -143,6 +149,8 @@ def _shared_blocks(
     old: list[int], new: list[int], sizes: list[int], min_block_bytes: int
 ) -> list[tuple[int, int]]:
     """Ranges of ``new``, whose lines have these sizes, that cover all its blocks from ``old``."""
+    if old == new:
+        return [(0, len(new))]
     aligned = ((start, start + length) for _, start, length in common_blocks(old, new))
     blocks = [(start, end) for start, end in aligned if sum(sizes[start:end]) >= min_block_bytes]
     in_old = set(old)

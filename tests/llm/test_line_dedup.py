@@ -116,5 +116,19 @@ def test_all_blocks_of_a_brute_force_search_go(spark):
     check(spark, cases)
 
 
+def test_a_short_block_goes_only_if_it_is_the_whole_of_both_documents(spark):
+    cases = [
+        (1, spelled("abx"), set()),
+        (2, spelled("ab"), set()),
+        (3, spelled("ab"), {0, 1}),
+        (4, spelled(" a b"), {1, 2, 3}),
+        (5, spelled("aby"), set()),
+        (6, spelled("a"), set()),
+        (7, "\n", set()),
+        (8, "\n", set()),
+    ]
+    check(spark, cases, rare_count=1)
+
+
 def test_an_empty_table(spark):
     check(spark, [])
