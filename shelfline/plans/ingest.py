@@ -18,7 +18,7 @@ from shelfline.schema import (
     PRODUCT_SCHEMA,
     TEXT_COLUMNS,
 )
-from shelfline.sources.csv import describe_columns, read_cells, write_csv
+from shelfline.sources.csv import describe_columns, read_cells, write_csv, write_csv_file
 from shelfline.sources.parquet import store
 from shelfline.sources.records import split_records
 from shelfline.sources.replay import replay_deliveries, restore_deliveries
@@ -84,10 +84,10 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_export_paced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the wide export from a single CSV file in five steps, in the order of the file."""
     rows, folder = read_table(spark, data_dir, "source_listings"), new_folder(spark, "feed")
-    write_csv(rows.repartition(1), f"{folder}/export", rows_per_file=0)
-    topic = FolderTopic(folder, "listings")
+    export, topic = f"{folder}/export.csv", FolderTopic(folder, "listings")
+    write_csv_file(rows, export)
     pace = Pace(rows_per_step=max(math.ceil(rows.count() / 5), 1), in_order=True)
-    publish_files(spark, f"{folder}/export", topic, f"{folder}/checkpoint", pace, text_columns=())
+    publish_files(spark, export, topic, f"{folder}/checkpoint", pace, text_columns=())
 
     message = F.col("message")
     numbers = ("stock_count", "weight_kg")

@@ -8,7 +8,7 @@ records agree on what a field and a number are.
 from collections import Counter
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,9 +16,11 @@ from shelfline.functions.cells import field_text, is_decimal, is_integer, parse_
 from shelfline.functions.text import column_named
 from shelfline.operators.evaluation import evaluated_once
 from shelfline.schema import PRODUCT_SCHEMA, as_struct
+from shelfline.sources.folders import child_sizes, join_files, locate, move, scratch_beside
 from shelfline.sources.records import RECORD_COLUMNS, split_records
 
 _ROWS_PER_FILE = 1_000_000
+_ROWS_PER_PART = 100_000
 
 # Inferred types, from the narrowest to the widest.
 _TYPE_LADDER = ["bigint", "double", "string"]
@@ -131,8 +133,37 @@ def read_inferred(spark: SparkSession, path: str) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, rows_per_file: int = _ROWS_PER_FILE) -> None:
     """Replace ``path`` with CSV files that keep each cell's text, outer spaces included."""
-    rows.write.mode("overwrite").options(
-        header=True,
+    _writer(rows, rows_per_file).mode("overwrite").csv(path, header=True)
+
+
+def write_csv_file(rows: DataFrame, path: str, rows_per_part: int = _ROWS_PER_PART) -> None:
+    """Create one CSV file like those of :func:`write_csv`, with the rows in their order.
+
+    Every task writes its own rows as parts, which are then joined behind one header, so nothing is
+    shuffled. The file appears whole or not at all, and never replaces one that was there.
+    """
+    spark = rows.sparkSession
+    file_system, target = locate(spark, path)
+    if file_system.exists(target):
+        raise FileExistsError(path)
+    with scratch_beside(spark, path) as scratch:
+        header, parts = f"{scratch}/header", f"{scratch}/parts"
+        _writer(rows.limit(0), rows_per_part).csv(header, header=True)
+        _writer(rows, rows_per_part).csv(parts, header=False)
+        move(spark, f"{header}/{_filled_parts(spark, header)[0]}", f"{parts}/header.csv")
+        move(spark, join_files(spark, parts, ["header.csv", *_filled_parts(spark, parts)]), path)
+
+
+def _filled_parts(spark: SparkSession, folder: str) -> list[str]:
+    """The files with content that one write has left, in the order of their rows."""
+    sizes = child_sizes(spark, folder)
+    names = [name for name, size in sizes.items() if size and name.startswith("part-")]
+    # A name holds the number of its task, then a counter that grows longer after 999.
+    return sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name))
+
+
+def _writer(rows: DataFrame, rows_per_file: int) -> DataFrameWriter:
+    return rows.write.options(
         # Quotes are doubled. At its default, the second option would swallow NUL characters.
         escape='"',
         charToEscapeQuoteEscaping='"',
@@ -141,4 +172,4 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = _ROWS_PER_FILE) -
         maxRecordsPerFile=rows_per_file,
         # A lone unquoted gap would be a blank line, which readers skip.
         quoteAll=len(rows.columns) == 1,
-    ).csv(path)
+    )

@@ -16,7 +16,7 @@ from shelfline.operators.counting import RowCounts
 from shelfline.plans import ingest, steps
 from shelfline.reports.batch_job import read_reports, write_reports
 from shelfline.reviews.links import store_reviews
-from shelfline.schema import PRODUCT_COLUMNS
+from shelfline.schema import LISTING_COLUMNS, PRODUCT_COLUMNS
 from shelfline.sources.csv import read_cells
 from shelfline.sources.tables import read_table
 from shelfline.sources.topic import FolderTopic
@@ -189,6 +189,24 @@ def test_the_paced_export_sends_every_cell_in_five_steps(spark, small_tables):
     assert list(step_numbers) == sorted(step_numbers) and set(step_numbers) == {1, 2, 3, 4, 5}
 
 
+def test_the_paced_export_is_one_file_that_no_single_task_writes(
+    spark, tmp_path, stored_plans, monkeypatch
+):
+    listings = [(f"P{n}", *["two\nlines"] * (len(LISTING_COLUMNS) - 1)) for n in range(40)]
+    table = frame(spark, "source_listings", listings).repartition(4)
+    table.write.parquet(str(tmp_path / "source_listings.parquet"))
+    stored_plans.clear()
+    monkeypatch.setattr(ingest, "new_folder", lambda *_: str(tmp_path / "feed"))
+
+    sent = ingest.publish_export_paced(spark, str(tmp_path))
+    scans = [plan for plan in stored_plans if "FileScan parquet [product_id" in plan]
+    assert scans and not any(re.search("Exchange|Coalesce", plan) for plan in scans)
+    (export,) = (tmp_path / "feed").rglob("*.csv")
+    in_file = re.findall(r"^P\d+", export.read_text(), re.MULTILINE)
+    assert bag(in_file) == bag(listing[0] for listing in listings)
+    assert sorted(rows_of(sent, "record_no", "product_id")) == list(enumerate(in_file, 1))
+
+
 def test_published_messages_carry_the_raw_rows_and_the_utc_time(spark, awkward_tables):
     published = ingest.publish_events(spark, awkward_tables)
     assert_matches_sql(published.drop("sent_text"), steps.TOPIC_SINK_SQL, awkward_tables)

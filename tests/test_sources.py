@@ -1,15 +1,18 @@
 """Round trips through CSV, Parquet, topics and versioned tables."""
 
 import csv
+import uuid
 from pathlib import Path
 from random import Random
 from unittest.mock import MagicMock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from shelfline.schema import PRODUCT_SCHEMA
-from shelfline.sources.csv import read_cells, read_inferred, read_typed, write_csv
+from shelfline.schema import PRODUCT_SCHEMA, as_struct
+from shelfline.sources import folders
+from shelfline.sources.csv import read_cells, read_inferred, read_typed, write_csv, write_csv_file
 from shelfline.sources.parquet import read_partition, store, write_parquet
 from shelfline.sources.records import split_records
 from shelfline.sources.replay import received_batches, restore_deliveries
@@ -55,6 +58,61 @@ def test_csv_keeps_every_cell(spark, tmp_path, schema):
     assert bag(read_elsewhere) == bag(rows)
 
 
+@pytest.fixture
+def remote_folder(tmp_path, configure):
+    """``tmp_path`` on a file system that can neither write at an offset nor join files."""
+    store = uuid.uuid4().hex
+    configure(f"fs.viewfs.mounttable.{store}.link./data", tmp_path.as_uri())
+    return f"viewfs://{store}/data"
+
+
+@pytest.mark.parametrize("is_remote", [False, True], ids=["mounted", "remote"])
+@pytest.mark.parametrize("schema", ["a string, `b,c` string", "a string"])
+def test_many_tasks_write_the_same_csv_file_as_one(
+    spark, tmp_path, remote_folder, schema, is_remote
+):
+    random = Random(1)
+    pieces = ['"', ",", "\n", "\r\n", " ", "\\", "#", "\0", "é", "12"]
+    cells = [
+        tuple("".join(random.choices(pieces, k=random.randrange(4))) for _ in as_struct(schema))
+        for _ in range(300)
+    ]
+    parts = [[], cells[:200], [], cells[200:201], cells[201:]]
+    spread = spark.sparkContext.parallelize(parts, len(parts)).flatMap(iter)
+    write_csv(frame(spark, schema, cells).coalesce(1), str(tmp_path / "one"))
+    (expected,) = (tmp_path / "one").glob("*.csv")
+
+    target = f"{remote_folder if is_remote else tmp_path}/50% off/all.csv"
+    write_csv_file(spark.createDataFrame(spread, schema), target, rows_per_part=30)
+    assert (tmp_path / "50% off/all.csv").read_bytes() == expected.read_bytes()
+    assert folders.child_names(spark, str(tmp_path / "50% off")) == ["all.csv"]
+
+
+def test_a_csv_file_keeps_the_order_of_over_a_thousand_parts(spark, tmp_path, remote_folder):
+    write_csv_file(spark.range(0, 1002, 1, 1), f"{remote_folder}/all.csv", rows_per_part=1)
+    assert (tmp_path / "all.csv").read_text().split() == [f'"{n}"' for n in ("id", *range(1002))]
+
+
+def test_a_store_that_can_join_files_is_left_to_do_so(spark, remote_folder, monkeypatch):
+    file_system, root = folders.locate(spark, remote_folder)
+    store = MagicMock(spec=["concat", "makeQualified"], makeQualified=file_system.makeQualified)
+    monkeypatch.setattr(folders, "locate", lambda *_: (store, root))
+    assert folders.join_files(spark, remote_folder, ["c", "a", "b"]) == f"{remote_folder}/c"
+    first, later = store.concat.call_args.args
+    assert [part.getName() for part in (first, *later)] == ["c", "a", "b"]
+
+
+def test_a_csv_file_appears_whole_and_replaces_nothing(spark, tmp_path):
+    target = tmp_path / "all.csv"
+    with pytest.raises(SparkRuntimeException):
+        write_csv_file(spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()), str(target))
+    assert not target.exists()
+    write_csv_file(spark.range(0), str(target))
+    with pytest.raises(FileExistsError):
+        write_csv_file(spark.range(9), str(target))
+    assert target.read_text() == '"id"\n'
+
+
 @pytest.mark.usefixtures("either_reader")
 def test_a_typed_scan_binds_the_callers_schema_by_position(spark, tmp_path):
     (tmp_path / "shop=007").mkdir()
