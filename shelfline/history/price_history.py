price_history_intervals: stop reshuffling a batch for each use

Symptom: Merging events into the price history shuffled about four times the size of the event table.
Evidence: On 0.04 GB of events it wrote 168 MB of shuffle and read 173 MB. A batch's points were shuffled three times on the same key, each product's first fresh time was computed three times, and whole rebuilt intervals were shuffled twice more to renumber them and find deletions.
Fix: Compare points with the stored ones on their grouping's own shuffle, compute the first times once, let the count of earlier intervals travel with the first point, send time and price through the window once, and find deletions from the keys alone.
Effect: at 1 GB of input CPU 678 -> 654 s, shuffle 1.93 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.60 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2021 -> 1778 s, shuffle 12.12 -> 7.72 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.49 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 638 -> 772 MB; with hot keys, at 1 GB of input CPU 703 -> 709 s, shuffle 1.92 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.63 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 302 -> 201 MB.

@@ -7,6 +7,7 @@ from shelfline.operators.cleaning import priced
 from shelfline.operators.joins import attach
 from shelfline.operators.running import after, before, with_running
 from shelfline.operators.unique import first_per_key
+from shelfline.schema import as_struct
 from shelfline.sources.versioned import DELETED, VersionedTable, earliest
 from shelfline.workspace import checkpointed
 
@@ -32,35 +33,39 @@ def price_points(events: DataFrame) -> DataFrame:
 def price_intervals(points: DataFrame) -> DataFrame:
     """The longest runs of equal price in each product's :func:`price_points`, numbered from 1.
 
-    A point with a ``weight`` stands for so many consecutive ones.
+    A point with a ``weight`` stands for so many consecutive ones. If a product's first point has
+    ``standing``, so many runs precede it and the numbers go on from there.
     """
     weight = F.col("weight") if "weight" in points.columns else F.lit(1)
+    standing = F.zeroifnull("standing") if "standing" in points.columns else F.lit(0)
+    point = F.struct("sent_at", "discounted_price").alias("point")
     marked = with_running(
-        points.select("product_id", "sent_at", "discounted_price", weight.alias("weight")),
+        points.select("product_id", point, weight.alias("weight"), standing.alias("standing")),
         ["product_id"],
-        ["sent_at"],
-        previous=before(F.max, F.struct("sent_at", "discounted_price")),
+        ["point"],
+        previous=before(F.max, "point"),
         later_points=after(F.sum, "weight"),
     )
     starts = marked.where(
-        ~F.col("discounted_price").eqNullSafe(F.col("previous.discounted_price"))
+        ~F.col("point.discounted_price").eqNullSafe(F.col("previous.discounted_price"))
     ).select(
         "product_id",
-        "discounted_price",
-        F.col("sent_at").alias("valid_from"),
+        "point.discounted_price",
+        F.col("point.sent_at").alias("valid_from"),
+        (F.col("standing") + 1).alias("runs"),
         (F.zeroifnull("later_points") + F.col("weight")).alias("points_left"),
     )
     runs = with_running(
         starts,
         ["product_id"],
         ["valid_from"],
-        earlier_runs=before(F.sum, F.lit(1)),
+        earlier_runs=before(F.sum, "runs"),
         valid_to=after(F.min, "valid_from"),
         points_after=after(F.max, "points_left"),
     )
     return runs.select(
         "product_id",
-        (F.zeroifnull("earlier_runs") + 1).alias("version_no"),
+        (F.zeroifnull("earlier_runs") + F.col("runs")).alias("version_no"),
         "discounted_price",
         "valid_from",
         "valid_to",
@@ -90,41 +95,47 @@ class PriceHistory:
         """Add events. Only their products are read, and only from the first of their send times."""
         # The intervals are written last, so points left by a stopped merge are overwritten.
         version = self._intervals.next_version()
-        arrived = checkpointed(price_points(events))
         if version == 0:
-            self._points.replace(arrived, version)
-            self._intervals.replace(price_intervals(arrived), version)
+            points = checkpointed(price_points(events))
+            self._points.replace(points, version)
+            self._intervals.replace(price_intervals(points), version)
             return
 
+        # A checkpoint forgets how its rows are partitioned. Taken before they are grouped into
+        # points, it lets the comparison with the known points use that grouping's shuffle.
+        arrived = checkpointed(priced(events).select(*as_struct(_POINT_SCHEMA).names))
         since = earliest(arrived, "sent_at")
         known = checkpointed(self._points.read(before=version, matching=arrived, since=since))
-        fresh = checkpointed(_unseen(arrived, known))
-        stored = checkpointed(self._intervals.read(before=version, matching=fresh, since=since))
-        corrections = _corrections(stored, known, fresh)
+        fresh = checkpointed(_unseen(price_points(arrived), known))
+        firsts = fresh.groupBy("product_id").agg(F.min("sent_at").alias("first_fresh"))
+        firsts = checkpointed(firsts)
+        stored = self._intervals.read(before=version, matching=firsts, since=since)
+        corrections = _corrections(stored, known, fresh, firsts)
         self._points.upsert(fresh, version)
         self._intervals.upsert(corrections, version)
 
 
 def _unseen(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """The points at a new instant, or with a greater event id than the one known for theirs."""
+    """The points at a new instant, or with a greater event id than the ``known_id`` of theirs."""
     known_ids = known.select("product_id", "sent_at", F.col("event_id").alias("known_id"))
-    return (
-        arrived.join(known_ids, ["product_id", "sent_at"], "left")
-        .where(F.col("known_id").isNull() | (F.col("event_id") > F.col("known_id")))
-        .drop("known_id")
+    return arrived.join(known_ids, ["product_id", "sent_at"], "left").where(
+        F.col("known_id").isNull() | (F.col("event_id") > F.col("known_id"))
     )
 
 
-def _corrections(stored: DataFrame, known: DataFrame, fresh: DataFrame) -> DataFrame:
+def _corrections(
+    stored: DataFrame, known: DataFrame, fresh: DataFrame, firsts: DataFrame
+) -> DataFrame:
     """The rebuilt intervals, and deletions for the numbers that they no longer use.
 
-    A product is rebuilt from its first fresh point. What lies before that in the interval around
-    it enters as a single point, weighted by the events that it stands for.
+    A product is rebuilt from its first fresh point, whose time is in ``firsts``. What lies before
+    that in the interval around it enters as a single point, weighted by the events it stands for.
+    That point also carries the number of earlier intervals; without such a point there are none.
     """
     product = ["product_id"]
-    firsts = fresh.groupBy(*product).agg(F.min("sent_at").alias("first_fresh"))
     later = attach(known, firsts, product).where("sent_at >= first_fresh").drop("first_fresh")
     outdated = attach(stored, firsts, product).where("valid_to IS NULL OR valid_to >= first_fresh")
+    later, outdated = checkpointed(later), checkpointed(outdated.drop("valid_to", "first_fresh"))
     heads = checkpointed(
         outdated.groupBy(*product)
         .agg(
@@ -137,14 +148,13 @@ def _corrections(stored: DataFrame, known: DataFrame, fresh: DataFrame) -> DataF
         .withColumn("weight", F.col("events") - F.zeroifnull("count"))
     )
     points = (
-        later.join(fresh, [*product, "sent_at"], "left_anti")
-        .unionByName(fresh)
+        later.join(fresh.where("known_id IS NOT NULL"), [*product, "sent_at"], "left_anti")
+        .unionByName(fresh.drop("known_id"))
         .withColumn("weight", F.lit(1))
         .unionByName(heads.where("weight > 0"), allowMissingColumns=True)
     )
-    version_no = F.col("version_no") + F.zeroifnull("standing")
-    numbering = {"version_no": version_no, DELETED: F.lit(False)}
-    rebuilt = attach(price_intervals(points), heads.select(*product, "standing"), product, "left")
-    deletions = outdated.drop("first_fresh").withColumn(DELETED, F.lit(True))
-    both = rebuilt.withColumns(numbering).drop("standing").unionByName(deletions)
-    return first_per_key(both, [*product, "version_no"], [DELETED])
+    rebuilt = checkpointed(price_intervals(points)).withColumn(DELETED, F.lit(False))
+    key = [*product, "version_no"]
+    numbers = rebuilt.select(*key, DELETED).union(outdated.select(*key, F.lit(True)))
+    deletions = first_per_key(numbers, key, [DELETED]).where(F.col(DELETED))
+    return rebuilt.unionByName(deletions, allowMissingColumns=True)

@@ -122,3 +122,36 @@ def test_late_events_split_and_rejoin_an_interval_and_a_stop_leaves_no_trace(spa
         (3, 10.0, twenty, None, 1),
     ]
     assert merge(event(4, 10)) == [(1, 10.0, START, None, 3)]
+
+
+def test_a_batch_of_prices_is_not_shuffled_again_for_each_use(
+    spark, tmp_path, configure, stored_plans
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    history = PriceHistory(spark, str(tmp_path))
+    history.merge(frame(spark, "product_events", [event(1, 0), event(2, 20)]))
+    stored_plans.clear()
+    history.merge(frame(spark, "product_events", [event(3, 10, discounted_price=7.0)]))
+
+    (grouping,) = (plan for plan in stored_plans if "partial_max_by" in plan)
+    assert "SortMergeJoin" in grouping and grouping.count("Exchange") == 2
+    assert "".join(stored_plans).count("partial_min(sent_at") == 1
+    assert not any("Window" in plan and "SortMergeJoin" in plan for plan in stored_plans)
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_interval_numbers_go_on_through_odd_events_and_shrink_with_a_correction(spark, tmp_path):
+    history = PriceHistory(spark, str(tmp_path))
+
+    def merge(*events):
+        history.merge(frame(spark, "product_events", events))
+        return sorted(rows_of(history.read().drop("valid_from", "valid_to")))
+
+    rising = [event(n, n, product_id="", discounted_price=float(n)) for n in range(1, 81)]
+    intervals = [("", n, float(n), 1) for n in range(1, 81)]
+    unusable = [event(90, 5, product_id=None), event(91, 5, product_id="", discounted_price=None)]
+    assert merge(*rising[:20], *unusable) == intervals[:20]
+    assert merge(*rising[15:], *rising[15:], *unusable) == intervals
+    assert merge() == intervals
+    corrected = [event(100 + n, n, product_id="", discounted_price=78.0) for n in (79, 80)]
+    assert merge(*corrected) == [*intervals[:77], ("", 78, 78.0, 3)]
