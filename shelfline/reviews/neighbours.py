@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.joins import attach
 from shelfline.operators.ranking import top_per_group
+from shelfline.settings import shuffle_partitions
 from shelfline.workspace import checkpointed, written
 
 _PAIR = ["product_id", "other_id"]
+# Bounds a broadcast. Any product beyond these has under a ten-thousandth of all links.
+_MAX_POPULAR = 10_000
 
 
 def closest_products(
@@ -31,21 +34,55 @@ def closest_products(
     index of the two sets of reviewers. The two limits change only the cost, never the result.
     """
     links = checkpointed(_with_size(links, "reviewer_id"))
-    shared = F.sum("counted") + F.max("listed")
-    pairs = (
-        _meetings(links, size, pair_limit, list_limit)
-        .groupBy(*_PAIR)
-        .agg(shared.alias("shared_reviewers"))
-    )
-    closest = top_per_group(pairs, ["product_id"], [F.desc("shared_reviewers"), "other_id"], size)
-    reviewers = links.groupBy("product_id").count()
-    for product, name in zip(_PAIR, ("own_reviewers", "other_reviewers")):
-        closest = attach(closest, reviewers.toDF(product, name), [product])
+    products = _numbered_products(links)
+
+    def ranked(meetings: DataFrame) -> DataFrame:
+        shared = F.sum("counted") + F.max("listed")
+        pairs = meetings.groupBy(*_PAIR).agg(shared.alias("shared_reviewers"))
+        top = top_per_group(pairs, ["product_id"], [F.desc("shared_reviewers"), "other_id"], size)
+        # Top lists have no hot key, so this join can use the ranking's shuffle.
+        return top.join(products.toDF("own", "own_reviewers", "product_id"), "product_id")
+
+    meetings = _meetings(links, products, size, pair_limit, list_limit)
+    closest = reduce(DataFrame.union, map(ranked, _dealt_out(meetings, products, list_limit)))
+    closest = attach(closest, products.toDF("other", "other_reviewers", "other_id"), ["other_id"])
+    closest = closest.withColumns({"product_id": F.col("own"), "other_id": F.col("other")})
     both = F.col("shared_reviewers")
     overlap = both / (F.col("own_reviewers") + F.col("other_reviewers") - both)
     return closest.select("product_id", "place", "other_id", both, overlap.alias("overlap"))
 
 
+def _numbered_products(links: DataFrame) -> DataFrame:
+    """Each ``product_id``, its count of ``reviewers``, and a ``number`` that sorts like the id.
+
+    Pairs far outnumber links, so they are made of these numbers instead of the longer ids.
+    """
+    products = (
+        links.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.count("*").alias("reviewers"))
+        .orderBy("product_id")
+        .withColumn("number", F.monotonically_increasing_id())
+    )
+    return written(products, "products")
+
+
+def _dealt_out(meetings: DataFrame, products: DataFrame, list_limit: int) -> Iterator[DataFrame]:
+    """The meetings in parts that share no ``product_id``.
+
+    They are shuffled by product, which serves both counting and ranking. Those of the most
+    reviewed products would swamp a task that way, and are left to be spread by pair.
+    """
+    popular = products.where(F.col("reviewers") > list_limit)
+    if not popular.isEmpty():
+        popular = popular.orderBy(F.desc("reviewers"), "number").limit(_MAX_POPULAR)
+        popular = F.broadcast(checkpointed(popular.select(F.col("number").alias("product_id"))))
+        yield attach(meetings, popular, ["product_id"], "left_semi")
+        meetings = attach(meetings, popular, ["product_id"], "left_anti")
+    # A task holds both the partial and the final counts of its pairs, so it gets half as many.
+    yield meetings.repartition(2 * shuffle_partitions(meetings.sparkSession), "product_id")
+
+
 def _with_size(rows: DataFrame, key: str) -> DataFrame:
     return attach(rows, rows.groupBy(key).agg(F.count("*").alias("size")), [key])
 
@@ -58,31 +95,38 @@ def _meet(
     A pair shares one reviewer for each of its ``counted`` meetings, plus those that both products
     have ``listed`` as busy. With ``once`` it meets only at the first of those.
     """
-    others = right.select(key, "product_id", "busy_list").toDF(key, "other_id", "other_list")
-    both = F.array_intersect("busy_list", "other_list")
+    # With the columns of both sides renamed, rows that meet themselves are shuffled only once.
+    own = left.select(key, "product_id", "busy_list").toDF("key", "own_id", "own_list")
+    others = right.select(key, "product_id", "busy_list").toDF("key", "other_id", "other_list")
+    both = F.array_intersect("own_list", "other_list")
     listed = F.zeroifnull(F.array_size(both))
     return (
-        attach(left.select(key, "product_id", "busy_list"), others, [key])
+        attach(own, others, ["key"])
+        .withColumnRenamed("own_id", "product_id")
         .where(F.col("product_id") != F.col("other_id"))
-        .where(F.col(key) == F.get(both, 0) if once else F.lit(True))
+        .where(F.col("key") == F.get(both, 0) if once else F.lit(True))
         .select(*_PAIR, F.lit(int(counted)).alias("counted"), listed.alias("listed"))
     )
 
 
-def _meetings(links: DataFrame, size: int, pair_limit: int, list_limit: int) -> DataFrame:
+def _meetings(
+    links: DataFrame, products: DataFrame, size: int, pair_limit: int, list_limit: int
+) -> DataFrame:
     """Meetings that cover every pair which can win, with all the reviewers that it shares.
 
     A product carries its busy reviewers along as a list. One with more than ``list_limit`` of them
-    has no list, and meets all their products instead.
+    has no list, and meets all their products instead. From here on, a product's id is its number
+    in ``products``.
     """
     is_casual, is_busy = F.col("size").between(2, pair_limit), F.col("size") > pair_limit
-    if links.where(is_busy).isEmpty():
-        casual = links.where(is_casual).withColumn("busy_list", F.lit(None).cast("array<string>"))
-        return _meet(casual, casual, "reviewer_id", counted=True)
-
     lists = _busy_lists(links.where(is_busy), list_limit)
-    links = checkpointed(attach(links.where(F.col("size") > 1), lists, ["product_id"], "left"))
+    products = attach(products.drop("reviewers"), lists, ["product_id"], "left")
+    links = attach(links.where(F.col("size") > 1), products, ["product_id"])
+    links = checkpointed(links.withColumn("product_id", F.col("number")).drop("number"))
     casual, busy = links.where(is_casual), links.where(is_busy)
+    if busy.isEmpty():
+        return _meet(casual, casual, "reviewer_id", counted=True)
+
     listed, unlisted = busy.where(F.isnotnull("busy_list")), busy.where(F.isnull("busy_list"))
     direct = [(casual, casual), (unlisted, busy), (listed, unlisted)]
     meetings = [_meet(left, right, "reviewer_id", counted=True) for left, right in direct]
