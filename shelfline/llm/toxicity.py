toxicity_scores (op10): filter training rows before they are shuffled

Symptom: Learning and applying the toxicity model shuffled more than the whole corpus, nearly all of it in training.
Evidence: On 0.51 GB of documents it wrote and read 568 MB of shuffle. Of that, 350 MB were 19 million partial bigram counts that yielded 11,081 bigrams, and 150 MB were all example texts, shuffled to find equal ones.
Fix: Count the toxic examples first, then shuffle ordinary counts only for bigrams that can still enter the model; the filter is a broadcast of at most 500,000 rows and is skipped while it is larger. Look for equal texts only among those that share a family. The model is unchanged.
Effect: at 0.6 GB of input CPU 516 -> 587 s, shuffle 0.58 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 2.55 -> 2.69 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 201 -> 147 MB; at 6 GB of input CPU 3559 -> 3027 s, shuffle 4.25 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 25.43 -> 26.70 GB, longest task 55 -> 35 s, peak JVM execution memory of a task 772 -> 470 MB; with hot keys, at 0.6 GB of input CPU 355 -> 332 s, shuffle 0.24 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.80 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 117 -> 136 MB.

@@ -28,6 +28,7 @@ _SHINGLE_TOKENS = 12
 _COPY_SHINGLE_TOKENS, _COPY_SIMILARITY = 5, 0.75
 _TELLING_RATIO = 3
 _COUNTS = [*CLASSES, "ordinary_docs", "toxic_docs"]
+_BROADCAST_BIGRAMS = 500_000
 
 
 class ToxicityModel(NamedTuple):
@@ -52,8 +53,8 @@ def fit_toxicity(examples: DataFrame, discount: float = 0.75) -> ToxicityModel:
     tokens = _counted(examples, ["token"]).withColumn("is_telling", leaning > 0)
     unseen = examples.sparkSession.range(1).select(*map(F.lit, (UNSEEN, 0, 0, False)))
     tokens = stored(tokens.select("token", *CLASSES, "is_telling").union(unseen), "tokens")
-    bigrams = _counted(examples, BIGRAM).withColumn("leaning", leaning).where("leaning != 0")
-    bigrams = stored(_telling_bigrams(bigrams, tokens), "bigrams")
+    bigrams = _candidate_bigrams(examples, tokens, leaning).where("leaning != 0")
+    bigrams = stored(bigrams.select(*BIGRAM, *CLASSES), "bigrams")
 
     models = kneser_ney.class_models(tokens, bigrams, discount)
     return _calibrated(ToxicityModel(models, np.zeros(1), np.full(1, 0.5)), examples)
@@ -130,22 +131,25 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
         np.minimum.at(least, arrays.owners(gram_bounds), grams[starts])
         return (least.view(np.int64),)
 
-    valid = F.make_valid_utf8(text())
     same = ["label", "family"]
-    texts = (
-        examples.where(F.col("label").isin(0, 1))
-        .select(F.col("label").cast("int"), valid.alias("text"))
-        .distinct()
+
+    def alone_and_related(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        shared = rows.groupBy(*same).count().where("count > 1").select(*same)
+        shared = measured(stored(shared, "shared"))
+        return attach(rows, shared, same, "left_anti"), attach(rows, shared, same, "left_semi")
+
+    texts = examples.where(F.col("label").isin(0, 1)).select(
+        F.col("label").cast("int"), F.make_valid_utf8(text()).alias("text")
     )
     texts = stored(texts.withColumns(computed(family, "family long", F.col("text"))), "families")
-    shared = texts.groupBy(*same).count().where("count > 1").select(*same)
-    shared = measured(stored(shared, "shared"))
-    members = attach(texts, shared, same, "left_semi")
+    # Equal texts are of one family, so a text that is alone in its own is compared with none.
+    alone, related = alone_and_related(texts)
+    repeated, members = alone_and_related(stored(related.distinct(), "related"))
     heads = members.groupBy(*same).agg(F.min("text").alias("head"))
     compared = computed(_similarities, "similarity double", F.col("text"), F.col("head"))
     stays = (F.col("text") == F.col("head")) | (compared["similarity"] < _COPY_SIMILARITY)
     kept = attach(members, heads, same).where(stays).drop("head")
-    return attach(texts, shared, same, "left_anti").unionByName(kept).drop("family")
+    return alone.unionByName(repeated).unionByName(kept).drop("family")
 
 
 def _similarities(texts: pa.Array, others: pa.Array) -> tuple:
@@ -162,8 +166,15 @@ def _similarities(texts: pa.Array, others: pa.Array) -> tuple:
     return ([len(own & other) / len(own | other) for own, other in pairs],)
 
 
-def _counted(examples: DataFrame, gram: list[str]) -> DataFrame:
-    """Per run of tokens, one for each name: its occurrences and its documents in each class."""
+def _counted(
+    examples: DataFrame,
+    gram: list[str],
+    before_shuffle: Callable[[DataFrame], DataFrame] = lambda partial: partial,
+) -> DataFrame:
+    """Per run of tokens, one for each name: its occurrences and its documents in each class.
+
+    ``before_shuffle`` may drop partial counts, or add some, before they are summed up.
+    """
     names = [*gram, *_COUNTS]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +195,8 @@ def _counted(examples: DataFrame, gram: list[str]) -> DataFrame:
                 yield pa.record_batch([*parts, *totals], names=names)
 
     partial = examples.mapInArrow(count, ", ".join(f"{name} long" for name in names))
-    return partial.groupBy(*gram).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    return before_shuffle(partial).groupBy(*gram).agg(*sums)
 
 
 def _leaning(ordinary_docs: int, toxic_docs: int) -> Column:
@@ -203,15 +215,46 @@ def _leaning(ordinary_docs: int, toxic_docs: int) -> Column:
     return F.when(differs, F.sign(rates[1] - rates[0])).otherwise(0)
 
 
-def _telling_bigrams(bigrams: DataFrame, tokens: DataFrame) -> DataFrame:
+def _candidate_bigrams(examples: DataFrame, tokens: DataFrame, leaning: Column) -> DataFrame:
+    """The full counts and the ``leaning`` of all bigrams that lean toxic or have a toxic token.
+
+    Ordinary examples can only weaken a toxic leaning, so once the toxic ones are counted, a bigram
+    that is no candidate never becomes one and its counts need no shuffle. The ordinary examples
+    follow in two halves: where the candidates are too many to broadcast, the first thins them out.
+    """
+    telling = measured(tokens.where("is_telling").select("token", "is_telling"))
+
+    def candidates_in(counts: DataFrame) -> DataFrame:
+        counts = counts.withColumn("leaning", leaning)
+        return stored(_telling_bigrams(counts, telling), "candidates")
+
+    def continued(candidates: DataFrame, ordinary: DataFrame) -> DataFrame:
+        toxic = candidates.where("leaning > 0").select(*BIGRAM, "leaning")
+
+        def before_shuffle(partial: DataFrame) -> DataFrame:
+            if toxic.count() + telling.count() <= _BROADCAST_BIGRAMS:
+                marked = partial.join(F.broadcast(toxic), BIGRAM, "left")
+                partial = _telling_bigrams(marked, telling).drop("leaning")
+            return partial.unionByName(candidates.drop("leaning"))
+
+        return candidates_in(_counted(ordinary, BIGRAM, before_shuffle))
+
+    candidates = candidates_in(_counted(examples.where("label = 1"), BIGRAM))
+    in_first_half = F.xxhash64("text") < 0
+    for half in (in_first_half, ~in_first_half):
+        candidates = continued(candidates, examples.where("label = 0").where(half))
+    return candidates
+
+
+def _telling_bigrams(bigrams: DataFrame, telling: DataFrame) -> DataFrame:
     """The bigrams that lean toxic, and the ordinary uses of a toxic token.
 
     Other expressions of ordinary text say nothing about toxicity.
     """
-    telling = tokens.where("is_telling").select("token", "is_telling")
+    marked = bigrams
     for name in BIGRAM:
-        bigrams = attach(bigrams, telling.toDF(name, f"{name}_tells"), [name], "left")
-    return bigrams.where("leaning > 0 OR token_tells OR next_tells").select(*BIGRAM, *CLASSES)
+        marked = attach(marked, telling.toDF(name, f"{name}_tells"), [name], "left")
+    return marked.where("leaning > 0 OR token_tells OR next_tells").select(*bigrams.columns)
 
 
 def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

@@ -1,18 +1,19 @@
 """The quality and toxicity models: their mathematics, held-out accuracy and odd rows."""
 
 import random
+import re
 from itertools import pairwise, product
 
 import numpy as np
 import pytest
 
-from shelfline.llm import kneser_ney
+from shelfline.llm import kneser_ney, toxicity
 from shelfline.llm.boosting import Boosting, fit_forest
 from shelfline.llm.kneser_ney import END, UNSEEN, class_models, log_likelihoods
 from shelfline.llm.labels import labelled
 from shelfline.llm.quality import fit_quality, score_quality
 from shelfline.llm.toxicity import _one_per_family, fit_toxicity, score_toxicity
-from tests.frames import frame, rows_of
+from tests.frames import bag, frame, rows_of
 from tests.llm.samples import assert_findings, documents, prose, with_odd_rows
 
 EXAMPLES = "text string, label int"
@@ -127,6 +128,49 @@ def test_only_confirmed_copies_count_as_one_example(spark):
     assert sorted(kept) == sorted([*different, copies[0]])
 
 
+def test_only_texts_with_a_relative_are_shuffled_to_find_equal_ones(spark, stored_plans):
+    rows = [("alone", 0), ("twice", 0), ("twice", 0), ("twice", 1), (None, 1), ("", 1), ("x", None)]
+    kept = _one_per_family(frame(spark, EXAMPLES, rows))
+    assert bag(kept) == bag([(0, "alone"), (0, "twice"), (1, "twice"), (1, "")])
+    (plan,) = (plan for plan in stored_plans if re.search(r"Exchange hashpart.*text#", plan))
+    assert "LeftSemi" in plan.partition("Exchange hashpartitioning")[2]
+
+
+@pytest.mark.parametrize(
+    "limit, screened", [(10_000, [True, True]), (30, [False, True]), (0, [False, False])]
+)
+def test_bigrams_that_cannot_tell_are_dropped_before_the_shuffle(
+    spark, monkeypatch, limit, screened
+):
+    random_ = random.Random(1)
+    greeting = " ".join(f"g{at}" for at in range(50))
+    # Made-up insults, and harmless uses of their words.
+    inserts = ["zarg", "zarg hat off", "zarg pie", *["off hat"] * 12, "hat off hat"]
+    rows = [
+        (" ".join([greeting, inserts[at % 16], *prose(random_, 40, 1000)]), int(at % 16 < 2))
+        for at in range(1600)
+    ]
+    examples = frame(spark, EXAMPLES, [*rows, ("", 0), ("zarg", 1)])
+    leaning, counted, shuffled = toxicity._leaning(1401, 201), toxicity._counted, []
+    tokens = counted(examples, ["token"]).withColumn("is_telling", leaning > 0).checkpoint()
+    every = counted(examples, kneser_ney.BIGRAM).withColumn("leaning", leaning).checkpoint()
+    telling = tokens.where("is_telling").select("token", "is_telling")
+    expected = toxicity._telling_bigrams(every, telling)
+
+    def recording(part, gram, before_shuffle=lambda partial: partial):
+        def record(partial):
+            shuffled.append(before_shuffle(partial))
+            return shuffled[-1]
+
+        return counted(part, gram, record)
+
+    monkeypatch.setattr(toxicity, "_BROADCAST_BIGRAMS", limit)
+    monkeypatch.setattr(toxicity, "_counted", recording)
+    assert bag(toxicity._candidate_bigrams(examples, tokens, leaning)) == bag(expected)
+    assert set(rows_of(expected, "leaning")) == {(-1,), (0,), (1,)}
+    assert [half.count() < every.count() / 20 for half in shuffled[1:]] == screened
+
+
 @pytest.mark.parametrize(
     "fit, score, column",
     [
